@@ -24,15 +24,27 @@ _NUMBER = r"(-?[0-9]+(?:[.,][0-9]+)?)"
 _BRACKETED_NUMBER = rf"\A[\[\] ]*{_NUMBER}[\[\] ]*\z"
 
 
-def _number(cell: Column, pattern: str = _NUMBER) -> Column:
-    digits = F.get(F.regexp_extract_all(cell, F.lit(pattern)), 0)
+def _as_double(digits: Column) -> Column:
     return F.replace(digits, F.lit(","), F.lit(".")).cast("double")
 
 
+def _number(cell: Column, pattern: str = _NUMBER) -> Column:
+    return _as_double(F.get(F.regexp_extract_all(cell, F.lit(pattern)), 0))
+
+
 def _opens_with(cell: Column, mark: str) -> Column:
     return F.ltrim(cell).startswith(mark)
 
 
+def _opens_with_digit(cell: Column) -> Column:
+    return (cell >= "0") & (cell < chr(ord("9") + 1))
+
+
+def has_value(cell: Column) -> Column:
+    """Whether ``cell_value`` gives a number, found without working it out."""
+    return _opens_with_digit(cell) | (cell.rlike("[0-9]") & ~_opens_with(cell, "["))
+
+
 def cell_state(cell: Column) -> Column:
     """Which of ``STATES`` a cell is in; null for a null cell."""
     return (
@@ -50,7 +62,13 @@ def cell_value(cell: Column, keep_doubtful: bool = False) -> Column:
     """
     doubtful = _number(cell, _BRACKETED_NUMBER) if keep_doubtful else None
     share = F.when(_opens_with(cell, "<"), 0.5).otherwise(1.0)
-    return F.when(_opens_with(cell, "["), doubtful).otherwise(_number(cell) * share)
+    # Nearly every cell is null or starts with a digit, so those two cases come first and do the least work.
+    return (
+        F.when(cell.isNull(), None)
+        .when(_opens_with_digit(cell), _as_double(F.regexp_extract(cell, _NUMBER, 1)))
+        .when(_opens_with(cell, "["), doubtful)
+        .otherwise(_number(cell) * share)
+    )
 
 
 def cell_values(measures: Sequence[str], keep_doubtful: bool = False) -> Column:

@@ -1,21 +1,47 @@
-"""Between an Arrow column of series and one NumPy matrix per series."""
+"""Between an Arrow column of series and NumPy."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+# Stacks of about this many points keep the working arrays within the processor's cache.
+_STACK_POINTS = 2048
 
-def to_matrices(series: pa.ListArray) -> list[np.ndarray]:
-    """One matrix per series, with a row for each field of its points. A null series has no points."""
-    fields = np.array([field.to_numpy(zero_copy_only=False) for field in series.flatten().flatten()], dtype=float)
-    ends = np.cumsum(series.value_lengths().fill_null(0).to_numpy())
-    return [fields[:, start:end] for start, end in pairwise([0, *ends])]
 
+class SeriesBatch:
+    """The points of a column of series, end to end, with a row for each field. A null series has no points."""
 
-def from_matrices(matrices: Sequence[np.ndarray], names: Sequence[str]) -> pa.ListArray:
-    """The reverse of ``to_matrices``."""
-    fields = np.concatenate([np.empty((len(names), 0)), *matrices], axis=1)
-    offsets = np.cumsum([0, *(matrix.shape[1] for matrix in matrices)], dtype=np.int32)
+    def __init__(self, series: pa.ListArray):
+        columns = series.flatten().flatten()
+        self.fields = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+        self.lengths = series.value_lengths().fill_null(0).to_numpy()
+        self._offsets = np.concatenate([[0], np.cumsum(self.lengths)])
+
+    def each(self) -> Iterator[np.ndarray]:
+        """The fields of one series after another."""
+        return (self.fields[:, start:end] for start, end in pairwise(self._offsets))
+
+    def stacks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of series that are alike in their number of points and of distinct times, the first field.
+
+        Yields the series' positions in the batch, and the positions of their points as one row per series.
+        Working on such a stack at once is several times faster than going series by series.
+        """
+        members = np.flatnonzero(self.lengths)
+        starts, lengths = self._offsets[members], self.lengths[members].astype(int)
+        steps = np.cumsum(np.diff(self.fields[0], prepend=np.nan) != 0)
+        shapes = lengths * lengths + steps[starts + lengths - 1] - steps[starts]
+        for shape in np.unique(shapes):
+            alike = np.flatnonzero(shapes == shape)
+            length = lengths[alike[0]]
+            height = max(1, _STACK_POINTS // length)
+            for stack in np.split(alike, range(height, len(alike), height)):
+                yield members[stack], starts[stack, None] + np.arange(length)
+
+
+def to_lists(fields: np.ndarray, lengths: Sequence[int], names: Sequence[str]) -> pa.ListArray:
+    """An Arrow column of lists of structs, from fields that lie end to end as in ``SeriesBatch``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields), names=list(names)))

@@ -1,4 +1,4 @@
-"""Kendall scores and Sen slopes of one series.
+"""Kendall scores and Sen slopes.
 
 Slopes between two times exist only here, a bounded chunk at a time. Spark gets sums and order statistics.
 """
@@ -10,80 +10,98 @@ import numpy as np
 from limnotrend.functions.numeric import TIE_DECIMALS
 
 MIN_BLOCK_POINTS = 4
-CHUNK_SLOPES = 2_000_000
+CHUNK_SLOPES = 4_000_000
 BUCKETS = 4096
 
+Chunk = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Blocks:
-    """A series laid out as blocks by times, with NaN for gaps. Values are only compared within a block."""
-
-    def __init__(self, times: np.ndarray, values: np.ndarray, blocks: np.ndarray | None = None):
-        """Take points in time order, at most one per block and time. Blocks that are too short are left out."""
-        self.times, self.grid = times, values[None, :]
-        if blocks is not None:
-            self.times, column = np.unique(times, return_inverse=True)
-            labels, row = np.unique(blocks, return_inverse=True)
-            self.grid = np.full((len(labels), len(self.times)), np.nan)
-            self.grid[row, column] = values
-        sizes = np.isfinite(self.grid).sum(axis=1)
-        self.grid, self.sizes = self.grid[sizes >= MIN_BLOCK_POINTS], sizes[sizes >= MIN_BLOCK_POINTS]
-        self.levels = np.round(self.grid, TIE_DECIMALS)
-        self.n_pairs = int((self.sizes * (self.sizes - 1)).sum() // 2)
-
-    def _chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield positions of earlier and later times, and the slope between them in every block."""
-        positions = np.arange(len(self.times))
+    """Values laid out with one row per block, in time order and with NaN for gaps. Only a row's values are compared.
+
+    ``times`` has one row for all blocks or a row for each.
+    """
+
+    def __init__(self, times: np.ndarray, grid: np.ndarray):
+        self.times, self.grid, self.levels = times, grid, np.round(grid, TIE_DECIMALS)
+        self.sizes = (~np.isnan(grid)).sum(axis=1)
+        self.n_pairs = int(self.sizes @ (self.sizes - 1)) // 2
+        self.is_small = grid.size * grid.shape[1] <= CHUNK_SLOPES
+        self._only_chunk = list(self._derive_chunks()) if self.is_small else []
+
+    @classmethod
+    def by_label(cls, times: np.ndarray, values: np.ndarray, labels: np.ndarray) -> "Blocks":
+        """The blocks of one series with at most one point per label and time, less those that are too short."""
+        steps, names = np.unique(times), np.unique(labels)
+        grid = np.full((len(names), len(steps)), np.nan)
+        grid[names.searchsorted(labels), steps.searchsorted(times)] = np.where(np.isfinite(values), values, np.nan)
+        grid = grid[np.isfinite(grid).sum(axis=1) >= MIN_BLOCK_POINTS]
+        covered = np.isfinite(grid).any(axis=0)
+        return cls(steps[None, covered], grid[:, covered])
+
+    def chunks(self) -> Iterable[Chunk]:
+        """Positions of earlier and later times, and the slope between them in every block."""
+        return self._only_chunk if self.is_small else self._derive_chunks()
+
+    def _derive_chunks(self) -> Iterator[Chunk]:
+        positions = np.arange(self.grid.shape[1])
         stride = max(1, CHUNK_SLOPES // max(1, self.grid.size))
         for start in range(0, len(positions), stride):
             earlier, later = np.nonzero(positions[start : start + stride, None] < positions)
             earlier += start
             change = self.grid.take(later, axis=1) - self.grid.take(earlier, axis=1)
             change[self.levels.take(later, axis=1) == self.levels.take(earlier, axis=1)] = 0.0
-            yield earlier, later, change / (self.times[later] - self.times[earlier])
+            yield earlier, later, change / (self.times.take(later, axis=1) - self.times.take(earlier, axis=1))
 
     def slopes(self) -> Iterator[np.ndarray]:
         """Yield all within-block slopes, chunk by chunk."""
-        return (slopes[~np.isnan(slopes)] for _, _, slopes in self._chunks())
-
-    def n_times(self) -> int:
-        """How many distinct times the blocks cover together."""
-        return int(np.isfinite(self.grid).any(axis=0).sum())
+        return (slopes[~np.isnan(slopes)] for _, _, slopes in self.chunks())
 
-    def variance(self) -> float:
-        """The variance of the score if the blocks are independent, corrected for ties."""
-        ordered = np.sort(self.levels, axis=1)
-        opens_tie = np.ones(ordered.shape, dtype=bool)
-        opens_tie[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-        return _untied_variance(self.sizes) - _untied_variance(np.bincount(opens_tie.cumsum()))
+    def variances(self) -> np.ndarray:
+        """The variance of each block's score, corrected for ties."""
+        positions = np.arange(self.grid.shape[1])
+        opens_tie = np.diff(np.sort(self.levels, axis=1), axis=1, prepend=np.nan) != 0
+        earlier_ties = positions - np.maximum.accumulate(positions * opens_tie, axis=1)
+        # Over a tie of c values, these terms add up to c (c - 1) (2c + 5).
+        tied = (6.0 * earlier_ties * (earlier_ties + 2)).sum(axis=1)
+        return (self.sizes * (self.sizes - 1.0) * (2 * self.sizes + 5) - tied) / 18
 
     def dependent_variance(self) -> float:
-        """The variance of the score including the covariance between blocks (Hirsch and Slack 1984)."""
-        squares, ranks = 0.0, np.zeros(len(self.times))
-        for earlier, later, slopes in self._chunks():
-            signs = (slopes > 0).sum(axis=0) - (slopes < 0).sum(axis=0)
+        """The variance of the total score, with the covariance between blocks (Hirsch and Slack 1984)."""
+        squares, ranks = 0.0, np.zeros(self.grid.shape[1])
+        for earlier, later, slopes in self.chunks():
+            signs = ((slopes > 0).view(np.int8) - (slopes < 0).view(np.int8)).sum(axis=0)
             squares += signs @ signs
             ranks += np.bincount(later, signs, len(ranks)) - np.bincount(earlier, signs, len(ranks))
         return float(squares + ranks @ ranks) / 3
 
 
-def _untied_variance(sizes: np.ndarray) -> float:
-    return float((sizes * (sizes - 1.0) * (2 * sizes + 5)).sum()) / 18
+def pooled_slopes(pool: Iterable[Blocks]) -> Iterator[np.ndarray]:
+    """Yield the slopes of all blocks of a pool, chunk by chunk."""
+    return (chunk for blocks in pool for chunk in blocks.slopes())
 
 
-def pooled_slopes(pool: Iterable[Blocks]) -> Iterator[np.ndarray]:
-    """Yield the slopes of several series, chunk by chunk."""
-    return (chunk for series in pool for chunk in series.slopes())
+def _middle_ranks(count: int) -> list[int]:
+    return [(count - 1) // 2, count // 2]
 
 
-def score_and_middle(pool: list[Blocks]) -> tuple[int, float, float]:
-    """The Kendall score of the pooled series and their two middle slopes, exactly."""
-    n_pairs = sum(series.n_pairs for series in pool)
-    ranks = [(n_pairs - 1) // 2, n_pairs // 2]
+def pooled_score(pool: list[Blocks]) -> tuple[int, float, float]:
+    """The Kendall score of all blocks together and their two middle slopes, exactly."""
+    n_pairs = sum(blocks.n_pairs for blocks in pool)
     if n_pairs <= CHUNK_SLOPES:
         slopes = np.sort(np.concatenate(list(pooled_slopes(pool))))
-        return int(np.sign(slopes).sum()), *slopes[ranks]
+        return int(np.sign(slopes).sum()), *slopes[_middle_ranks(n_pairs)]
     score = sum(int(np.sign(chunk).sum()) for chunk in pooled_slopes(pool))
-    return score, *(_slope_at(pool, rank) for rank in ranks)
+    return score, *(_slope_at(pool, rank) for rank in _middle_ranks(n_pairs))
+
+
+def separate_scores(blocks: Blocks) -> np.ndarray:
+    """``pooled_score`` of each gapless block on its own, as three rows."""
+    if not blocks.is_small:
+        alone = map(Blocks, blocks.times[:, None], blocks.grid[:, None])
+        return np.transpose([pooled_score([block]) for block in alone])
+    slopes = np.sort(np.hstack([chunk for _, _, chunk in blocks.chunks()]), axis=1)
+    return np.vstack([np.sign(slopes).sum(axis=1), slopes[:, _middle_ranks(slopes.shape[1])].T])
 
 
 def _slope_at(pool: list[Blocks], rank: int) -> float:
@@ -94,7 +112,7 @@ def _slope_at(pool: list[Blocks], rank: int) -> float:
         _, counts, lows, highs = histogram(pooled_slopes(pool), low, high)
         bucket = np.searchsorted(counts.cumsum(), rank, side="right")
         low, high = lows[bucket], highs[bucket]
-    return low
+    return high
 
 
 def histogram(chunks: Iterable[np.ndarray], low: float, high: float) -> np.ndarray:
@@ -105,9 +123,10 @@ def histogram(chunks: Iterable[np.ndarray], low: float, high: float) -> np.ndarr
     size = BUCKETS + 2
     counts, lows, highs = np.zeros(size), np.full(size, np.inf), np.full(size, -np.inf)
     for chunk in chunks:
-        slopes = chunk[chunk <= high]
-        bucket = (slopes >= low) + ((np.maximum(slopes, low) - low) / (high - low) * BUCKETS).astype(int)
+        slopes = chunk[(chunk >= low) & (chunk <= high)]
+        bucket = 1 + ((slopes - low) / (high - low) * BUCKETS).astype(int)
         counts += np.bincount(bucket, minlength=size)
+        counts[0] += np.count_nonzero(chunk < low)
         np.minimum.at(lows, bucket, slopes)
         np.maximum.at(highs, bucket, slopes)
     return np.array([np.arange(size), counts, lows, highs])[:, counts > 0]

@@ -1,158 +1,195 @@
-"""Thin-plate trends of one series, with smoothness chosen by restricted likelihood (REML).
+"""Thin-plate trends, with smoothness chosen by restricted likelihood (REML).
 
 The curve is an intercept, a line and a wiggly part (Wood 2003, 2011). In the eigenbasis of the wiggly
 part every direction shrinks on its own, and the best penalty on the line (Marra and Wood 2011) has a
 closed form. That leaves one weight to search for, so a grid finds the global optimum.
+
+Inputs have one row per series of a stack. Working arrays run over series, grid weights and points.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-_GRID_SIZES = (41, 21)
+_GRID_SIZES = (33, 9, 9)
 _TINY = 1e-30
 _MAX_PASSES = 100
 _TOLERANCE = 1e-3
 
 
-def wiggly_basis(times: np.ndarray, size: int) -> np.ndarray:
-    """The curved part of a thin-plate basis of ``size`` functions, scaled so that its penalty is the identity."""
-    knots, knot_of = np.unique(times, return_inverse=True)
-    x = (knots - knots.mean()) / np.ptp(knots)
-    energy, shapes = np.linalg.eigh(np.abs(x[:, None] - x) ** 3)
-    strongest = np.argsort(-np.abs(energy))[:size]
-    energy, shapes = energy[strongest], shapes[:, strongest]
-    curved = np.linalg.qr(shapes.T @ np.vander(x, 2), mode="complete").Q[:, 2:]
-    bent = energy[:, None] * curved
-    return np.linalg.solve(np.linalg.cholesky(curved.T @ bent), (shapes @ bent).T).T[knot_of]
-
-
-class Spectrum:
-    """The eigenbasis for one pattern of times and weights. Series that share the pattern share it."""
-
-    def __init__(self, times: np.ndarray, weights: np.ndarray, size: int):
-        self.weights, self.count, self.root = weights, weights.sum(), np.sqrt(weights)
-        wiggly = self._centred(wiggly_basis(times, size).T)
-        self.freedom, self.axes = np.linalg.eigh(wiggly.T @ wiggly)
-        self.freedom[: -len(wiggly)] = 0.0
-        # From practically no smoothing to practically no curvature.
-        self.log_range = np.log(self.freedom[self.freedom > 0][[0, -1]]) + (-7.0, 12.0)
-        self.line = self.coordinates((times - times.mean()) / np.ptp(times))
+def _dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.vecdot(one, other)[..., None]
 
-    def _centred(self, rows: np.ndarray) -> np.ndarray:
-        return (rows - (rows @ self.weights / self.count)[..., None]) * self.root
+
+def wiggly_basis(times: np.ndarray, size: int) -> np.ndarray:
+    """The curved part of a thin-plate basis of ``size`` functions, as rows whose penalty is the identity."""
+    is_knot = np.diff(times, prepend=np.nan) != 0
+    knots = times[is_knot].reshape(len(times), 1, -1)
+    x = (knots - knots.mean(axis=-1, keepdims=True)) / np.ptp(knots, axis=-1, keepdims=True)
+    energy, shapes = np.linalg.eigh(np.abs(x - x.mT) * (x - x.mT) ** 2)
+    strongest = np.argsort(-np.abs(energy))[:, None, :size]
+    energy, shapes = np.take_along_axis(energy[:, None], strongest, -1), np.take_along_axis(shapes, strongest, -1)
+    straight = np.concatenate([np.ones_like(x), x], axis=1) @ shapes
+    curved = np.linalg.qr(straight.mT, mode="complete").Q[..., 2:]
+    bent = curved.mT * energy
+    basis = np.linalg.solve(np.linalg.cholesky(bent @ curved), bent @ shapes.mT)
+    return np.take_along_axis(basis, is_knot.cumsum(axis=1)[:, None] - 1, -1)
+
+
+def _centred(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (rows - _dot(rows, weights) / weights.sum(axis=-1, keepdims=True)) * np.sqrt(weights)
+
+
+class _Spectrum(NamedTuple):
+    weights: np.ndarray
+    count: np.ndarray
+    axes: np.ndarray
+    freedom: np.ndarray
+    line: np.ndarray
+
+    @classmethod
+    def of(cls, times: np.ndarray, weights: np.ndarray, size: int) -> "_Spectrum":
+        """The eigenbasis of every series, worked out once per pattern of times and weights."""
+        patterns = np.hstack([times - times[:, :1], weights])
+        _, first, which = np.unique(patterns.view(f"V{patterns[0].nbytes}"), return_index=True, return_inverse=True)
+        times, weights = times[first], weights[first, None]
+        wiggly = _centred(wiggly_basis(times, size), weights)
+        freedom, axes = np.linalg.eigh(wiggly.mT @ wiggly)
+        freedom = np.maximum(freedom, _TINY)
+        freedom[:, : 2 - size] = 0.0
+        line = _centred((times / np.ptp(times, axis=1, keepdims=True))[:, None], weights) @ axes
+        return cls(weights, weights.sum(axis=-1, keepdims=True), axes, freedom[:, None], line).take(which.ravel())
+
+    def take(self, series: np.ndarray) -> "_Spectrum":
+        return self._make(part[series] for part in self)
 
     def coordinates(self, values: np.ndarray) -> np.ndarray:
         """Deviations from the weighted mean, along the axes."""
-        return self._centred(values) @ self.axes
+        return _centred(values, self.weights) @ self.axes
 
     def deviations(self, coordinates: np.ndarray) -> np.ndarray:
         """The reverse of ``coordinates``."""
-        return coordinates @ self.axes.T / self.root
+        return coordinates @ self.axes.mT / np.sqrt(self.weights)
 
     def best(self, evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The fit with the lowest criterion on a coarse grid of curvature weights and then on a fine one.
+        """The fit with the lowest criterion, on ever finer grids of curvature weights.
 
         ``evaluate`` gets, per weight, the share of each axis that is smoothed away. It returns the
         criterion without the curvature's log determinant, and the fits.
         """
-        low, high = self.log_range
+        # From practically no smoothing to practically no curvature.
+        low = np.log(self.freedom.min(axis=-1, keepdims=True, where=self.freedom > _TINY, initial=np.inf)) - 7
+        high = np.log(self.freedom[..., -1:]) + 12
         for size in _GRID_SIZES:
-            grid = np.linspace(low, high, size)
-            removed = 1 / (1 + np.outer(np.exp(-grid), self.freedom))
+            step = (high - low) / (size - 1)
+            removed = 1 / (1 + self.freedom * np.exp(-low - step * np.arange(size)[:, None]))
             criterion, fits = evaluate(removed)
-            winner = np.nanargmin(criterion - np.log(removed).sum(axis=1))
-            low, high = grid[max(winner - 1, 0)], grid[min(winner + 1, size - 1)]
-        return fits[winner]
+            criterion -= np.log(removed).sum(axis=-1, keepdims=True)
+            winner = np.where(np.isnan(criterion), np.inf, criterion).argmin(axis=1, keepdims=True)
+            low, high = low + (winner - 1) * step, low + (winner + 1) * step
+        return np.take_along_axis(fits, winner, axis=1)
 
     def shrink(
         self, values: np.ndarray, removed: np.ndarray, scale: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Penalised least squares at the best line penalty: residuals, total penalty, the line's log determinant."""
         target = self.coordinates(values)
-        covariance = (removed * target) @ self.line
-        free_slope = covariance / (removed @ self.line**2)
+        covariance = _dot(removed, target * self.line)
+        free_slope = covariance / _dot(removed, self.line**2)
         explained = np.maximum(free_slope * covariance, _TINY)
         if scale is None:
-            scale = (removed * (target - np.outer(free_slope, self.line)) ** 2).sum(axis=1) / (self.count - 2)
+            scale = (_dot(removed, target**2) - explained) / (self.count - 2)
         flattened = np.clip(scale / explained, _TINY, 1.0)
-        rest = target - np.outer(free_slope * (1 - flattened), self.line)
+        rest = target - free_slope * (1 - flattened) * self.line
         residuals = removed * rest
-        penalty = (residuals * (rest - residuals)).sum(axis=1) + explained * flattened * (1 - flattened)
-        return residuals, penalty, -np.log(flattened)
+        return residuals, _dot(residuals, rest - residuals) + explained * flattened * (1 - flattened), -np.log(flattened)
 
 
-def gaussian_trend(spectrum: Spectrum, values: np.ndarray) -> np.ndarray:
-    """The trend under normal errors."""
-    spread = np.ptp(values)
+def gaussian_trend(times: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The trends under normal errors."""
+    spectrum = _Spectrum.of(times, np.ones_like(times), size)
+    spread = np.ptp(values, axis=1, keepdims=True)
 
     def evaluate(removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        residuals, penalty, log_det = spectrum.shrink(values / spread, removed)
-        return (spectrum.count - 1) * np.log((residuals**2).sum(axis=1) + penalty + _TINY) + log_det, residuals
+        residuals, penalty, log_det = spectrum.shrink((values / spread)[:, None], removed)
+        return (spectrum.count - 1) * np.log(_dot(residuals, residuals) + penalty + _TINY) + log_det, residuals
 
-    return values - spread * spectrum.deviations(spectrum.best(evaluate))
+    return values - spread * spectrum.deviations(spectrum.best(evaluate))[:, 0]
 
 
-def gamma_deviance(log_ratio: np.ndarray, weights: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
+def gamma_deviance(log_ratio: np.ndarray, counts: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
     """The deviance of all rows, from each time's log(mean / fit) and its log(mean) - mean(log)."""
-    return 2 * (np.expm1(log_ratio) - log_ratio + np.maximum(log_gap, 0.0)) @ weights
+    return 2 * (_dot(np.expm1(log_ratio) - log_ratio, counts) + _dot(np.maximum(log_gap, 0.0), counts))
 
 
-def unbiased(trend: np.ndarray, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
+def unbiased(trend: np.ndarray, means: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Settle the intercept of a Gamma fit exactly: value over trend then averages 1."""
-    return trend * np.average(means / trend, weights=weights)
-
-
-def gamma_trend(spectrum: Spectrum, means: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
-    """The trend under Gamma errors and a log link, by Fisher scoring at every grid weight at once."""
-    logs, count = np.log(means), spectrum.count
-
-    def evaluate(removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        current = logs - spectrum.deviations(spectrum.shrink(logs, removed)[0])
-        scale, damping, last_step = None, np.ones(len(removed)), 0.0
-        for _ in range(_MAX_PASSES):
-            working = current + np.expm1(logs - current)
-            residuals, penalty, log_det = spectrum.shrink(working, removed, scale)
-            fit = working - spectrum.deviations(residuals)
-            misfit = gamma_deviance(logs - fit, spectrum.weights, log_gap) + penalty + _TINY
-            # The scale that maximises the likelihood, with Stirling's series for the log-gamma function.
-            scale = 2 * misfit / (count - 1 + np.sqrt((count - 1) ** 2 + 2 * count * misfit / 3))
-            step = fit - current
-            length = np.abs(step).max(axis=1)
-            if length.max() <= _TOLERANCE * np.ptp(logs):
-                break
-            # Spikes make plain scoring overshoot: limit each step, and slow down where it turns back.
-            damping = np.where((step * last_step).sum(axis=1) < 0, damping * 0.7, np.minimum(damping * 1.2, 1.0))
-            current, last_step = current + step * (damping / np.maximum(length, 1.0))[:, None], step
-        return misfit / scale + (count - 1) * np.log(scale) + count * scale / 6 + log_det, fit
-
-    return unbiased(np.exp(spectrum.best(evaluate)), spectrum.weights, means)
+    return trend * np.average(means / trend, axis=-1, weights=counts, keepdims=True)
+
+
+def gamma_trend(times: np.ndarray, means: np.ndarray, counts: np.ndarray, log_gap: np.ndarray, size: int) -> np.ndarray:
+    """The trends under Gamma errors and a log link."""
+    spectrum = _Spectrum.of(times, counts, size)
+    fit = spectrum.best(lambda removed: _score_gamma(spectrum, np.log(means)[:, None], log_gap[:, None], removed))
+    return unbiased(np.exp(fit[:, 0]), means, counts)
+
+
+def _score_gamma(
+    spectrum: _Spectrum, logs: np.ndarray, log_gap: np.ndarray, removed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fisher scoring at every grid weight. Each series stops on its own, so its fit does not depend on the stack."""
+    residuals, penalty, criteria = spectrum.shrink(logs, removed)
+    fits = logs - spectrum.deviations(residuals)
+    scale = (_dot(residuals, residuals) + penalty + 2 * _dot(log_gap, spectrum.weights)) / spectrum.count
+    active, current, damping, last_step = np.arange(len(logs)), fits.copy(), np.ones_like(scale), np.zeros_like(fits)
+    for _ in range(_MAX_PASSES):
+        count, working = spectrum.count, current + np.expm1(logs - current)
+        residuals, penalty, log_det = spectrum.shrink(working, removed, scale)
+        fit = fits[active] = working - spectrum.deviations(residuals)
+        misfit = gamma_deviance(logs - fit, spectrum.weights, log_gap) + penalty + _TINY
+        # The scale that maximises the likelihood, with Stirling's series for the log-gamma function.
+        scale = 2 * misfit / (count - 1 + np.sqrt((count - 1) ** 2 + 2 * count * misfit / 3))
+        criteria[active] = misfit / scale + (count - 1) * np.log(scale) + count * scale / 6 + log_det
+
+        # Spikes make plain scoring overshoot: limit each step, and slow down where it turns back.
+        step = fit - current
+        length = np.abs(step).max(axis=-1, keepdims=True)
+        damping = np.where(_dot(step, last_step) < 0, damping * 0.7, np.minimum(damping * 1.2, 1.0))
+        current += step * (damping / np.maximum(length, 1.0))
+        moving = (length > _TOLERANCE * np.ptp(logs, axis=-1, keepdims=True)).any(axis=(1, 2))
+        if not moving.any():
+            break
+        spectrum = spectrum.take(moving)
+        active, logs, log_gap, removed, current, scale, damping, last_step = (
+            part[moving] for part in (active, logs, log_gap, removed, current, scale, damping, step)
+        )
+    return criteria, fits
 
 
 def covariate_trend(
-    spectrum: Spectrum, means: np.ndarray, covariate: np.ndarray, scatter: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The trend at the mean covariate, and the covariate's effect. Only curvature is penalised.
+    times: np.ndarray, means: np.ndarray, counts: np.ndarray, covariate: np.ndarray, scatter: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The fits at each time's own covariate, and the covariate's effect. Only curvature is penalised.
 
-    ``scatter`` holds the 2 x 2 sums of products of covariate and value around the means of their times.
+    ``scatter`` holds the sums of products xx, xy and yy of covariate and value around the means of their times.
+    A covariate that is constant, or a straight line in time, gets no effect.
     """
-    columns = np.array([spectrum.line, spectrum.coordinates(covariate), spectrum.coordinates(means)])
-    total = columns[1] @ columns[1] + scatter[0, 0]
-    apart_from_line = total - (columns[0] @ columns[1]) ** 2 / (columns[0] @ columns[0])
-    has_effect = apart_from_line > 1e-12 * total + 1e-24 * (covariate**2 @ spectrum.weights)
-    free = [0, 1] if has_effect else [0]
+    spectrum = _Spectrum.of(times, counts, size)
+    line, x, y = spectrum.line, spectrum.coordinates(covariate[:, None]), spectrum.coordinates(means[:, None])
+    xx, xy, yy = scatter[..., None, None]
+    beside_line = _dot(x, x) + xx - _dot(line, x) ** 2 / _dot(line, line)
+    has_effect = beside_line > 1e-12 * _dot(x, x) + 1e-24 * _dot(covariate**2, counts)[:, None]
 
     def evaluate(removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        products = (removed[:, None, :] * columns) @ columns.T
-        products[:, 1:, 1:] += scatter
-        design, response = products[:, free][:, :, free], products[:, free, 2]
-        effects = np.zeros((len(removed), 2))
-        effects[:, free] = np.linalg.solve(design, response[..., None])[..., 0]
-        misfit = np.maximum(products[:, 2, 2] - (effects[:, free] * response).sum(axis=1), _TINY)
-        residuals = removed * (columns[2] - effects @ columns[:2])
-        criterion = (spectrum.count - 1 - len(free)) * np.log(misfit) + np.linalg.slogdet(design).logabsdet
-        return criterion, np.column_stack([effects[:, 1], residuals])
+        line_information = _dot(removed, line**2)
+        x_rest, y_rest = (column - line * (_dot(removed, line * column) / line_information) for column in (x, y))
+        x_information = np.where(has_effect, _dot(removed, x_rest**2) + xx, 1.0)
+        effect = has_effect * (_dot(removed, x_rest * y_rest) + xy) / x_information
+        rest = y_rest - effect * x_rest
+        misfit = np.maximum(_dot(removed, rest**2) + yy - 2 * effect * xy + effect**2 * xx, _TINY)
+        criterion = (spectrum.count - 2 - has_effect) * np.log(misfit) + np.log(line_information * x_information)
+        return criterion, np.concatenate([effect, removed * rest], axis=-1)
 
     fit = spectrum.best(evaluate)
-    effect, fitted = fit[0], means - spectrum.deviations(fit[1:])
-    return fitted - effect * (covariate - np.average(covariate, weights=spectrum.weights)), effect
+    return means - spectrum.deviations(fit[..., 1:])[:, 0], fit[:, 0, :1]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import spread_work
 from limnotrend.functions.expressions import quoted
 from limnotrend.functions.numeric import TIE_DECIMALS
 from limnotrend.operators.columns import columns_except
@@ -13,14 +14,18 @@ from limnotrend.operators.joins import append
 COPIES = "copies"
 
 
-def count_copies(rows: DataFrame, source: str) -> DataFrame:
+def count_copies(rows: DataFrame, source: str, partition_by: str | None = None) -> DataFrame:
     """One row per distinct row, with ``copies`` taken from the source that holds it most often.
 
     A row that is sent again in another file thus counts once, while replicates inside one file all
     count. Copies stay a number, so any amount of them shrinks to one row before the first shuffle.
+    ``partition_by`` names a column for the second shuffle, so that later steps can share it.
     """
     content = columns_except(rows, source)
-    return rows.groupBy(*content, source).count().groupBy(*content).agg(F.max("count").alias(COPIES))
+    counts = rows.groupBy(*content, source).count()
+    if partition_by:
+        counts = counts.repartition(partition_by)
+    return counts.groupBy(*content).agg(F.max("count").alias(COPIES))
 
 
 def repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:
@@ -29,14 +34,10 @@ def repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:
     A row with more than ``run_length`` copies is first cut into runs that go to different tasks.
     """
     few = rows.where(F.col(COPIES) <= run_length)
-    many = (
-        rows.where(F.col(COPIES) > run_length)
-        .withColumn("_done", F.explode(F.expr(f"sequence(0L, {COPIES} - 1, {run_length}L)")))
-        .repartition("_done")
-        .withColumn(COPIES, F.expr(f"least({COPIES} - _done, {run_length}L)"))
-        .drop("_done")
-    )
-    return few.unionByName(many).withColumn("_copy", F.explode(F.expr(f"sequence(1L, {COPIES})"))).drop(COPIES, "_copy")
+    starts = F.explode(F.expr(f"sequence(0L, {COPIES} - 1, {run_length}L)"))
+    runs = spread_work(rows.where(F.col(COPIES) > run_length).withColumn("_start", starts), ["_start"])
+    many = runs.withColumn(COPIES, F.expr(f"least({COPIES} - _start, {run_length}L)")).drop("_start")
+    return few.union(many).withColumn("_copy", F.explode(F.expr(f"sequence(1L, {COPIES})"))).drop(COPIES, "_copy")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

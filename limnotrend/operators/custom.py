@@ -1,6 +1,6 @@
 """A caller's own calculation on every series."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 import pyarrow as pa
@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from limnotrend.cluster import spread_work
 from limnotrend.operators.columns import columns_except
 from limnotrend.operators.series import POINTS
 
 Calculation = Callable[[pd.DataFrame], Mapping | pd.DataFrame]
 
 
-def apply_per_series(
-    series: DataFrame, keys: Sequence[str], calculation: Calculation, columns: str | StructType
-) -> DataFrame:
+def apply_per_series(series: DataFrame, calculation: Calculation, columns: str | StructType) -> DataFrame:
     """Run ``calculation`` on the points of each series of a series table, in time order.
 
     It returns a mapping for one result row or a pandas DataFrame for any number, with the given
@@ -42,13 +39,9 @@ def apply_per_series(
         return pa.chunked_array([attempt(points.values) for points in batch], arrow_type).combine_chunks()
 
     message = F.col("_outcome.message")
-    return (
-        spread_work(series, keys)
-        .withColumn("_outcome", F.arrow_udf(attempt_batch, outcome_type)(POINTS))
-        .select(
-            *columns_except(series, POINTS),
-            F.inline("_outcome.rows"),
-            F.when(message.isNull(), "ok").otherwise("failed").alias("status"),
-            message,
-        )
+    return series.withColumn("_outcome", F.arrow_udf(attempt_batch, outcome_type)(POINTS)).select(
+        *columns_except(series, POINTS),
+        F.inline("_outcome.rows"),
+        F.when(message.isNull(), "ok").otherwise("failed").alias("status"),
+        message,
     )

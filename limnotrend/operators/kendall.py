@@ -5,6 +5,7 @@ Methods: Mann 1945; Sen 1968; Hirsch, Slack and Smith 1982; Hirsch and Slack 198
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from limnotrend.functions.numeric import finite, round_decimals
 from limnotrend.functions.significance import kendall_p_value, significance_stars
-from limnotrend.kernels.batches import to_matrices
-from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, score_and_middle
+from limnotrend.kernels.batches import SeriesBatch
+from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, pooled_score, separate_scores
 from limnotrend.operators.columns import columns_except
 from limnotrend.operators.series import POINTS, count_steps, field, nest_series
 
@@ -25,39 +26,43 @@ REPEATED_YEAR = "repeated_year"
 MIN_CORRECTION_BLOCKS = 2
 MIN_CORRECTION_YEARS = 10
 
-_SCORES = pa.struct(
-    [
-        ("n_blocks", pa.int32()),
-        ("statistic", pa.int64()),
-        ("variance", pa.float64()),
-        ("variance_corrected", pa.float64()),
-        ("slope", pa.float64()),
-        ("tau", pa.float64()),
-    ]
-)
+_SCORES = pa.struct([("statistic", pa.int64()), *[(name, pa.float64()) for name in ("variance", "slope", "tau")]])
+_SEASONAL_SCORES = pa.struct([*_SCORES, ("n_blocks", pa.int32()), ("variance_corrected", pa.float64())])
 
 
-def _score(blocks: Blocks) -> dict:
-    if not blocks.n_pairs:
+def _score_batch(series: pa.Array) -> pa.Array:
+    batch = SeriesBatch(series)
+    statistic, lower, upper, variance = scores = np.zeros((4, len(series)))
+    for members, points in batch.stacks():
+        blocks = Blocks(*batch.fields[:, points])
+        scores[:, members] = *separate_scores(blocks), blocks.variances()
+    n_pairs = np.maximum(batch.lengths * (batch.lengths - 1.0) / 2, 1)
+    columns = [statistic.astype(np.int64), variance, (lower + upper) / 2, statistic / n_pairs]
+    return pa.StructArray.from_arrays([pa.array(column, mask=batch.lengths == 0) for column in columns], fields=_SCORES)
+
+
+def _seasonal_score(blocks: Blocks) -> dict:
+    n_blocks, n_years = blocks.grid.shape
+    if not n_blocks:
         return {"n_blocks": 0}
-    statistic, lower, upper = score_and_middle([blocks])
-    correctable = len(blocks.sizes) >= MIN_CORRECTION_BLOCKS and blocks.n_times() >= MIN_CORRECTION_YEARS
+    statistic, lower, upper = pooled_score([blocks])
+    correctable = n_blocks >= MIN_CORRECTION_BLOCKS and n_years >= MIN_CORRECTION_YEARS
     return {
-        "n_blocks": len(blocks.sizes),
+        "n_blocks": n_blocks,
         "statistic": statistic,
-        "variance": blocks.variance(),
+        "variance": blocks.variances().sum(),
         "variance_corrected": blocks.dependent_variance() if correctable else None,
         "slope": (lower + upper) / 2,
         "tau": statistic / blocks.n_pairs,
     }
 
 
-def _score_batch(series: pa.Array) -> pa.Array:
-    return pa.array([_score(Blocks(*matrix)) for matrix in to_matrices(series)], _SCORES)
+def _seasonal_batch(series: pa.Array) -> pa.Array:
+    scores = [_seasonal_score(Blocks.by_label(*fields)) for fields in SeriesBatch(series).each()]
+    return pa.array(scores, _SEASONAL_SCORES)
 
 
-def _with_scores(series: DataFrame, points: Column) -> DataFrame:
-    scores = F.arrow_udf(_score_batch, from_arrow_type(_SCORES))(points)
+def _with_scores(series: DataFrame, scores: Column) -> DataFrame:
     return series.withColumn("_scores", scores).select(*columns_except(series, POINTS), "_scores.*")
 
 
@@ -68,7 +73,8 @@ def _with_status(series: DataFrame, time: str) -> DataFrame:
 
 
 def _mann_kendall(series: DataFrame, time: str, value: str) -> DataFrame:
-    scored = _with_scores(series, F.when(F.col("status") == OK, F.arrays_zip(field(time), field(value))))
+    testable = F.when(F.col("status") == OK, F.arrays_zip(field(time), field(value)))
+    scored = _with_scores(series, F.arrow_udf(_score_batch, from_arrow_type(_SCORES))(testable))
     return scored.withColumn("p_value", kendall_p_value(F.col("statistic"), F.col("variance"))).select(
         *columns_except(series, POINTS),
         "statistic",
@@ -110,7 +116,8 @@ def seasonal_kendall(series: DataFrame, time: str = "year", block: str = "month"
     year moving all its months together, and is null where the series is too short to estimate that.
     """
     statistic = F.col("statistic")
-    return _with_scores(series, F.arrays_zip(field(time), field(value), field(block))).select(
+    score = F.arrow_udf(_seasonal_batch, from_arrow_type(_SEASONAL_SCORES))
+    return _with_scores(series, score(F.arrays_zip(field(time), field(value), field(block)))).select(
         *columns_except(series, POINTS),
         "n_blocks",
         statistic,

@@ -14,17 +14,15 @@ MIN_PERIOD_YEARS = 10
 ACTIVE_FROM = 2015
 
 
-def long_period_steps(steps: Column, max_step: int = MAX_STEP, min_length: int = MIN_PERIOD_YEARS) -> Column:
-    """The distinct time steps that lie in a period of at least ``min_length`` of them, ascending."""
-    return F.flatten(F.filter(split_periods(steps, max_step), lambda period: F.size(period) >= min_length))
+def long_period_points(time: str = "year", max_step: int = MAX_STEP, min_length: int = MIN_PERIOD_YEARS) -> Column:
+    """The points of a series that lie in a period of at least ``min_length`` distinct time steps."""
 
+    def without(steps: Column) -> Column:
+        others = F.filter(POINTS, lambda point: ~F.array_contains(steps, point[time]))
+        return F.when(F.size(steps) > 0, others).otherwise(F.col(POINTS))
 
-def long_period_points(time: str = "year", max_step: int = MAX_STEP, min_length: int = MIN_PERIOD_YEARS) -> Column:
-    """The points of a series that lie in its long periods."""
-    return let(
-        long_period_steps(field(time), max_step, min_length),
-        lambda kept: F.filter(POINTS, lambda point: F.array_contains(kept, point[time])),
-    )
+    short_periods = F.filter(split_periods(field(time), max_step), lambda period: F.size(period) < min_length)
+    return let(F.flatten(short_periods), without)
 
 
 def keep_long_periods(

@@ -6,7 +6,6 @@ therefore never shuffled or gathered: tasks derive them from their own stations
 
 import functools
 from collections.abc import Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from limnotrend.cluster import materialise, spread_work
 from limnotrend.functions.significance import kendall_p_value, significance_stars
-from limnotrend.kernels.batches import from_matrices, to_matrices
-from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, histogram, pooled_slopes, score_and_middle
+from limnotrend.kernels.batches import SeriesBatch, to_lists
+from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, histogram, pooled_score, pooled_slopes
 from limnotrend.operators.joins import join_on, with_group_values
 from limnotrend.operators.kendall import OK, series_to_test
 from limnotrend.operators.series import POINTS, field
@@ -33,23 +32,24 @@ _SHARD_SCORES = pa.struct(
 _BUCKET_FIELDS = ("bucket", "count", "low", "high")
 
 
-def _pools(shards: pa.Array) -> list[list[Blocks]]:
-    stations = (Blocks(*matrix) for matrix in to_matrices(shards.flatten()))
-    return [list(islice(stations, size)) for size in shards.value_lengths().to_pylist()]
+def _pool(shard: pa.ListScalar) -> list[Blocks]:
+    stations = SeriesBatch(shard.values)
+    return [Blocks(*stations.fields[:, points]) for _, points in stations.stacks()]
 
 
 def _score_shard(pool: list[Blocks]) -> tuple:
-    statistic, low, high = score_and_middle(pool)
-    return statistic, sum(station.variance() for station in pool), low, high
+    statistic, low, high = pooled_score(pool)
+    return statistic, sum(stations.variances().sum() for stations in pool), low, high
 
 
 def _score_batch(shards: pa.Array) -> pa.Array:
-    return pa.array([_score_shard(pool) if pool else (None,) * 4 for pool in _pools(shards)], _SHARD_SCORES)
+    return pa.array([_score_shard(_pool(shard)) if len(shard) else (None,) * 4 for shard in shards], _SHARD_SCORES)
 
 
 def _histogram_batch(shards: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
-    ranges = zip(_pools(shards), lows.to_pylist(), highs.to_pylist(), strict=True)
-    return from_matrices([histogram(pooled_slopes(pool), low, high) for pool, low, high in ranges], _BUCKET_FIELDS)
+    ranges = zip(shards, lows.to_pylist(), highs.to_pylist(), strict=True)
+    parts = [histogram(pooled_slopes(_pool(shard)), low, high) for shard, low, high in ranges]
+    return to_lists(np.hstack(parts), [part.shape[1] for part in parts], _BUCKET_FIELDS)
 
 
 def regional_kendall(
@@ -130,11 +130,12 @@ def _narrow(shards: DataFrame, regions: DataFrame, region: Sequence[str]) -> Dat
     return middle.select(*region, F.when(F.expr("_first = _second"), inside).otherwise(between).alias("_next"))
 
 
+def _thinned(fields: np.ndarray, stride: int) -> np.ndarray:
+    return np.concatenate([np.sort(chunk)[stride // 2 :: stride] for chunk in Blocks.by_label(*fields).slopes()])
+
+
 def _thin_batch(series: pa.Array, strides: pa.Array) -> pa.Array:
-    thinned = []
-    for matrix, stride in zip(to_matrices(series), strides.to_pylist(), strict=True):
-        thinned.append(np.concatenate([np.sort(chunk)[stride // 2 :: stride] for chunk in Blocks(*matrix).slopes()]))
-    return pa.array(thinned, pa.list_(pa.float64()))
+    return pa.array(list(map(_thinned, SeriesBatch(series).each(), strides.to_pylist())), pa.list_(pa.float64()))
 
 
 def approx_pooled_slope(

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import spread_work
 from limnotrend.functions.expressions import quoted
 from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.columns import columns_except
@@ -24,7 +25,8 @@ def field(name: str) -> Column:
 
 def nest_series(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *aggregates: Column) -> DataFrame:
     """Pack rows that are already reduced to one per time step. Points are ordered by their fields."""
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(POINTS), *aggregates)
+    points = F.sort_array(F.collect_list(F.struct(*fields)))
+    return (spread_work(rows, keys) if keys else rows).groupBy(*keys).agg(points.alias(POINTS), *aggregates)
 
 
 def unnest_series(series: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def mean_series(
     if balance:
         # A site is down to a few rows per time step, so this and the packing below can share one shuffle.
         means = _aggregate(
-            means.repartition(*site),
+            spread_work(means, site),
             [*site, *steps],
             [f"avg(_means[{number}])" for number in range(len(variables))],
             [f"sum(_counts[{number}])" for number in range(len(variables))],

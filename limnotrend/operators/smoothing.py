@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import spread_work
 from limnotrend.functions.numeric import agree, finite
 from limnotrend.kernels import reweighting, splines
-from limnotrend.kernels.batches import from_matrices, to_matrices
+from limnotrend.kernels.batches import SeriesBatch, to_lists
 from limnotrend.operators.columns import columns_except
 from limnotrend.operators.series import POINTS, count_steps, field, nest_series
 
@@ -32,29 +31,29 @@ MIN_ADAPTIVE_YEARS = 8
 BASIS_DEFICIT = 2
 COVARIATE_BASIS_DEFICIT = 1
 
-# Gets a function that finds the eigenbasis for (times, weights, size), then the fields of one series.
-# Returns the trend and the effect of the covariate.
-Model = Callable[..., tuple[np.ndarray, float]]
+# Gets each input with one row per series, and returns the trends and the effect of the covariate.
+Model = Callable[..., tuple[np.ndarray, np.ndarray | float]]
 
 
-def _fit_batch(model: Model, series: pa.Array) -> pa.Array:
-    @functools.lru_cache(maxsize=256)
-    def remembered(times: bytes, weights: bytes, size: int) -> splines.Spectrum:
-        return splines.Spectrum(np.frombuffer(times), np.frombuffer(weights), size)
-
-    def spectrum(times: np.ndarray, weights: np.ndarray, size: int) -> splines.Spectrum:
-        return remembered((times - times[0]).tobytes(), weights.tobytes(), size)
+def _fit_stack(model: Model, inputs: np.ndarray) -> np.ndarray:
+    """Trend and effect at every point of a stack of series; NaN throughout a series that cannot be fitted."""
+    n_series = inputs.shape[1]
+    try:
+        fits = np.array(np.broadcast_arrays(*model(*inputs)))
+    except (np.linalg.LinAlgError, MemoryError):
+        if n_series == 1:
+            return np.full((2, *inputs.shape[1:]), np.nan)
+        return np.hstack([_fit_stack(model, alone) for alone in np.hsplit(inputs, n_series)])
+    return np.where(np.isfinite(fits).all(axis=(0, 2), keepdims=True), fits, np.nan)
 
-    def fit(matrix: np.ndarray) -> np.ndarray:
-        try:
-            with np.errstate(all="ignore"):
-                result = np.array(np.broadcast_arrays(*model(spectrum, *matrix)))
-        except (ValueError, IndexError, MemoryError):
-            return nothing
-        return result if np.isfinite(result).all() else nothing
 
-    nothing = np.empty((2, 0))
-    return from_matrices([fit(matrix) if matrix.size else nothing for matrix in to_matrices(series)], ["trend", "effect"])
+def _fit_batch(model: Model, series: pa.Array) -> pa.Array:
+    batch = SeriesBatch(series)
+    fits = np.empty((2, batch.fields.shape[1]))
+    with np.errstate(all="ignore"):
+        for _, points in batch.stacks():
+            fits[:, points] = _fit_stack(model, batch.fields.take(points, axis=1))
+    return to_lists(fits, batch.lengths, ["trend", "effect"])
 
 
 def _fit(series: DataFrame, model: Model, inputs: Sequence[str], obstacle: Column) -> DataFrame:
@@ -71,7 +70,7 @@ def _fit(series: DataFrame, model: Model, inputs: Sequence[str], obstacle: Colum
     fitted = (
         series.withColumn("fit_status", obstacle)
         .withColumn("_fit", fit(F.when(status.isNull(), F.arrays_zip(*map(field, inputs)))))
-        .withColumn("fit_status", F.coalesce(status, F.when(F.size("_fit") > 0, OK).otherwise(FAILED)))
+        .withColumn("fit_status", F.coalesce(status, F.when(F.expr("isnan(_fit[0].trend)"), FAILED).otherwise(OK)))
         .select(*keys, status, F.inline(F.arrays_zip(POINTS, "_fit")))
     )
     return fitted.select(
@@ -87,19 +86,17 @@ def _obstacle(lowest: Column, highest: Column, time: str, min_years: int) -> Col
     return F.when(agree(lowest, highest), CONSTANT).when(count_steps(time) < min_years, TOO_SHORT)
 
 
-def smooth_trend(series: DataFrame, site: Sequence[str], time: str = "year", value: str = "value") -> DataFrame:
+def smooth_trend(series: DataFrame, time: str = "year", value: str = "value") -> DataFrame:
     """The points of a series table with a thin-plate ``trend`` under normal errors, and its ``resid``.
 
     The curve is as wiggly as the data support, down to a line or a constant. Points may share a time.
-    The series of one ``site`` are fitted together, since they mostly share their times and so their basis.
     """
 
-    def model(spectrum: Callable, times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
-        basis = spectrum(times, np.ones(len(times)), len(np.unique(times)) - BASIS_DEFICIT)
-        return splines.gaussian_trend(basis, values), 0.0
+    def model(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
+        return splines.gaussian_trend(times, values, len(np.unique(times[0])) - BASIS_DEFICIT), 0.0
 
     obstacle = _obstacle(F.array_min(field(value)), F.array_max(field(value)), time, MIN_YEARS)
-    fitted = _fit(spread_work(series, site), model, [time, value], obstacle)
+    fitted = _fit(series, model, [time, value], obstacle)
     return fitted.withColumn("effect", F.col(value) - F.col("trend")).withColumnRenamed("effect", "resid")
 
 
@@ -126,7 +123,7 @@ def _fit_rows(
         )
     )
     extremes = F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest")
-    series = nest_series(spread_work(steps, keys), keys, [time, "n", value, *statistics], *extremes)
+    series = nest_series(steps, keys, [time, "n", value, *statistics], *extremes)
     obstacle = _obstacle(F.col("_lowest"), F.col("_highest"), time, min_years)
     if must_be_positive is not None:
         obstacle = F.when(must_be_positive <= 0, NOT_POSITIVE).otherwise(obstacle)
@@ -148,10 +145,8 @@ def gamma_trend(
     the length of each series.
     """
 
-    def model(spectrum: Callable, times: np.ndarray, *fields: np.ndarray) -> tuple[np.ndarray, float]:
-        means, counts, log_gap = fields
-        basis = spectrum(times, counts, basis_size or len(times) - BASIS_DEFICIT)
-        return splines.gamma_trend(basis, means, log_gap), 0.0
+    def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, float]:
+        return splines.gamma_trend(times, *statistics, basis_size or times.shape[1] - BASIS_DEFICIT), 0.0
 
     return _fit_gamma(rows, keys, time, value, model, basis_size or MIN_YEARS)
 
@@ -159,9 +154,8 @@ def gamma_trend(
 def adaptive_trend(rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value") -> DataFrame:
     """Like ``gamma_trend``, but the curve may be calm in one stretch of a series and lively in another."""
 
-    def model(_spectrum: Callable, times: np.ndarray, *fields: np.ndarray) -> tuple[np.ndarray, float]:
-        means, counts, log_gap = fields
-        return reweighting.adaptive_trend(times, counts, means, log_gap), 0.0
+    def model(*inputs: np.ndarray) -> tuple[np.ndarray, float]:
+        return np.array(list(map(reweighting.adaptive_trend, *inputs))), 0.0
 
     return _fit_gamma(rows, keys, time, value, model, MIN_ADAPTIVE_YEARS)
 
@@ -174,11 +168,11 @@ def covariate_trend(
     Gives one row per time step, like ``gamma_trend``. The effect is 0 where the covariate is constant.
     """
 
-    def model(spectrum: Callable, times: np.ndarray, *fields: np.ndarray) -> tuple[np.ndarray, float]:
-        means, counts, levels, *products = fields
-        xx, xy, yy = np.sum(products, axis=1)
-        basis = spectrum(times, counts, len(times) - COVARIATE_BASIS_DEFICIT)
-        return splines.covariate_trend(basis, means, levels, np.array([[xx, xy], [xy, yy]]))
+    def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        means, counts, levels, *products = statistics
+        size = times.shape[1] - COVARIATE_BASIS_DEFICIT
+        fitted, effect = splines.covariate_trend(times, means, counts, levels, np.sum(products, axis=-1), size)
+        return fitted + effect * _to_mean_level(levels, counts), effect
 
     statistics = {
         "_level": F.avg(covariate),
@@ -199,16 +193,21 @@ def robust_trend(
     by its mean. Zeros and negative values are treated as outliers, but some value must be positive.
     """
 
-    def model(_spectrum: Callable, times: np.ndarray, *fields: np.ndarray) -> tuple[np.ndarray, float]:
-        means, counts, levels = fields
-        fitted, effect = reweighting.robust_trend(times, means, levels, len(times) - COVARIATE_BASIS_DEFICIT)
-        return fitted * np.exp(effect * (np.average(levels, weights=counts) - levels)), effect
+    def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        means, counts, levels = statistics
+        fit = functools.partial(reweighting.robust_trend, basis_size=times.shape[1] - COVARIATE_BASIS_DEFICIT)
+        fitted, effect = map(np.vstack, zip(*map(fit, times, means, levels), strict=True))
+        return fitted * np.exp(effect * _to_mean_level(levels, counts)), effect
 
     known, level = rows.dropna(subset=[covariate]), {"_level": F.avg(covariate)}
     steps = _fit_rows(known, keys, time, value, model, level, must_be_positive=F.array_max(field(value)))
     return _with_mean_covariate(steps, keys)
 
 
+def _to_mean_level(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.average(levels, axis=1, weights=counts, keepdims=True) - levels
+
+
 def _with_mean_covariate(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     series = Window.partitionBy(*keys)
     mean = F.sum(F.col("n") * F.col("_level")).over(series) / F.sum("n").over(series)

@@ -4,5 +4,5 @@ Each module first defines its steps as functions of DataFrames and then its jobs
 ``__all__``. A job takes a session and an input folder and returns its result. Jobs that write
 also take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
 
-The ``*_sql`` modules state the same results in plain DuckDB SQL, for the tests to compare with.
+The ``sql`` folder states the same results in plain DuckDB SQL, for the tests to compare with.
 """

@@ -67,7 +67,7 @@ def annual_series(catches: DataFrame, fishery: Fishery, active_from: int = ACTIV
 
 def fit_trends(catches: DataFrame, fishery: Fishery) -> DataFrame:
     """One smooth curve per screened series."""
-    return smoothing.smooth_trend(annual_series(catches, fishery), SITE)
+    return smoothing.smooth_trend(annual_series(catches, fishery))
 
 
 def run_tests(catches: DataFrame, fishery: Fishery) -> DataFrame:
@@ -158,7 +158,7 @@ def apply_per_series(
 ) -> DataFrame:
     """Run a calculation of your own on every lake fish series; by default, find its largest jump."""
     series = annual_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH).withColumn("n", count_steps())
-    return custom.apply_per_series(series, SITE_SERIES, calculation, columns)
+    return custom.apply_per_series(series, calculation, columns)
 
 
 def repeated_years(catches: DataFrame, fishery: Fishery) -> DataFrame:

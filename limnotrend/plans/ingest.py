@@ -114,7 +114,8 @@ def merge_unequal_sheets(
     """Fold a folder of sheets with different measures into one wide table with a column for every measure found.
 
     Rows merge if they have the same metadata and agree on the measures that both their sheets have.
-    Conflicting rows stay apart, and replicates inside one file stay. The default folder is lake chemistry.
+    Conflicting rows stay apart, and replicates inside one file stay. As in the lake samples, the kind
+    of programme is part of the metadata. The default folder is lake chemistry.
     """
     chunks = read_monitoring_sheets(read_delivered_files(spark, input_dir), [layout])
     rows = Run(spark, input_dir, output_dir).land("delivered_sheets", monitoring_sheets.samples_with_own_measures(chunks))

@@ -16,7 +16,7 @@ from limnotrend.operators.reshape import to_long, to_wide
 from limnotrend.operators.series import count_steps, mean_series, split_series, unnest_series
 from limnotrend.operators.smoothing import smooth_trend
 from limnotrend.plans.chemistry import LAKE_VARIABLES, SURFACE_VARIABLES, harmonise_methods
-from limnotrend.plans.lake_sheets import sample_table
+from limnotrend.plans.lake_sheets import samples_of
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import SITE, SITE_SERIES, VISIT
 
@@ -56,7 +56,7 @@ def annual_series(samples: DataFrame) -> DataFrame:
 
 def fit_trends(series: DataFrame) -> DataFrame:
     """One smooth curve per series, through its national and regional values alike."""
-    trends = smooth_trend(series.withColumn("n_years", count_steps()), SITE)
+    trends = smooth_trend(series.withColumn("n_years", count_steps()))
     return trends.select(*SITE_SERIES, "year", "regional", "value", "n", "n_years", "trend", "fit_status")
 
 
@@ -67,12 +67,12 @@ def run_tests(series: DataFrame) -> DataFrame:
 
 def series_of(run: Run) -> DataFrame:
     """The annual series of a run's lake samples."""
-    return run.step("lake_chemistry_points", lambda: annual_series(sample_table(run)))
+    return run.step("lake_chemistry_points", lambda: annual_series(samples_of(run)))
 
 
 def lake_observations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the harmonised surface and bottom observations of every lake visit, one row per variable."""
-    samples = repeat_rows(layered_samples(sample_table(Run(spark, input_dir, output_dir))))
+    samples = repeat_rows(layered_samples(samples_of(Run(spark, input_dir, output_dir))))
     return to_long(samples, _OBSERVATION, LAKE_VARIABLES)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import concurrently, spread_scan
@@ -10,6 +10,7 @@ from limnotrend.functions.measurements import DOUBTFUL, cell_state, cell_value,
 from limnotrend.functions.numeric import array_total, round_decimals
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import COPIES, count_copies, repeat_rows
+from limnotrend.operators.joins import append
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.rules import apply_rules, repeated_rules, rewrite
 from limnotrend.plans.run import Run
@@ -36,19 +37,42 @@ SAMPLE_COLUMNS = [
 BIOVOLUME_DECIMALS = 3
 
 
-def distinct_results(sheet: DataFrame, measures: Sequence[str], depths: Sequence[str] = tuple(DEPTHS)) -> DataFrame:
-    """The distinct cleaned rows of stacked deliveries, as ``sample``, ``depths``, ``results`` and ``copies``.
+def _packed(sheet: DataFrame, name: str, measures: Sequence[str], depths: Sequence[str]) -> DataFrame:
+    """A sheet as ``source_file``, the structs ``sample`` and ``depths``, and its cleaned values as an array.
 
-    Packing keeps the generated code of the following shuffles small, and in a struct null equals null.
+    A few packed columns keep the code that Spark generates for the shuffles small enough to be compiled.
     """
-    identity = ", ".join(name for name in SAMPLE_COLUMNS if name not in DEPTHS)
-    packed = sheet.withColumn("regional", regional_flag(F.col("source_file"))).select(
+    metadata = ", ".join(column for column in SAMPLE_COLUMNS if column not in DEPTHS)
+    return sheet.withColumn("regional", regional_flag(F.col("source_file"))).select(
         "source_file",
-        F.expr(f"struct({identity}) AS sample"),
+        F.expr(f"struct({metadata}) AS sample"),
         F.expr(f"struct({depths[0]} AS min_depth, {depths[1]} AS max_depth) AS depths"),
-        cell_values(measures).alias("results"),
+        cell_values(measures).alias(name),
+    )
+
+
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """Full outer joins of chemistry with indices by sample and depths, and of both with taxa by sample.
+
+    Both joins are done in one window over the stacked sheets, which saves two shuffles of the widest
+    table. Chemistry rows only stream past; what is gathered is one sample's distinct plankton results.
+    """
+    sample = Window.partitionBy("sample_hash", "sample")
+    is_chemistry, is_index, is_taxon = map(F.isnotnull, ["chemistry", "indices", "taxa"])
+    beside = {
+        "chemistry_depths": F.collect_set(F.when(is_chemistry, F.col("depths"))).over(sample),
+        "index_rows": F.collect_list(F.when(is_index, F.struct("depths", "indices", COPIES))).over(sample),
+        "taxon_rows": F.collect_list(F.when(is_taxon, F.struct("depths", "taxa", COPIES))).over(sample),
+    }
+    unmatched_index = is_index & ~F.array_contains("chemistry_depths", F.col("depths"))
+    unmatched_taxon = is_taxon & (F.size("chemistry_depths") + F.size("index_rows") == 0)
+    at_same_depths = F.filter("index_rows", lambda index: index["depths"] == F.col("depths"))
+    return (
+        rows.withColumns(beside)
+        .where(is_chemistry | unmatched_index | unmatched_taxon)
+        .withColumn("index", F.explode_outer(F.when(is_chemistry, at_same_depths)))
+        .withColumn("taxon", F.explode_outer(F.when(~is_taxon, F.col("taxon_rows"))))
     )
-    return count_copies(packed, "source_file")
 
 
 def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame) -> DataFrame:
@@ -57,28 +81,22 @@ def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame) -> Da
     The taxon sheets give depths of their own, so they pair on everything else and only fill in
     missing depths. A taxon that was not seen counts as 0, and the taxa's sum stands in for a missing biovolume.
     """
-
-    def results(sheet: DataFrame, name: str, *layout: Sequence[str]) -> DataFrame:
-        return distinct_results(sheet, *layout).withColumnsRenamed({"results": name, COPIES: f"{name}_copies"})
-
-    counted_taxa = results(taxa, "taxa", TAXA, TAXA_DEPTHS).selectExpr(
-        "sample", "depths AS taxa_depths", "transform(taxa, volume -> coalesce(volume, 0D)) AS taxa", "taxa_copies"
-    )
-    paired = (
-        results(chemistry, "chemistry", LAKE_MEASURES)
-        .join(results(indices, "indices", INDICES), ["sample", "depths"], "full")
-        .join(counted_taxa, "sample", "full")
-        .select(
-            "sample.*",
-            *[F.coalesce(f"depths.{depth}", f"taxa_depths.{depth}").alias(depth) for depth in DEPTHS],
-            "chemistry",
-            "taxa",
-            F.coalesce(F.col("indices")[0], round_decimals(array_total(F.col("taxa")), BIOVOLUME_DECIMALS)).alias(
-                "biovolume"
-            ),
-            F.expr("nvl(chemistry_copies, 1) * nvl(indices_copies, 1) * nvl(taxa_copies, 1)").alias(COPIES),
-        )
+    sheets = [
+        _packed(chemistry, "chemistry", LAKE_MEASURES, DEPTHS),
+        _packed(indices, "indices", INDICES, DEPTHS),
+        _packed(taxa, "taxa", TAXA, TAXA_DEPTHS),
+    ]
+    stacked = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
+    paired = _with_partners(count_copies(stacked, "source_file", partition_by="sample_hash")).selectExpr(
+        "sample.*",
+        *[f"coalesce(depths.{depth}, taxon.depths.{depth}) AS {depth}" for depth in DEPTHS],
+        "chemistry",
+        "coalesce(indices, index.indices)[0] AS biovolume",
+        "transform(coalesce(taxa, taxon.taxa), volume -> coalesce(volume, 0D)) AS taxa",
+        f"{COPIES} * coalesce(index.{COPIES}, 1) * coalesce(taxon.{COPIES}, 1) AS {COPIES}",
     )
+    taxa_sum = round_decimals(array_total(F.col("taxa")), BIOVOLUME_DECIMALS)
+    paired = paired.withColumn("biovolume", F.coalesce("biovolume", taxa_sum))
     wide = unpack_array(unpack_array(paired, "chemistry", LAKE_MEASURES), "taxa", TAXA)
     return wide.selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES, *INDICES, *TAXA, COPIES)
 
@@ -89,15 +107,18 @@ def repair_identities(samples: DataFrame, rules: DataFrame) -> DataFrame:
     return rewrite(by_id, rules, "station", "lake_name")
 
 
-def sample_table(run: Run) -> DataFrame:
-    """The stored lake samples that chemistry, plankton and exports share. Repeats are counted in ``copies``."""
+def samples_of(run: Run, stored: bool = True) -> DataFrame:
+    """The lake samples that the chemistry, plankton and export jobs share. Repeats are counted in ``copies``.
+
+    They are written once: later jobs with the same output folder reuse them until an input changes.
+    """
 
     def build() -> DataFrame:
-        chemistry, indices, taxa = map(run.input, LAKE_SHEETS)
-        paired = pair_sheets(spread_scan(chemistry, "sample_id"), indices, taxa)
-        return repair_identities(paired, run.input("corrections"))
+        chemistry, indices, taxa, rules = run.inputs(made_from)
+        return repair_identities(pair_sheets(spread_scan(chemistry, "sample_id"), indices, taxa), rules)
 
-    return run.table("lake_samples", build)
+    made_from = [*LAKE_SHEETS, "corrections"]
+    return (run.table if stored else run.step)("lake_samples", build, made_from)
 
 
 def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,7 +136,8 @@ def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_overlapping_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine the lake chemistry deliveries, so that a resent sample counts once but replicates stay."""
     sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_id")
-    rows = repeat_rows(distinct_results(sheet, LAKE_MEASURES)).select("sample.*", "depths.*", "results")
+    distinct = count_copies(_packed(sheet, "results", LAKE_MEASURES, DEPTHS), "source_file")
+    rows = repeat_rows(distinct).select("sample.*", "depths.*", "results")
     return unpack_array(rows, "results", LAKE_MEASURES).selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES)
 
 
@@ -126,5 +148,5 @@ def lake_samples(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     run = Run(spark, input_dir, output_dir)
     conflicts = repeated_rules(run.input("corrections"))
-    samples, _ = concurrently(spark, [lambda: sample_table(run), lambda: run.table("repeated_rules", lambda: conflicts)])
+    samples, _ = concurrently(spark, [lambda: samples_of(run), lambda: run.table("repeated_rules", lambda: conflicts)])
     return repeat_rows(samples)

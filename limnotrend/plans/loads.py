@@ -88,7 +88,7 @@ def run_tests(years: DataFrame) -> DataFrame:
 
 def years_of(run: Run) -> DataFrame:
     """The monitored years of a run."""
-    return run.step("monitored_loads", lambda: monitored_years(run.input("river_loads"), run.input("corrections")))
+    return run.step("monitored_loads", lambda: monitored_years(*run.inputs(["river_loads", "corrections"])))
 
 
 def _load_trends_of(run: Run) -> DataFrame:

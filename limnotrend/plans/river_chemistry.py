@@ -49,7 +49,7 @@ def monthly_series(samples: DataFrame, *further_keys: str) -> DataFrame:
 def fit_trends(samples: DataFrame) -> DataFrame:
     """One smooth curve per series, through annual values in which every sampled month weighs the same."""
     annual = keep_long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES, balance="month"))
-    trends = smooth_trend(annual.withColumn("n_years", count_steps()), SITE)
+    trends = smooth_trend(annual.withColumn("n_years", count_steps()))
     return trends.select(*SITE_SERIES, "year", "value", "n", "n_years", "trend", "fit_status")
 
 

@@ -1,42 +1,51 @@
 """One run of a job: where it reads, where it writes, and what it has written already."""
 
+import hashlib
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from limnotrend.cluster import scratch_folder
+from limnotrend import __version__
+from limnotrend.cluster import concurrently, scratch_folder
+from limnotrend.sources import folders
 from limnotrend.sources.csv_output import csv_writer
 from limnotrend.sources.outputs import Output, accepted
-from limnotrend.sources.tables import read_table
+from limnotrend.sources.tables import read_table, table_path
+
+Build = Callable[[], DataFrame]
 
 
 class Run:
     """Parquet tables go to ``<output_dir>/tables/<name>`` and CSV files to ``<output_dir>/deliveries/<name>``.
 
-    With ``keep_steps``, intermediate results are stored too, for runs that use them more than once.
+    An output that says which input tables it is ``made_from`` is tagged with their state, and is not
+    made again while they stay unchanged. A run that names them for all its outputs can be stopped
+    and started again; it also stores every intermediate step.
+
     Threads may share a run: the first to ask for a table writes it while the others wait.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, keep_steps: bool = False):
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, made_from: Sequence[str] = ()):
         self.spark, self.input_dir = spark, input_dir
         self.output_dir = output_dir or scratch_folder(spark, "run")
-        self._keep_steps = keep_steps
-        self._reuse_from: int | None = None
+        self._made_from = made_from
         self._inputs: dict[str, DataFrame] = {}
+        self._signatures: dict[str, str] = {}
         self._tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
 
-    def reuse_outputs_from(self, version: int) -> None:
-        """Count complete outputs of this version number or later as finished, and do not make them again."""
-        self._reuse_from = version
-
     def input(self, name: str) -> DataFrame:
         """An input table, checked against its declared schema."""
         if name not in self._inputs:
             self._inputs[name] = read_table(self.spark, self.input_dir, name)
         return self._inputs[name]
 
+    def inputs(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several input tables, listed and checked side by side."""
+        return concurrently(self.spark, [partial(self.input, name) for name in names])
+
     def table_output(self, name: str) -> Output:
         """Where a table of this run lies."""
         return Output(self.spark, f"{self.output_dir}/tables/{name}")
@@ -45,17 +54,18 @@ class Run:
         """Where a CSV delivery of this run lies."""
         return Output(self.spark, f"{self.output_dir}/deliveries/{name}")
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, name: str, build: Build, made_from: Sequence[str] = ()) -> DataFrame:
         """Build and store a table, once per run, and return the stored rows."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._tables:
-                output = self.table_output(name)
-                self._tables[name] = output.read_table() if self._finished(output) else output.write_table(build())
+                output, tag = self.table_output(name), self._tag(made_from)
+                self._tables[name] = output.read_table() if output.has(tag) else output.write_table(build(), tag)
             return self._tables[name]
 
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """An intermediate result: the stored table if this run has or keeps one, otherwise just its plan."""
-        return self.table(name, build) if self._keep_steps or name in self._tables else build()
+    def step(self, name: str, build: Build, made_from: Sequence[str] = ()) -> DataFrame:
+        """An intermediate result: the stored table if there is or will be one, otherwise just its plan."""
+        stored = self._made_from or name in self._locks or self.table_output(name).has(self._tag(made_from))
+        return self.table(name, build, made_from) if stored else build()
 
     def land(self, name: str, rows: DataFrame) -> DataFrame:
         """Store freshly read rows together with their quarantine, and return the accepted ones."""
@@ -65,12 +75,13 @@ class Run:
         self, name: str, rows: DataFrame, headers: Mapping[str, str] | None = None, byte_order_mark: bool = False
     ) -> None:
         """Write a CSV delivery, which replaces any earlier one of that name."""
-        output = self.delivery_output(name)
-        if not self._finished(output):
-            output.write(csv_writer(rows, headers, byte_order_mark))
-
-    def _finished(self, output: Output) -> bool:
-        if self._reuse_from is None:
-            return False
-        version = output.current()
-        return version is not None and version.number >= self._reuse_from
+        output, tag = self.delivery_output(name), self._tag()
+        if not output.has(tag):
+            output.write(csv_writer(rows, headers, byte_order_mark), tag=tag)
+
+    def _tag(self, made_from: Sequence[str] = ()) -> str:
+        names = made_from or self._made_from
+        for name in set(names) - set(self._signatures):
+            self._signatures[name] = folders.signature(self.spark, table_path(self.input_dir, name))
+        state = [__version__, *(self._signatures[name] for name in names)]
+        return hashlib.sha256(repr(state).encode()).hexdigest()[:12] if names else ""

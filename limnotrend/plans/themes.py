@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from limnotrend.operators.rules import rewrite
 from limnotrend.plans import fish, lake_chemistry, loads, phytoplankton, river_chemistry
-from limnotrend.plans.lake_sheets import sample_table
+from limnotrend.plans.lake_sheets import samples_of
 from limnotrend.plans.registers import station_list
 from limnotrend.plans.run import Run
-from limnotrend.sources.schemas import IDENTITY, SITE
+from limnotrend.sources.schemas import IDENTITY, SITE, SITE_SERIES
 
 Step = Callable[[Run], DataFrame]
 
@@ -29,7 +29,11 @@ class Theme:
     trends: Step
     ids: Step
     series_ids: Step | None = None
+    # The columns that tell one smooth curve from another.
+    curve: tuple[str, ...] = tuple(SITE_SERIES)
     category: str = "Station"
+    # Columns that the status table shows before the ids.
+    status_labels: tuple[str, ...] = ()
     # The published regional flag of a theme that has none of its own.
     regional: int | None = 0
     # Whether the series table keeps variables that the codebook lacks.
@@ -53,7 +57,7 @@ def _water_ids(identities: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _lake_identities(run: Run) -> DataFrame:
-    return run.step("lake_identities", lambda: sample_table(run).select(*SITE, *IDENTITY, "regional").distinct())
+    return run.step("lake_identities", lambda: samples_of(run).select(*SITE, *IDENTITY, "regional").distinct())
 
 
 def _lake_ids(run: Run) -> DataFrame:
@@ -94,6 +98,7 @@ LAKE_PHYTOPLANKTON = Theme(
     trends=lambda run: phytoplankton.fit_trends(phytoplankton.series_of(run)),
     ids=_lake_ids,
     series_ids=_lake_programme_ids,
+    curve=(*SITE_SERIES, "regional"),
     keeps_unlisted=True,
 )
 RIVER_CHEMISTRY = Theme(
@@ -109,7 +114,9 @@ RIVER_MOUTH_LOAD = Theme(
     tests=lambda run: loads.run_tests(loads.years_of(run)),
     trends=loads.trends_of,
     ids=lambda run: _water_ids(station_list(run.input("station_lists"), "mouth"), ["station"]),
+    curve=tuple(loads.MOUTH_SERIES),
     category="Flodmynning",
+    status_labels=("station",),
     regional=None,
 )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +12,20 @@ from limnotrend.sources.tables import read_table, table_path
 FILE_COLUMNS = ["file_id", "folder", "file_name"]
 
 
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The names in the listing that Spark has already made for a scan, spelt as in its ``path`` column."""
+    listing = scan.sparkSession.createDataFrame(pa.table({"address": pa.array(scan.inputFiles(), pa.string())}))
+    decoded = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
+    return listing.select(F.regexp_replace(decoded, ":///", ":/").alias("path"))
+
+
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file below a folder. ``folder`` is relative to it, and ``file_id`` is a hash of that path."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(folders.qualified(spark, root)) + 2))
-    return files.select(
+    """Every file below a folder. ``folder`` is relative to it, and ``file_id`` is a hash of the relative path."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    # Spark lists empty files but does not scan them, and an empty delivery must still reach the quarantine.
+    empty = _listed_paths(scan).join(scan, "path", "anti").withColumn("content", F.lit(b""))
+    relative = F.substr("path", F.length(F.lit(folders.qualified(spark, root) + "/")) + 1)
+    return scan.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64(relative).alias("file_id"),
         F.regexp_extract(relative, "(.*)/", 1).alias("folder"),
         F.substring_index(relative, "/", -1).alias("file_name"),

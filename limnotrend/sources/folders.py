@@ -38,4 +38,4 @@ def signature(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     content = file_system.getContentSummary(location)
     changed = file_system.getFileStatus(location).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"

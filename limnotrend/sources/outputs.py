@@ -21,7 +21,7 @@ from limnotrend.sources import folders
 # Rows that carry a reason are kept apart from the accepted rows of the same table.
 REASON = "reason"
 _OUTCOME = "outcome"
-_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}-?([0-9a-f]*)")
 
 
 class Version(NamedTuple):
@@ -29,6 +29,7 @@ class Version(NamedTuple):
 
     number: int
     path: str
+    tag: str
 
 
 class Output:
@@ -40,25 +41,30 @@ class Output:
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, folders.child_names(self.spark, self.folder)))
-        attempts = sorted((Version(int(match[1]), f"{self.folder}/{match[0]}") for match in matches), reverse=True)
-        return (attempt for attempt in attempts if folders.exists(self.spark, f"{attempt.path}/_SUCCESS"))
+        attempts = sorted(Version(int(match[1]), f"{self.folder}/{match[0]}", match[2]) for match in matches)
+        return (attempt for attempt in reversed(attempts) if folders.exists(self.spark, f"{attempt.path}/_SUCCESS"))
 
     def current(self) -> Version | None:
         """The version that is in force, if any."""
         return next(self.versions(), None)
 
+    def has(self, tag: str) -> bool:
+        """Whether the version that is in force was written with this tag. No version has the empty tag."""
+        version = self.current() if tag else None
+        return version is not None and version.tag == tag
+
     def current_path(self) -> str:
         """The folder with the files of the version that is in force."""
         if version := self.current():
             return version.path
         raise FileNotFoundError(f"{self.folder} holds no complete output.")
 
-    def write(self, writer: DataFrameWriter, number: int | None = None) -> Version:
+    def write(self, writer: DataFrameWriter, number: int | None = None, tag: str = "") -> Version:
         """Write a new version. It is numbered by the time in UTC unless a number is given."""
         if number is None:
             now, current = int(datetime.now(UTC).strftime("%Y%m%d%H%M%S%f")[:-3]), self.current()
             number = max(now, current.number + 1) if current else now
-        version = Version(number, f"{self.folder}/v{number}-{uuid.uuid4().hex[:8]}")
+        version = Version(number, f"{self.folder}/v{number}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-"), tag)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
         return version
 
@@ -67,13 +73,13 @@ class Output:
         nearest = next((version for version in self.versions() if version.number <= number), None)
         return nearest if nearest and nearest.number == number else self.write(writer, number)
 
-    def write_table(self, rows: DataFrame) -> DataFrame:
+    def write_table(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write a new version as Parquet, and return the stored rows."""
-        return self.spark.read.schema(rows.schema).parquet(self.write(rows.write.format("parquet")).path)
+        return self.spark.read.schema(rows.schema).parquet(self.write(rows.write.format("parquet"), tag=tag).path)
 
     def land(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Write accepted and quarantined rows in one pass, as two partitions, and return all stored rows."""
-        sorted_out = rows.withColumn(_OUTCOME, F.when(F.col(REASON).isNull(), "accepted").otherwise("quarantined"))
+        sorted_out = _with_outcome(rows)
         writer = sorted_out.write.format("parquet").partitionBy(_OUTCOME)
         version = self.write(writer) if number is None else self.write_once(writer, number)
         return self.spark.read.schema(sorted_out.schema).parquet(version.path)
@@ -82,6 +88,15 @@ class Output:
         """The rows of the version that is in force."""
         return self.spark.read.parquet(self.current_path())
 
+    def read_appended(self) -> DataFrame:
+        """The rows of all complete versions, for an output that a stream lands batch by batch."""
+        batches = [version.path for version in self.versions()]
+        return _with_outcome(self.spark.read.option("recursiveFileLookup", True).parquet(*batches))
+
+
+def _with_outcome(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_OUTCOME, F.when(F.col(REASON).isNull(), "accepted").otherwise("quarantined"))
+
 
 def accepted(landed: DataFrame) -> DataFrame:
     """The good rows of a landed table."""

@@ -31,7 +31,7 @@ _WINDOWS_1252 = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in
 # Whole 16-bit units in hexadecimal, with surrogates only in proper pairs.
 _VALID_UTF16LE = r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z"
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _PARSERS = {"int": parse_whole_number, "double": parse_decimal_point, "string": lambda text: text}
 _LINES_PER_TASK = 10_000
@@ -72,12 +72,13 @@ def read_csv_records(files: DataFrame, layout: CsvFormat) -> DataFrame:
     A record with another number of fields than the header, and a file that cannot be decoded, give
     a row with a reason instead of values. Such a record is kept as it was in ``rejected_text``.
     """
-    field = f'(?:{" *+" if layout.trim else ""}{_QUOTED}"?)?{_UNQUOTED}'
+    field = f'(?:{" *+" if layout.trim else ""}"{_IN_QUOTES}"?)?{_UNQUOTED}'
     tidy = F.trim if layout.trim else lambda text: text
 
     def unquoted(text: Column) -> Column:
-        inner = F.substr(F.regexp_replace(text, rf'\A({_QUOTED})"?', "$1"), F.lit(2))
-        return F.when(text.startswith('"'), tidy(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(text)
+        inside, after = (F.regexp_extract(text, f'(?s)"({_IN_QUOTES})"?(.*)', group) for group in (1, 2))
+        content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(text.startswith('"'), tidy(content)).otherwise(text)
 
     def fields_of(record: Column) -> Column:
         fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field})"))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import spread_scan
 from limnotrend.functions.dates import is_dated, split_periods
+from limnotrend.functions.measurements import has_value
 from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.cleaning import clean_measures
+from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import first_per_key
 from limnotrend.operators.depths import SURFACE_LIMIT_M
 from limnotrend.operators.joins import join_on
@@ -94,9 +96,9 @@ def stream_monthly_means(
 
 def sampled_years(sheet: DataFrame) -> DataFrame:
     """Per site, the set of years with a value in each measure. As streaming state it is bounded by the calendar."""
-    values = clean_measures(sheet.dropna(subset=["sample_year"]), LAKE_MEASURES)
-    years = [F.expr(f"collect_set(nvl2({measure}, sample_year, NULL)) AS {measure}") for measure in LAKE_MEASURES]
-    return values.groupBy(*SITE).agg(*years)
+    year_if_measured = F.transform(F.array(LAKE_MEASURES), lambda cell: F.when(has_value(cell), F.col("sample_year")))
+    years = unpack_array(sheet.select(*SITE, year_if_measured.alias("years")), "years", LAKE_MEASURES)
+    return years.groupBy(*SITE).agg(*[F.collect_set(measure).alias(measure) for measure in LAKE_MEASURES])
 
 
 def eligibility(sites: DataFrame) -> DataFrame:
@@ -122,7 +124,11 @@ def stream_series_eligibility(
     series = KeyedTable(spark, run.table_output("series_eligibility").folder, [*SITE, "measure"])
 
     def store(changed_sites: DataFrame, batch_no: int) -> None:
-        series.upsert(eligibility(changed_sites), batch_no)
+        if series.last_batch_no() == batch_no:
+            # A replayed batch is stored already, but Spark only advances its state if the batch is evaluated.
+            changed_sites.write.format("noop").mode("append").save()
+        else:
+            series.upsert(eligibility(changed_sites), batch_no)
 
     arrivals = stream_table(spark, input_dir, "lake_chemistry", files_per_batch)
     catch_up(run, "series_eligibility", sampled_years(arrivals), store, output_mode="update")
