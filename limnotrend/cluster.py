@@ -11,10 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# On a single machine, more tasks than this only add overhead.
+_LOCAL_TASKS_PER_CORE = 4
 
 Result = TypeVar("Result")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="limnotrend-")
@@ -25,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     return f"file://{_local_folder().name}"
 
@@ -52,8 +58,9 @@ def spread_work(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Partition rows that are small but costly to process, which Spark would otherwise pack by size."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)
-    return rows.repartition(tasks, *keys)
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = max(int(configured or spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return rows.repartition(min(tasks, _LOCAL_TASKS_PER_CORE * cores) if _is_local(spark) else tasks, *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

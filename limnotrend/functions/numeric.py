@@ -9,9 +9,14 @@ NOISE_DECIMALS = 10
 TIE_DECIMALS = 9
 
 
+def is_finite(value: Column) -> Column:
+    """False for infinities and for NaN, which Spark orders above infinity."""
+    return F.abs(value) < float("inf")
+
+
 def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """The value, or null in place of NaN and infinities."""
+    return F.when(is_finite(value), value)
 
 
 def zero_to_null(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Typed values from delivered text. Text of any other form gives null rather than an error."""
+"""Between text and typed values. Text of an unexpected form gives null rather than an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ DECIMAL_POINT_NUMBER = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 DECIMAL_COMMA_NUMBER = r"-?[0-9]+(?:,[0-9]+)?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# A number format with room for every digit of the smallest double.
+_ALL_DECIMALS = "0." + "#" * 340
+
 
 def _if_wholly(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text)
@@ -44,3 +47,10 @@ def parse_decimal_comma(text: Column) -> Column:
 def parse_iso_date(text: Column) -> Column:
     """A valid date written as ``yyyy-mm-dd``."""
     return _if_wholly(text, ISO_DATE).try_cast("date")
+
+
+def plain_notation(number: Column) -> Column:
+    """A number with all its digits but no exponent and no trailing ``.0``, where Spark would write ``1.0E-4``."""
+    usual = F.abs(number).between(0.001, 9_999_999) & (number != F.rint(number))
+    spelt_out = F.call_function("format_number", number + 0.0, F.lit(_ALL_DECIMALS))
+    return F.when(usual, number.cast("string")).otherwise(spelt_out)

@@ -8,6 +8,7 @@ from limnotrend.plans import (
     audits,
     exports,
     fish,
+    from_files,
     ingest,
     laboratory,
     lake_chemistry,
@@ -33,6 +34,7 @@ MODULES = (
     registers,
     exports,
     release,
+    from_files,
     audits,
     laboratory,
     workbooks,

@@ -103,7 +103,8 @@ class _Spectrum(NamedTuple):
         flattened = np.clip(scale / explained, _TINY, 1.0)
         rest = target - free_slope * (1 - flattened) * self.line
         residuals = removed * rest
-        return residuals, _dot(residuals, rest - residuals) + explained * flattened * (1 - flattened), -np.log(flattened)
+        penalty = _dot(residuals, rest - residuals) + explained * flattened * (1 - flattened)
+        return residuals, penalty, -np.log(flattened)
 
 
 def gaussian_trend(times: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -1,9 +1,11 @@
 """The cell values of one ``.xlsx`` workbook. Formulas, layout and everything else are ignored."""
 
+import functools
 import io
 import math
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -29,6 +31,7 @@ _MAX_COLUMN = 16_384
 # Serial numbers of 1904-01-01, 1970-01-01 and 10000-01-01.
 _SERIAL_1904, _SERIAL_1970, _SERIAL_END = 1462, 25_569, 2_958_466
 
+_BLOCK_BYTES = 1 << 16
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-7][0-9A-Fa-f])_")
 
@@ -43,9 +46,9 @@ def _text(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -63,7 +66,7 @@ class Workbook:
         self.n_sheets = len(self._sheets)
         if not self.n_sheets:
             raise ValueError("the archive holds no sheets")
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else []
+        shared = self._children(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else []
         self._strings = [_text(item) for item in shared]
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
@@ -71,11 +74,11 @@ class Workbook:
 
     def rows(self, sheet_no: int) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Yield the number and the cells by column of each row that holds a value. Everything counts from 1."""
-        row_no = 0
-        for row in self._elements(self._sheets[sheet_no - 1], "row"):
+        row_no, column_of = 0, functools.cache(_column_number)
+        for row in self._children(self._sheets[sheet_no - 1], "*/{*}sheetData"):
             row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for element in row:
-                column_no = _column_number(element.get("r", "")) or column_no + 1
+                column_no = column_of(element.get("r", "").rstrip(string.digits)) or column_no + 1
                 if not (0 < row_no <= _MAX_ROW and 0 < column_no <= _MAX_COLUMN):
                     raise ValueError(f"row {row_no}, column {column_no} lies outside the sheet")
                 if cell := self._cell(element):
@@ -124,11 +127,15 @@ class Workbook:
     def _tree(self, member: str) -> Element:
         return ElementTree.fromstring(self._archive.read(member))
 
-    def _elements(self, member: str, name: str) -> Iterator[Element]:
-        """Stream the elements of one name, without keeping their content afterwards."""
-        suffix = "}" + name
+    def _children(self, member: str, path: str) -> Iterator[Element]:
+        """Stream the children of the element at a path, dropping them from the tree as they are finished."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while block := stream.read(_BLOCK_BYTES):
+                parser.feed(block)
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")

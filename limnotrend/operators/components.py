@@ -22,8 +22,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris and others 2014) until every group is a star. Their
     number never grows, and even a long chain takes only logarithmically many passes.
     """
-    links = links.toDF("one", "other").dropna()
-    links = materialise(links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct(), "links")
+    ordered = links.toDF("a", "b").dropna().selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = materialise(ordered.distinct(), "links")
     stars = links.where("low < high")
     while True:
         stars = materialise(_small_star(_large_star(stars)), "links")

@@ -16,8 +16,13 @@ def to_long(
     value: str = "value",
     keep_nulls: bool = False,
 ) -> DataFrame:
-    """One row per input row and column, holding the column's name and value."""
-    rows = wide.unpivot(list(map(quoted, keys)), list(map(quoted, columns)), name, value)
+    """One row per input row and column, holding the column's name and value.
+
+    Exploding one array gives a short generated loop, where ``unpivot`` repeats its code for every column.
+    """
+    ids = list(map(quoted, keys))
+    cells = wide.selectExpr(*ids, f"posexplode(array({', '.join(map(quoted, columns))})) AS (_position, _value)")
+    rows = cells.select(*ids, F.lit(list(columns))[F.col("_position")].alias(name), F.col("_value").alias(value))
     return rows if keep_nulls else rows.where(F.col(value).isNotNull())
 
 

@@ -1,28 +1,41 @@
 """Hand-kept correction rules: ``rule_no``, ``rule_set``, ``old_value`` and ``new_value``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnotrend.operators.joins import join_on, with_group_values
 
 
-def apply_rules(rows: DataFrame, rules: DataFrame, key: str, rule_sets: Mapping[str, str]) -> DataFrame:
-    """Overwrite columns wherever ``key`` equals a rule's old value. ``rule_sets`` names each column's rules.
+def apply_rules(
+    rows: DataFrame, rules: DataFrame, key: str, rewrites: Mapping[str, str], lists: Sequence[str] = ()
+) -> DataFrame:
+    """Apply the rules whose old value equals ``key``. ``rewrites`` names the rule set for each column to overwrite.
 
     All rules see the original key and apply once, so two ids can be swapped and chains are not
-    followed. Of several rules for one old value, the first that has a new value wins.
+    followed. Of several rules for one old value, the first that has a new value wins. Each rule set
+    in ``lists`` adds a boolean column of its name that says whether the key is listed there.
+
+    All sets share one join, because Spark does not split a hot key between two joins on the same key.
     """
-    replacements = {column: f"_new_{number}" for number, column in enumerate(rule_sets)}
-    winners = [
-        F.min_by("new_value", F.when(F.col("rule_set") == rule_set, F.col("rule_no"))).alias(replacements[column])
-        for column, rule_set in rule_sets.items()
-    ]
-    usable = rules.where(F.col("rule_set").isin(*rule_sets.values()) & F.col("new_value").isNotNull())
-    matched = join_on(rows, usable.groupBy("old_value").agg(*winners), {key: "old_value"})
-    rewritten = matched.withColumns({column: F.coalesce(new, column) for column, new in replacements.items()})
-    return rewritten.drop(*replacements.values())
+    rule_set = F.col("rule_set")
+    new_values = {column: f"_new_{number}" for number, column in enumerate(rewrites)}
+    lookup = (
+        rules.where(rule_set.isin(*rewrites.values(), *lists))
+        .groupBy("old_value")
+        .agg(
+            *[_value_in_effect(rule_set == name).alias(new_values[column]) for column, name in rewrites.items()],
+            *[F.max(rule_set == name).alias(name) for name in lists],
+        )
+    )
+    outcomes = {column: F.coalesce(new, column) for column, new in new_values.items()}
+    outcomes |= {name: F.coalesce(name, F.lit(False)) for name in lists}
+    return join_on(rows, lookup, {key: "old_value"}).withColumns(outcomes).drop(*new_values.values())
+
+
+def _value_in_effect(considered: Column) -> Column:
+    return F.min_by("new_value", F.when(considered & F.isnotnull("new_value"), F.col("rule_no")))
 
 
 def rewrite(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
@@ -30,27 +43,21 @@ def rewrite(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> Da
     return apply_rules(rows, rules, column, {column: rule_set})
 
 
-def _listed(rules: DataFrame, rule_set: str) -> DataFrame:
-    return rules.where(F.col("rule_set") == rule_set).select("old_value")
+def mark_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
+    """Add a boolean column, named after the rule set, that says whether the value is on its list."""
+    return apply_rules(rows, rules, column, {}, [rule_set])
 
 
 def drop_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
     """Leave out the rows whose value is on a rule set's list."""
-    return join_on(rows, _listed(rules, rule_set), {column: "old_value"}, "anti")
-
-
-def mark_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
-    """Add a boolean column, named after the rule set, that says whether the value is on its list."""
-    marks = _listed(rules, rule_set).distinct().withColumn(rule_set, F.lit(True))
-    return join_on(rows, marks, {column: "old_value"}).fillna({rule_set: False})
+    return join_on(rows, rules.where(F.col("rule_set") == rule_set), {column: "old_value"}, "anti")
 
 
 def repeated_rules(rules: DataFrame) -> DataFrame:
     """Old values that a rule set gives more than once, and the new value that takes effect."""
-    in_effect = F.min_by("new_value", F.when(F.col("new_value").isNotNull(), F.col("rule_no")))
     return (
         rules.groupBy("rule_set", "old_value")
-        .agg(F.count("*").alias("n_rules"), in_effect.alias("new_value"))
+        .agg(F.count("*").alias("n_rules"), _value_in_effect(F.lit(True)).alias("new_value"))
         .where("n_rules > 1")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import spread_work
 from limnotrend.functions.expressions import quoted
-from limnotrend.functions.numeric import flush_to_zero
+from limnotrend.functions.numeric import flush_to_zero, is_finite
 from limnotrend.operators.columns import columns_except
 from limnotrend.operators.joins import join_on
 
@@ -66,7 +66,7 @@ def mean_series(
 
     position = F.col("_position")
     own_points = F.transform(
-        F.filter(POINTS, lambda point: point["_counts"][position] > 0),
+        F.filter(POINTS, lambda point: is_finite(point["_means"][position])),
         lambda point: F.struct(
             *[point[step].alias(step) for step in steps],
             flush_to_zero(point["_means"][position]).alias("value"),

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from limnotrend.functions.numeric import agree, finite
+from limnotrend.functions.numeric import agree, is_finite
 from limnotrend.kernels import reweighting, splines
 from limnotrend.kernels.batches import SeriesBatch, to_lists
 from limnotrend.operators.columns import columns_except
@@ -112,7 +112,7 @@ def _fit_rows(
 ) -> DataFrame:
     """Fit raw rows through their count, mean and further ``statistics`` per time step, and return those steps."""
     steps = (
-        rows.where(F.col(time).isNotNull() & finite(F.col(value)).isNotNull())
+        rows.where(F.col(time).isNotNull() & is_finite(F.col(value)))
         .groupBy(*keys, time)
         .agg(
             F.count("*").alias("n"),

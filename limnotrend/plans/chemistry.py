@@ -7,7 +7,19 @@ from limnotrend.functions.dates import valid_from
 from limnotrend.operators.columns import with_missing_columns
 from limnotrend.sources.schemas import LAKE_MEASURES
 
-SURFACE_VARIABLES = ["inorganic_n", "tot_n", "tot_p", "po4_p", "toc", "alkalinity", "secchi", "si", "so4", "ph", "abs_420"]
+SURFACE_VARIABLES = [
+    "inorganic_n",
+    "tot_n",
+    "tot_p",
+    "po4_p",
+    "toc",
+    "alkalinity",
+    "secchi",
+    "si",
+    "so4",
+    "ph",
+    "abs_420",
+]
 LAKE_VARIABLES = [*SURFACE_VARIABLES, "oxygen"]
 RIVER_VARIABLES = [name for name in SURFACE_VARIABLES if name != "secchi"]
 

@@ -1,4 +1,4 @@
-"""Landing delivered workbooks and text files, and running the trend tests straight from them.
+"""Landing delivered workbooks and text files.
 
 The input folder holds either the table ``delivery_files`` or the files themselves, in folders such
 as ``lakes/chemistry``. Whatever is rejected lands in the partition ``outcome=quarantined`` of the
@@ -6,23 +6,22 @@ job's table, with its reason.
 """
 
 import re
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import concurrently
+from limnotrend.cluster import materialise
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import repeat_rows
-from limnotrend.operators.joins import append_labelled
 from limnotrend.operators.sheets import merge_agreeing_rows
-from limnotrend.plans import fish, loads, river_chemistry
-from limnotrend.plans.chemistry import harmonise_methods
 from limnotrend.plans.run import Run
-from limnotrend.sources import headers, monitoring_sheets
+from limnotrend.sources import headers, metadata_types, monitoring_sheets
 from limnotrend.sources.files import read_delivered_files
 from limnotrend.sources.load_sheets import read_load_sheets
-from limnotrend.sources.monitoring_sheets import SheetLayout, read_monitoring_sheets
-from limnotrend.sources.schemas import RIVER_MEASURES, TABLES, VISIT
+from limnotrend.sources.monitoring_sheets import ROW_ADDRESS, SheetLayout, read_monitoring_sheets
+from limnotrend.sources.outputs import REASON
+from limnotrend.sources.schemas import TABLES
 from limnotrend.sources.text_files import CsvFormat, read_csv_records, repair_split_records, text_export_measurements
 from limnotrend.sources.workbooks import scan_cells
 
@@ -30,15 +29,13 @@ __all__ = [
     "scan_workbooks",
     "import_monitoring_workbooks",
     "infer_metadata_types",
+    "import_typed_metadata",
     "merge_unequal_sheets",
     "import_load_workbooks",
     "import_lake_fish_csv",
     "import_river_fish_csv",
     "import_mouth_lists",
     "import_utf16_text",
-    "river_workbooks_to_tests",
-    "load_workbooks_to_tests",
-    "fish_files_to_tests",
 ]
 
 # The folder and format of each kind of CSV delivery.
@@ -50,35 +47,59 @@ CSV_DELIVERIES = {
 LOADS_FOLDER = "rivers/loads"
 TEXT_EXPORT_FOLDER = "legacy"
 TEXT_EXPORT_FIRST_MEASURE = 26
-MAX_WIDE_MEASURES = 2000
+MAX_WIDE_COLUMNS = 2000
 
 _PROVENANCE = ["folder", "file_name", "rejected_text"]
 
 
-def _land_csv(run: Run, kind: str) -> DataFrame:
+def land_csv(run: Run, kind: str) -> DataFrame:
+    """Land one kind of CSV delivery, and return its accepted records."""
     folder, layout = CSV_DELIVERIES[kind]
     records = read_csv_records(read_delivered_files(run.spark, run.input_dir, [folder]), layout)
     return run.land(f"delivered_{kind}", records).drop(*_PROVENANCE)
 
 
-def _land_loads(run: Run) -> DataFrame:
+def land_loads(run: Run) -> DataFrame:
+    """Land the load workbooks, and return the rows of those that were accepted."""
     rows = read_load_sheets(read_delivered_files(run.spark, run.input_dir, [LOADS_FOLDER]))
     return run.land("delivered_river_loads", rows).drop(*_PROVENANCE)
 
 
-def scan_workbooks(spark: SparkSession, input_dir: str, **choices: int | list[int]) -> DataFrame:
-    """List every cell value of every delivered workbook. A broken file gives one row and stops nothing.
+def column_names(titles: Sequence[str], usual: Mapping[str, str], taken: Collection[str]) -> dict[str, str]:
+    """A distinct plain column name for each header: the usual name if it has one, else one made from its words."""
+    columns = {name: title for name, title in usual.items() if title in titles}
+    for title in sorted(set(titles) - set(columns.values())):
+        name = re.sub(r"\W+", "_", title.lower()).strip("_") or "column"
+        while name in columns or name in taken:
+            name += "_"
+        columns[name] = title
+    return columns
 
-    ``sheet``, ``skip_columns`` and ``text_columns`` narrow the scan; see ``sources.workbooks.scan_cells``.
-    """
-    return scan_cells(read_delivered_files(spark, input_dir), **choices)
+
+def _wide_columns(found: DataFrame) -> list[Row]:
+    """The rows that describe the columns of a wide table, which its plan needs to know."""
+    rows = found.take(MAX_WIDE_COLUMNS + 1)
+    if len(rows) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"The sheets have over {MAX_WIDE_COLUMNS} different headers; land them in long form.")
+    return rows
+
+
+def scan_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    sheet: int | None = None,
+    skip_columns: Sequence[int] = (),
+    text_columns: Sequence[int] = (),
+) -> DataFrame:
+    """List the cell values of every delivered workbook. A broken file gives one row and stops nothing."""
+    return scan_cells(read_delivered_files(spark, input_dir), sheet, skip_columns, text_columns)
 
 
 def import_monitoring_workbooks(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    layouts: tuple[SheetLayout, ...] = monitoring_sheets.LAYOUTS,
+    layouts: Sequence[SheetLayout] = monitoring_sheets.LAYOUTS,
     keep_doubtful: bool = False,
 ) -> DataFrame:
     """Land the chemistry and plankton workbooks, whatever measures each has, as one table of cleaned values."""
@@ -89,20 +110,24 @@ def import_monitoring_workbooks(
 
 def infer_metadata_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Guess the type of every metadata column of every delivered sheet, and show where the files disagree."""
-    guesses = monitoring_sheets.guess_metadata_types(read_monitoring_sheets(read_delivered_files(spark, input_dir)))
+    guesses = metadata_types.guess_metadata_types(read_monitoring_sheets(read_delivered_files(spark, input_dir)))
     stored = Run(spark, input_dir, output_dir).table("metadata_types", lambda: guesses)
-    return monitoring_sheets.flag_type_clashes(stored).drop("folder")
+    return metadata_types.flag_type_clashes(stored).drop("folder")
 
 
-def measure_columns(titles: list[str], taken: list[str]) -> dict[str, str]:
-    """A distinct plain column name for each header: the usual name if it has one, else one made from its words."""
-    columns = {name: title for name, title in headers.CHEMISTRY.items() if title in titles}
-    for title in sorted(set(titles) - set(columns.values())):
-        name = re.sub(r"\W+", "_", title.lower()).strip("_") or "measure"
-        while name in columns or name in taken:
-            name += "_"
-        columns[name] = title
-    return columns
+def import_typed_metadata(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    layout: SheetLayout = monitoring_sheets.LAKE_CHEMISTRY,
+) -> DataFrame:
+    """Land all metadata columns of a folder's sheets, each with the narrowest type that fits it in every file."""
+    chunks = materialise(read_monitoring_sheets(read_delivered_files(spark, input_dir), [layout]), "sheets")
+    types = dict(_wide_columns(metadata_types.common_metadata_types(chunks)))
+    usual = {name: title.lower() for name, title in headers.SAMPLE.items()}
+    titles = column_names(list(types), usual, [*ROW_ADDRESS, REASON])
+    rows = metadata_types.typed_metadata(chunks, titles, types)
+    return Run(spark, input_dir, output_dir).land("delivered_metadata", rows).drop(*_PROVENANCE)
 
 
 def merge_unequal_sheets(
@@ -117,37 +142,35 @@ def merge_unequal_sheets(
     Conflicting rows stay apart, and replicates inside one file stay. As in the lake samples, the kind
     of programme is part of the metadata. The default folder is lake chemistry.
     """
+    run = Run(spark, input_dir, output_dir)
     chunks = read_monitoring_sheets(read_delivered_files(spark, input_dir), [layout])
-    rows = Run(spark, input_dir, output_dir).land("delivered_sheets", monitoring_sheets.samples_with_own_measures(chunks))
-    found = rows.select(F.explode(F.map_keys("results"))).distinct().take(MAX_WIDE_MEASURES + 1)
-    if len(found) > MAX_WIDE_MEASURES:
-        raise ValueError(f"{layout.folder} has over {MAX_WIDE_MEASURES} different measures; land it in long form.")
+    rows = run.land("delivered_sheets", monitoring_sheets.samples_with_own_measures(chunks))
+    found = _wide_columns(rows.select(F.explode(F.map_keys("results"))).distinct())
     sample = [*headers.SAMPLE, "regional", "other_metadata"]
-    columns = measure_columns([title for (title,) in found], [*sample, "results"])
+    titles = column_names([title for (title,) in found], headers.CHEMISTRY | headers.PLANKTON, [*sample, "results"])
     merged = repeat_rows(merge_agreeing_rows(rows, sample, "results", "file_id"))
-    titles = F.lit(list(columns.values())).cast("array<string>")
-    values = F.transform(titles, lambda title: F.col("results")[title])
-    return unpack_array(merged.withColumn("results", values), "results", list(columns))
+    values = F.transform(F.lit(list(titles.values())).cast("array<string>"), lambda title: F.col("results")[title])
+    return unpack_array(merged.withColumn("results", values), "results", list(titles))
 
 
 def import_load_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the river-mouth load workbooks as a typed annual table."""
-    return _land_loads(Run(spark, input_dir, output_dir))
+    return land_loads(Run(spark, input_dir, output_dir))
 
 
 def import_lake_fish_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the UTF-8 lake fish files as a typed table that keeps the order of their records."""
-    return _land_csv(Run(spark, input_dir, output_dir), "lake_fish")
+    return land_csv(Run(spark, input_dir, output_dir), "lake_fish")
 
 
 def import_river_fish_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the space-padded Latin-1 river fish files as a typed table."""
-    return _land_csv(Run(spark, input_dir, output_dir), "river_fish")
+    return land_csv(Run(spark, input_dir, output_dir), "river_fish")
 
 
 def import_mouth_lists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the hand-kept Windows-1252 lists of river-mouth stations, trimmed to match the names in the loads."""
-    return _land_csv(Run(spark, input_dir, output_dir), "mouth_lists")
+    return land_csv(Run(spark, input_dir, output_dir), "mouth_lists")
 
 
 def import_utf16_text(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,30 +178,3 @@ def import_utf16_text(spark: SparkSession, input_dir: str, output_dir: str | Non
     records = repair_split_records(read_delivered_files(spark, input_dir, [TEXT_EXPORT_FOLDER]))
     values = text_export_measurements(records, TEXT_EXPORT_FIRST_MEASURE)
     return Run(spark, input_dir, output_dir).land("delivered_text_exports", values).drop(*_PROVENANCE)
-
-
-def river_workbooks_to_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the river chemistry trend tests straight from the delivered workbooks."""
-    run = Run(spark, input_dir, output_dir)
-    chunks = read_monitoring_sheets(read_delivered_files(spark, input_dir), [monitoring_sheets.RIVER_CHEMISTRY])
-    metadata = [*VISIT, "sample_year", "sample_month", "max_depth"]
-    measures = {name: headers.CHEMISTRY[name] for name in RIVER_MEASURES}
-    samples = run.land("delivered_river_chemistry", monitoring_sheets.samples(chunks, metadata, measures))
-    observations = harmonise_methods(river_chemistry.dated_surface_rows(samples))
-    return run.table("delivered_river_chemistry_tests", lambda: river_chemistry.run_tests(observations))
-
-
-def load_workbooks_to_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Normalise and test the river-mouth loads straight from the delivered workbooks."""
-    run = Run(spark, input_dir, output_dir)
-    rules = run.input("corrections")
-    years = loads.monitored_years(_land_loads(run), rules)
-    return run.table("delivered_river_load_tests", lambda: loads.run_tests(years))
-
-
-def fish_files_to_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the lake and river fish trend tests straight from the delivered CSV files."""
-    run = Run(spark, input_dir, output_dir)
-    lakes, rivers = concurrently(spark, [lambda: _land_csv(run, "lake_fish"), lambda: _land_csv(run, "river_fish")])
-    tests = {"lake_fish": fish.run_tests(lakes, fish.LAKE_FISH), "river_fish": fish.run_tests(rivers, fish.RIVER_FISH)}
-    return run.table("delivered_fish_tests", lambda: append_labelled("theme", tests))

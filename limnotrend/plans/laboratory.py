@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise, spread_scan
-from limnotrend.functions.measurements import STATES, cell_state, cell_value, detection_limit, regional_flag
+from limnotrend.functions.measurements import STATES, cell_state, cell_values, detection_limit, regional_flag
 from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.cleaning import clean_measures
 from limnotrend.operators.joins import append_labelled, join_on
@@ -42,29 +42,40 @@ def censoring_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def censor_at_highest_limit(cells: DataFrame, series: Sequence[str], time: str = "year") -> DataFrame:
-    """Per series and time, the mean of the text column ``cell`` as reported and with one common limit."""
+def censor_at_highest_limit(sheet: DataFrame, site: Sequence[str], measures: Sequence[str], time: str) -> DataFrame:
+    """Per site, measure and time, the mean of a raw sheet's values as reported and with one common limit."""
     cell, value, limit = F.col("cell"), F.col("value"), F.col("highest_limit")
-    censored = cells.where(cell.contains("<"))
-    limits = censored.groupBy(*series).agg(F.max(detection_limit(cell)).alias("highest_limit"))
+    limits = (
+        to_long(sheet, site, measures, "measure", "cell")
+        .where(cell.contains("<"))
+        .groupBy(*site, "measure")
+        .agg(F.max(detection_limit(cell)).alias("highest_limit"))
+        .groupBy(*site)
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("limits"))
+        .withColumn("limits", F.transform(F.lit(list(measures)), lambda measure: F.col("limits")[measure]))
+    )
+    # The limits are joined to whole rows, which are several times fewer than their cells.
+    cells = F.inline(F.arrays_zip(F.lit(list(measures)), "values", "limits")).alias("measure", "value", "highest_limit")
     return (
-        join_on(cells.select(*series, time, cell_value(cell).alias("value")), limits, series)
-        .groupBy(*series, time, limit)
+        join_on(sheet.select(*site, time, cell_values(measures).alias("values")), limits, site)
+        .withColumn("limits", F.coalesce("limits", F.array()))
+        .select(*site, time, cells)
+        .where(value.isNotNull())
+        .groupBy(*site, "measure", time, limit)
         .agg(
-            F.count(value).alias("n"),
+            F.count("*").alias("n"),
             F.count_if(value < limit).alias("n_replaced"),
             flush_to_zero(F.avg(value)).alias("own_limit_mean"),
             flush_to_zero(F.avg(F.when(value < limit, limit / 2).otherwise(value))).alias("common_limit_mean"),
         )
-        .where("n > 0")
     )
 
 
 def highest_limit_substitution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Censor each lake series at its highest detection limit, so that falling limits do not look like a trend."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "station")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_year")
     dated = sheet.dropna(subset=["sample_year"]).withColumnRenamed("sample_year", "year")
-    return censor_at_highest_limit(to_long(dated, [*SITE, "year"], LAKE_MEASURES, "measure", "cell"), [*SITE, "measure"])
+    return censor_at_highest_limit(dated, SITE, LAKE_MEASURES, "year")
 
 
 def nitrogen_pairs(sheet: DataFrame) -> DataFrame:

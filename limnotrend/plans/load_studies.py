@@ -78,8 +78,8 @@ def smooth_flow_fixed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _beside_loads(loads: DataFrame, curves: DataFrame, fitted: Column) -> DataFrame:
-    rows = join_on(loads, curves.drop("n", "value"), [*MOUTH_SERIES, "year"])
-    return rows.select(*loads.columns, fitted.alias("fitted"), "trend", F.col("effect").alias("flow_effect"), "fit_status")
+    rows = join_on(loads, curves.drop("n", "value"), [*MOUTH_SERIES, "year"]).withColumn("fitted", fitted)
+    return rows.selectExpr(*loads.columns, "fitted", "trend", "effect AS flow_effect", "fit_status")
 
 
 def smooth_trend_covariate(spark: SparkSession, input_dir: str) -> DataFrame:

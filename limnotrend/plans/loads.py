@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnotrend.functions.numeric import finite
+from limnotrend.functions.numeric import finite, is_finite
 from limnotrend.operators import kendall, smoothing
 from limnotrend.operators.columns import apply_across
 from limnotrend.operators.joins import append, join_on
 from limnotrend.operators.regression import fit_load_to_flow, normalise_for_flow
 from limnotrend.operators.reshape import to_long
-from limnotrend.operators.rules import drop_listed, rewrite
+from limnotrend.operators.rules import apply_rules
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import LOADS
 from limnotrend.sources.tables import read_table
@@ -32,11 +32,9 @@ FLOW_VARIABLE = "mean_flow"
 
 def monitored_years(loads: DataFrame, rules: DataFrame) -> DataFrame:
     """The rows of the stations that are analysed, under their current names, with ``year``, ``flow`` and the loads."""
-    placed = drop_listed(loads.dropna(subset=["station", "load_year"]), rules, "station", "mouth_drop")
-    named = rewrite(placed, rules, "station", "mouth_name")
-    return apply_across(named, ["area_km2", "mean_flow", *LOADS], finite).withColumnsRenamed(
-        {"load_year": "year", "mean_flow": "flow"}
-    )
+    placed = loads.withColumnsRenamed({"load_year": "year", "mean_flow": "flow"}).dropna(subset=["station", "year"])
+    named = apply_rules(placed, rules, "station", {"station": "mouth_name"}, lists=["mouth_drop"])
+    return apply_across(named.where("NOT mouth_drop").drop("mouth_drop"), ["area_km2", "flow", *LOADS], finite)
 
 
 def load_values(years: DataFrame) -> DataFrame:
@@ -150,8 +148,8 @@ def stack_load_series(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def mann_kendall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the Mann-Kendall test in full, unrounded, for the annual flows just as they were delivered."""
-    flows = read_table(spark, input_dir, "river_loads").withColumn("mean_flow", finite(F.col("mean_flow")))
-    return kendall.mann_kendall(flows.dropna(subset=["load_year", "mean_flow"]), MOUTH, "load_year", "mean_flow")
+    flows = read_table(spark, input_dir, "river_loads").where(is_finite(F.col("mean_flow")))
+    return kendall.mann_kendall(flows.dropna(subset=["load_year"]), MOUTH, "load_year", "mean_flow")
 
 
 def river_mouth_load_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from limnotrend.operators.smoothing import smooth_trend
 from limnotrend.plans.chemistry import RIVER_VARIABLES, harmonise_methods
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import IDENTITY, RIVER_MEASURES, SITE, SITE_SERIES, VISIT
-from limnotrend.sources.tables import read_table
 
 __all__ = [
     "river_monthly_means",
@@ -59,18 +58,17 @@ def run_tests(samples: DataFrame, *further_keys: str) -> DataFrame:
     return kendall.as_published(kendall.prefer_corrected(seasonal))
 
 
-def _read_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, input_dir, "river_chemistry"), "sample_id")
+def _sheet_of(run: Run) -> DataFrame:
+    return spread_scan(run.input("river_chemistry"), "sample_id")
 
 
 def observations_of(run: Run, stored: bool = False) -> DataFrame:
     """The harmonised surface samples of a run."""
-    keep = run.table if stored else run.step
-    return keep("river_observations", lambda: _analysed_columns(observations(_read_sheet(run.spark, run.input_dir))))
 
+    def build() -> DataFrame:
+        return observations(_sheet_of(run)).selectExpr(*SITE, *IDENTITY, "year", "month", *RIVER_VARIABLES)
 
-def _analysed_columns(samples: DataFrame) -> DataFrame:
-    return samples.selectExpr(*SITE, *IDENTITY, "year", "month", *RIVER_VARIABLES)
+    return (run.table if stored else run.step)("river_observations", build)
 
 
 def identities_of(run: Run) -> DataFrame:
@@ -86,7 +84,7 @@ def identities_of(run: Run) -> DataFrame:
 
 def river_monthly_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce the raw river sheet to monthly surface means within long periods."""
-    series = monthly_series(observations(_read_sheet(spark, input_dir)))
+    series = monthly_series(observations_of(Run(spark, input_dir)))
     return unnest_series(series.withColumn("n_years", count_steps()))
 
 
@@ -95,14 +93,14 @@ def nest_series(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``operators.series.from_parallel_lists`` unpacks them again.
     """
-    series = monthly_series(observations(_read_sheet(spark, input_dir)))
+    series = monthly_series(observations_of(Run(spark, input_dir)))
     counted = series.withColumn("n_points", F.size(POINTS).cast("long"))
     return to_parallel_lists(counted, {"years": "year", "months": "month", "means": "value"})
 
 
 def seasonal_kendall(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the seasonal Kendall test of each river series in full, with and without the covariance correction."""
-    return kendall.seasonal_kendall(monthly_series(observations(_read_sheet(spark, input_dir))))
+    return kendall.seasonal_kendall(monthly_series(observations_of(Run(spark, input_dir))))
 
 
 def river_chemistry_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,7 +117,7 @@ def river_chemistry_tests(spark: SparkSession, input_dir: str, output_dir: str |
 
 def flagged_value_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which published river directions would change if doubtful results were kept instead of dropped."""
-    sheet = _read_sheet(spark, input_dir)
+    sheet = _sheet_of(Run(spark, input_dir))
     both = append(observations(sheet, kept).withColumn("kept", F.lit(kept)) for kept in (False, True))
 
     def outcome(kept: bool, suffix: str) -> list[Column]:
@@ -133,4 +131,4 @@ def flagged_value_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_regional_sen_slope(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate one nationwide median yearly change per river chemistry variable."""
-    return approx_pooled_slope(monthly_series(observations(_read_sheet(spark, input_dir))), ["variable"])
+    return approx_pooled_slope(monthly_series(observations_of(Run(spark, input_dir))), ["variable"])

@@ -27,20 +27,27 @@ class Run:
     Threads may share a run: the first to ask for a table writes it while the others wait.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, made_from: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, made_from: Sequence[str] = ()
+    ):
         self.spark, self.input_dir = spark, input_dir
         self.output_dir = output_dir or scratch_folder(spark, "run")
         self._made_from = made_from
-        self._inputs: dict[str, DataFrame] = {}
         self._signatures: dict[str, str] = {}
-        self._tables: dict[str, DataFrame] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self._made: dict[tuple[str, str], DataFrame] = {}
+        self._locks: dict[tuple[str, str], threading.Lock] = {}
 
     def input(self, name: str) -> DataFrame:
-        """An input table, checked against its declared schema."""
-        if name not in self._inputs:
-            self._inputs[name] = read_table(self.spark, self.input_dir, name)
-        return self._inputs[name]
+        """An input table, loaded once per run."""
+        return self._once(("input", name), lambda: self.load_input(name))
+
+    def load_input(self, name: str) -> DataFrame:
+        """Read an input table and check it against its declared schema."""
+        return read_table(self.spark, self.input_dir, name)
+
+    def input_path(self, name: str) -> str:
+        """The file or folder that an input table comes from."""
+        return table_path(self.input_dir, name)
 
     def inputs(self, names: Sequence[str]) -> list[DataFrame]:
         """Several input tables, listed and checked side by side."""
@@ -56,32 +63,35 @@ class Run:
 
     def table(self, name: str, build: Build, made_from: Sequence[str] = ()) -> DataFrame:
         """Build and store a table, once per run, and return the stored rows."""
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._tables:
-                output, tag = self.table_output(name), self._tag(made_from)
-                self._tables[name] = output.read_table() if output.has(tag) else output.write_table(build(), tag)
-            return self._tables[name]
+        output, tag = self.table_output(name), self._tag(made_from)
+        return self._once(
+            ("table", name), lambda: output.read_table() if output.has(tag) else output.write_table(build(), tag)
+        )
 
     def step(self, name: str, build: Build, made_from: Sequence[str] = ()) -> DataFrame:
         """An intermediate result: the stored table if there is or will be one, otherwise just its plan."""
-        stored = self._made_from or name in self._locks or self.table_output(name).has(self._tag(made_from))
+        stored = self._made_from or ("table", name) in self._locks or self.table_output(name).has(self._tag(made_from))
         return self.table(name, build, made_from) if stored else build()
 
     def land(self, name: str, rows: DataFrame) -> DataFrame:
         """Store freshly read rows together with their quarantine, and return the accepted ones."""
-        return accepted(self.table_output(name).land(rows))
+        return accepted(self.table_output(name).land(rows, tag=self._tag()))
 
     def publish(
         self, name: str, rows: DataFrame, headers: Mapping[str, str] | None = None, byte_order_mark: bool = False
     ) -> None:
         """Write a CSV delivery, which replaces any earlier one of that name."""
-        output, tag = self.delivery_output(name), self._tag()
-        if not output.has(tag):
-            output.write(csv_writer(rows, headers, byte_order_mark), tag=tag)
+        self.delivery_output(name).write(csv_writer(rows, headers, byte_order_mark), tag=self._tag())
+
+    def _once(self, key: tuple[str, str], make: Build) -> DataFrame:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
 
     def _tag(self, made_from: Sequence[str] = ()) -> str:
         names = made_from or self._made_from
         for name in set(names) - set(self._signatures):
-            self._signatures[name] = folders.signature(self.spark, table_path(self.input_dir, name))
+            self._signatures[name] = folders.signature(self.spark, self.input_path(name))
         state = [__version__, *(self._signatures[name] for name in names)]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:12] if names else ""

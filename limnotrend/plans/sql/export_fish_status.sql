@@ -7,5 +7,6 @@ labelled AS (
     LEFT JOIN codebook ON variable_name = variable
 )
 SELECT theme, water_id, 'Station' AS category, variable_id, CASE WHEN shown THEN direction END AS direction,
-       CASE WHEN shown AND NOT hidden THEN p_value END AS p_value, CASE WHEN shown AND NOT hidden THEN slope END AS slope
+       CASE WHEN shown AND NOT hidden THEN p_value END AS p_value,
+       CASE WHEN shown AND NOT hidden THEN slope END AS slope
 FROM labelled

@@ -1,5 +1,6 @@
 WITH unbracketed AS (
-    SELECT * EXCLUDE (no2_no3_n, nh4_n, kjeldahl_n, tot_n_tnb, tot_n_ps, tot_p, po4_p, toc, alk_acid, si, so4, ph, abs_420),
+    SELECT * EXCLUDE (no2_no3_n, nh4_n, kjeldahl_n, tot_n_tnb, tot_n_ps,
+                      tot_p, po4_p, toc, alk_acid, si, so4, ph, abs_420),
            regexp_replace(
                COLUMNS('^(no2_no3_n|nh4_n|kjeldahl_n|tot_n_tnb|tot_n_ps|tot_p|po4_p|toc|alk_acid|si|so4|ph|abs_420)$'),
                '^ *\[[\[\] ]*(-?[0-9]+([.,][0-9]+)?)[\[\] ]*$', '\1')

@@ -3,7 +3,8 @@ WITH sheets AS (
     UNION ALL BY NAME SELECT 'plankton_indices' AS table_name, * FROM plankton_indices
     UNION ALL BY NAME SELECT 'river_chemistry' AS table_name, * FROM river_chemistry
     UNION ALL BY NAME
-    SELECT 'plankton_taxa' AS table_name, * RENAME (min_depth_m AS min_depth, max_depth_m AS max_depth) FROM plankton_taxa
+    SELECT 'plankton_taxa' AS table_name, * RENAME (min_depth_m AS min_depth, max_depth_m AS max_depth)
+    FROM plankton_taxa
 ),
 faults AS (
     SELECT table_name, source_file,

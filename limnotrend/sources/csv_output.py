@@ -2,24 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from limnotrend.functions.text import plain_notation
 from limnotrend.operators.columns import apply_across
 
 BYTE_ORDER_MARK = "\ufeff"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Room for every digit of the smallest double.
-_PLAIN_NOTATION = "0." + "#" * 340
-
-
-def _plain(number: Column) -> Column:
-    needs_exponent = (number != 0) & ~F.abs(number).between(0.001, 9_999_999)
-    return F.when(needs_exponent, F.call_function("format_number", number, F.lit(_PLAIN_NOTATION))).otherwise(
-        number.cast("string")
-    )
 
 
 def csv_writer(
@@ -32,7 +23,7 @@ def csv_writer(
     names = [(headers or {}).get(name, name) for name in rows.columns]
     if byte_order_mark:
         names[0] = BYTE_ORDER_MARK + names[0]
-    text = apply_across(rows, [name for name, kind in rows.dtypes if kind == "double"], _plain)
+    text = apply_across(rows, [name for name, kind in rows.dtypes if kind == "double"], plain_notation)
     return text.toDF(*names).write.format("csv").options(nullValue=null, **_DIALECT)
 
 

@@ -34,10 +34,16 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def delivered_files_path(spark: SparkSession, input_dir: str) -> str:
+    """The ``delivery_files`` table of an input folder or, if it has none, the folder itself as a tree of files."""
+    table = table_path(input_dir, "delivery_files")
+    return table if folders.exists(spark, table) else input_dir
+
+
 def read_delivered_files(spark: SparkSession, input_dir: str, in_folders: Iterable[str] | None = None) -> DataFrame:
-    """The ``delivery_files`` table of an input folder or, if it has none, the files that lie in the folder itself."""
-    if folders.exists(spark, table_path(input_dir, "delivery_files")):
-        files = read_table(spark, input_dir, "delivery_files")
+    """The delivered files of an input folder, or only those in some of its delivery folders."""
+    if delivered_files_path(spark, input_dir) == input_dir:
+        files = read_file_tree(spark, input_dir)
     else:
-        files = read_file_tree(spark, str(input_dir))
+        files = read_table(spark, input_dir, "delivery_files")
     return files if in_folders is None else files.where(F.col("folder").isin(*in_folders))

@@ -1,5 +1,7 @@
 """The Swedish column headers of delivered and published files, by the column names used here."""
 
+from limnotrend.sources.schemas import TAXA
+
 # Sample metadata in monitoring workbooks and old text exports.
 SAMPLE = {
     "site_id": "Plats-id",
@@ -41,6 +43,9 @@ CHEMISTRY = {
     "chlorophyll": "Kfyll (µg/l)",
 }
 
+# Measures in plankton workbooks.
+PLANKTON = {"biovolume": "Biovolym (mm3/l)", **{taxon: f"{taxon.capitalize()} (mm3/l)" for taxon in TAXA}}
+
 # Delivered CSV files.
 LAKE_FISH = {
     "station": "NAMN",

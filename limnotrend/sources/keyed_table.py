@@ -45,10 +45,10 @@ class KeyedTable:
         """
         flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
         numbered = flagged.withColumn(BATCH_NO, F.lit(batch_no).cast("long"))
-        self._changes.write_once(numbered.write.format("parquet"), batch_no)
+        self._changes.write_batch(numbered.write.format("parquet"), batch_no)
         parts = self._parts()
         if len(parts) > self.compact_every:
-            self._snapshots.write(self._merge(parts).write.format("parquet"), parts[0].number)
+            self._snapshots.write_batch(self._merge(parts).write.format("parquet"), parts[0].number)
 
     def read(self, with_batch_no: bool = False) -> DataFrame:
         """The current rows, if asked with the ``batch_no`` that each came in."""

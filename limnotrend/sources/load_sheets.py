@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.functions.text import trimmed_or_null
+from limnotrend.sources import cells
 from limnotrend.sources.files import FILE_COLUMNS
 from limnotrend.sources.outputs import REASON
 from limnotrend.sources.schemas import TABLES
-from limnotrend.sources.workbooks import data_rows, read_sheets, whole_number
+from limnotrend.sources.workbooks import data_rows, read_sheets
 
 WRONG_COLUMNS = "wrong_columns"
 
@@ -16,10 +16,10 @@ _COLUMNS = TABLES["river_loads"]
 
 def _typed(cell: Column, kind: str) -> Column:
     if kind == "string":
-        return trimmed_or_null(cell["text"])
+        return cells.name(cell)
     if kind == "int":
-        return F.when(cell["number"].between(0, 9999), whole_number(cell))
-    return cell["number"]
+        return F.when(cells.number(cell).between(0, 9999), cells.whole_number(cell))
+    return cells.number(cell)
 
 
 def read_load_sheets(files: DataFrame) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.functions.measurements import cell_value, regional_flag
-from limnotrend.functions.text import parse_decimal_comma, parse_iso_date, trimmed_or_null, unless_missing
+from limnotrend.functions.expressions import let
+from limnotrend.functions.measurements import regional_flag
 from limnotrend.operators.columns import unpack_array
-from limnotrend.operators.joins import with_group_values
-from limnotrend.sources import headers
+from limnotrend.sources import cells, headers
 from limnotrend.sources.files import FILE_COLUMNS
 from limnotrend.sources.outputs import REASON
 from limnotrend.sources.schemas import DEPTHS
-from limnotrend.sources.workbooks import cell_text, columns_under, data_rows, read_sheets, whole_number
+from limnotrend.sources.workbooks import columns_under, read_columns, read_sheets
 
 ROW_ADDRESS = [*FILE_COLUMNS, "sheet_no", "row_no"]
 
@@ -38,53 +38,21 @@ PLANKTON_TAXA = SheetLayout("lakes/plankton", sheet_no=2, first_measure=29)
 PLANKTON_INDICES = SheetLayout("lakes/plankton", sheet_no=3, first_measure=31)
 LAYOUTS = (LAKE_CHEMISTRY, RIVER_CHEMISTRY, PLANKTON_TAXA, PLANKTON_INDICES)
 
-
-def _text(cell: Column) -> Column:
-    return trimmed_or_null(cell["text"])
-
-
-def _number(cell: Column) -> Column:
-    return cell["number"]
-
-
-def _long(cell: Column) -> Column:
-    return whole_number(cell, "long")
-
-
-def _decimal(cell: Column) -> Column:
-    return F.coalesce(cell["number"], parse_decimal_comma(F.trim(cell["text"])))
-
-
-def _date(cell: Column) -> Column:
-    return F.coalesce(cell["date"], parse_iso_date(F.trim(cell["text"])))
-
-
-def _boolean(cell: Column) -> Column:
-    text = F.trim(cell["text"])
-    return F.when(text.isin("TRUE", "FALSE"), text == "TRUE")
-
-
-def _measure(cell: Column, keep_doubtful: bool) -> Column:
-    return F.coalesce(cell["number"], cell_value(cell["text"], keep_doubtful))
-
-
 _METADATA_READERS = {
-    "site_id": _long,
-    "station_id": _text,
-    "station": _text,
-    "north": _number,
-    "east": _number,
-    "water_body_id": _text,
-    "sample_id": _long,
-    "sample_date": _date,
-    "sample_year": whole_number,
-    "sample_month": whole_number,
-    "min_depth": _decimal,
-    "max_depth": _decimal,
-    "remark": cell_text,
+    "site_id": cells.long_number,
+    "station_id": cells.name,
+    "station": cells.name,
+    "north": cells.number,
+    "east": cells.number,
+    "water_body_id": cells.name,
+    "sample_id": cells.long_number,
+    "sample_date": cells.date,
+    "sample_year": cells.whole_number,
+    "sample_month": cells.whole_number,
+    "min_depth": cells.decimal,
+    "max_depth": cells.decimal,
+    "remark": cells.as_text,
 }
-# A metadata column gets the first of these types that can hold all its values, or else stays text.
-_TYPE_READERS = {"boolean": _boolean, "double": _decimal, "date": _date}
 
 
 def in_layouts(layouts: Sequence[SheetLayout] = LAYOUTS) -> Column:
@@ -100,16 +68,13 @@ def read_monitoring_sheets(files: DataFrame, layouts: Sequence[SheetLayout] = LA
         F.when((folder == layout.folder) & (F.col("sheet_no") == layout.sheet_no), layout.first_measure)
         for layout in layouts
     ]
-    return read_sheets(files.where(in_layouts(layouts)), sheets).withColumn("first_measure", F.coalesce(*first_measures))
+    chunks = read_sheets(files.where(in_layouts(layouts)), sheets)
+    return chunks.withColumn("first_measure", F.coalesce(*first_measures))
 
 
 def _rows_with_metadata(chunks: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    titles = [headers.SAMPLE[name] for name in metadata]
-    located = chunks.withColumn("_columns", columns_under(titles, any_case=[headers.SAMPLE[name] for name in DEPTHS]))
-    values = {
-        name: _METADATA_READERS[name](F.expr(f"cells[_columns[{position}]]")) for position, name in enumerate(metadata)
-    }
-    return data_rows(located).withColumns({"regional": regional_flag(F.col("file_name")), **values})
+    rows = read_columns(chunks, {name: _METADATA_READERS[name] for name in metadata}, headers.SAMPLE, DEPTHS)
+    return rows.withColumn("regional", regional_flag(F.col("file_name")))
 
 
 def measurements(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
@@ -124,7 +89,7 @@ def measurements(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
         lambda entry: F.struct(
             entry["key"].alias("column_no"),
             F.col("header")[entry["key"]]["text"].alias("measure"),
-            _measure(entry["value"], keep_doubtful).alias("value"),
+            cells.measure(entry["value"], keep_doubtful).alias("value"),
         ),
     )
     return (
@@ -135,84 +100,54 @@ def measurements(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
     )
 
 
-def samples(
-    chunks: DataFrame, metadata: Sequence[str], measures: Mapping[str, str], keep_doubtful: bool = False
-) -> DataFrame:
-    """One wide row per sheet row. ``measures`` maps column names to headers; an absent header gives nulls."""
-    rows = _rows_with_metadata(chunks.withColumn("_measures", columns_under(list(measures.values()))), metadata)
-    cells = F.transform("_measures", lambda column_no: F.col("cells")[column_no])
-    values = F.transform(cells, lambda cell: _measure(cell, keep_doubtful)).alias("_values")
-    return unpack_array(rows.select(*ROW_ADDRESS, REASON, "regional", *metadata, values), "_values", list(measures))
+def raw_samples(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """One wide row per sheet row, with typed metadata and the measures still as text.
+
+    ``measures`` maps column names to headers; an absent header gives nulls.
+    """
+    located = chunks.withColumn("_measures", columns_under(list(measures.values())))
+    texts = F.transform(F.transform("_measures", lambda column_no: F.col("cells")[column_no]), cells.as_text)
+    rows = _rows_with_metadata(located, list(headers.SAMPLE))
+    wide = rows.select(*ROW_ADDRESS, "delivered_at", REASON, *headers.SAMPLE, texts.alias("_texts"))
+    return unpack_array(wide, "_texts", list(measures))
+
+
+def _titled_columns() -> Column:
+    """The distinct header texts of a chunk in sorted order, each as its ``title`` and first ``column_no``."""
+    entries = F.expr("transform(map_entries(header), cell -> struct(cell.value.text AS title, cell.key AS column_no))")
+    # Null titles sort first, and the first entry is compared with null, so they go as repeats do.
+    return let(
+        F.sort_array(entries),
+        lambda ordered: F.filter(ordered, lambda one, at: ~one["title"].eqNullSafe(F.get(ordered, at - 1)["title"])),
+    )
 
 
 def samples_with_own_measures(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
     """One row per sheet row, with ``results`` mapping every measure header of its sheet to a value or null.
 
-    Metadata cells under headers that have no column here are kept as text in ``other_metadata``.
+    Metadata cells under headers that have no column here are kept as JSON in ``other_metadata``.
     """
     known = [title.lower() for title in headers.SAMPLE.values()]
-    titles = F.expr("transform(map_entries(header), cell -> named_struct('title', cell.value.text, 'at', cell.key))")
-    first = F.col("first_measure")
-    located = chunks.withColumn("_titles", F.sort_array(F.filter(titles, lambda one: one["title"].isNotNull())))
-    first_of_title = F.filter(
-        "_titles", lambda one, index: ~one["title"].eqNullSafe(F.get("_titles", index - 1)["title"])
-    )
-    located = located.withColumn("_titles", first_of_title).withColumns(
+
+    def is_measure(column: Column) -> Column:
+        return column["column_no"] >= F.col("first_measure")
+
+    def by_title(columns: str, read: cells.Reader) -> Column:
+        raw = F.transform(F.col(columns)["column_no"], lambda column_no: F.col("cells")[column_no])
+        return F.map_from_arrays(F.col(columns)["title"], F.transform(raw, lambda cell: read(cell)))
+
+    located = chunks.withColumn("_titled", _titled_columns()).withColumns(
         {
-            "_measures": F.filter("_titles", lambda one: one["at"] >= first),
-            "_others": F.filter("_titles", lambda one: (one["at"] < first) & ~F.lower(one["title"]).isin(known)),
+            "_measures": F.filter("_titled", is_measure),
+            "_others": F.filter("_titled", lambda column: ~is_measure(column) & ~F.lower(column["title"]).isin(known)),
         }
     )
-    cells = F.col("cells")
-    results = F.transform("_measures", lambda one: F.struct(one["title"], _measure(cells[one["at"]], keep_doubtful)))
-    others = F.transform(
-        F.filter("_others", lambda one: cells[one["at"]].isNotNull()),
-        lambda one: F.struct(one["title"], _canonical_text(cells[one["at"]])),
-    )
+    others = F.map_filter(by_title("_others", cells.canonical_text), lambda _, text: text.isNotNull())
     return _rows_with_metadata(located, list(headers.SAMPLE)).select(
         *ROW_ADDRESS,
         REASON,
         "regional",
         *headers.SAMPLE,
-        F.to_json(F.map_from_entries(others)).alias("other_metadata"),
-        F.map_from_entries(results).alias("results"),
+        F.to_json(others).alias("other_metadata"),
+        by_title("_measures", partial(cells.measure, keep_doubtful=keep_doubtful)).alias("results"),
     )
-
-
-def _canonical_text(cell: Column) -> Column:
-    """Text that is the same whether a number or date was typed as such or written out."""
-    return F.coalesce(_decimal(cell).cast("string"), _date(cell).cast("string"), F.trim(cell["text"]))
-
-
-def guess_metadata_types(chunks: DataFrame) -> DataFrame:
-    """Per sheet and metadata column: its ``header``, ``n_values`` and the narrowest type that holds them all."""
-    columns = chunks.where(F.col(REASON).isNull()).select(
-        "file_id",
-        "folder",
-        "sheet_no",
-        F.inline(F.transform(F.expr("sequence(1, first_measure - 1)"), _column_of_chunk)),
-    )
-    cell = F.col("cell")
-    given = unless_missing(F.trim(cell_text(cell))).isNotNull()
-    fitting = [F.when(F.bool_and(~given | read(cell).isNotNull()), kind) for kind, read in _TYPE_READERS.items()]
-    return (
-        columns.withColumn("cell", F.explode_outer("cells"))
-        .groupBy("file_id", "folder", "sheet_no", "column_no", "header")
-        .agg(F.count_if(given).alias("n_values"), F.coalesce(*fitting, F.lit("string")).alias("guessed_type"))
-    )
-
-
-def _column_of_chunk(column_no: Column) -> Column:
-    below_header = F.transform("rows", lambda row: F.when(row["row_no"] > 1, row["cells"][column_no]))
-    return F.struct(
-        column_no.alias("column_no"),
-        F.col("header")[column_no]["text"].alias("header"),
-        F.array_compact(below_header).alias("cells"),
-    )
-
-
-def flag_type_clashes(types: DataFrame) -> DataFrame:
-    """Add ``clash``: whether the files of a folder disagree about the type of a column that has values."""
-    evident = F.when(F.col("n_values") > 0, F.col("guessed_type"))
-    clash = F.coalesce(F.min(evident) != F.max(evident), F.lit(False)).alias("clash")
-    return with_group_values(types, ["folder", "sheet_no", "header"], clash)

@@ -59,29 +59,32 @@ class Output:
             return version.path
         raise FileNotFoundError(f"{self.folder} holds no complete output.")
 
-    def write(self, writer: DataFrameWriter, number: int | None = None, tag: str = "") -> Version:
-        """Write a new version. It is numbered by the time in UTC unless a number is given."""
-        if number is None:
-            now, current = int(datetime.now(UTC).strftime("%Y%m%d%H%M%S%f")[:-3]), self.current()
-            number = max(now, current.number + 1) if current else now
-        version = Version(number, f"{self.folder}/v{number}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-"), tag)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(version.path)
-        return version
-
-    def write_once(self, writer: DataFrameWriter, number: int) -> Version:
-        """Write the version with this number unless it is complete already, as it is when a batch is replayed."""
+    def write(self, writer: DataFrameWriter, tag: str = "") -> Version:
+        """Write a new version, numbered by the time in UTC, unless the one in force has this tag already."""
+        now, current = int(datetime.now(UTC).strftime("%Y%m%d%H%M%S%f")[:-3]), self.current()
+        if tag and current and current.tag == tag:
+            return current
+        return self._save(writer, max(now, current.number + 1) if current else now, tag)
+
+    def write_batch(self, writer: DataFrameWriter, number: int) -> Version:
+        """Write the version with this number, unless it is complete already, as it is when a batch is replayed."""
         nearest = next((version for version in self.versions() if version.number <= number), None)
-        return nearest if nearest and nearest.number == number else self.write(writer, number)
+        return nearest if nearest and nearest.number == number else self._save(writer, number)
+
+    def _save(self, writer: DataFrameWriter, number: int, tag: str = "") -> Version:
+        path = f"{self.folder}/v{number}-{uuid.uuid4().hex[:8]}-{tag}".rstrip("-")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        return Version(number, path, tag)
 
     def write_table(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Write a new version as Parquet, and return the stored rows."""
         return self.spark.read.schema(rows.schema).parquet(self.write(rows.write.format("parquet"), tag=tag).path)
 
-    def land(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def land(self, rows: DataFrame, batch_no: int | None = None, tag: str = "") -> DataFrame:
         """Write accepted and quarantined rows in one pass, as two partitions, and return all stored rows."""
         sorted_out = _with_outcome(rows)
         writer = sorted_out.write.format("parquet").partitionBy(_OUTCOME)
-        version = self.write(writer) if number is None else self.write_once(writer, number)
+        version = self.write(writer, tag) if batch_no is None else self.write_batch(writer, batch_no)
         return self.spark.read.schema(sorted_out.schema).parquet(version.path)
 
     def read_table(self) -> DataFrame:

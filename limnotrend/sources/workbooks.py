@@ -4,7 +4,7 @@ A task unpacks each file into chunks of raw cells, every chunk with its sheet's
 columns, typing and cleaning are then ordinary Spark expressions, and nothing is shuffled by file.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched, chain, islice
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from limnotrend.cluster import spread_scan
 from limnotrend.kernels.xlsx import READ_ERRORS, Workbook
+from limnotrend.sources.cells import Reader, as_text
 from limnotrend.sources.files import FILE_COLUMNS
 from limnotrend.sources.outputs import REASON
 
@@ -30,6 +31,7 @@ _CHUNK = pa.schema(
         ("file_id", pa.int64()),
         ("folder", pa.string()),
         ("file_name", pa.string()),
+        ("delivered_at", pa.timestamp("us", "UTC")),
         ("sheet_no", pa.int32()),
         ("chunk_no", pa.int32()),
         (REASON, pa.string()),
@@ -88,7 +90,7 @@ def read_sheets(files: DataFrame, sheets: Sequence[int] | Column | None = None)
     """
     wanted = F.lit(sheets if sheets is None or isinstance(sheets, Column) else list(sheets))
     workbooks = spread_scan(files.where(is_workbook()), "file_id")
-    requests = workbooks.select(*FILE_COLUMNS, "file_bytes", wanted.cast("array<int>").alias("sheets"))
+    requests = workbooks.select(*FILE_COLUMNS, "delivered_at", "file_bytes", wanted.cast("array<int>").alias("sheets"))
     return requests.mapInArrow(_unpack, from_arrow_schema(_CHUNK))
 
 
@@ -111,17 +113,13 @@ def columns_under(titles: Sequence[str], any_case: Sequence[str] = ()) -> Column
     return F.transform(F.lit(list(titles)), first_column)
 
 
-def cell_text(cell: Column) -> Column:
-    """Any cell as text: whole numbers without decimals, and dates as ``yyyy-mm-dd``."""
-    number, whole = cell["number"], cell["number"].try_cast("long")
-    digits = F.when(number == whole, whole.cast("string")).otherwise(number.cast("string"))
-    return F.coalesce(cell["text"], digits, cell["date"].cast("string"))
-
-
-def whole_number(cell: Column, kind: str = "int") -> Column:
-    """A number cell without a fraction, as an integer."""
-    whole = cell["number"].try_cast(kind)
-    return F.when(cell["number"] == whole, whole)
+def read_columns(
+    chunks: DataFrame, readers: Mapping[str, Reader], titles: Mapping[str, str], any_case: Sequence[str] = ()
+) -> DataFrame:
+    """``data_rows`` with a column per reader, taken from the cell under that column's title."""
+    positions = columns_under([titles[name] for name in readers], [titles[name] for name in any_case])
+    values = {name: read(F.expr(f"cells[_columns[{at}]]")) for at, (name, read) in enumerate(readers.items())}
+    return data_rows(chunks.withColumn("_columns", positions)).withColumns(values)
 
 
 def scan_cells(
@@ -132,15 +130,15 @@ def scan_cells(
     rows = chunks.select("file_id", "sheet_no", REASON, F.inline_outer("rows"))
     cells = rows.select("*", F.explode_outer("cells").alias("column_no", "cell"))
     cell, column_no, unreadable = F.col("cell"), F.col("column_no"), F.col(REASON) == UNREADABLE
-    as_text = cell["text"].isNotNull() | column_no.isin(list(text_columns))
-    kind = F.when(unreadable, UNREADABLE).when(as_text, "text").when(cell["date"].isNull(), "number").otherwise("date")
+    is_text = cell["text"].isNotNull() | column_no.isin(list(text_columns))
+    kind = F.when(unreadable, UNREADABLE).when(is_text, "text").when(cell["date"].isNull(), "number").otherwise("date")
     return cells.where(unreadable | (column_no.isNotNull() & ~column_no.isin(list(skip_columns)))).select(
         "file_id",
         "sheet_no",
         "row_no",
         "column_no",
         kind.alias("kind"),
-        F.when(as_text, cell_text(cell)).alias("text_value"),
-        F.when(~as_text, cell["number"]).alias("number_value"),
-        F.when(~as_text, cell["date"]).alias("date_value"),
+        F.when(is_text, as_text(cell)).alias("text_value"),
+        F.when(~is_text, cell["number"]).alias("number_value"),
+        F.when(~is_text, cell["date"]).alias("date_value"),
     )

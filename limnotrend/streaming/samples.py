@@ -82,7 +82,8 @@ def stream_monthly_means(
 
     def store(sheet: DataFrame, batch_no: int) -> None:
         results = clean_measures(spread_scan(sheet, "station"), RIVER_MEASURES)
-        stored = spark.read.schema(results.schema).parquet(log.write_once(results.write.format("parquet"), batch_no).path)
+        version = log.write_batch(results.write.format("parquet"), batch_no)
+        stored = spark.read.schema(results.schema).parquet(version.path)
         means.upsert(monthly_means(_with_history(stored, log, batch_no)), batch_no)
 
     arrivals = (

@@ -1,4 +1,5 @@
-SELECT * EXCLUDE (site_id, station_id, north, east, water_body_id, sample_year, sample_month, min_depth, remark, regional)
+SELECT * EXCLUDE (site_id, station_id, north, east, water_body_id,
+                  sample_year, sample_month, min_depth, remark, regional)
 FROM ${lake_values}
 QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY
     delivered_at DESC, source_file DESC, station DESC, sample_date DESC, max_depth DESC, no2_no3_n DESC, nh4_n DESC,

@@ -10,6 +10,7 @@ stored_tests AS (
 )
 SELECT * EXCLUDE (stored_series, stored_result),
        CASE WHEN stored_series IS NULL THEN 'inserted'
-            WHEN stored_result IS DISTINCT FROM struct_pack(corrected, statistic, p_value, slope, tau, stars) THEN 'updated'
+            WHEN stored_result IS DISTINCT FROM struct_pack(corrected, statistic, p_value, slope, tau, stars)
+            THEN 'updated'
             ELSE 'unchanged' END AS outcome
 FROM ${river_chemistry_tests} LEFT JOIN stored_tests ON stored_series = struct_pack(station, north, east, variable)

@@ -3,54 +3,54 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 Rows = DataFrame | pa.Table | pd.DataFrame | list[dict]
 
 
-def as_dicts(rows: Rows) -> list[dict]:
-    """Rows of any kind as plain dictionaries."""
-    if isinstance(rows, DataFrame):
-        rows = rows.toArrow()
-    if isinstance(rows, pd.DataFrame):
-        rows = pa.Table.from_pandas(rows, preserve_index=False)
-    return rows.to_pylist() if isinstance(rows, pa.Table) else rows
-
-
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order, with nulls last."""
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
-def _ordered(rows: list[dict], exact: list[str], inexact: list[str]) -> list[dict]:
-    def key(row: dict) -> list:
-        values = [row[name] for name in exact] + [row[name] and float(f"{row[name] + np.pi:.8g}") for name in inexact]
-        return [(value is None, value) for value in values]
+def _as_table(rows: Rows) -> pa.Table:
+    if isinstance(rows, DataFrame):
+        return rows.toArrow()
+    if isinstance(rows, pd.DataFrame):
+        return pa.Table.from_pandas(rows, preserve_index=False)
+    return rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows)
+
+
+def _ordered(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns, then by the numbers in single precision, in which rounding error does not show."""
+    columns = [column for column in table.columns if not pa.types.is_list(column.type)]
+    keys = [column for column in columns if not pa.types.is_floating(column.type)]
+    keys += [pc.add(column, np.pi).cast(pa.float32()) for column in columns if pa.types.is_floating(column.type)]
+    names = list(map(str, range(len(keys))))
+    return table.take(pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names]))
+
 
-    return sorted(rows, key=key)
+def _equal(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_list(got.type):
+        pairs = zip(got.to_numpy(), wanted.to_numpy(), strict=True)
+        return np.array([len(one) == len(other) and np.allclose(one, other, 1e-9, 1e-10) for one, other in pairs])
+    if pa.types.is_floating(got.type):
+        same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-10)
+    else:
+        same = pc.equal(got, wanted).fill_null(False).to_numpy()
+    return same | pc.and_(got.is_null(), wanted.is_null()).to_numpy()
 
 
 def assert_same_rows(actual: Rows, expected: Rows, ignore: tuple[str, ...] = ()) -> None:
     """Check for the same columns and the same rows in any order, with numbers equal up to rounding error."""
-    actual, expected = as_dicts(actual), as_dicts(expected)
-    assert len(actual) == len(expected)
-    if not actual:
-        return
-    names = [name for name in actual[0] if name not in ignore]
-    assert set(names) == set(expected[0]) - set(ignore)
-    kinds = {name: {type(row[name]) for row in actual} for name in names}
-    inexact = [name for name in names if float in kinds[name]]
-    lists = [name for name in names if list in kinds[name]]
-    exact = [name for name in names if name not in inexact + lists]
-    actual, expected = _ordered(actual, exact, inexact), _ordered(expected, exact, inexact)
-    for name in exact + inexact + lists:
-        got, wanted = [row[name] for row in actual], [row[name] for row in expected]
-        if name in inexact:
-            same = np.isclose(np.array(got, float), np.array(wanted, float), rtol=1e-9, atol=1e-10)
-            same |= np.array([one is None and other is None for one, other in zip(got, wanted, strict=True)])
-        elif name in lists:
-            same = np.array([np.allclose(one, other, rtol=1e-9) for one, other in zip(got, wanted, strict=True)])
-        else:
-            same = np.array([one == other for one, other in zip(got, wanted, strict=True)])
-        first = same.argmin()
-        assert same.all(), f"{(~same).sum()} rows differ in {name}, first:\n{actual[first]}\n{expected[first]}"
+    actual, expected = _as_table(actual), _as_table(expected)
+    names = [name for name in actual.column_names if name not in ignore]
+    assert len(actual) == len(expected) > 0, f"{len(actual)} rows where {len(expected)} are expected"
+    assert set(names) == set(expected.column_names) - set(ignore), f"{names} against {expected.column_names}"
+    schema = pa.schema([(name, actual[name].type) for name in names])
+    actual, expected = (_ordered(table.select(names).cast(schema)) for table in (actual, expected))
+    for name in names:
+        same = _equal(actual[name], expected[name])
+        first = [table.slice(same.argmin(), 1).to_pylist() for table in (actual, expected)]
+        assert same.all(), f"{(~same).sum()} rows differ in {name}, first:\n{first[0]}\n{first[1]}"

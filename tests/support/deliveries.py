@@ -40,7 +40,8 @@ def _cell(value: object, column_no: int, row_no: int) -> str:
 def workbook(*sheets: Sequence[Sequence], shared: str = "", properties: str = "") -> bytes:
     """A workbook whose archive members are numbered in the opposite order to its tabs."""
     members = [f"worksheets/sheet{number}.xml" for number in range(len(sheets), 0, -1)]
-    links = [("worksheet", member) for member in members] + [("styles", "/xl/styles.xml"), ("sharedStrings", "text.xml")]
+    links = [("worksheet", member) for member in members]
+    links += [("styles", "/xl/styles.xml"), ("sharedStrings", "text.xml")]
     tabs = "".join(f'<sheet name="T{number}" r:id="r{number}"/>' for number in range(len(sheets)))
     relationships = "".join(
         f'<Relationship Id="r{number}" Type="{OFFICE}/{kind}" Target="{target}"/>'

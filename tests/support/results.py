@@ -1,5 +1,6 @@
 """Results of jobs and SQL statements on one input folder, each computed once."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -56,3 +57,15 @@ class Results:
 
     def close(self) -> None:
         self._pool.shutdown(cancel_futures=True)
+
+
+def stated_row_counts(sql: Callable[[str], pa.Table]) -> dict[str, int]:
+    """The row counts of a release's outputs, except the merged series, whose rows depend on the smooth trends."""
+    counts = {name: len(sql(name)) for name in ("lake_register", "river_register", "lake_station_inventory")}
+    counts["river_mouth_load_status"] = len(sql("export_mouth_status"))
+    counts["river_mouth_load_series"] = len(sql("published_mouth_values"))
+    kinds = dict.fromkeys(["export_sample_status", "export_fish_status", "merge_status_deliveries"], "status")
+    kinds |= dict.fromkeys(["published_sample_values", "published_fish_values"], "series")
+    for name, kind in kinds.items():
+        counts |= Counter(f"{part}_{kind}" for part in sql(name).column(0).to_pylist())
+    return counts

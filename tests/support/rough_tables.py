@@ -6,13 +6,22 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from limnotrend.sources.schemas import INDICES, LAKE_FISH_MEASURES, LAKE_MEASURES, LOADS, RIVER_FISH_MEASURES, TABLES, TAXA
+from limnotrend.sources.schemas import (
+    INDICES,
+    LAKE_FISH_MEASURES,
+    LAKE_MEASURES,
+    LOADS,
+    RIVER_FISH_MEASURES,
+    TABLES,
+    TAXA,
+)
 
 NAN, INFINITY = float("nan"), float("inf")
 
 UNIQUE = {"line_no", "rule_no", "file_id", "variable_name"}
 NEVER_NULL = {"sample_id", "source_file", "delivered_at", "list_name", "rule_set", "old_value", *UNIQUE}
-ODD_CELLS = ["", " ", "-", "-0", "1e3", "1,5,7", ".5", "5.", "<", "< 0,25", "[ 3 ]", "[2] x", " [<1]", "٣", "x-4,5y", "NaN"]
+ODD_NUMBERS = ["-0", "1e3", "1,5,7", ".5", "5.", "x-4,5y", "< 0,25", "[ 3 ]", "[2] x", " [<1]"]
+ODD_CELLS = [*ODD_NUMBERS, "", " ", "-", "<", "٣", "NaN"]
 ODD_VALUES = {
     **dict.fromkeys([*LAKE_MEASURES, *INDICES, *TAXA], ODD_CELLS),
     **dict.fromkeys([*LAKE_FISH_MEASURES, *RIVER_FISH_MEASURES, *LOADS, "mean_flow"], [NAN, INFINITY, -0.0, -1.5]),

@@ -71,6 +71,8 @@ def test_typed_text(check):
     check(text.parse_decimal_comma, "string", {"-1,5": -1.5, "2": 2.0, "1.5": None, "1,": None})
     days = {"2020-02-29": datetime.date(2020, 2, 29), "2019-02-29": None, "2020-2-9": None, "0000-01-01": None}
     check(text.parse_iso_date, "string", days)
+    spelt = {1e-4: "0.0001", 7.0: "7", -0.0: "0", -1.25: "-1.25", 6e10: "60000000000", None: None}
+    check(text.plain_notation, "double", spelt)
 
 
 def test_december_belongs_to_the_next_winter(check):

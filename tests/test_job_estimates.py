@@ -19,7 +19,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(results, job):
     def by_group(rows):
         return rows.fillna({"year": np.inf}).groupby(["measure", "year"])
 
-    cells = by_group(results.sql("lake_cells").to_pandas().dropna(subset="value").rename(columns={"sample_year": "year"}))
+    cleaned = results.sql("lake_cells").to_pandas().dropna(subset="value")
+    cells = by_group(cleaned.rename(columns={"sample_year": "year"}))
     estimates = by_group(results.frame(job))
     assert len(results.job(job)) == len(estimates) == len(cells)
     for group, estimate in estimates:

@@ -2,15 +2,17 @@
 
 import datetime
 from collections import Counter, defaultdict
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from limnotrend.sources import headers
-from limnotrend.sources.schemas import RIVER_MEASURES, TABLES
+from limnotrend.sources.schemas import TABLES
 from tests.support import plain_readers as plain
 from tests.support.compare import assert_same_rows
+from tests.support.results import stated_row_counts
 
 CSV_JOBS = {
     "import_lake_fish_csv": ("lakes/fish", "utf-8-sig", False, headers.LAKE_FISH, "lake_fish"),
@@ -23,6 +25,15 @@ def of_type(value, kind):
     return value if isinstance(value, kind) else None
 
 
+METADATA = {
+    **dict.fromkeys(headers.SAMPLE, partial(of_type, kind=float)),
+    **dict.fromkeys(["station", "station_id", "water_body_id"], plain.name),
+    **dict.fromkeys(["min_depth", "max_depth"], plain.decimal),
+    "sample_date": plain.date,
+    "remark": lambda value: f"{value:g}" if isinstance(value, float) else value,
+}
+
+
 def as_input_table(results, name, rows):
     return pa.Table.from_pylist(rows, pq.read_schema(f"{results.input_dir}/{name}.parquet"))
 
@@ -55,7 +66,8 @@ def load_rows(input_dir):
                 year = int(row[4]) if of_type(row.get(4), float) in range(10_000) else None
                 values = [*(plain.name(row.get(at)) for at in (1, 2, 3)), year]
                 values += [of_type(row.get(at), float) for at in range(5, 12)]
-                yield {"file_id": file["file_id"], "row_no": row_no} | dict(zip(TABLES["river_loads"], values, strict=True))
+                address = {"file_id": file["file_id"], "row_no": row_no}
+                yield address | dict(zip(TABLES["river_loads"], values, strict=True))
 
 
 def csv_rows(input_dir, job):
@@ -128,13 +140,15 @@ def test_the_wide_table_equals_folding_the_files_in_order(results, job):
         for cells, copies in Counter(tuple(map(row.get, sorted(header))) for row in rows.values()).items():
             values = {header[at]: plain.measure(cell) for at, cell in enumerate(cells, start=1) if at >= first}
             versions = samples[cells[list(header.values()).index("Prov-id")], regional, cells[: first - 1]]
-            partner = next((old for old in versions if all(old.get(key, new) == new for key, new in values.items())), None)
+            agreeing = (old for old in versions if all(old.get(key, new) == new for key, new in values.items()))
+            partner = next(agreeing, None)
             if partner is None:
                 versions.append(values | {"copies": copies})
             else:
                 partner.update(values, copies=max(copies, partner["copies"]))
     expected = [
-        {"sample_id": sample_id, "regional": regional} | {name: row.get(title) for name, title in headers.CHEMISTRY.items()}
+        {"sample_id": sample_id, "regional": regional}
+        | {name: row.get(title) for name, title in headers.CHEMISTRY.items()}
         for (sample_id, regional, _), versions in samples.items()
         for row in versions
         for _ in range(row["copies"])
@@ -173,31 +187,72 @@ def test_text_exports(results, job):
     assert_same_rows(results.job(job), expected)
 
 
+@pytest.mark.parametrize("job", ["import_typed_metadata"])
+def test_typed_metadata_loses_no_value(results, job):
+    table, expected = results.job(job), []
+    kinds = {"granskad": "bool", "sample_date": "date32[day]", "max_depth": "double", "station": "string"}
+    assert {name: str(table.schema.field(name).type) for name in kinds} == kinds
+    n_values = 0
+    for file, _, first, header, rows in plain.monitoring_sheets(results.input_dir, "lakes/chemistry"):
+        for row_no, row in rows.items():
+            cells = {header[at].lower(): value for at, value in row.items() if at < first}
+            n_values += sum(str(value).strip(" ") not in ("", "NA") for value in cells.values())
+            typed = {name: read(cells.get(headers.SAMPLE[name].lower())) for name, read in METADATA.items()}
+            expected.append({name: typed.get(name) for name in kinds} | {"file_id": file["file_id"], "row_no": row_no})
+            expected[-1]["granskad"] = {"TRUE": True, "FALSE": False}.get(cells.get("granskad"))
+    assert_same_rows(table.select(list(expected[0])), expected)
+    assert sum(len(column) - column.null_count for column in table.columns[3:]) == n_values
+
+
+def sheet_rows(input_dir, name, folder, sheet):
+    titles = headers.CHEMISTRY | headers.PLANKTON
+    for file, sheet_no, _, header, rows in plain.monitoring_sheets(input_dir, folder):
+        for row in rows.values() if sheet_no == sheet else []:
+            cells = {header[at].lower(): value for at, value in row.items()}
+            sample = {column: read(cells.get(headers.SAMPLE[column].lower())) for column, read in METADATA.items()}
+            depths = {"min_depth_m": sample["min_depth"], "max_depth_m": sample["max_depth"]}
+            values = {column: plain.measure(cells.get(titles.get(column, "").lower())) for column in TABLES[name]}
+            texts = {column: f"{value:.12f}" for column, value in values.items() if value is not None}
+            yield sample | depths | texts | {"source_file": file["file_name"]}
+
+
+@pytest.fixture(scope="module")
+def sql_on_files(results):
+    """Runs a statement with the delivered files' rows in place of the stored tables."""
+    places = {
+        "lake_chemistry": ("lakes/chemistry", 2),
+        "river_chemistry": ("rivers/chemistry", 2),
+        "plankton_taxa": ("lakes/plankton", 2),
+        "plankton_indices": ("lakes/plankton", 3),
+    }
+    rows = {name: sheet_rows(results.input_dir, name, *place) for name, place in places.items()}
+    for name in ("lake_fish", "river_fish"):
+        rows[name] = [row | {"line_no": at} for at, row in enumerate(csv_rows(results.input_dir, f"import_{name}_csv"))]
+    rows["river_loads"] = load_rows(results.input_dir)
+    return partial(results.sql, **{name: as_input_table(results, name, list(own)) for name, own in rows.items()})
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        ("lake_workbooks_to_samples", "lake_samples"),
+        ("river_workbooks_to_tests", "river_chemistry_tests"),
+        ("load_workbooks_to_tests", "river_mouth_load_tests"),
+    ],
+)
+def test_analyses_from_workbooks(results, sql_on_files, job, statement):
+    assert_same_rows(results.job(job), sql_on_files(statement))
+
+
 @pytest.mark.parametrize("job", ["fish_files_to_tests"])
-def test_fish_tests_from_files(results, job):
-    expected = []
-    for theme in ("lake_fish", "river_fish"):
-        table = as_input_table(results, theme, csv_rows(results.input_dir, f"import_{theme}_csv"))
-        expected += [row | {"theme": theme} for row in results.sql(f"{theme}_tests", **{theme: table}).to_pylist()]
+def test_fish_tests_from_files(results, sql_on_files, job):
+    themes = ("lake_fish", "river_fish")
+    expected = [row | {"theme": theme} for theme in themes for row in sql_on_files(f"{theme}_tests").to_pylist()]
     assert_same_rows(results.job(job), expected)
 
 
-@pytest.mark.parametrize("job", ["load_workbooks_to_tests"])
-def test_load_tests_from_workbooks(results, job):
-    table = as_input_table(results, "river_loads", list(load_rows(results.input_dir)))
-    assert_same_rows(results.job(job), results.sql("river_mouth_load_tests", river_loads=table))
-
-
-@pytest.mark.parametrize("job", ["river_workbooks_to_tests"])
-def test_river_tests_from_workbooks(results, job):
-    readers = {"station": plain.name, "sample_date": plain.date, "max_depth": plain.decimal}
-    readers |= dict.fromkeys(["north", "east", "sample_year", "sample_month"], lambda value: of_type(value, float))
-    readers |= dict.fromkeys(RIVER_MEASURES, plain.measure)
-    titles, samples = headers.SAMPLE | headers.CHEMISTRY, []
-    for *_, header, rows in plain.monitoring_sheets(results.input_dir, "rivers/chemistry"):
-        columns = {title.lower(): at for at, title in header.items()}
-        for row in rows.values():
-            samples.append({name: read(row.get(columns.get(titles[name].lower()))) for name, read in readers.items()})
-    texts = [row | {name: f"{row[name]:.12f}" for name in RIVER_MEASURES if row[name] is not None} for row in samples]
-    table = as_input_table(results, "river_chemistry", texts)
-    assert_same_rows(results.job(job), results.sql("river_chemistry_tests", river_chemistry=table))
+@pytest.mark.parametrize("job", ["publish_release_from_files"])
+def test_the_release_from_files(results, sql_on_files, job):
+    manifest = dict(results.frame(job).values)
+    assert len(manifest) == 19
+    assert stated_row_counts(sql_on_files).items() <= manifest.items()

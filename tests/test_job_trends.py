@@ -69,11 +69,10 @@ def test_load_trends(results, job):
         if one.fit_status.iloc[0] != "too_short":
             assert_gamma_laws(used.normalised, used.trend)
     for observed in (False, True):
-        errors = [
-            np.abs(np.log(one.trend / dense_splines.gamma_trend(one.year.values, one.normalised.values, None, observed))).max()
-            / np.log(one.normalised).std()
-            for one in spread_out(each_series(rows.dropna(subset="normalised"), MOUTH_SERIES))
-        ]
+        errors = []
+        for one in spread_out(each_series(rows.dropna(subset="normalised"), MOUTH_SERIES)):
+            dense = dense_splines.gamma_trend(one.year.values, one.normalised.values, observed=observed)
+            errors.append(np.abs(np.log(one.trend / dense)).max() / np.log(one.normalised).std())
         assert np.quantile(errors, 0.9) < 0.05
 
 
@@ -107,7 +106,8 @@ def test_covariate_trends(results, job):
         assert (np.abs(resid @ plane) <= 1e-8 * np.abs(one.value.values) @ np.abs(plane)).all()
         assert resid @ resid <= ((one.value - plane @ np.linalg.lstsq(plane, one.value)[0]) ** 2).sum() * (1 + 1e-9)
     errors = [
-        np.abs(one.trend - dense_splines.covariate_trend(*one[["year", "value", "flow"]].values.T)).max() / one.value.std()
+        np.abs(one.trend - dense_splines.covariate_trend(one.year.values, one.value.values, one.flow.values)).max()
+        / one.value.std()
         for one in spread_out(series)
     ]
     assert np.quantile(errors, 0.9) < 0.03
@@ -143,16 +143,18 @@ def test_chart_tables_hold_every_line(results, job):
     if job == "stack_load_series":
         expected = stacked(results.frame("river_mouth_load_trends"), MOUTH_SERIES, ["observed", "normalised", "trend"])
     else:
-        trends = pd.concat(results.frame(f"{theme}_trends").assign(theme=theme) for theme in ("lake_fish", "river_fish"))
+        themes = ("lake_fish", "river_fish")
+        trends = pd.concat(results.frame(f"{theme}_trends").assign(theme=theme) for theme in themes)
         expected = stacked(trends, ["theme", *SITE_SERIES], ["observed", "trend"])
     assert_same_rows(results.job(job), expected)
 
 
 @pytest.mark.parametrize("job", ["fit_status_report"])
 def test_the_fit_report_counts_every_curve(results, job):
+    mouths = dict.fromkeys(["river_mouth_load_trends", "river_flow_trends"], MOUTH_SERIES)
     curves = [
         results.frame(name).drop_duplicates(keys).assign(theme=name.removesuffix("_trends"))
-        for name, keys in {**GAUSSIAN, "river_mouth_load_trends": MOUTH_SERIES, "river_flow_trends": MOUTH_SERIES}.items()
+        for name, keys in (GAUSSIAN | mouths).items()
     ]
     counts = pd.concat(curves).replace({"theme": {"river_flow": "river_mouth_load"}})
     expected = counts.value_counts(["theme", "variable", "fit_status"]).reset_index(name="n_series")
@@ -169,12 +171,13 @@ def test_the_fit_report_counts_every_curve(results, job):
 )
 def test_published_trends_are_those_of_the_themes(results, job, sources):
     def points(rows):
-        return set(zip(rows.year, rows.value.map("{:.7g}".format), (rows.trend + np.pi).map("{:.5g}".format), strict=True))
+        # Adding pi keeps short decimals away from the points at which rounding flips.
+        figures = (rows[["value", "trend"]] + np.pi).map("{:.6g}".format)
+        return set(zip(rows.year, figures.value, figures.trend, strict=True))
 
     published = results.frame(job)
     if job == "export_fish_series":
         shown = published.assign(has_trend=published.trend.notna())
         assert_same_rows(shown, results.sql("published_fish_values"), ignore=("trend",))
         published = published.dropna(subset="trend")
-    published["value"] += np.pi
-    assert points(published) <= points(pd.concat(results.frame(name) for name in sources).eval(f"value = value + {np.pi}"))
+    assert points(published) <= points(pd.concat(results.frame(name) for name in sources))

@@ -72,7 +72,7 @@ def test_worked_examples_and_untestable_series(spark):
 
 def test_a_very_long_series_is_tested_whole(spark):
     values = np.random.default_rng(4).normal(size=3500).round(2)
-    rows = spark.createDataFrame([("daily", day, float(value)) for day, value in enumerate(values)], ["name", "day", "x"])
+    rows = spark.createDataFrame([("daily", *point) for point in enumerate(values.tolist())], ["name", "day", "x"])
     earlier, later = np.triu_indices(len(values), 1)
     pairs = (values[later] - values[earlier]) / (later - earlier)
     result = kendall.mann_kendall(rows, ["name"], "day", "x").first()

@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from limnotrend.__main__ import main
+from limnotrend.jobs import all_jobs
 from limnotrend.plans import release
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from limnotrend.sources.tables import SchemaError
 from tests.support.compare import assert_same_rows
-from tests.support.results import Results
+from tests.support.results import Results, stated_row_counts
 
 LABELS = ["VattenID", "Vattenkategori", "VariabelID"]
 STATUS = [*LABELS, "Trendens signifikans", "p-värde", "Medianförändring per år"]
@@ -70,18 +71,7 @@ def test_the_manifest_counts_the_rows_of_all_files(restarted):
     run, _, manifest = restarted
     assert len(manifest) == 19
     assert manifest == {name: len(delivered_rows(run, name)[1]) for name in manifest}
-
-    sql = Results(run.spark, run.input_dir, {}).sql
-    expected = {name: len(sql(name)) for name in ("lake_register", "river_register", "lake_station_inventory")}
-    expected["river_mouth_load_status"] = len(sql("export_mouth_status"))
-    expected["river_mouth_load_series"] = len(sql("published_mouth_values"))
-    for kind, names in {
-        "status": ["export_sample_status", "export_fish_status", "merge_status_deliveries"],
-        "series": ["published_sample_values", "published_fish_values"],
-    }.items():
-        for name in names:
-            expected |= {f"{part}_{kind}": n for part, n in sql(name).column(0).to_pandas().value_counts().items()}
-    assert expected.items() <= manifest.items()
+    assert stated_row_counts(Results(run.spark, run.input_dir, {}).sql).items() <= manifest.items()
 
 
 def test_headers_marks_and_order(restarted):
@@ -117,3 +107,8 @@ def test_the_command_line_stores_the_result(spark, small_dir, tmp_path, capsys,
     main([name, small_dir, str(tmp_path)])
     stored = spark.read.parquet(capsys.readouterr().out.strip())
     assert_same_rows(stored, Results(spark, small_dir, {}).sql(name))
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

@@ -139,7 +139,8 @@ def test_the_robust_trend_recovers_the_truth_behind_spikes(spark):
         values[chance.choice(len(YEARS), 4, replace=False)] *= [25, 8, 0, -1]
         series[f"river {seed}"] = (YEARS, values, flows)
     rows = rows_of(spark, series | {"dry": (YEARS, -truth, ONES)})
-    robust, plain = (by_name(fit(rows, ["name"], "flow")) for fit in (smoothing.robust_trend, smoothing.covariate_trend))
+    robust = by_name(smoothing.robust_trend(rows, ["name"], "flow"))
+    plain = by_name(smoothing.covariate_trend(rows, ["name"], "flow"))
     assert statuses(robust) == dict.fromkeys(series, "ok") | {"dry": "not_positive"}
     for name in series:
         error, plain_error = (np.abs(fits[name].trend / truth - 1).mean() for fits in (robust, plain))
@@ -161,7 +162,9 @@ def test_own_calculations_may_give_many_rows_or_fail_alone(spark):
         first = points.value.iloc[0]
         if first == 0:
             raise ZeroDivisionError
-        return {"year": "never", "step": 0} if first < 0 else pd.DataFrame({"year": points.year, "step": points.value.diff()})
+        if first < 0:
+            return {"year": "never", "step": 0}
+        return pd.DataFrame({"year": points.year, "step": points.value.diff()})
 
     series = {"good": ([3, 1, 2], [9, 1, 4]), "raises": ([1], [0]), "wrong type": ([1], [-1])}
     nested = nest_series(rows_of(spark, series), ["name"], ["year", "value"])

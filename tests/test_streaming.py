@@ -70,9 +70,10 @@ def test_sheet_streams(spark, rough_dir, tmp_path, stream, name, statement, afte
 
 @pytest.mark.parametrize("after_storing", [False, True])
 def test_each_workbook_lands_once(spark, rough_dir, tmp_path, after_storing):
-    ledger = run_with_a_stop(spark, workbooks.stream_workbook_ingest, "delivery_files", rough_dir, tmp_path, after_storing)
+    stream = workbooks.stream_workbook_ingest
+    ledger = run_with_a_stop(spark, stream, "delivery_files", rough_dir, tmp_path, after_storing)
     landed = Run(spark, str(tmp_path), str(tmp_path / "out")).table_output(workbooks.MEASUREMENTS).read_appended()
-    assert_same_rows(ledger, workbooks.stream_workbook_ingest(spark, rough_dir))
+    assert_same_rows(ledger, stream(spark, rough_dir))
     assert_same_rows(accepted(landed), ingest.import_monitoring_workbooks(spark, rough_dir), ("folder", "file_name"))
 
 
@@ -99,4 +100,5 @@ def test_a_late_sample_can_insert_update_or_remove_a_series(spark, tmp_path):
     late = [sample("loses", 2005, 2020, depth=None), sample("grows", 2010, 2020), sample(None, 1999, 2020)]
     table_rows(spark, "river_chemistry", history + late).write.parquet(str(tmp_path / "river_chemistry.parquet"))
     refreshed = refresh.incremental_trend_refresh(spark, str(tmp_path))
-    assert tuples(refreshed.select("station", "outcome")) == [("grows", "updated"), ("rests", "unchanged"), (None, "inserted")]
+    outcomes = tuples(refreshed.select("station", "outcome"))
+    assert outcomes == [("grows", "updated"), ("rests", "unchanged"), (None, "inserted")]

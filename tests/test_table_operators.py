@@ -56,9 +56,8 @@ def test_a_row_counts_as_often_as_the_fullest_file_holds_it(spark):
 def test_many_copies_are_written_out_by_several_tasks(spark):
     counted = spark.createDataFrame([("few", 10), ("eleven", 11), ("many", 1000)], "name string, copies long")
     repeated = copies.repeat_rows(counted, run_length=10).withColumn("task", F.spark_partition_id())
-    summary = {row[0]: row[1:] for row in repeated.groupBy("name").agg(F.count("*"), F.count_distinct("task")).collect()}
-    assert {name: count for name, (count, _) in summary.items()} == {"few": 10, "eleven": 11, "many": 1000}
-    assert summary["many"][1] > 1
+    assert tuples(repeated.groupBy("name").count()) == [("eleven", 11), ("few", 10), ("many", 1000)]
+    assert repeated.where("name = 'many'").distinct().count() > 1
 
 
 def test_first_per_key_treats_null_as_one_key(spark):
@@ -80,7 +79,7 @@ def test_rules_apply_once_and_the_first_usable_one_wins(spark):
         [(number, "ids", old, new) for number, old, new in listed] + [(6, "bodies", "A", "W"), (7, "other", "D", "X")],
         "rule_no long, rule_set string, old_value string, new_value string",
     )
-    rows = spark.createDataFrame([(at, name, "w") for at, name in enumerate([*"ABCD", None])], "n int, id string, w string")
+    rows = spark.createDataFrame([(*row, "w") for row in enumerate([*"ABCD", None])], "n int, id string, w string")
     rewritten = rules.apply_rules(rows, table, "id", {"id": "ids", "w": "bodies"})
     assert tuples(rewritten) == [(0, "B", "W"), (1, "A", "w"), (2, "A", "w"), (3, "D", "w"), (4, None, "w")]
     assert tuples(rules.repeated_rules(table)) == [("ids", "A", 3, "B")]
@@ -89,7 +88,7 @@ def test_rules_apply_once_and_the_first_usable_one_wins(spark):
 
 
 def test_wide_and_long_are_inverse(spark):
-    wide = spark.createDataFrame([("a", 1.0, None, None), (None, 2.0, 3.0, None)], "k string, x double, y double, z double")
+    wide = spark.createDataFrame([("a", 1, None, None), (None, 2, 3, None)], "k string, x int, y int, z int")
     long = reshape.to_long(wide, ["k"], ["x", "y", "z"])
     assert tuples(long) == [("a", "x", 1.0), (None, "x", 2.0), (None, "y", 3.0)]
     assert tuples(reshape.to_wide(long, ["k"], ["x", "y", "z"])) == tuples(wide)
@@ -105,7 +104,8 @@ def test_two_rows_for_one_wide_cell_stop_the_job(spark):
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     chance = random.Random(2)
-    groups = {f"size {size}": [chance.lognormvariate(0, 3) for _ in range(size)] for size in [*range(1, 50), 5000, 5001]}
+    sizes = [*range(1, 50), 5000, 5001]
+    groups = {f"size {size}": [chance.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
     groups |= {"tied": [0.0] * 900 + [1.0] * 900, None: [-1.0, 4.0]}
     rows = [(name, value) for name, values in groups.items() for value in values] + [("empty", None), ("tied", None)]
     chance.shuffle(rows)

@@ -6,7 +6,7 @@ import pytest
 
 from limnotrend.plans import ingest
 from limnotrend.plans.run import Run
-from limnotrend.sources import monitoring_sheets, workbooks
+from limnotrend.sources import metadata_types, monitoring_sheets, workbooks
 from limnotrend.sources.load_sheets import read_load_sheets
 from limnotrend.sources.monitoring_sheets import SheetLayout
 from limnotrend.sources.outputs import quarantined
@@ -39,7 +39,8 @@ def test_every_kind_of_cell(spark):
     shared = '<si><r><t xml:space="preserve"> Å</t></r><r><t>&lt;</t></r><rPh><t>sound</t></rPh></si>'
     content = workbook([[*map(Xml, cells), Xml('<c s="1"/>')]], [[], [*[None] * 27, 5]], shared=shared)
     from_1904 = workbook([[Xml('<c s="1"><v>0</v></c>')]], properties='<workbookPr date1904="1"/>')
-    assert tuples(workbooks.scan_cells(delivered(spark, {"a.xlsx": content, "b.xlsx": from_1904, "c.csv": content}))) == [
+    files = delivered(spark, {"a.xlsx": content, "b.xlsx": from_1904, "c.csv": content})
+    assert tuples(workbooks.scan_cells(files)) == [
         *[(1, 1, 1, column_no, *cell) for column_no, cell in enumerate(cells.values(), start=1)],
         (1, 2, 2, 28, "number", None, 5.0, None),
         (2, 1, 1, 1, "date", None, None, date(1904, 1, 1)),
@@ -61,7 +62,8 @@ def test_a_damaged_file_gives_one_row_however_late_the_damage(spark):
 
 
 def test_choosing_a_sheet_and_columns(spark):
-    files = delivered(spark, {"a.xlsx": workbook([["first"]], [[7, "skip", 1.5, date(2020, 5, 1), 2]]), "b.xlsx": workbook([])})
+    two_sheets = workbook([["first"]], [[7, "skip", 1.5, date(2020, 5, 1), 2]])
+    files = delivered(spark, {"a.xlsx": two_sheets, "b.xlsx": workbook([])})
     cells = workbooks.scan_cells(files, sheet=2, skip_columns=[2], text_columns=[1, 3, 4])
     assert tuples(cells.select("column_no", "text_value", "number_value")) == [
         (1, "7", None),
@@ -108,10 +110,9 @@ def test_workbooks_land_from_a_folder_with_a_quarantine(spark, tmp_path):
 
 def test_unequal_sheets_fold_into_one_wide_table(spark, tmp_path):
     typed, written = [date(2019, 7, 1), 0.5], ["2019-07-01", "0,5"]
-    files = {
-        "sjöar/kemi/a.xlsx": workbook([], [[*HEADER, "pH", "Järn (µg/l)"], [*typed, "A", 7, 30], [*typed, "B", 6, 40]]),
-        "sjöar/kemi/b.xlsx": workbook([], [[*HEADER, "Si (mg/l)", "pH"], [*written, "A", 2, "7,0"], [*written, "B", 3, 5]]),
-    }
+    one = [[*HEADER, "pH", "Järn (µg/l)"], [*typed, "A", 7, 30], [*typed, "B", 6, 40]]
+    other = [[*HEADER, "Si (mg/l)", "pH"], [*written, "A", 2, "7,0"], [*written, "B", 3, 5]]
+    files = {"sjöar/kemi/a.xlsx": workbook([], one), "sjöar/kemi/b.xlsx": workbook([], other)}
     wide = ingest.merge_unequal_sheets(spark, write_files(tmp_path, files), layout=LAYOUT)
     assert wide.columns[-3:] == ["si", "ph", "järn_µg_l"]
     assert tuples(wide.select("station", "ph", "si", "`järn_µg_l`")) == [
@@ -123,9 +124,10 @@ def test_unequal_sheets_fold_into_one_wide_table(spark, tmp_path):
 
 def test_types_are_guessed_from_all_rows_and_clashes_are_shown(spark):
     many = [["a", "b", "c"], *[["2020-01-31", " TRUE", "1,5"]] * 1200, [date(2020, 1, 1), "NA", "1.5"]]
-    files = {"sjöar/kemi/1.xlsx": workbook([], many), "sjöar/kemi/2.xlsx": workbook([], [["a", "b", "c"], [" ", None, 2]])}
+    few = [["a", "b", "c"], [" ", None, 2]]
+    files = {"sjöar/kemi/1.xlsx": workbook([], many), "sjöar/kemi/2.xlsx": workbook([], few)}
     chunks = monitoring_sheets.read_monitoring_sheets(delivered(spark, files), [LAYOUT])
-    types = monitoring_sheets.flag_type_clashes(monitoring_sheets.guess_metadata_types(chunks))
+    types = metadata_types.flag_type_clashes(metadata_types.guess_metadata_types(chunks))
     assert tuples(types.select("file_id", "header", "n_values", "guessed_type", "clash")) == [
         (1, "a", 1201, "date", False),
         (1, "b", 1200, "boolean", False),
@@ -138,14 +140,16 @@ def test_types_are_guessed_from_all_rows_and_clashes_are_shown(spark):
 
 def test_load_sheets_are_typed_by_position_or_rejected_whole(spark):
     header = list("abcdefghijk")
+    awkward = [[" Hav ", 3, "Bro", 1999, "12", 2.5], [None, None, None, 1999.5], [], [*[None] * 11, 1]]
     files = {
-        "good.xlsx": workbook([header, [" Hav ", 3, "Bro", 1999, "12", 2.5], [None, None, None, 1999.5], [], [*[None] * 11, 1]]),
+        "good.xlsx": workbook([header, *awkward]),
         "narrow.xlsx": workbook([header[:9], *[["Hav"]] * 1200]),
         "gap.xlsx": workbook([[None, *header], ["Hav"]]),
         "broken.xlsx": b"",
     }
     rows = read_load_sheets(delivered(spark, files))
-    assert tuples(rows.select("file_id", "row_no", "sea_area", "basin", "load_year", "area_km2", "mean_flow", "reason")) == [
+    shown = rows.select("file_id", "row_no", "sea_area", "basin", "load_year", "area_km2", "mean_flow", "reason")
+    assert tuples(shown) == [
         (1, 2, "Hav", None, 1999, None, 2.5, None),
         (1, 3, *[None] * 6),
         (1, 5, *[None] * 6),
