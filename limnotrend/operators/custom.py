@@ -15,6 +15,10 @@ from limnotrend.operators.series import POINTS
 Calculation = Callable[[pd.DataFrame], Mapping | pd.DataFrame]
 
 
+def _as_frame(points: pa.StructArray) -> pd.DataFrame:
+    return pd.DataFrame({field.name: points.field(field.name).to_numpy(zero_copy_only=False) for field in points.type})
+
+
 def apply_per_series(series: DataFrame, calculation: Calculation, columns: str | StructType) -> DataFrame:
     """Run ``calculation`` on the points of each series of a series table, in time order.
 
@@ -28,7 +32,7 @@ def apply_per_series(series: DataFrame, calculation: Calculation, columns: str |
 
     def attempt(points: pa.StructArray) -> pa.Array:
         try:
-            result = calculation(pa.Table.from_struct_array(points).to_pandas(use_threads=False))
+            result = calculation(_as_frame(points))
             records = result.to_dict("records") if isinstance(result, pd.DataFrame) else [result]
             rows = [{name: record[name] for name in names} for record in records]
             return pa.array([{"rows": rows}], arrow_type, from_pandas=True)

@@ -114,8 +114,9 @@ def _narrow(shards: DataFrame, regions: DataFrame, region: Sequence[str]) -> Dat
     bucket_type = f"array<struct<{', '.join(f'{name}: double' for name in _BUCKET_FIELDS)}>>"
     counts = F.arrow_udf(_histogram_batch, bucket_type)("_stations", "_middle.low", "_middle.high")
     ranges = regions.select(*region, "_pairs", "_middle")
+    open_shards = join_on(shards.select(*region, "_shard", "_stations"), ranges, region, "inner")
     buckets = (
-        join_on(shards.select(*region, "_stations"), ranges, region, "inner")
+        spread_work(open_shards, [*region, "_shard"])
         .select(*region, "_pairs", F.explode_outer(counts).alias("_part"))
         .groupBy(*region, "_pairs", F.col("_part.bucket").alias("_bucket"))
         .agg(F.sum("_part.count").alias("_count"), F.min("_part.low").alias("_low"), F.max("_part.high").alias("_high"))

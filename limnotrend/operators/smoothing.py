@@ -5,7 +5,6 @@ and spreads them over the cluster. A task then solves one small problem per seri
 a ``fit_status``, and a series that cannot be fitted stops no other.
 """
 
-import functools
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -97,7 +96,8 @@ def smooth_trend(series: DataFrame, time: str = "year", value: str = "value") ->
 
     obstacle = _obstacle(F.array_min(field(value)), F.array_max(field(value)), time, MIN_YEARS)
     fitted = _fit(series, model, [time, value], obstacle)
-    return fitted.withColumn("effect", F.col(value) - F.col("trend")).withColumnRenamed("effect", "resid")
+    resid = (F.col(value) - F.col("trend")).alias("resid")
+    return fitted.select(*columns_except(fitted, "effect", "fit_status"), resid, "fit_status")
 
 
 def _fit_rows(
@@ -155,7 +155,7 @@ def adaptive_trend(rows: DataFrame, keys: Sequence[str], time: str = "year", val
     """Like ``gamma_trend``, but the curve may be calm in one stretch of a series and lively in another."""
 
     def model(*inputs: np.ndarray) -> tuple[np.ndarray, float]:
-        return np.array(list(map(reweighting.adaptive_trend, *inputs))), 0.0
+        return reweighting.adaptive_trend(*inputs), 0.0
 
     return _fit_gamma(rows, keys, time, value, model, MIN_ADAPTIVE_YEARS)
 
@@ -195,8 +195,7 @@ def robust_trend(
 
     def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         means, counts, levels = statistics
-        fit = functools.partial(reweighting.robust_trend, basis_size=times.shape[1] - COVARIATE_BASIS_DEFICIT)
-        fitted, effect = map(np.vstack, zip(*map(fit, times, means, levels), strict=True))
+        fitted, effect = reweighting.robust_trend(times, means, levels, times.shape[1] - COVARIATE_BASIS_DEFICIT)
         return fitted * np.exp(effect * _to_mean_level(levels, counts)), effect
 
     known, level = rows.dropna(subset=[covariate]), {"_level": F.avg(covariate)}

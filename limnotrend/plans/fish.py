@@ -84,25 +84,25 @@ def lake_fish_annual(spark: SparkSession, input_dir: str) -> DataFrame:
 def lake_fish_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the lake net catches to annual values, a smooth trend and residuals per site and variable."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("lake_fish_trends", lambda: fit_trends(run.input("lake_fish"), LAKE_FISH))
+    return run.table("lake_fish_trends", lambda: fit_trends(run.input("lake_fish"), LAKE_FISH), ["lake_fish"])
 
 
 def lake_fish_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find which lake fish series have a significant trend, and how steep it is."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("lake_fish_tests", lambda: run_tests(run.input("lake_fish"), LAKE_FISH))
+    return run.table("lake_fish_tests", lambda: run_tests(run.input("lake_fish"), LAKE_FISH), ["lake_fish"])
 
 
 def river_fish_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the river fish densities to annual values, a smooth trend and residuals. Zero counts as missing."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_fish_trends", lambda: fit_trends(run.input("river_fish"), RIVER_FISH))
+    return run.table("river_fish_trends", lambda: fit_trends(run.input("river_fish"), RIVER_FISH), ["river_fish"])
 
 
 def river_fish_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find which river fish series have a significant trend, and how steep it is. Zero counts as missing."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_fish_tests", lambda: run_tests(run.input("river_fish"), RIVER_FISH))
+    return run.table("river_fish_tests", lambda: run_tests(run.input("river_fish"), RIVER_FISH), ["river_fish"])
 
 
 def stack_fish_series(spark: SparkSession, input_dir: str) -> DataFrame:

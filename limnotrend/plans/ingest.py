@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.operators.columns import unpack_array
-from limnotrend.operators.copies import repeat_rows
+from limnotrend.operators.copies import COPIES, repeat_rows
 from limnotrend.operators.sheets import merge_agreeing_rows
 from limnotrend.plans.run import Run
 from limnotrend.sources import headers, metadata_types, monitoring_sheets
@@ -147,10 +147,12 @@ def merge_unequal_sheets(
     rows = run.land("delivered_sheets", monitoring_sheets.samples_with_own_measures(chunks))
     found = _wide_columns(rows.select(F.explode(F.map_keys("results"))).distinct())
     sample = [*headers.SAMPLE, "regional", "other_metadata"]
-    titles = column_names([title for (title,) in found], headers.CHEMISTRY | headers.PLANKTON, [*sample, "results"])
-    merged = repeat_rows(merge_agreeing_rows(rows, sample, "results", "file_id"))
+    usual = headers.CHEMISTRY | headers.PLANKTON
+    titles = column_names([title for (title,) in found], usual, [*sample, "results", COPIES])
+    merged = merge_agreeing_rows(rows, sample, "results", "file_id")
     values = F.transform(F.lit(list(titles.values())).cast("array<string>"), lambda title: F.col("results")[title])
-    return unpack_array(merged.withColumn("results", values), "results", list(titles))
+    wide = unpack_array(merged.withColumn("results", values), "results", list(titles))
+    return repeat_rows(run.table("merged_sheets", lambda: wide))
 
 
 def import_load_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

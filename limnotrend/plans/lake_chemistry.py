@@ -16,7 +16,7 @@ from limnotrend.operators.reshape import to_long, to_wide
 from limnotrend.operators.series import count_steps, mean_series, split_series, unnest_series
 from limnotrend.operators.smoothing import smooth_trend
 from limnotrend.plans.chemistry import LAKE_VARIABLES, SURFACE_VARIABLES, harmonise_methods
-from limnotrend.plans.lake_sheets import samples_of
+from limnotrend.plans.lake_sheets import INPUTS, samples_of
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import SITE, SITE_SERIES, VISIT
 
@@ -90,7 +90,7 @@ def lake_chemistry_wide(spark: SparkSession, input_dir: str, output_dir: str | N
 def lake_chemistry_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw lake sheets to annual chemistry values and a smooth trend through them."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("lake_chemistry_trends", lambda: fit_trends(series_of(run)))
+    return run.table("lake_chemistry_trends", lambda: fit_trends(series_of(run)), INPUTS)
 
 
 def linear_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def linear_trend(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def lake_chemistry_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw lake sheets to a trend test and median yearly change per site, variable and programme kind."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("lake_chemistry_tests", lambda: run_tests(series_of(run)))
+    return run.table("lake_chemistry_tests", lambda: run_tests(series_of(run)), INPUTS)
 
 
 def steepest_lake_trends(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import concurrently, spread_scan
@@ -19,6 +19,7 @@ from limnotrend.sources.tables import read_table
 
 __all__ = ["clean_measurements", "merge_overlapping_files", "lake_samples"]
 
+INPUTS = [*LAKE_SHEETS, "corrections"]
 SAMPLE_COLUMNS = [
     "sample_id",
     "site_id",
@@ -37,7 +38,7 @@ SAMPLE_COLUMNS = [
 BIOVOLUME_DECIMALS = 3
 
 
-def _packed(sheet: DataFrame, name: str, measures: Sequence[str], depths: Sequence[str]) -> DataFrame:
+def _packed(sheet: DataFrame, depths: Sequence[str], values: Column) -> DataFrame:
     """A sheet as ``source_file``, the structs ``sample`` and ``depths``, and its cleaned values as an array.
 
     A few packed columns keep the code that Spark generates for the shuffles small enough to be compiled.
@@ -47,7 +48,7 @@ def _packed(sheet: DataFrame, name: str, measures: Sequence[str], depths: Sequen
         "source_file",
         F.expr(f"struct({metadata}) AS sample"),
         F.expr(f"struct({depths[0]} AS min_depth, {depths[1]} AS max_depth) AS depths"),
-        cell_values(measures).alias(name),
+        values,
     )
 
 
@@ -75,16 +76,16 @@ def _with_partners(rows: DataFrame) -> DataFrame:
     )
 
 
-def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame) -> DataFrame:
+def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_doubtful: bool = False) -> DataFrame:
     """One row per combination of a sample's chemistry, index and taxon results, with its ``copies``.
 
     The taxon sheets give depths of their own, so they pair on everything else and only fill in
     missing depths. A taxon that was not seen counts as 0, and the taxa's sum stands in for a missing biovolume.
     """
     sheets = [
-        _packed(chemistry, "chemistry", LAKE_MEASURES, DEPTHS),
-        _packed(indices, "indices", INDICES, DEPTHS),
-        _packed(taxa, "taxa", TAXA, TAXA_DEPTHS),
+        _packed(chemistry, DEPTHS, cell_values(LAKE_MEASURES, keep_doubtful).alias("chemistry")),
+        _packed(indices, DEPTHS, cell_values(INDICES, keep_doubtful).alias("indices")),
+        _packed(taxa, TAXA_DEPTHS, cell_values(TAXA, keep_doubtful).alias("taxa")),
     ]
     stacked = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
     paired = _with_partners(count_copies(stacked, "source_file", partition_by="sample_hash")).selectExpr(
@@ -114,11 +115,10 @@ def samples_of(run: Run, stored: bool = True) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        chemistry, indices, taxa, rules = run.inputs(made_from)
+        chemistry, indices, taxa, rules = run.inputs(INPUTS)
         return repair_identities(pair_sheets(spread_scan(chemistry, "sample_id"), indices, taxa), rules)
 
-    made_from = [*LAKE_SHEETS, "corrections"]
-    return (run.table if stored else run.step)("lake_samples", build, made_from)
+    return (run.table if stored else run.step)("lake_samples", build, INPUTS)
 
 
 def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_overlapping_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine the lake chemistry deliveries, so that a resent sample counts once but replicates stay."""
     sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_id")
-    distinct = count_copies(_packed(sheet, "results", LAKE_MEASURES, DEPTHS), "source_file")
+    distinct = count_copies(_packed(sheet, DEPTHS, cell_values(LAKE_MEASURES).alias("results")), "source_file")
     rows = repeat_rows(distinct).select("sample.*", "depths.*", "results")
     return unpack_array(rows, "results", LAKE_MEASURES).selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES)
 

@@ -25,6 +25,7 @@ __all__ = [
     "river_mouth_load_tests",
 ]
 
+INPUTS = ["river_loads", "corrections"]
 MOUTH = ["sea_area", "basin", "station"]
 MOUTH_SERIES = [*MOUTH, "variable"]
 FLOW_VARIABLE = "mean_flow"
@@ -86,7 +87,7 @@ def run_tests(years: DataFrame) -> DataFrame:
 
 def years_of(run: Run) -> DataFrame:
     """The monitored years of a run."""
-    return run.step("monitored_loads", lambda: monitored_years(*run.inputs(["river_loads", "corrections"])))
+    return run.step("monitored_loads", lambda: monitored_years(*run.inputs(INPUTS)))
 
 
 def _load_trends_of(run: Run) -> DataFrame:
@@ -127,7 +128,7 @@ def sea_area_load_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def river_flow_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Smooth the annual mean flow at each river mouth, letting the smoothness vary over time."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_flow_trends", lambda: fit_flow_trends(years_of(run)))
+    return run.table("river_flow_trends", lambda: fit_flow_trends(years_of(run)), INPUTS)
 
 
 def river_mouth_load_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,7 +137,8 @@ def river_mouth_load_trends(spark: SparkSession, input_dir: str, output_dir: str
     The stored table also holds the flow trends, which are published with them. The result is the loads' part.
     """
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_mouth_load_trends", lambda: trends_of(run)).where(F.col("variable") != FLOW_VARIABLE)
+    trends = run.table("river_mouth_load_trends", lambda: trends_of(run), INPUTS)
+    return trends.where(F.col("variable") != FLOW_VARIABLE)
 
 
 def stack_load_series(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,4 +157,4 @@ def mann_kendall(spark: SparkSession, input_dir: str) -> DataFrame:
 def river_mouth_load_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the delivered loads to a trend test of five normalised loads and the flow at each river mouth."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_mouth_load_tests", lambda: run_tests(years_of(run)))
+    return run.table("river_mouth_load_tests", lambda: run_tests(years_of(run)), INPUTS)

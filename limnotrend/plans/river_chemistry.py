@@ -28,6 +28,8 @@ __all__ = [
     "approx_regional_sen_slope",
 ]
 
+INPUTS = ["river_chemistry"]
+
 
 def dated_surface_rows(rows: DataFrame) -> DataFrame:
     """The surface rows of each visit that can be placed in a ``year`` and ``month``."""
@@ -106,13 +108,13 @@ def seasonal_kendall(spark: SparkSession, input_dir: str) -> DataFrame:
 def river_chemistry_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw river sheet to annual chemistry values and a smooth trend through them."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_chemistry_trends", lambda: fit_trends(observations_of(run)))
+    return run.table("river_chemistry_trends", lambda: fit_trends(observations_of(run)), INPUTS)
 
 
 def river_chemistry_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw river sheet to a seasonal trend test and median yearly change per site and variable."""
     run = Run(spark, input_dir, output_dir)
-    return run.table("river_chemistry_tests", lambda: run_tests(observations_of(run)))
+    return run.table("river_chemistry_tests", lambda: run_tests(observations_of(run)), INPUTS)
 
 
 def flagged_value_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """One run of a job: where it reads, where it writes, and what it has written already."""
 
 import hashlib
-import threading
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from limnotrend import __version__
-from limnotrend.cluster import concurrently, scratch_folder
+from limnotrend.cluster import Result, concurrently, scratch_folder
+from limnotrend.operators.joins import append_labelled
 from limnotrend.sources import folders
 from limnotrend.sources.csv_output import csv_writer
 from limnotrend.sources.outputs import Output, accepted
@@ -24,7 +25,7 @@ class Run:
     made again while they stay unchanged. A run that names them for all its outputs can be stopped
     and started again; it also stores every intermediate step.
 
-    Threads may share a run: the first to ask for a table writes it while the others wait.
+    Threads may share a run: the first to ask for a table writes it while the others wait for it.
     """
 
     def __init__(
@@ -33,13 +34,12 @@ class Run:
         self.spark, self.input_dir = spark, input_dir
         self.output_dir = output_dir or scratch_folder(spark, "run")
         self._made_from = made_from
-        self._signatures: dict[str, str] = {}
-        self._made: dict[tuple[str, str], DataFrame] = {}
-        self._locks: dict[tuple[str, str], threading.Lock] = {}
+        self._reusable = output_dir is not None
+        self._made: dict[tuple[str, str], Future] = {}
 
     def input(self, name: str) -> DataFrame:
         """An input table, loaded once per run."""
-        return self._once(("input", name), lambda: self.load_input(name))
+        return self._once("input", name, lambda: self.load_input(name))
 
     def load_input(self, name: str) -> DataFrame:
         """Read an input table and check it against its declared schema."""
@@ -65,14 +65,18 @@ class Run:
         """Build and store a table, once per run, and return the stored rows."""
         output, tag = self.table_output(name), self._tag(made_from)
         return self._once(
-            ("table", name), lambda: output.read_table() if output.has(tag) else output.write_table(build(), tag)
+            "table", name, lambda: output.read_table() if output.has(tag) else output.write_table(build(), tag)
         )
 
     def step(self, name: str, build: Build, made_from: Sequence[str] = ()) -> DataFrame:
         """An intermediate result: the stored table if there is or will be one, otherwise just its plan."""
-        stored = self._made_from or ("table", name) in self._locks or self.table_output(name).has(self._tag(made_from))
+        stored = self._made_from or ("table", name) in self._made or self.table_output(name).has(self._tag(made_from))
         return self.table(name, build, made_from) if stored else build()
 
+    def side_by_side(self, label: str, parts: Mapping[str, Build]) -> DataFrame:
+        """Make several results concurrently, and stack them with their names in the column ``label``."""
+        return append_labelled(label, dict(zip(parts, concurrently(self.spark, parts.values()), strict=True)))
+
     def land(self, name: str, rows: DataFrame) -> DataFrame:
         """Store freshly read rows together with their quarantine, and return the accepted ones."""
         return accepted(self.table_output(name).land(rows, tag=self._tag()))
@@ -83,15 +87,21 @@ class Run:
         """Write a CSV delivery, which replaces any earlier one of that name."""
         self.delivery_output(name).write(csv_writer(rows, headers, byte_order_mark), tag=self._tag())
 
-    def _once(self, key: tuple[str, str], make: Build) -> DataFrame:
-        with self._locks.setdefault(key, threading.Lock()):
-            if key not in self._made:
-                self._made[key] = make()
-            return self._made[key]
+    def _once(self, kind: str, name: str, make: Callable[[], Result]) -> Result:
+        claim: Future = Future()
+        if self._made.setdefault((kind, name), claim) is claim:
+            try:
+                claim.set_result(make())
+            except BaseException as error:
+                claim.set_exception(error)
+        return self._made[kind, name].result()
+
+    def _signature(self, name: str) -> str:
+        path = self.input_path(name)
+        return self._once("signature", path, lambda: folders.signature(self.spark, path))
 
     def _tag(self, made_from: Sequence[str] = ()) -> str:
         names = made_from or self._made_from
-        for name in set(names) - set(self._signatures):
-            self._signatures[name] = folders.signature(self.spark, self.input_path(name))
-        state = [__version__, *(self._signatures[name] for name in names)]
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:12] if names else ""
+        if not names or not self._reusable:
+            return ""
+        return hashlib.sha256(repr([__version__, *map(self._signature, names)]).encode()).hexdigest()[:12]

@@ -1,14 +1,13 @@
 """The six themes of a release, and what sets each apart when it is published."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnotrend.operators.rules import rewrite
-from limnotrend.plans import fish, lake_chemistry, loads, phytoplankton, river_chemistry
-from limnotrend.plans.lake_sheets import samples_of
+from limnotrend.plans import fish, lake_chemistry, lake_sheets, loads, phytoplankton, river_chemistry
 from limnotrend.plans.registers import station_list
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import IDENTITY, SITE, SITE_SERIES
@@ -25,6 +24,7 @@ class Theme:
     """
 
     name: str
+    inputs: Sequence[str]
     tests: Step
     trends: Step
     ids: Step
@@ -44,12 +44,12 @@ class Theme:
     withheld_by: str | None = None
 
     def tests_of(self, run: Run) -> DataFrame:
-        """The theme's trend tests."""
-        return run.step(f"{self.name}_tests", lambda: self.tests(run))
+        """The theme's trend tests: the table that its own job wrote, if that is still up to date."""
+        return run.step(f"{self.name}_tests", lambda: self.tests(run), self.inputs)
 
     def trends_of(self, run: Run) -> DataFrame:
-        """The theme's annual values and smooth trends."""
-        return run.step(f"{self.name}_trends", lambda: self.trends(run))
+        """The theme's annual values and smooth trends, reused in the same way."""
+        return run.step(f"{self.name}_trends", lambda: self.trends(run), self.inputs)
 
 
 def _water_ids(identities: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,7 +57,8 @@ def _water_ids(identities: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _lake_identities(run: Run) -> DataFrame:
-    return run.step("lake_identities", lambda: samples_of(run).select(*SITE, *IDENTITY, "regional").distinct())
+    columns = [*SITE, *IDENTITY, "regional"]
+    return run.step("lake_identities", lambda: lake_sheets.samples_of(run).select(columns).distinct())
 
 
 def _lake_ids(run: Run) -> DataFrame:
@@ -76,6 +77,7 @@ def _fish_theme(fishery: fish.Fishery, withheld_by: str | None = None) -> Theme:
 
     return Theme(
         fishery.name,
+        inputs=[fishery.name],
         tests=lambda run: fish.run_tests(run.input(fishery.name), fishery),
         trends=lambda run: fish.fit_trends(run.input(fishery.name), fishery),
         ids=ids,
@@ -87,6 +89,7 @@ def _fish_theme(fishery: fish.Fishery, withheld_by: str | None = None) -> Theme:
 
 LAKE_CHEMISTRY = Theme(
     "lake_chemistry",
+    inputs=lake_sheets.INPUTS,
     tests=lambda run: lake_chemistry.run_tests(lake_chemistry.series_of(run)),
     trends=lambda run: lake_chemistry.fit_trends(lake_chemistry.series_of(run)),
     ids=_lake_ids,
@@ -94,6 +97,7 @@ LAKE_CHEMISTRY = Theme(
 )
 LAKE_PHYTOPLANKTON = Theme(
     "lake_phytoplankton",
+    inputs=lake_sheets.INPUTS,
     tests=lambda run: phytoplankton.run_tests(phytoplankton.series_of(run)),
     trends=lambda run: phytoplankton.fit_trends(phytoplankton.series_of(run)),
     ids=_lake_ids,
@@ -103,6 +107,7 @@ LAKE_PHYTOPLANKTON = Theme(
 )
 RIVER_CHEMISTRY = Theme(
     "river_chemistry",
+    inputs=river_chemistry.INPUTS,
     tests=lambda run: river_chemistry.run_tests(river_chemistry.observations_of(run)),
     trends=lambda run: river_chemistry.fit_trends(river_chemistry.observations_of(run)),
     ids=lambda run: _water_ids(river_chemistry.identities_of(run), SITE),
@@ -111,6 +116,7 @@ LAKE_FISH = _fish_theme(fish.LAKE_FISH, withheld_by="hide_lake")
 RIVER_FISH = _fish_theme(fish.RIVER_FISH)
 RIVER_MOUTH_LOAD = Theme(
     "river_mouth_load",
+    inputs=loads.INPUTS,
     tests=lambda run: loads.run_tests(loads.years_of(run)),
     trends=loads.trends_of,
     ids=lambda run: _water_ids(station_list(run.input("station_lists"), "mouth"), ["station"]),

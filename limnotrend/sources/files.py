@@ -21,7 +21,7 @@ def _listed_paths(scan: DataFrame) -> DataFrame:
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder. ``folder`` is relative to it, and ``file_id`` is a hash of the relative path."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    scan = folders.scan_files(spark, root)
     # Spark lists empty files but does not scan them, and an empty delivery must still reach the quarantine.
     empty = _listed_paths(scan).join(scan, "path", "anti").withColumn("content", F.lit(b""))
     relative = F.substr("path", F.length(F.lit(folders.qualified(spark, root) + "/")) + 1)

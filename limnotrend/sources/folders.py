@@ -1,6 +1,6 @@
 """Looking at folders through Spark's own file systems, so that any path Spark can read works."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
@@ -33,9 +33,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty files at or below a path, one row each. Their content is only read if it is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def signature(spark: SparkSession, path: str) -> str:
-    """A short text that changes when the file or folder is replaced, added to or taken from."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    changed = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+    """A short text that changes when any file at or below the path is added, replaced or removed."""
+    return str(scan_files(spark, path).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

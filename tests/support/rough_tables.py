@@ -25,7 +25,7 @@ ODD_CELLS = [*ODD_NUMBERS, "", " ", "-", "<", "٣", "NaN"]
 ODD_VALUES = {
     **dict.fromkeys([*LAKE_MEASURES, *INDICES, *TAXA], ODD_CELLS),
     **dict.fromkeys([*LAKE_FISH_MEASURES, *RIVER_FISH_MEASURES, *LOADS, "mean_flow"], [NAN, INFINITY, -0.0, -1.5]),
-    **dict.fromkeys(["north", "east", "lon", "lat", "area_km2"], [NAN, 0.0]),
+    **dict.fromkeys(["north", "east", "lon", "lat", "area_km2"], [NAN, 0.0, -0.0]),
     **dict.fromkeys(["min_depth", "max_depth", "max_depth_m"], [NAN, -1.0, 2.0, INFINITY]),
     **dict.fromkeys(["sample_year", "survey_year", "load_year"], [0, -5, 1900, 2100]),
     **dict.fromkeys(["station", "station_id", "water_body_id", "basin"], ["", 'a "b", c\nd ', "😀", "￮"]),

@@ -11,7 +11,7 @@ import pytest
 
 from limnotrend.__main__ import main
 from limnotrend.jobs import all_jobs
-from limnotrend.plans import release
+from limnotrend.plans import exports, fish, release, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from limnotrend.sources.tables import SchemaError
@@ -95,6 +95,18 @@ def test_a_bad_input_stops_the_release_before_it_writes(spark, small_dir, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
+def test_an_export_uses_stored_tests_and_replaces_its_earlier_delivery(spark, small_dir, tmp_path):
+    run = Run(spark, small_dir, str(tmp_path))
+    stored = fish.lake_fish_tests(spark, small_dir, run.output_dir)
+    assert themes.LAKE_FISH.tests_of(run).inputFiles() == stored.inputFiles()
+    deliveries = []
+    for _ in range(2):
+        exported = exports.export_fish_status(spark, small_dir, run.output_dir).where("theme = 'lake_fish'")
+        deliveries.append(run.delivery_output("lake_fish_status").current_path())
+        assert len(delivered_rows(run, "lake_fish_status")[1]) == exported.count()
+    assert deliveries[0] != deliveries[1]
+
+
 @pytest.mark.parametrize("job", ["merge_series_deliveries"])
 def test_merged_series_are_the_distinct_rows_of_the_themes(results, job):
     parts = pd.concat(results.frame(f"export_{kind}_series") for kind in ("sample", "fish", "mouth"))

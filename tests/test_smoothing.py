@@ -92,9 +92,8 @@ def test_the_adaptive_trend_is_calm_where_the_series_is():
     truth = np.where(years < 25, 0.0, 0.6 * np.sin((years - 25) * 0.8))
     calm, fixed_calm, lively = [], [], []
     for seed in range(20):
-        values = np.exp(truth + 0.08 * noise(seed, 50))
-        adaptive = np.log(reweighting.adaptive_trend(years, values, ones, 0 * ones))
-        fixed = np.log(splines.gamma_trend(years[None], values[None], ones[None], 0 * ones[None], 48))[0]
+        inputs = np.array([years, np.exp(truth + 0.08 * noise(seed, 50)), ones, 0 * ones])[:, None]
+        adaptive, fixed = np.log([reweighting.adaptive_trend(*inputs)[0], splines.gamma_trend(*inputs, 48)[0]])
         calm.append(adaptive[:18].std())
         fixed_calm.append(fixed[:18].std())
         lively.append((adaptive - truth)[25:].std())
@@ -155,6 +154,8 @@ def test_a_fit_does_not_depend_on_the_series_it_is_stacked_with():
     for fit, columns in ((splines.gaussian_trend, inputs[:2]), (splines.gamma_trend, inputs)):
         alone = [fit(*columns[:, at : at + 1], 38)[0] for at in range(3)]
         assert np.allclose(fit(*columns, 38), alone, rtol=1e-12, atol=0)
+    alone = [reweighting.adaptive_trend(*inputs[:, at : at + 1])[0] for at in range(3)]
+    assert np.allclose(reweighting.adaptive_trend(*inputs), alone, rtol=1e-9, atol=0)
 
 
 def test_own_calculations_may_give_many_rows_or_fail_alone(spark):
