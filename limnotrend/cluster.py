@@ -48,19 +48,29 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread_scan(scan: DataFrame, key: str) -> DataFrame:
-    """Let all cores share a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate lets it broadcast these rows in a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_work(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Partition rows that are small but costly to process, which Spark would otherwise pack by size."""
-    spark = rows.sparkSession
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before Spark merges small ones, and at least one per core."""
     cores = spark.sparkContext.defaultParallelism
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     tasks = max(int(configured or spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    return rows.repartition(min(tasks, _LOCAL_TASKS_PER_CORE * cores) if _is_local(spark) else tasks, *keys)
+    return min(tasks, _LOCAL_TASKS_PER_CORE * cores) if _is_local(spark) else tasks
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Let all cores share a scan that has far fewer splits than there are cores. Larger scans are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def spread_work(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Partition rows that are small but costly to process, which Spark would otherwise pack by size."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,6 +1,6 @@
 """DataFrame transformations with caller-chosen column names.
 
 Raw rows of one site may be any share of a table, so they only ever meet partial aggregates and
-joins that Spark can split. They are packed into arrays only after being reduced to one point per
+salted joins. They are packed into arrays only after being reduced to one point per
 time step, which bounds every array by the calendar.
 """

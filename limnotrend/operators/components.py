@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
-from limnotrend.operators.joins import join_on, with_group_values
+from limnotrend.operators.joins import look_up, with_group_values
 
 
 def links_through(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that member's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    onward = join_on(links, smallest, {"low": "high"})
+    onward = look_up(links, smallest, {"low": "high"})
     return onward.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import look_up
 
 SURFACE_LIMIT_M = 2.0
 
@@ -36,7 +36,7 @@ def mark_layers(
         "is_bottom": own == F.coalesce("_deepest", own),
     }
     return (
-        join_on(samples.where(own.isNotNull()), contested, visit)
+        look_up(samples.where(own.isNotNull()), contested, visit)
         .withColumns(layers)
         .where("_unknown IS NOT TRUE AND (is_surface OR is_bottom)")
         .drop("_shallowest", "_deepest", "_unknown")

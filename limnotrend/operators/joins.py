@@ -6,31 +6,34 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import shuffle_tasks, will_be_broadcast
 from limnotrend.functions.expressions import quoted
 
 _FILTERING = ("semi", "anti")
 _KEEPING_RIGHT = ("right", "full")
 _KINDS = ("inner", "left", *_KEEPING_RIGHT, *_FILTERING)
+# Any key beyond this many holds under 0.1% of the rows, and is left to Spark's adaptive skew handling.
+_MAX_HOT_KEYS = 1000
+_MIN_HOT_ROWS = 1000
+
+Keys = Sequence[str] | Mapping[str, str]
+
+
+def _right_names(keys: Keys) -> dict[str, str]:
+    return dict(keys) if isinstance(keys, Mapping) else {key: key for key in keys}
 
 
 def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str] | Mapping[str, str],
-    how: str = "left",
-    suffixes: tuple[str, str] = ("_left", "_right"),
+    left: DataFrame, right: DataFrame, keys: Keys, how: str = "left", suffixes: tuple[str, str] = ("_left", "_right")
 ) -> DataFrame:
     """Equi-join with null matching null. Each key appears once, under its left name.
 
     ``keys`` may map left names to right names. Other columns that both sides have get the suffixes.
-
-    There is no broadcast hint, because nearly every side grows with the data: Spark broadcasts one
-    that it finds small enough. Otherwise null-safe keys give both sides a shuffle of their own, even
-    straight after an aggregate, and that is the shape in which adaptive execution splits a hot key.
+    There is no broadcast hint, because nearly every side grows with the data.
     """
     if how not in _KINDS or not keys:
         raise ValueError(f"A join needs at least one key and a kind among {_KINDS}, not {list(keys)} and {how!r}.")
-    right_names = dict(keys) if isinstance(keys, Mapping) else {key: key for key in keys}
+    right_names = _right_names(keys)
     aliases = {key: f"_right_key_{number}" for number, key in enumerate(right_names)}
     payload = [name for name in right.columns if name not in right_names.values()]
     clashes = [] if how in _FILTERING else [name for name in payload if name in left.columns]
@@ -50,9 +53,53 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "full") -> DataFr
     return join_on(left, right, [name for name in left.columns if name in right.columns], how)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """``join_on`` for rows in which one key may be very common, and a table with few rows per key.
+
+    If the table is too large to broadcast, one pass over the keys finds the hot ones. Their rows are
+    salted over all tasks, and their rows of the table are repeated for every salt. Where ``rows`` are
+    costly to compute, ``keyed_like`` gives cheaper rows with much the same keys for that pass.
+    """
+    if how in _KEEPING_RIGHT:
+        raise ValueError(f"A lookup keeps no unmatched rows of its table, so it cannot be a {how} join.")
+    hot = [] if will_be_broadcast(table) else _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
+    if not hot:
+        return join_on(rows, table, keys, how)
+    names, n_salts = _right_names(keys), shuffle_tasks(rows.sparkSession)
+    spread = _row_hash(rows, by_partition=keyed_like is None)
+    salt = F.when(_key_hash(names).isin(hot), F.pmod(spread, n_salts)).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(_key_hash(names.values()).isin(hot), n_salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
+    return join_on(*salted, {**names, "_salt": "_salt"}, how).drop("_salt")
+
+
+def _key_hash(keys: Iterable[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
+
+
+def _row_hash(rows: DataFrame, by_partition: bool) -> Column:
+    """A hash that, unlike a random number, is the same when a lost task is run again.
+
+    The partition number tells exact copies apart, but Spark cannot move filters past it. It is
+    therefore left out above a costly plan.
+    """
+    exact = [quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "date")]
+    return F.hash(F.spark_partition_id() if by_partition else F.lit(0), *exact)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Iterable[str]) -> list[int]:
+    """The keys with more rows than an even share of a shuffle, by a mergeable sketch of the most frequent ones."""
+    most_frequent = F.call_function("approx_top_k", _key_hash(keys), F.lit(_MAX_HOT_KEYS))
+    total, frequent = rows.agg(F.count("*"), most_frequent).first()
+    share = max(total / shuffle_tasks(rows.sparkSession), _MIN_HOT_ROWS)
+    return [key for key, count in frequent if count > share]
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group on all its rows. Unlike a window, this never gathers a group in one task."""
-    return join_on(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    return look_up(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
 def append(tables: Iterable[DataFrame]) -> DataFrame:

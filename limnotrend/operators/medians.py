@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import join_on, look_up
 
 
 def summarise_with_median(
@@ -26,7 +26,7 @@ def summarise_with_median(
     )
     summary = materialise(summary, "summary")
     ranked = (
-        join_on(rows.select(*keys, value).dropna(subset=[value]), summary.select(*keys, "_values", "_bracket"), keys)
+        look_up(rows.select(*keys, value).dropna(subset=[value]), summary.select(*keys, "_values", "_bracket"), keys)
         .groupBy(*keys, "_values", F.greatest(F.col("_bracket")[0], F.least(value, F.col("_bracket")[1])).alias("_at"))
         .count()
         .withColumn("_reached", F.sum("count").over(Window.partitionBy(*keys).orderBy("_at")))

@@ -17,7 +17,7 @@ from limnotrend.cluster import materialise, spread_work
 from limnotrend.functions.significance import kendall_p_value, significance_stars
 from limnotrend.kernels.batches import SeriesBatch, to_lists
 from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, histogram, pooled_score, pooled_slopes
-from limnotrend.operators.joins import join_on, with_group_values
+from limnotrend.operators.joins import join_on, look_up, with_group_values
 from limnotrend.operators.kendall import OK, series_to_test
 from limnotrend.operators.series import POINTS, field
 
@@ -114,7 +114,7 @@ def _narrow(shards: DataFrame, regions: DataFrame, region: Sequence[str]) -> Dat
     bucket_type = f"array<struct<{', '.join(f'{name}: double' for name in _BUCKET_FIELDS)}>>"
     counts = F.arrow_udf(_histogram_batch, bucket_type)("_stations", "_middle.low", "_middle.high")
     ranges = regions.select(*region, "_pairs", "_middle")
-    open_shards = join_on(shards.select(*region, "_shard", "_stations"), ranges, region, "inner")
+    open_shards = look_up(shards.select(*region, "_shard", "_stations"), ranges, region, "inner")
     buckets = (
         spread_work(open_shards, [*region, "_shard"])
         .select(*region, "_pairs", F.explode_outer(counts).alias("_part"))
@@ -176,7 +176,7 @@ def approx_pooled_slope(
     )
     thinned = F.arrow_udf(_thin_batch, "array<double>")(POINTS, "_stride")
     return (
-        join_on(counted, totals, region)
+        look_up(counted, totals, region)
         .select(*region, "n_blocks", "n_pairs", F.explode_outer(thinned).alias("slope"))
         .groupBy(*region, "n_blocks", "n_pairs")
         .agg(F.percentile_approx("slope", 0.5, round(10 / rank_error)).alias("slope"))

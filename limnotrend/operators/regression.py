@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnotrend.functions.numeric import finite, flush_to_zero
-from limnotrend.operators.joins import join_on, with_group_values
+from limnotrend.operators.joins import look_up, with_group_values
 
 # The log-linear normalisation depends on the unit of the loads, and is defined for kilograms.
 KG_PER_TONNE = 1000.0
@@ -63,7 +63,7 @@ def normalise_for_flow(loads: DataFrame, keys: Sequence[str], load: str = "value
     at_long_term = fit["intercept"] + fit["slope"] * F.log10(fit["long_term_flow"])
     at_own = fit["intercept"] + fit["slope"] * F.log10(_usable_flow(load, flow))
     kilograms = F.exp(F.try_divide(F.log(F.col(load) * KG_PER_TONNE) * at_long_term, at_own)) * F.exp(fit["mse"] / 2)
-    return join_on(loads, fits, keys).withColumn("normalised", finite(kilograms / KG_PER_TONNE)).drop("_fit")
+    return look_up(loads, fits, keys).withColumn("normalised", finite(kilograms / KG_PER_TONNE)).drop("_fit")
 
 
 def normalise_linearly(loads: DataFrame, keys: Sequence[str], load: str = "value", flow: str = "flow") -> DataFrame:

@@ -5,11 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.operators.joins import join_on, with_group_values
+from limnotrend.operators.joins import join_on, look_up, with_group_values
 
 
 def apply_rules(
-    rows: DataFrame, rules: DataFrame, key: str, rewrites: Mapping[str, str], lists: Sequence[str] = ()
+    rows: DataFrame,
+    rules: DataFrame,
+    key: str,
+    rewrites: Mapping[str, str],
+    lists: Sequence[str] = (),
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the rules whose old value equals ``key``. ``rewrites`` names the rule set for each column to overwrite.
 
@@ -17,11 +22,11 @@ def apply_rules(
     followed. Of several rules for one old value, the first that has a new value wins. Each rule set
     in ``lists`` adds a boolean column of its name that says whether the key is listed there.
 
-    All sets share one join, because Spark does not split a hot key between two joins on the same key.
+    All sets share one ``look_up``, which ``keyed_like`` is passed on to.
     """
     rule_set = F.col("rule_set")
     new_values = {column: f"_new_{number}" for number, column in enumerate(rewrites)}
-    lookup = (
+    by_old_value = (
         rules.where(rule_set.isin(*rewrites.values(), *lists))
         .groupBy("old_value")
         .agg(
@@ -31,7 +36,8 @@ def apply_rules(
     )
     outcomes = {column: F.coalesce(new, column) for column, new in new_values.items()}
     outcomes |= {name: F.coalesce(name, F.lit(False)) for name in lists}
-    return join_on(rows, lookup, {key: "old_value"}).withColumns(outcomes).drop(*new_values.values())
+    matched = look_up(rows, by_old_value, {key: "old_value"}, keyed_like=keyed_like)
+    return matched.withColumns(outcomes).drop(*new_values.values())
 
 
 def _value_in_effect(considered: Column) -> Column:
@@ -74,9 +80,9 @@ def flag_interactions(rules: DataFrame) -> DataFrame:
     routes = rules.groupBy(*by_old, "new_value").agg(F.count("*").alias("n_opposite"))
 
     flagged = with_group_values(rules, by_new, (F.min("old_value") != F.max("old_value")).alias("merged"))
-    flagged = join_on(flagged, sources.drop("n_onward"), by_old)
-    flagged = join_on(flagged, sources.drop("first_rule"), dict(zip(by_new, by_old, strict=True)))
-    flagged = join_on(flagged, routes, {"rule_set": "rule_set", "new_value": "old_value", "old_value": "new_value"})
+    flagged = look_up(flagged, sources.drop("n_onward"), by_old)
+    flagged = look_up(flagged, sources.drop("first_rule"), dict(zip(by_new, by_old, strict=True)))
+    flagged = look_up(flagged, routes, {"rule_set": "rule_set", "new_value": "old_value", "old_value": "new_value"})
     itself = (F.col("old_value") == F.col("new_value")).cast("int")
     return flagged.fillna({"n_onward": 0, "n_opposite": 0}).select(
         *rules.columns,

@@ -9,7 +9,7 @@ from limnotrend.cluster import materialise, spread_scan
 from limnotrend.functions.measurements import STATES, cell_state, cell_values, detection_limit, regional_flag
 from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.cleaning import clean_measures
-from limnotrend.operators.joins import append_labelled, join_on
+from limnotrend.operators.joins import append_labelled, look_up
 from limnotrend.operators.medians import summarise_with_median
 from limnotrend.operators.reshape import to_long
 from limnotrend.sources.schemas import LAKE_MEASURES, SITE
@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 1000
 
 def censoring_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, per measure and year, the lake results below the detection limit or in doubt, and show the limits."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_id")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     sheet = sheet.withColumns({"year": F.col("sample_year"), "regional": regional_flag(F.col("source_file"))})
     keys, cell, count = ["measure", "year", "regional"], F.col("cell"), F.col("count")
     return (
@@ -57,7 +57,7 @@ def censor_at_highest_limit(sheet: DataFrame, site: Sequence[str], measures: Seq
     # The limits are joined to whole rows, which are several times fewer than their cells.
     cells = F.inline(F.arrays_zip(F.lit(list(measures)), "values", "limits")).alias("measure", "value", "highest_limit")
     return (
-        join_on(sheet.select(*site, time, cell_values(measures).alias("values")), limits, site)
+        look_up(sheet.select(*site, time, cell_values(measures).alias("values")), limits, site)
         .withColumn("limits", F.coalesce("limits", F.array()))
         .select(*site, time, cells)
         .where(value.isNotNull())
@@ -73,7 +73,7 @@ def censor_at_highest_limit(sheet: DataFrame, site: Sequence[str], measures: Seq
 
 def highest_limit_substitution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Censor each lake series at its highest detection limit, so that falling limits do not look like a trend."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_year")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     dated = sheet.dropna(subset=["sample_year"]).withColumnRenamed("sample_year", "year")
     return censor_at_highest_limit(dated, SITE, LAKE_MEASURES, "year")
 
@@ -104,7 +104,7 @@ def nitrogen_method_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_measurement_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the usual range of every lake measure per year, as a yardstick for new deliveries."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_year")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     shares = ", ".join(map(str, QUANTILES.values()))
     # With the measures side by side a task has one group per year, few enough to keep its sketches in memory.
     summaries = [

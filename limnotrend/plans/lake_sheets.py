@@ -12,7 +12,7 @@ from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import COPIES, count_copies, repeat_rows
 from limnotrend.operators.joins import append
 from limnotrend.operators.reshape import to_long
-from limnotrend.operators.rules import apply_rules, repeated_rules, rewrite
+from limnotrend.operators.rules import apply_rules, repeated_rules
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import DEPTHS, INDICES, LAKE_MEASURES, LAKE_SHEETS, TAXA, TAXA_DEPTHS
 from limnotrend.sources.tables import read_table
@@ -37,16 +37,17 @@ SAMPLE_COLUMNS = [
 ]
 BIOVOLUME_DECIMALS = 3
 
+_SAMPLE_KEY = [name for name in SAMPLE_COLUMNS if name not in DEPTHS]
+
 
 def _packed(sheet: DataFrame, depths: Sequence[str], values: Column) -> DataFrame:
     """A sheet as ``source_file``, the structs ``sample`` and ``depths``, and its cleaned values as an array.
 
     A few packed columns keep the code that Spark generates for the shuffles small enough to be compiled.
     """
-    metadata = ", ".join(column for column in SAMPLE_COLUMNS if column not in DEPTHS)
     return sheet.withColumn("regional", regional_flag(F.col("source_file"))).select(
         "source_file",
-        F.expr(f"struct({metadata}) AS sample"),
+        F.expr(f"struct({', '.join(_SAMPLE_KEY)}) AS sample"),
         F.expr(f"struct({depths[0]} AS min_depth, {depths[1]} AS max_depth) AS depths"),
         values,
     )
@@ -71,6 +72,8 @@ def _with_partners(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumns(beside)
         .where(is_chemistry | unmatched_index | unmatched_taxon)
+        # Unpacked here, because Spark 4.1 can lose a struct field when it prunes columns across the generators.
+        .select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index_rows", "taxon_rows")
         .withColumn("index", F.explode_outer(F.when(is_chemistry, at_same_depths)))
         .withColumn("taxon", F.explode_outer(F.when(~is_taxon, F.col("taxon_rows"))))
     )
@@ -89,7 +92,7 @@ def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_
     ]
     stacked = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
     paired = _with_partners(count_copies(stacked, "source_file", partition_by="sample_hash")).selectExpr(
-        "sample.*",
+        *_SAMPLE_KEY,
         *[f"coalesce(depths.{depth}, taxon.depths.{depth}) AS {depth}" for depth in DEPTHS],
         "chemistry",
         "coalesce(indices, index.indices)[0] AS biovolume",
@@ -102,10 +105,11 @@ def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_
     return wide.selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES, *INDICES, *TAXA, COPIES)
 
 
-def repair_identities(samples: DataFrame, rules: DataFrame) -> DataFrame:
+def repair_identities(samples: DataFrame, rules: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
     """Apply the lake corrections. A water body is looked up by the station id as it was delivered."""
-    by_id = apply_rules(samples, rules, "station_id", {"water_body_id": "water_body", "station_id": "lake_id"})
-    return rewrite(by_id, rules, "station", "lake_name")
+    by_id = {"water_body_id": "water_body", "station_id": "lake_id"}
+    with_ids = apply_rules(samples, rules, "station_id", by_id, keyed_like=keyed_like)
+    return apply_rules(with_ids, rules, "station", {"station": "lake_name"}, keyed_like=keyed_like)
 
 
 def samples_of(run: Run, stored: bool = True) -> DataFrame:
@@ -116,14 +120,14 @@ def samples_of(run: Run, stored: bool = True) -> DataFrame:
 
     def build() -> DataFrame:
         chemistry, indices, taxa, rules = run.inputs(INPUTS)
-        return repair_identities(pair_sheets(spread_scan(chemistry, "sample_id"), indices, taxa), rules)
+        return repair_identities(pair_sheets(spread_scan(chemistry), indices, taxa), rules, keyed_like=chemistry)
 
     return (run.table if stored else run.step)("lake_samples", build, INPUTS)
 
 
 def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show for every lake chemistry cell what kind of result it is and which number it gives."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_id")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     origin = ["sample_id", "source_file", "regional"]
     flagged = sheet.withColumn("regional", regional_flag(F.col("source_file")))
     cell = F.col("cell")
@@ -135,7 +139,7 @@ def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def merge_overlapping_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine the lake chemistry deliveries, so that a resent sample counts once but replicates stay."""
-    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"), "sample_id")
+    sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     distinct = count_copies(_packed(sheet, DEPTHS, cell_values(LAKE_MEASURES).alias("results")), "source_file")
     rows = repeat_rows(distinct).select("sample.*", "depths.*", "results")
     return unpack_array(rows, "results", LAKE_MEASURES).selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.functions.significance import trend_direction
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import join_on, look_up
 from limnotrend.operators.kendall import as_published, mann_kendall
 from limnotrend.operators.regional import regional_kendall
 from limnotrend.operators.regression import normalise_linearly
@@ -78,7 +78,7 @@ def smooth_flow_fixed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _beside_loads(loads: DataFrame, curves: DataFrame, fitted: Column) -> DataFrame:
-    rows = join_on(loads, curves.drop("n", "value"), [*MOUTH_SERIES, "year"]).withColumn("fitted", fitted)
+    rows = look_up(loads, curves.drop("n", "value"), [*MOUTH_SERIES, "year"]).withColumn("fitted", fitted)
     return rows.selectExpr(*loads.columns, "fitted", "trend", "effect AS flow_effect", "fit_status")
 
 

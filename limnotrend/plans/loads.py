@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from limnotrend.functions.numeric import finite, is_finite
 from limnotrend.operators import kendall, smoothing
 from limnotrend.operators.columns import apply_across
-from limnotrend.operators.joins import append, join_on
+from limnotrend.operators.joins import append, look_up
 from limnotrend.operators.regression import fit_load_to_flow, normalise_for_flow
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.rules import apply_rules
@@ -63,7 +63,7 @@ def fit_load_trends(loads: DataFrame) -> DataFrame:
         # A normalised load can only reach 0 by underflow, which is a numerical failure and not a fact about the river.
         .replace(smoothing.NOT_POSITIVE, smoothing.FAILED, "fit_status")
     )
-    return join_on(loads, curves, MOUTH_SERIES).select(
+    return look_up(loads, curves, MOUTH_SERIES).select(
         *MOUTH_SERIES,
         "year",
         "value",
@@ -76,7 +76,7 @@ def fit_load_trends(loads: DataFrame) -> DataFrame:
 def fit_flow_trends(years: DataFrame) -> DataFrame:
     """The flows with their adaptive trend."""
     flows = flow_values(years)
-    return join_on(flows, smoothing.adaptive_trend(flows, MOUTH).drop("n", "value"), [*MOUTH, "year"])
+    return look_up(flows, smoothing.adaptive_trend(flows, MOUTH).drop("n", "value"), [*MOUTH, "year"])
 
 
 def run_tests(years: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def run_tests(samples: DataFrame, *further_keys: str) -> DataFrame:
 
 
 def _sheet_of(run: Run) -> DataFrame:
-    return spread_scan(run.input("river_chemistry"), "sample_id")
+    return spread_scan(run.input("river_chemistry"))
 
 
 def observations_of(run: Run, stored: bool = False) -> DataFrame:

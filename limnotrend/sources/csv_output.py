@@ -27,6 +27,6 @@ def csv_writer(
     return text.toDF(*names).write.format("csv").options(nullValue=null, **_DIALECT)
 
 
-def read_csv_output(spark: SparkSession, path: str, schema: StructType | str, null: str = "") -> DataFrame:
-    """Read what ``csv_writer`` wrote, taking the columns by position."""
-    return spark.read.schema(schema).options(multiLine=True, nullValue=null, **_DIALECT).csv(path)
+def read_csv_output(spark: SparkSession, path: str, schema: StructType | None = None, null: str = "") -> DataFrame:
+    """Read what ``csv_writer`` wrote: as text under its own headers, or by position into a schema."""
+    return spark.read.options(multiLine=True, nullValue=null, **_DIALECT).csv(path, schema)

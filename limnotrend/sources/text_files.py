@@ -123,7 +123,7 @@ def repair_split_records(files: DataFrame, encoding: str = "UTF-16LE") -> DataFr
     lines = F.split(F.regexp_replace(decode_text(F.col("file_bytes"), encoding), r"\r?\n\z", ""), r"\r?\n")
     line_no, broken = F.col("line_no"), F.col("_broken")
     numbered = (
-        spread_scan(files, "file_id")
+        spread_scan(files)
         .select(*FILE_COLUMNS, lines.alias("_lines"))
         .withColumn("header", F.split(F.regexp_replace(F.col("_lines")[0], r"\t\z", ""), "\t"))
         .select(*FILE_COLUMNS, "header", F.posexplode_outer("_lines").alias("line_no", "_line"))

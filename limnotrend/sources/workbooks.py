@@ -89,7 +89,7 @@ def read_sheets(files: DataFrame, sheets: Sequence[int] | Column | None = None)
     ``number`` and ``date`` is set. An unreadable file or missing sheet gives one chunk with a ``reason``.
     """
     wanted = F.lit(sheets if sheets is None or isinstance(sheets, Column) else list(sheets))
-    workbooks = spread_scan(files.where(is_workbook()), "file_id")
+    workbooks = spread_scan(files.where(is_workbook()))
     requests = workbooks.select(*FILE_COLUMNS, "delivered_at", "file_bytes", wanted.cast("array<int>").alias("sheets"))
     return requests.mapInArrow(_unpack, from_arrow_schema(_CHUNK))
 

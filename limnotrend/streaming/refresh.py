@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import spread_scan
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import join_on, look_up
 from limnotrend.plans import river_chemistry
 from limnotrend.plans.run import Run
 from limnotrend.sources.keyed_table import BATCH_NO, DELETED, KeyedTable
@@ -29,7 +29,7 @@ def changes_after(delivery: DataFrame, sheet: DataFrame, stored: DataFrame) -> D
     One late sample can change the depth choice and the periods of its whole site, so the site is the unit of work.
     """
     sites = delivery.select(SITE).distinct()
-    new = _tests(join_on(sheet, sites, SITE, "semi")).select(*SITE_SERIES, F.struct(*_RESULT).alias("new"))
+    new = _tests(look_up(sheet, sites, SITE, "semi")).select(*SITE_SERIES, F.struct(*_RESULT).alias("new"))
     old = join_on(stored, sites, SITE, "semi").select(*SITE_SERIES, F.struct(*_RESULT).alias("old"))
     changed = join_on(new, old, SITE_SERIES, "full").where("new IS DISTINCT FROM old")
     outcome = F.when(F.isnull("old"), INSERTED).otherwise(UPDATED)
@@ -47,7 +47,7 @@ def incremental_trend_refresh(spark: SparkSession, input_dir: str, output_dir: s
     table = KeyedTable(spark, run.table_output("current_river_chemistry_tests").folder, SITE_SERIES)
     year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86_400).cast("int")))
     latest = run.input("river_chemistry").agg(F.max(year)).first()[0] or 0
-    sheet = spread_scan(run.input("river_chemistry"), "sample_id")
+    sheet = spread_scan(run.input("river_chemistry"))
 
     if table.last_batch_no() is None:
         start = _tests(sheet.where(year < latest)).withColumn("outcome", F.lit(INSERTED))

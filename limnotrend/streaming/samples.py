@@ -11,7 +11,7 @@ from limnotrend.operators.cleaning import clean_measures
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import first_per_key
 from limnotrend.operators.depths import SURFACE_LIMIT_M
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import look_up
 from limnotrend.operators.periods import MIN_PERIOD_YEARS
 from limnotrend.operators.reshape import to_long
 from limnotrend.plans.run import Run
@@ -45,7 +45,7 @@ def stream_sample_upsert(
     samples = KeyedTable(spark, run.table_output("current_lake_samples").folder, ["sample_id"], SAMPLE_PRECEDENCE)
 
     def store(sheet: DataFrame, batch_no: int) -> None:
-        samples.upsert(latest_samples(spread_scan(sheet, "sample_id")), batch_no)
+        samples.upsert(latest_samples(spread_scan(sheet)), batch_no)
 
     catch_up(run, "sample_upsert", stream_table(spark, input_dir, "lake_chemistry", files_per_batch), store)
     return samples.read()
@@ -65,7 +65,7 @@ def _with_history(new: DataFrame, log: Output, batch_no: int) -> DataFrame:
     # Batches cover few years each, so Parquet statistics skip most of the history by this range.
     first, last = new.agg(F.min("year"), F.max("year")).first()
     history = new.sparkSession.read.schema(new.schema).parquet(*earlier).where(F.col("year").between(first, last))
-    return new.unionByName(join_on(history, new.select(_SITE_MONTH).distinct(), _SITE_MONTH, "semi"))
+    return new.unionByName(look_up(history, new.select(_SITE_MONTH).distinct(), _SITE_MONTH, "semi"))
 
 
 def stream_monthly_means(
@@ -81,7 +81,7 @@ def stream_monthly_means(
     means = KeyedTable(spark, run.table_output("current_river_means").folder, _MONTHLY_KEYS)
 
     def store(sheet: DataFrame, batch_no: int) -> None:
-        results = clean_measures(spread_scan(sheet, "station"), RIVER_MEASURES)
+        results = clean_measures(spread_scan(sheet), RIVER_MEASURES)
         version = log.write_batch(results.write.format("parquet"), batch_no)
         stored = spark.read.schema(results.schema).parquet(version.path)
         means.upsert(monthly_means(_with_history(stored, log, batch_no)), batch_no)

@@ -23,10 +23,11 @@ def _as_table(rows: Rows) -> pa.Table:
 
 
 def _ordered(table: pa.Table) -> pa.Table:
-    """Sort by the exact columns, then by the numbers in single precision, in which rounding error does not show."""
+    """Sort by the exact columns, then by the numbers: first in single precision, which hides rounding error."""
     columns = [column for column in table.columns if not pa.types.is_list(column.type)]
     keys = [column for column in columns if not pa.types.is_floating(column.type)]
-    keys += [pc.add(column, np.pi).cast(pa.float32()) for column in columns if pa.types.is_floating(column.type)]
+    numbers = [column for column in columns if pa.types.is_floating(column.type)]
+    keys += [pc.add(column, np.pi).cast(pa.float32()) for column in numbers] + numbers
     names = list(map(str, range(len(keys))))
     return table.take(pc.sort_indices(pa.table(keys, names), [(name, "ascending") for name in names]))
 

@@ -4,16 +4,28 @@ import contextlib
 import io
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from limnotrend.jobs import all_jobs
 from limnotrend.operators import depths, joins, kendall, rules, smoothing
 from limnotrend.operators.series import mean_series
 from limnotrend.plans import fish, lake_chemistry, lake_sheets, loads, phytoplankton, registers, river_chemistry
-from limnotrend.sources.schemas import LAKE_SHEETS
-from limnotrend.sources.tables import read_table
+from limnotrend.sources.schemas import LAKE_SHEETS, TABLES
+from limnotrend.sources.tables import read_table, table_path
+from tests.support.compare import assert_same_rows
+from tests.support.results import Results
 
 ROWS = 300_000
+HOT_SITE = {"station": "Hot", "station_id": None, "north": 1.0, "east": None, "sample_date": None, "max_depth": 0.5}
+SALTED_JOBS = [
+    "lake_chemistry_tests",
+    "lake_phytoplankton_tests",
+    "river_chemistry_tests",
+    "highest_limit_substitution",
+]
 
 
 def plan_of(rows):
@@ -24,15 +36,12 @@ def plan_of(rows):
 
 @pytest.fixture(scope="module")
 def large(spark):
-    """A session in which small tables behave like large ones: nothing is broadcast and little counts as skew."""
+    """A session in which nothing is small enough to broadcast, and Spark gives no help with skew."""
     session = spark.newSession()
     for name, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.enabled": "false",
         "spark.sql.maxMetadataStringLength": "10000",
     }.items():
         session.conf.set(name, value)
@@ -110,6 +119,42 @@ def test_a_hot_key_is_split_in_joins(hot, operator):
     assert max(rows["task"].value_counts().field("counts").to_pylist()) < ROWS / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_result(large, hot, how):
+    rows = hot.withColumn("north", F.expr("CASE year % 3 WHEN 0 THEN NULL WHEN 1 THEN -0D ELSE 1D END"))
+    entries = [("hot", None, 1), ("hot", 0.0, 2), ("hot", 0.0, 3), ("17", 1.0, 4), ("unused", 1.0, 5)]
+    table, keys = large.createDataFrame(entries, "name string, y double, entry int"), {"station": "name", "north": "y"}
+    salted = joins.look_up(rows, table, keys, how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, joins.join_on(rows, table, keys, how))
+
+
+@pytest.fixture(scope="module")
+def skewed(large, rough_dir, tmp_path_factory):
+    """Results on tables in which a third of the rows has been moved to one made-up site."""
+    folder = tmp_path_factory.mktemp("skewed")
+    for name in TABLES:
+        table = pq.read_table(table_path(rough_dir, name))
+        rows = table.to_pylist()
+        if name != "station_lists":
+            rows[::3] = [row | HOT_SITE for row in rows[::3]]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(folder, name))
+    known = Results(large, str(folder), all_jobs())
+    known.start(SALTED_JOBS)
+    yield known
+    known.close()
+
+
+@pytest.mark.parametrize("name", SALTED_JOBS)
+def test_jobs_stay_right_when_their_joins_are_salted(skewed, name):
+    assert_same_rows(skewed.job(name), skewed.sql(name))
+
+
+def test_a_small_table_is_broadcast_without_a_search_for_hot_keys(spark):
+    rows = spark.range(10**15)
+    assert "BroadcastHashJoin" in plan_of(joins.look_up(rows, spark.range(3), ["id"]))
+
+
 def test_a_hot_key_shrinks_to_its_years_before_it_is_packed(hot):
     series = mean_series(hot, ["station"], ["year"], ["value"])
     assert series.select(F.max(F.size("points"))).first()[0] == 50
