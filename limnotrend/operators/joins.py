@@ -69,16 +69,15 @@ def look_up(
         return join_on(rows, table, keys, how)
     names, n_salts = _right_names(keys), shuffle_tasks(rows.sparkSession)
     spread = _row_hash(rows, by_partition=keyed_like is None)
-    salt = F.when(_key_hash(names).isin(hot), F.pmod(spread, n_salts)).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(_key_hash(names.values()).isin(hot), n_salts - 1).otherwise(0))
+    types = dict(rows.dtypes)
+    is_hot_row = F.xxhash64(*map(quoted, names)).isin(hot)
+    is_hot_entry = F.xxhash64(*[F.col(quoted(name)).try_cast(types[key]) for key, name in names.items()]).isin(hot)
+    salt = F.when(is_hot_row, F.pmod(spread, n_salts)).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot_entry, n_salts - 1).otherwise(0))
     salted = rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
     return join_on(*salted, {**names, "_salt": "_salt"}, how).drop("_salt")
 
 
-def _key_hash(keys: Iterable[str]) -> Column:
-    return F.xxhash64(*map(quoted, keys))
-
-
 def _row_hash(rows: DataFrame, by_partition: bool) -> Column:
     """A hash that, unlike a random number, is the same when a lost task is run again.
 
@@ -90,11 +89,11 @@ def _row_hash(rows: DataFrame, by_partition: bool) -> Column:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Iterable[str]) -> list[int]:
-    """The keys with more rows than an even share of a shuffle, by a mergeable sketch of the most frequent ones."""
-    most_frequent = F.call_function("approx_top_k", _key_hash(keys), F.lit(_MAX_HOT_KEYS))
-    total, frequent = rows.agg(F.count("*"), most_frequent).first()
-    share = max(total / shuffle_tasks(rows.sparkSession), _MIN_HOT_ROWS)
-    return [key for key, count in frequent if count > share]
+    """The hashes of the keys that have more rows than an even share of a shuffle."""
+    counts = rows.select(F.xxhash64(*map(quoted, keys)).alias("key")).rollup("key").count()
+    largest = dict(counts.where(F.col("count") > _MIN_HOT_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    share = largest.pop(None, 0) / shuffle_tasks(rows.sparkSession)
+    return [key for key, count in largest.items() if count > share]
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from limnotrend.operators.rules import rewrite
 from limnotrend.plans import fish, lake_chemistry, lake_sheets, loads, phytoplankton, river_chemistry
+from limnotrend.plans.chemistry import LAKE_VARIABLES, RIVER_VARIABLES
 from limnotrend.plans.registers import station_list
 from limnotrend.plans.run import Run
-from limnotrend.sources.schemas import IDENTITY, SITE, SITE_SERIES
+from limnotrend.sources.schemas import IDENTITY, LOADS, SITE, SITE_SERIES
 
 Step = Callable[[Run], DataFrame]
 
@@ -25,10 +26,13 @@ class Theme:
 
     name: str
     inputs: Sequence[str]
+    variables: Sequence[str]
     tests: Step
     trends: Step
     ids: Step
     series_ids: Step | None = None
+    # The raw rows, for a theme whose series table repeats them and so can have a hot station.
+    raw_rows: Step | None = None
     # The columns that tell one smooth curve from another.
     curve: tuple[str, ...] = tuple(SITE_SERIES)
     category: str = "Station"
@@ -78,6 +82,7 @@ def _fish_theme(fishery: fish.Fishery, withheld_by: str | None = None) -> Theme:
     return Theme(
         fishery.name,
         inputs=[fishery.name],
+        variables=fishery.measures,
         tests=lambda run: fish.run_tests(run.input(fishery.name), fishery),
         trends=lambda run: fish.fit_trends(run.input(fishery.name), fishery),
         ids=ids,
@@ -90,6 +95,7 @@ def _fish_theme(fishery: fish.Fishery, withheld_by: str | None = None) -> Theme:
 LAKE_CHEMISTRY = Theme(
     "lake_chemistry",
     inputs=lake_sheets.INPUTS,
+    variables=LAKE_VARIABLES,
     tests=lambda run: lake_chemistry.run_tests(lake_chemistry.series_of(run)),
     trends=lambda run: lake_chemistry.fit_trends(lake_chemistry.series_of(run)),
     ids=_lake_ids,
@@ -98,6 +104,7 @@ LAKE_CHEMISTRY = Theme(
 LAKE_PHYTOPLANKTON = Theme(
     "lake_phytoplankton",
     inputs=lake_sheets.INPUTS,
+    variables=phytoplankton.VARIABLES,
     tests=lambda run: phytoplankton.run_tests(phytoplankton.series_of(run)),
     trends=lambda run: phytoplankton.fit_trends(phytoplankton.series_of(run)),
     ids=_lake_ids,
@@ -108,6 +115,7 @@ LAKE_PHYTOPLANKTON = Theme(
 RIVER_CHEMISTRY = Theme(
     "river_chemistry",
     inputs=river_chemistry.INPUTS,
+    variables=RIVER_VARIABLES,
     tests=lambda run: river_chemistry.run_tests(river_chemistry.observations_of(run)),
     trends=lambda run: river_chemistry.fit_trends(river_chemistry.observations_of(run)),
     ids=lambda run: _water_ids(river_chemistry.identities_of(run), SITE),
@@ -117,9 +125,11 @@ RIVER_FISH = _fish_theme(fish.RIVER_FISH)
 RIVER_MOUTH_LOAD = Theme(
     "river_mouth_load",
     inputs=loads.INPUTS,
+    variables=[*LOADS, loads.FLOW_VARIABLE],
     tests=lambda run: loads.run_tests(loads.years_of(run)),
     trends=loads.trends_of,
     ids=lambda run: _water_ids(station_list(run.input("station_lists"), "mouth"), ["station"]),
+    raw_rows=loads.years_of,
     curve=tuple(loads.MOUTH_SERIES),
     category="Flodmynning",
     status_labels=("station",),

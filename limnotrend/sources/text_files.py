@@ -28,9 +28,10 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 
 # Windows-1252 differs from ISO-8859-1 only in these bytes, five of which it leaves undefined.
 _WINDOWS_1252 = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
-# Whole 16-bit units in hexadecimal, with surrogates only in proper pairs.
-_VALID_UTF16LE = r"\A(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+\z"
+# On a file's bytes: whole 16-bit units, with surrogates only in proper pairs.
+_VALID_UTF16LE = r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z"
 
+# Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _UNQUOTED = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _PARSERS = {"int": parse_whole_number, "double": parse_decimal_point, "string": lambda text: text}
@@ -44,7 +45,7 @@ def decode_text(content: Column, encoding: str) -> Column:
         case "UTF-8":
             text = F.try_validate_utf8(content.cast("string"))
         case "UTF-16LE":
-            text = F.decode(F.when(F.hex(content).rlike(_VALID_UTF16LE), content), "UTF-16LE")
+            text = F.decode(F.when(latin.rlike(_VALID_UTF16LE), content), "UTF-16LE")
         case "ISO-8859-1":
             text = latin
         case "WINDOWS-1252":
@@ -66,13 +67,19 @@ class CsvFormat:
     trim: bool = False
 
 
-def read_csv_records(files: DataFrame, layout: CsvFormat) -> DataFrame:
-    """One typed row per record, numbered by ``record_no`` within its file. Columns are found by header.
+def _field_pattern(layout: CsvFormat) -> str:
+    padding = " *+" if layout.trim else ""
+    return f'(?:{padding}"{_IN_QUOTES}"?)?{_UNQUOTED}'
 
-    A record with another number of fields than the header, and a file that cannot be decoded, give
-    a row with a reason instead of values. Such a record is kept as it was in ``rejected_text``.
-    """
-    field = f'(?:{" *+" if layout.trim else ""}"{_IN_QUOTES}"?)?{_UNQUOTED}'
+
+def _records(text: Column, layout: CsvFormat) -> Column:
+    """The non-empty records of a file. A line break inside quotes does not end one."""
+    field = _field_pattern(layout)
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({field}(?:,{field})*+)(?:\r?\n|\z)")), "")
+
+
+def _fields(record: Column, layout: CsvFormat) -> Column:
+    """The fields of a record, without their quotes."""
     tidy = F.trim if layout.trim else lambda text: text
 
     def unquoted(text: Column) -> Column:
@@ -80,16 +87,22 @@ def read_csv_records(files: DataFrame, layout: CsvFormat) -> DataFrame:
         content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(text.startswith('"'), tidy(content)).otherwise(text)
 
-    def fields_of(record: Column) -> Column:
-        fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field})"))
-        return F.transform(fields, lambda text: unquoted(tidy(text)))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_field_pattern(layout)})"))
+    return F.transform(fields, lambda text: unquoted(tidy(text)))
 
-    text = decode_text(F.col("file_bytes"), layout.encoding)
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(rf"({field}(?:,{field})*+)(?:\r?\n|\z)")), "")
+
+def read_csv_records(files: DataFrame, layout: CsvFormat) -> DataFrame:
+    """One typed row per record, numbered by ``record_no`` within its file. Columns are found by header.
+
+    A record with another number of fields than the header, and a file that cannot be decoded, give
+    a row with a reason instead of values. Such a record is kept as it was in ``rejected_text``.
+    One task only cuts a file into records; they are parsed in stretches, so a large file is shared out.
+    """
+    records = _records(decode_text(F.col("file_bytes"), layout.encoding), layout)
     positions = F.transform(F.lit(list(layout.headers.values())), lambda title: F.array_position("_header", title))
     rows = (
         files.select(*FILE_COLUMNS, records.alias("_records"))
-        .withColumn("_header", fields_of(F.get("_records", 0)))
+        .withColumn("_header", _fields(F.get("_records", 0), layout))
         .select(
             *FILE_COLUMNS,
             "_records",
@@ -98,8 +111,10 @@ def read_csv_records(files: DataFrame, layout: CsvFormat) -> DataFrame:
             positions.cast("array<int>").alias("_positions"),
         )
         .select("*", F.posexplode_outer("_records").alias("record_no", "_record"))
+        .drop("_records")
         .where("record_no > 0 OR _undecodable")
-        .withColumn("_fields", fields_of(F.col("_record")))
+        .repartition("file_id", F.expr(f"record_no DIV {_LINES_PER_TASK}"))
+        .withColumn("_fields", _fields(F.col("_record"), layout))
     )
     fits = F.size("_fields") == F.col("_width")
     wanted = F.transform("_positions", lambda position: unless_missing(F.get("_fields", position - 1)))
@@ -132,11 +147,12 @@ def repair_split_records(files: DataFrame, encoding: str = "UTF-16LE") -> DataFr
     )
     # Only the broken lines of a file need to meet. Its sound lines are dealt out in stretches.
     stretch = F.when(~broken, F.floor(line_no / _LINES_PER_TASK))
-    in_order = Window.partitionBy("file_id", stretch).orderBy(line_no)
+    in_order = Window.partitionBy("file_id", "_stretch").orderBy(line_no)
     opens_run = ~F.lag(line_no).over(in_order).eqNullSafe(line_no - 1)
     continuation = F.when(broken & (F.lead(line_no).over(in_order) == line_no + 1), F.lead("_line").over(in_order))
     records = (
-        numbered.withColumns({"_run_start": F.when(opens_run, line_no), "_continuation": continuation})
+        numbered.withColumn("_stretch", stretch)
+        .withColumns({"_run_start": F.when(opens_run, line_no), "_continuation": continuation})
         .withColumn("_run_start", F.max("_run_start").over(in_order))
         .where("_broken IS NOT TRUE OR (line_no - _run_start) % 2 = 0")
         .withColumn("fields", F.split(F.concat("_line", F.coalesce("_continuation", F.lit(""))), "\t"))

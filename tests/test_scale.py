@@ -123,7 +123,7 @@ def test_a_hot_key_is_split_in_joins(hot, operator):
 def test_salting_changes_no_result(large, hot, how):
     rows = hot.withColumn("north", F.expr("CASE year % 3 WHEN 0 THEN NULL WHEN 1 THEN -0D ELSE 1D END"))
     entries = [("hot", None, 1), ("hot", 0.0, 2), ("hot", 0.0, 3), ("17", 1.0, 4), ("unused", 1.0, 5)]
-    table, keys = large.createDataFrame(entries, "name string, y double, entry int"), {"station": "name", "north": "y"}
+    table, keys = large.createDataFrame(entries, "name string, y float, entry int"), {"station": "name", "north": "y"}
     salted = joins.look_up(rows, table, keys, how)
     assert "_salt" in plan_of(salted)
     assert_same_rows(salted, joins.join_on(rows, table, keys, how))
