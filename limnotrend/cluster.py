@@ -48,10 +48,15 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate lets it broadcast these rows in a join."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of these rows, or of all that they are read from, is within its broadcast limit.
+
+    The inputs count because Spark estimates a join as the product of its sides, and corrects that only at run time.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_size = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return min(plan.stats().sizeInBytes(), input_size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

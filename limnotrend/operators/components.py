@@ -25,25 +25,27 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").dropna().selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialise(ordered.distinct(), "links")
     stars = links.where("low < high")
-    while True:
+    while not _only_stars(stars):
         stars = materialise(_small_star(_large_star(stars)), "links")
-        if stars.where("moved").isEmpty():
-            break
     ends = links.select(F.explode(F.array("high", "low")).alias("member")).withColumn("low", F.col("member"))
     members = ends.union(stars.select("high", "low")).groupBy("member").agg(F.min("low").alias("group_id"))
     return with_group_values(members, ["group_id"], F.count("*").alias("group_size"))
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every member that has a smaller neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "member"))
+    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("member").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that member's own smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    onward = look_up(links, smallest, {"low": "high"})
-    return onward.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
+    return look_up(links, smallest, {"low": "high"}).selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Where a member has several smaller neighbours, link those to the smallest of them instead."""
-    rewired = with_group_values(links, ["high"], F.min("low").alias("smallest")).selectExpr(
-        "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
-    )
-    return rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    beside_smallest = with_group_values(links, ["high"], F.min("low").alias("smallest"))
+    return beside_smallest.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import shuffle_tasks, will_be_broadcast
+from limnotrend.cluster import fits_broadcast, shuffle_tasks
 from limnotrend.functions.expressions import quoted
 
 _FILTERING = ("semi", "anti")
@@ -64,7 +64,7 @@ def look_up(
     """
     if how in _KEEPING_RIGHT:
         raise ValueError(f"A lookup keeps no unmatched rows of its table, so it cannot be a {how} join.")
-    hot = [] if will_be_broadcast(table) else _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
+    hot = [] if fits_broadcast(table) else _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
     if not hot:
         return join_on(rows, table, keys, how)
     names, n_salts = _right_names(keys), shuffle_tasks(rows.sparkSession)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.functions.dates import MAX_STEP, split_periods
 from limnotrend.functions.expressions import let
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import look_up
 from limnotrend.operators.series import POINTS, field, nest_series, with_points
 
 MIN_PERIOD_YEARS = 10
@@ -74,4 +74,4 @@ def assign_periods(
     """Put ``period``, ``n_years`` and ``kept_period`` of ``describe_periods`` on every row that has a time."""
     periods = _periods(rows, keys, time, max_step, min_length)
     by_step = periods.select(*keys, F.explode("_steps").alias(time), "period", "n_years", "kept_period")
-    return join_on(rows, by_step, [*keys, time])
+    return look_up(rows, by_step, [*keys, time])

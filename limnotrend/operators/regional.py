@@ -4,16 +4,16 @@ A region may hold most of a table, and its slopes outnumber its rows many times
 therefore never shuffled or gathered: tasks derive them from their own stations and report counts.
 """
 
-import functools
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from limnotrend.cluster import materialise, spread_work
+from limnotrend.functions.expressions import let
 from limnotrend.functions.significance import kendall_p_value, significance_stars
 from limnotrend.kernels.batches import SeriesBatch, to_lists
 from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, histogram, pooled_score, pooled_slopes
@@ -68,30 +68,13 @@ def regional_kendall(
     every pass over the shards narrows that range some thousandfold until it is exact.
     """
     keys = list(dict.fromkeys([*region, *station]))
-    tested = F.col("status") == OK
-    pairs = F.when(tested, F.expr("n * (n - 1) DIV 2"))
     stations = materialise(series_to_test(rows, keys, time, value), "stations")
-    sized = with_group_values(stations, region, F.ceil(F.sum(pairs) / shard_pairs).alias("_shards"))
-    sharded = sized.withColumn("_shard", F.pmod(F.xxhash64(*keys), "_shards"))
-    shards = (
-        spread_work(sharded, [*region, "_shard"])
-        .groupBy(*region, "_shard")
-        .agg(
-            F.collect_list(F.when(tested, F.col(POINTS))).alias("_stations"),
-            F.count_if(tested).alias("n_blocks"),
-            F.count_if(~tested).alias("n_skipped"),
-            F.sum(pairs).alias("_pairs"),
-        )
-        .withColumn("_scores", F.arrow_udf(_score_batch, from_arrow_type(_SHARD_SCORES))("_stations"))
-    )
-    shards = materialise(shards, "shards")
+    shards = materialise(_scored_shards(stations, region, keys, shard_pairs), "shards")
     regions = shards.groupBy(*region).agg(
         *[F.sum(name).alias(name) for name in ("n_blocks", "n_skipped", "_pairs")],
         F.sum("_scores.statistic").alias("statistic"),
         F.sum("_scores.variance").alias("variance"),
-        F.struct(
-            F.min("_scores.low").alias("low"), F.max("_scores.high").alias("high"), (F.count("*") == 1).alias("exact")
-        ).alias("_middle"),
+        F.expr("struct(min(_scores.low) AS low, max(_scores.high) AS high, count(*) = 1 AS exact) AS _middle"),
     )
     while not (undecided := regions.where("NOT _middle.exact AND _middle.low < _middle.high")).isEmpty():
         narrowed = join_on(regions, _narrow(shards, undecided, region), region)
@@ -109,6 +92,26 @@ def regional_kendall(
     )
 
 
+def _scored_shards(stations: DataFrame, region: Sequence[str], keys: Sequence[str], shard_pairs: int) -> DataFrame:
+    """One row per shard, with its stations' points, their counts, their score and their two middle slopes."""
+    tested = F.col("status") == OK
+    pairs = F.when(tested, F.expr("n * (n - 1) DIV 2"))
+    work = F.coalesce(pairs, F.lit(1))
+    sized = with_group_values(stations, region, F.ceil(F.sum(work) / shard_pairs).alias("_shards"))
+    sharded = sized.withColumn("_shard", F.pmod(F.xxhash64(*keys), "_shards"))
+    return (
+        spread_work(sharded, [*region, "_shard"])
+        .groupBy(*region, "_shard")
+        .agg(
+            F.collect_list(F.when(tested, F.col(POINTS))).alias("_stations"),
+            F.count_if(tested).alias("n_blocks"),
+            F.count_if(~tested).alias("n_skipped"),
+            F.sum(pairs).alias("_pairs"),
+        )
+        .withColumn("_scores", F.arrow_udf(_score_batch, from_arrow_type(_SHARD_SCORES))("_stations"))
+    )
+
+
 def _narrow(shards: DataFrame, regions: DataFrame, region: Sequence[str]) -> DataFrame:
     """The ``_next`` range of each region: the bucket with its two middle slopes, or those slopes themselves."""
     bucket_type = f"array<struct<{', '.join(f'{name}: double' for name in _BUCKET_FIELDS)}>>"
@@ -139,6 +142,15 @@ def _thin_batch(series: pa.Array, strides: pa.Array) -> pa.Array:
     return pa.array(list(map(_thinned, SeriesBatch(series).each(), strides.to_pylist())), pa.list_(pa.float64()))
 
 
+def _block_sizes(labels: Column) -> Column:
+    """The number of points in each block of a series that is long enough to count."""
+
+    def sizes(each: Column) -> Column:
+        return F.transform(F.array_distinct(each), lambda label: F.size(each) - F.size(F.array_remove(each, label)))
+
+    return F.filter(let(labels, sizes), lambda size: size >= MIN_BLOCK_POINTS)
+
+
 def approx_pooled_slope(
     series: DataFrame,
     region: Sequence[str],
@@ -153,19 +165,9 @@ def approx_pooled_slope(
     weigh alike in Spark's mergeable quantile sketch. Nothing is random: thinning moves the rank by
     at most 0.6 of ``rank_error`` and the sketch by a tenth. ``n_blocks`` and ``n_pairs`` are exact.
     """
-    sizes = F.transform(
-        F.array_distinct("_labels"), lambda label: F.size("_labels") - F.size(F.array_remove("_labels", label))
-    )
-    add_up = functools.partial(F.aggregate, "_sizes", F.lit(0).cast("long"))
-    counted = (
-        series.withColumn("_labels", field(block))
-        .withColumn("_sizes", F.filter(sizes, lambda size: size >= MIN_BLOCK_POINTS))
-        .select(
-            *region,
-            F.arrays_zip(field(time), field(value), field(block)).alias(POINTS),
-            F.size("_sizes").alias("_blocks"),
-            add_up(lambda total, size: total + F.shiftright(size.cast("long") * (size - 1), 1)).alias("_pairs"),
-        )
+    points = F.arrays_zip(field(time), field(value), field(block)).alias(POINTS)
+    counted = series.select(*region, points, _block_sizes(field(block)).alias("_sizes")).selectExpr(
+        "*", "size(_sizes) AS _blocks", "aggregate(_sizes, 0L, (total, n) -> total + n * (n - 1L) DIV 2) AS _pairs"
     )
     counted = materialise(counted, "series").where("_blocks > 0")
     typical_pairs = F.avg(F.least("_pairs", F.lit(_THINNED_AT_ONCE)))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import materialise
 from limnotrend.functions.dates import MAX_STEP, is_dated
 from limnotrend.functions.measurements import regional_flag
 from limnotrend.operators.components import connected_groups, links_through
@@ -89,8 +90,8 @@ def station_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     A group of several ids is likely to be one lake that gets published more than once.
     """
     tables = [read_table(spark, input_dir, name) for name in ("lake_chemistry", "lake_fish")]
-    sightings = append(table.select("station_id", "water_body_id", *SITE) for table in tables).distinct()
-    sightings = Run(spark, input_dir).table("station_sightings", lambda: sightings)
+    stacked = append(table.select("station_id", "water_body_id", *SITE) for table in tables)
+    sightings = materialise(stacked.distinct(), "sightings")
     rules = read_table(spark, input_dir, "corrections").where(F.col("rule_set").isin("lake_id", "lake_fish_id"))
     links = [
         sightings.select("station_id", "station_id"),

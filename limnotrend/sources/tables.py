@@ -44,8 +44,9 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of the files that arrive in it."""
+    """An input table as a stream of the files that arrive in it. Those that are there already are checked first."""
     path = table_path(input_dir, name)
+    read_table(spark, input_dir, name)
     if not folders.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         path = re.sub(r"([][{}*?\\])", r"\\\1", path[:-1]) + f"[{path[-1]}]"

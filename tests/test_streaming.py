@@ -13,6 +13,7 @@ from limnotrend.plans import ingest
 from limnotrend.plans.run import Run
 from limnotrend.sources.keyed_table import KeyedTable
 from limnotrend.sources.outputs import accepted
+from limnotrend.sources.tables import SchemaError
 from limnotrend.streaming import refresh, samples, workbooks
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.deliveries import table_rows
@@ -77,6 +78,12 @@ def test_each_workbook_lands_once(spark, rough_dir, tmp_path, after_storing):
     assert_same_rows(accepted(landed), ingest.import_monitoring_workbooks(spark, rough_dir), ("folder", "file_name"))
 
 
+def test_a_stream_does_not_start_on_a_sheet_that_lacks_a_column(spark, small_dir, tmp_path):
+    deliver(tmp_path, "lake_chemistry", pq.read_table(f"{small_dir}/lake_chemistry.parquet").drop("ph"))
+    with pytest.raises(SchemaError, match="ph is missing"):
+        samples.stream_sample_upsert(spark, str(tmp_path))
+
+
 def test_refreshing_catches_up_on_skipped_years_and_then_changes_nothing(spark, small_dir, tmp_path):
     sheet = pq.read_table(f"{small_dir}/river_chemistry.parquet")
     is_old = pc.less(pc.year(sheet["delivered_at"]), 2012)
