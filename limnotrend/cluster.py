@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @functools.cache
