@@ -154,8 +154,8 @@ def _cut(run: pa.StructScalar, run_start: int, start: int, ids: np.ndarray, leng
 
 def _join_fragments(fragments: DataFrame, length: int, pad_id: int) -> DataFrame:
     """Put together the sequences that span runs. None has more fragments than tokens."""
-    parts = F.collect_list(F.struct(F.col("pieces")[0]["offset"].alias("offset"), "ids", "pieces"))
-    joined = fragments.groupBy("sequence_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sort_array(parts).alias("parts"))
+    parts = F.sort_array(F.collect_list(F.struct(F.col("pieces")[0]["offset"].alias("offset"), "ids", "pieces")))
+    joined = fragments.groupBy("sequence_id").agg(F.sum("n_tokens").alias("n_tokens"), parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda done, part: F.concat(done, part))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(length).cast("int")
     padded = F.rpad(ids, padded_length * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))

@@ -4,21 +4,36 @@ Each query takes a session and the folder that holds the tables as ``<name>.parq
 a compact account of the operator's output: ids, counts, scores and checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import scratch_folder
+from limnotrend.llm.chat import format_conversations, read_back
+from limnotrend.llm.corpus import in_fold
 from limnotrend.llm.exact_dedup import mark_duplicates
+from limnotrend.llm.host_reputation import judge_urls, learn_reputations, mentions_any
+from limnotrend.llm.lattice import PieceModel
+from limnotrend.llm.lm_scoring import score_texts
 from limnotrend.llm.mixing import Mix, cyclic_weights
+from limnotrend.llm.neighbours import build_index, search
 from limnotrend.llm.packing import list_pieces, pack_sequences
 from limnotrend.llm.records import read_records, write_records
 from limnotrend.llm.simhash import mark_near_duplicates
 from limnotrend.llm.tokenizing import Encoder, vocabulary_path
+from limnotrend.llm.toxicity import fit_toxicity, score_toxicity
+from limnotrend.llm.urls import Rule
+from limnotrend.llm.window_classifier import WindowClassifier
 from limnotrend.sources.tables import table_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 MIX_BUDGET = 1.5
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -34,6 +49,18 @@ def token_records(spark: SparkSession, input_dir: str, output_dir: str | None =
     return read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Allow or block each page: by rule, or else by how many pages of its host and its relatives hold spam words."""
+    pages = read_input(spark, input_dir, "pages")
+    return judge_urls(pages, learn_reputations(pages, mentions_any(F.col("html"))), URL_RULES)
+
+
+def lattice_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's likelihood under a subword model that has not seen a fifth of them."""
+    vocabulary = PieceModel.from_sentencepiece(vocabulary_path("piece_bpe_32k.model"))
+    return score_texts(read_input(spark, input_dir, "documents"), vocabulary, in_fold(F.col("doc_id"), 1, 5))
+
+
 def production_mix(docs: DataFrame) -> Mix:
     """Sources weigh 3, 1, 2 in turn and share one and a half times the corpus. Nothing is used more than twice."""
     return Mix(docs, cyclic_weights([3, 1, 2]), [MIX_BUDGET], max_repeats=2)
@@ -45,6 +72,17 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_input(spark, input_dir, "embeddings")
+    return search(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def audit_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations, and report what a parser and the loss mask recover of each."""
+    return read_back(format_conversations(turns))
+
+
 def production_sequences(docs: DataFrame) -> DataFrame:
     """Documents as sequences of 4,096 word pieces, with id 2 after each document."""
     return pack_sequences(docs, Encoder(docs.sparkSession, vocabulary_path("word_bpe_49k.json"), end_id=2), 4096)
@@ -65,3 +103,19 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near copies."""
     marks = mark_near_duplicates(read_input(spark, input_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return marks.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _held_out_of_toxicity() -> Column:
+    return in_fold(F.col("doc_id"), 2, 4)
+
+
+def production_toxicity_model(spark: SparkSession, input_dir: str) -> WindowClassifier:
+    """The classifier, trained on three quarters of the labelled documents."""
+    labels = read_input(spark, input_dir, "labels").where(~_held_out_of_toxicity())
+    return fit_toxicity(read_input(spark, input_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of the training."""
+    scores = score_toxicity(read_input(spark, input_dir, "documents"), production_toxicity_model(spark, input_dir))
+    return scores.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted")

@@ -61,7 +61,8 @@ def mark_near_duplicates(
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "fingerprint"))
 
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY)
-    marked = with_group_values(grouped, ["group_id"], F.min(precedence).alias("first"), F.count("*").alias("group_size"))
+    summaries = F.min(precedence).alias("first"), F.count("*").alias("group_size")
+    marked = with_group_values(grouped, ["group_id"], *summaries)
     kept = (precedence == F.col("first")).alias("kept")
     return marked.select(*ROW_KEY, "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size", kept)
 

@@ -50,7 +50,7 @@ def table_rows(input_dir: str, name: str) -> list[dict]:
 def stated(name: str, input_dir: str) -> pa.Table:
     """The result of one of the SQL statements."""
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "embeddings", "conversations"):
+        for table in ("documents", "pages"):
             connection.sql(f"CREATE VIEW {table} AS FROM '{input_dir}/{table}.parquet'")
         return connection.sql(statement(name)).to_arrow_table()
 
