@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # How much text is worked on at once. Working memory is some tens of times this.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -60,6 +60,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
     for batch in batches:
         for span in spans(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[span]
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[pa.Array, np.ndarray, np.ndarray]:

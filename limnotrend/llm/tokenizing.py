@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -62,25 +63,33 @@ class WordMemo:
             is_cut[1:-1] |= _LETTERS[data[:-1]] & _WORD_ENDS[data[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._numbers_of(binary_rows(data, cuts))
+        words = binary_rows(data, cuts).dictionary_encode()
+        numbers = self._numbers_of(words.dictionary)[words.indices.to_numpy()]
         lengths = self._lengths[numbers]
         ids = self._ids[positions(offsets_of(self._lengths)[numbers], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
     def _numbers_of(self, words: pa.Array) -> np.ndarray:
-        """The places of the words in the memo, to which the new ones are added."""
+        """The places of distinct words in the memo, to which the new ones are added."""
         self._make_room()
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        # The memo is looked up in the words and not the other way round, which keeps the hash table small.
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        self._remember(new)
+        return numbers
+
+    def _remember(self, new: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
         for span in spans(np.diff(flat_bytes(new)[1]), _LIBRARY_CALL_BYTES):
             parts = [word.decode(errors="replace") for word in new[span].to_numpy(zero_copy_only=False)]
             encoded = [part.ids for part in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
             ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
             lengths.append(np.fromiter(map(len, encoded), np.int32))
-        self._words, self._ids, self._lengths = numbered.dictionary, np.concatenate(ids), np.concatenate(lengths)
-        return numbered.indices.to_numpy()[n_known:]
+        self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def _make_room(self) -> None:
         """Forget the words that were met last. Common words turn up early, so they stay."""
