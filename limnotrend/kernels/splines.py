@@ -14,7 +14,7 @@ import numpy as np
 
 _GRID_SIZES = (33, 9, 9)
 _TINY = 1e-30
-_MAX_PASSES = 100
+_MAX_PASSES = 300
 _TOLERANCE = 1e-3
 
 
@@ -139,7 +139,10 @@ def gamma_trend(times: np.ndarray, means: np.ndarray, counts: np.ndarray, log_ga
 def _score_gamma(
     spectrum: _Spectrum, logs: np.ndarray, log_gap: np.ndarray, removed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fisher scoring at every grid weight. Each series stops on its own, so its fit does not depend on the stack."""
+    """Fisher scoring at every grid weight; a fit that does not settle is NaN.
+
+    Each series stops on its own, so its fit does not depend on the stack.
+    """
     residuals, penalty, criteria = spectrum.shrink(logs, removed)
     fits = logs - spectrum.deviations(residuals)
     scale = (_dot(residuals, residuals) + penalty + 2 * _dot(log_gap, spectrum.weights)) / spectrum.count
@@ -147,7 +150,7 @@ def _score_gamma(
     for _ in range(_MAX_PASSES):
         count, working = spectrum.count, current + np.expm1(logs - current)
         residuals, penalty, log_det = spectrum.shrink(working, removed, scale)
-        fit = fits[active] = working - spectrum.deviations(residuals)
+        fit = working - spectrum.deviations(residuals)
         misfit = gamma_deviance(logs - fit, spectrum.weights, log_gap) + penalty + _TINY
         # The scale that maximises the likelihood, with Stirling's series for the log-gamma function.
         scale = 2 * misfit / (count - 1 + np.sqrt((count - 1) ** 2 + 2 * count * misfit / 3))
@@ -158,7 +161,8 @@ def _score_gamma(
         length = np.abs(step).max(axis=-1, keepdims=True)
         damping = np.where(_dot(step, last_step) < 0, damping * 0.7, np.minimum(damping * 1.2, 1.0))
         current += step * (damping / np.maximum(length, 1.0))
-        moving = (length > _TOLERANCE * np.ptp(logs, axis=-1, keepdims=True)).any(axis=(1, 2))
+        unsettled = length > _TOLERANCE * np.ptp(logs, axis=-1, keepdims=True) + 1e-11
+        fits[active], moving = np.where(unsettled, np.nan, fit), unsettled.any(axis=(1, 2))
         if not moving.any():
             break
         spectrum = spectrum.take(moving)

@@ -36,6 +36,8 @@ def apply_per_series(series: DataFrame, calculation: Calculation, columns: str |
             records = result.to_dict("records") if isinstance(result, pd.DataFrame) else [result]
             rows = [{name: record[name] for name in names} for record in records]
             return pa.array([{"rows": rows}], arrow_type, from_pandas=True)
+        except MemoryError:
+            raise
         except Exception as error:
             return pa.array([{"rows": [{}], "message": f"{type(error).__name__}: {error}"}], arrow_type)
 

@@ -39,7 +39,7 @@ def _fit_stack(model: Model, inputs: np.ndarray) -> np.ndarray:
     n_series = inputs.shape[1]
     try:
         fits = np.array(np.broadcast_arrays(*model(*inputs)))
-    except (np.linalg.LinAlgError, MemoryError):
+    except np.linalg.LinAlgError:
         if n_series == 1:
             return np.full((2, *inputs.shape[1:]), np.nan)
         return np.hstack([_fit_stack(model, alone) for alone in np.hsplit(inputs, n_series)])
@@ -81,7 +81,8 @@ def _fit(series: DataFrame, model: Model, inputs: Sequence[str], obstacle: Colum
     )
 
 
-def _obstacle(lowest: Column, highest: Column, time: str, min_years: int) -> Column:
+def obstacle_to_fit(lowest: Column, highest: Column, time: str, min_years: int) -> Column:
+    """The status of a series that is constant or too short, and null for any other."""
     return F.when(agree(lowest, highest), CONSTANT).when(count_steps(time) < min_years, TOO_SHORT)
 
 
@@ -94,7 +95,7 @@ def smooth_trend(series: DataFrame, time: str = "year", value: str = "value") ->
     def model(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
         return splines.gaussian_trend(times, values, len(np.unique(times[0])) - BASIS_DEFICIT), 0.0
 
-    obstacle = _obstacle(F.array_min(field(value)), F.array_max(field(value)), time, MIN_YEARS)
+    obstacle = obstacle_to_fit(F.array_min(field(value)), F.array_max(field(value)), time, MIN_YEARS)
     fitted = _fit(series, model, [time, value], obstacle)
     resid = (F.col(value) - F.col("trend")).alias("resid")
     return fitted.select(*columns_except(fitted, "effect", "fit_status"), resid, "fit_status")
@@ -124,7 +125,7 @@ def _fit_rows(
     )
     extremes = F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest")
     series = nest_series(steps, keys, [time, "n", value, *statistics], *extremes)
-    obstacle = _obstacle(F.col("_lowest"), F.col("_highest"), time, min_years)
+    obstacle = obstacle_to_fit(F.col("_lowest"), F.col("_highest"), time, min_years)
     if must_be_positive is not None:
         obstacle = F.when(must_be_positive <= 0, NOT_POSITIVE).otherwise(obstacle)
     return _fit(series, model, [time, value, "n", *statistics], obstacle).drop("_lowest", "_highest")
@@ -172,7 +173,7 @@ def covariate_trend(
         means, counts, levels, *products = statistics
         size = times.shape[1] - COVARIATE_BASIS_DEFICIT
         fitted, effect = splines.covariate_trend(times, means, counts, levels, np.sum(products, axis=-1), size)
-        return fitted + effect * _to_mean_level(levels, counts), effect
+        return fitted + effect * (np.average(levels, axis=1, weights=counts, keepdims=True) - levels), effect
 
     statistics = {
         "_level": F.avg(covariate),
@@ -184,29 +185,6 @@ def covariate_trend(
     return _with_mean_covariate(steps.drop("_xx", "_xy", "_yy"), keys)
 
 
-def robust_trend(
-    rows: DataFrame, keys: Sequence[str], covariate: str, time: str = "year", value: str = "value"
-) -> DataFrame:
-    """Like ``covariate_trend``, with a log link and scaled-t errors, so that stray values hardly pull the curve.
-
-    ``effect`` is the change of the logarithm per unit of the covariate. Each time step counts once,
-    by its mean. Zeros and negative values are treated as outliers, but some value must be positive.
-    """
-
-    def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        means, counts, levels = statistics
-        fitted, effect = reweighting.robust_trend(times, means, levels, times.shape[1] - COVARIATE_BASIS_DEFICIT)
-        return fitted * np.exp(effect * _to_mean_level(levels, counts)), effect
-
-    known, level = rows.dropna(subset=[covariate]), {"_level": F.avg(covariate)}
-    steps = _fit_rows(known, keys, time, value, model, level, must_be_positive=F.array_max(field(value)))
-    return _with_mean_covariate(steps, keys)
-
-
-def _to_mean_level(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.average(levels, axis=1, weights=counts, keepdims=True) - levels
-
-
 def _with_mean_covariate(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     series = Window.partitionBy(*keys)
     mean = F.sum(F.col("n") * F.col("_level")).over(series) / F.sum("n").over(series)

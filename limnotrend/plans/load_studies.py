@@ -10,7 +10,8 @@ from limnotrend.operators.joins import join_on, look_up
 from limnotrend.operators.kendall import as_published, mann_kendall
 from limnotrend.operators.regional import regional_kendall
 from limnotrend.operators.regression import normalise_linearly
-from limnotrend.operators.smoothing import covariate_trend, gamma_trend, robust_trend
+from limnotrend.operators.robust import robust_trend
+from limnotrend.operators.smoothing import covariate_trend, gamma_trend
 from limnotrend.plans.loads import MOUTH_SERIES, flow_normalise, flow_values, load_values, normalised_loads, years_of
 from limnotrend.plans.run import Run
 

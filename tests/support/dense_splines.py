@@ -80,3 +80,62 @@ def gamma_trend(times: np.ndarray, y: np.ndarray, size: int | None = None, obser
         return profile + np.linalg.slogdet(information + penalty)[1] - log_det, beta
 
     return np.exp(design @ _search(criterion, 2))
+
+
+def _b_splines(x: np.ndarray, size: int) -> np.ndarray:
+    """Cubic B-splines on even knots, by the recursion of Cox and de Boor."""
+    places = (x - x.min())[:, None] / np.ptp(x) * (size - 3) - np.arange(-3, size + 1)
+    basis = 1.0 * ((places >= 0) & (places < 1))
+    for degree in (1, 2, 3):
+        own = places[:, : basis.shape[1] - 1]
+        basis = (own * basis[:, :-1] + (degree + 1 - own) * basis[:, 1:]) / degree
+    return basis[:, :size]
+
+
+def adaptive_trend(times: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Penalises the B-spline coefficients directly, and searches the six weights one at a time."""
+    size = len(times)
+    design, differences = _b_splines(times, size), np.diff(np.eye(size), n=2, axis=0)
+    line, local = np.linspace(-1, 1, size), _b_splines(np.arange(size - 2.0), 5)
+
+    def criterion(log_weights):
+        precision = local @ np.exp(log_weights[1:])
+        penalty = differences.T * precision @ differences + math.exp(log_weights[0]) * np.outer(line, line)
+        normal, predictor = design.T @ design + penalty, np.log(y)
+        solver = np.linalg.solve(normal, design.T)
+        for _ in range(15):
+            beta = solver @ (predictor + y / np.exp(predictor) - 1)
+            predictor = design @ beta
+        misfit = 2 * (y / np.exp(predictor) - 1 - np.log(y) + predictor).sum() + beta @ penalty @ beta
+        log_det = np.linalg.slogdet(normal)[1] - np.log(precision).sum() - log_weights[0]
+        return (size - 1) * math.log(misfit) + log_det, np.exp(predictor)
+
+    best = np.zeros(6)
+    for step in [0.5] * 40 + [0.1] * 10:
+        for axis in np.eye(6):
+            around = np.clip([best, best - step * axis, best + step * axis], -20, 18)
+            best = min(around, key=lambda point: criterion(point)[0])
+    return criterion(best)[1]
+
+
+def robust_trend(times: np.ndarray, y: np.ndarray, covariate: np.ndarray, degrees: float = 3.0) -> np.ndarray:
+    """One matrix row per data row. Each reweighting is followed by a full search of the penalty weights."""
+    curve, curvature = _model(times, len(np.unique(times)) - 1)
+    design, level = np.column_stack([covariate - covariate.mean(), curve]), np.median(y)
+    mean, scale = np.ones(len(y)), 0.01
+    for _ in range(12):
+        residuals = y / level - mean
+        roots = np.sqrt((degrees + 1) / (degrees + residuals**2 / scale)) * mean
+        weighted, working = design * roots[:, None], (np.log(mean) + residuals / mean) * roots
+        information, moments = weighted.T @ weighted, working @ weighted
+
+        def criterion(*log_weights):
+            penalty, log_det = _penalty(curvature, 2, *log_weights)
+            beta = np.linalg.solve(information + penalty, moments)
+            variance = (working @ working - moments @ beta) / (len(y) - 2)
+            value = (len(y) - 2) * math.log(variance) + np.linalg.slogdet(information + penalty)[1] - log_det
+            return value, (beta, variance)
+
+        beta, scale = _search(criterion, 2)
+        mean = np.exp(design @ beta)
+    return level * np.exp(curve @ beta[1:])[np.unique(times, return_index=True)[1]]

@@ -1,5 +1,7 @@
 """Smooth trends on invented series: what they must reproduce, recover and survive."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from limnotrend.kernels import reweighting, splines
 from limnotrend.operators import smoothing
 from limnotrend.operators.custom import apply_per_series
+from limnotrend.operators.robust import robust_trend
 from limnotrend.operators.series import nest_series
 from tests.support import dense_splines
 from tests.support.compare import tuples
@@ -138,7 +141,7 @@ def test_the_robust_trend_recovers_the_truth_behind_spikes(spark):
         values[chance.choice(len(YEARS), 4, replace=False)] *= [25, 8, 0, -1]
         series[f"river {seed}"] = (YEARS, values, flows)
     rows = rows_of(spark, series | {"dry": (YEARS, -truth, ONES)})
-    robust = by_name(smoothing.robust_trend(rows, ["name"], "flow"))
+    robust = by_name(robust_trend(rows, ["name"], "flow"))
     plain = by_name(smoothing.covariate_trend(rows, ["name"], "flow"))
     assert statuses(robust) == dict.fromkeys(series, "ok") | {"dry": "not_positive"}
     for name in series:
@@ -147,6 +150,46 @@ def test_the_robust_trend_recovers_the_truth_behind_spikes(spark):
         assert robust[name].effect.iloc[0] == pytest.approx(0.04, abs=0.006)
 
 
+def spiking_rows(seed, per_year):
+    """Years, values and flows of a known curve, with a tenth of the values 25 times too high."""
+    chance, years = np.random.default_rng(seed), np.repeat(YEARS, per_year)
+    flows = chance.uniform(10, 30, len(years))
+    values = 100 * np.exp(0.3 * np.repeat(WAVE, per_year) + 0.04 * (flows - flows.mean()))
+    return years, (values + chance.normal(0, 4, len(years))) * np.where(chance.random(len(years)) < 0.1, 25, 1), flows
+
+
+def test_the_robust_trend_weighs_each_row_in_one_task_or_in_many(spark):
+    series = {"five a year": spiking_rows(1, 5), "copied": np.tile(spiking_rows(2, 2), 2)}
+    rows = rows_of(spark, series)
+    packed, spread = (by_name(robust_trend(rows, ["name"], "flow", task_rows=limit)) for limit in (1000, 50))
+    for name, columns in series.items():
+        assert np.abs(packed[name].trend / (100 * np.exp(0.3 * WAVE)) - 1).mean() < 0.02
+        assert np.allclose(packed[name].trend, dense_splines.robust_trend(*columns), rtol=3e-3)
+        assert np.allclose(spread[name][["trend", "effect"]], packed[name][["trend", "effect"]], rtol=1e-8)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_adaptive_trend_is_the_optimum_of_a_dense_search(seed, monkeypatch):
+    values = np.exp(WAVE * (YEARS > 1995) + 0.15 * noise(seed))
+    inputs = np.array([YEARS, values, ONES, 0 * ONES])[:, None]
+    trend = reweighting.adaptive_trend(*inputs)[0]
+    assert np.abs(trend - dense_splines.adaptive_trend(YEARS, values)).max() < 0.05 * values.std()
+    monkeypatch.setattr(reweighting, "_TOLERANCE", 1e-6)
+    assert np.abs(trend - reweighting.adaptive_trend(*inputs)[0]).max() < 0.01 * values.std()
+
+
+def test_a_fit_that_has_not_settled_gives_no_trend(monkeypatch):
+    inputs = np.array([YEARS, np.exp(WAVE + noise(0)), ONES, 0 * ONES])[:, None]
+    for kernel in (reweighting, splines):
+        monkeypatch.setattr(kernel, "_MAX_PASSES", 1)
+    assert np.isnan([reweighting.adaptive_trend(*inputs), splines.gamma_trend(*inputs, 38)]).all()
+
+
+def test_lack_of_memory_is_an_error_and_not_a_status():
+    with pytest.raises(MemoryError):
+        smoothing._fit_stack(Mock(side_effect=MemoryError), np.ones((2, 1, 5)))
+
+
 def test_a_fit_does_not_depend_on_the_series_it_is_stacked_with():
     times = np.array([YEARS, YEARS + (YEARS > 2000), YEARS])
     values = np.exp([WAVE + 0.3 * noise(seed) ** 3 for seed in range(3)])
