@@ -1,11 +1,13 @@
-"""The command line: ``python -m limnotrend JOB INPUT_DIR OUTPUT_DIR``."""
+"""The command line: ``python -m limnotrend JOB INPUT_DIR OUTPUT_DIR [SETTINGS]``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Sequence
 
 from limnotrend.jobs import all_jobs
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.session import build_session
 from limnotrend.sources.outputs import Output
 
@@ -23,12 +25,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("input_dir", help="the folder with the input tables")
     parser.add_argument("output_dir", help="the folder for results, tables and deliveries")
+    settings = dataclasses.fields(Method)
+    for setting in settings:
+        kind = {"action": "store_true"} if setting.type is bool else {"type": setting.type, "metavar": "N"}
+        meaning = f"{setting.metadata['meaning']} (default: {setting.default})"
+        parser.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, help=meaning, **kind)
     options = parser.parse_args(arguments)
 
+    job, method = jobs[options.job], Method(**{setting.name: getattr(options, setting.name) for setting in settings})
+    accepted = inspect.signature(job).parameters
+    if method != PUBLISHED and "method" not in accepted:
+        parser.error(f"{options.job} has no settings")
+    offered = {"output_dir": options.output_dir, "method": method}
+
     logging.basicConfig(level=logging.WARNING)
-    spark, job = build_session(), jobs[options.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input_dir, options.output_dir) if writes else job(spark, options.input_dir)
+    spark = build_session()
+    result = job(spark, options.input_dir, **{name: value for name, value in offered.items() if name in accepted})
     print(Output(spark, f"{options.output_dir}/results/{options.job}").write(result.write.format("parquet")).path)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 NOISE_DECIMALS = 10
 # Values that are equal at this many decimals count as the same value.
 TIE_DECIMALS = 9
+# What is left of a sum whose terms cancel.
+CANCELLED = 1e-12
 
 
 def is_finite(value: Column) -> Column:
@@ -24,7 +26,7 @@ def zero_to_null(value: Column) -> Column:
     return F.when(value != 0, value)
 
 
-def flush_to_zero(value: Column, below: float = 1e-12) -> Column:
+def flush_to_zero(value: Column, below: float = CANCELLED) -> Column:
     """Exactly 0 where terms cancel and only floating-point noise is left."""
     return F.when(F.abs(value) < below, 0.0).otherwise(value)
 

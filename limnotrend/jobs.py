@@ -16,6 +16,7 @@ from limnotrend.plans import (
     load_studies,
     loads,
     phytoplankton,
+    provenance,
     registers,
     release,
     river_chemistry,
@@ -36,6 +37,7 @@ MODULES = (
     release,
     from_files,
     audits,
+    provenance,
     laboratory,
     workbooks,
     samples,

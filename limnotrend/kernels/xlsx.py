@@ -7,23 +7,10 @@ import posixpath
 import re
 import string
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# What reading a cut, corrupt, encrypted or foreign file raises.
-READ_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    RuntimeError,
-)
-
 # Built-in number formats that show a date, and the limits of a sheet (ECMA-376).
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _MAX_ROW = 1_048_576
@@ -54,7 +41,7 @@ def _column_number(letters: str) -> int:
 
 
 class Workbook:
-    """An opened workbook. Any method may raise one of ``READ_ERRORS``."""
+    """An opened workbook. On a cut, corrupt, encrypted or foreign file, any method may raise any error."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))

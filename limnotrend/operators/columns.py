@@ -1,4 +1,4 @@
-"""Operations on many columns at once, for wide sheets whose layout is known by position or spelling."""
+"""Operations on many columns at once, for wide sheets."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -13,14 +13,6 @@ def columns_except(rows: DataFrame, *left_out: str) -> list[str]:
     return [quoted(name) for name in rows.columns if name not in left_out]
 
 
-def pick_columns(rows: DataFrame, *picks: str | int | range) -> DataFrame:
-    """Select by name, position (from 1) or range of positions. A column that is picked twice appears once."""
-    by_position = dict(enumerate(rows.columns, start=1))
-    single = [one for pick in picks for one in (pick if isinstance(pick, range) else [pick])]
-    names = dict.fromkeys(pick if isinstance(pick, str) else by_position[pick] for pick in single)
-    return rows.select(*map(quoted, names))
-
-
 def apply_across(rows: DataFrame, columns: Iterable[str], function: Callable[[Column], Column]) -> DataFrame:
     """Replace each of the columns by the same expression of it."""
     return rows.withColumns({name: function(F.col(quoted(name))) for name in columns})
@@ -37,17 +29,6 @@ def with_missing_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame
     return rows.selectExpr("*", *missing)
 
 
-def merge_spellings(rows: DataFrame) -> DataFrame:
-    """Merge columns whose names differ only in letter case into the first of them; its values take precedence."""
-    spellings: dict[str, list[int]] = {}
-    for position, name in enumerate(rows.columns):
-        spellings.setdefault(name.lower(), []).append(position)
-    numbered = rows.toDF(*[f"column_{position}" for position in range(len(rows.columns))])
-    return numbered.select(
-        [F.coalesce(*[numbered[at] for at in places]).alias(rows.columns[places[0]]) for places in spellings.values()]
-    )
-
-
 def unpack_array(rows: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
     """Replace an array column by one column per element, in place of any columns with those names."""
     elements = [f"{quoted(array)}[{position}] AS {quoted(name)}" for position, name in enumerate(names)]

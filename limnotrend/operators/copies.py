@@ -36,7 +36,7 @@ def repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:
     few = rows.where(F.col(COPIES) <= run_length)
     starts = F.explode(F.expr(f"sequence(0L, {COPIES} - 1, {run_length}L)"))
     runs = rows.where(F.col(COPIES) > run_length).withColumn("_start", starts)
-    runs = spread_work(runs.selectExpr("*", "xxhash64(*) AS _run"), ["_run"])
+    runs = spread_work(runs.selectExpr("*", "xxhash64(to_json(struct(*))) AS _run"), ["_run"])
     many = runs.withColumn(COPIES, F.expr(f"least({COPIES} - _start, {run_length}L)")).drop("_start", "_run")
     return few.union(many).withColumn("_copy", F.explode(F.expr(f"sequence(1L, {COPIES})"))).drop(COPIES, "_copy")
 

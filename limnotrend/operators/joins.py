@@ -1,6 +1,7 @@
 """Joins and unions for hand-kept data, in which a missing key is a value like any other."""
 
 import functools
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,6 @@ from limnotrend.functions.expressions import quoted
 _FILTERING = ("semi", "anti")
 _KEEPING_RIGHT = ("right", "full")
 _KINDS = ("inner", "left", *_KEEPING_RIGHT, *_FILTERING)
-# Any key beyond this many holds under 0.1% of the rows, and is left to Spark's adaptive skew handling.
-_MAX_HOT_KEYS = 1000
 _MIN_HOT_ROWS = 1000
 
 Keys = Sequence[str] | Mapping[str, str]
@@ -53,47 +52,106 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "full") -> DataFr
     return join_on(left, right, [name for name in left.columns if name in right.columns], how)
 
 
+class HotKeys:
+    """The values of some key columns that would give one task more than an even share of a shuffle.
+
+    With several ``sides``, a key's work is the product of its row counts in them, as in a join. The
+    keys are counted once, when first needed, so several joins can share one count. At most one key
+    per task is listed, which is as many as can have more than an even share of the rows.
+    """
+
+    def __init__(self, keys: Sequence[str], *sides: DataFrame):
+        self.keys, self._sides = list(keys), sides
+
+    @functools.cached_property
+    def counts(self) -> dict[int, list[int]]:
+        """The rows on each side, by the hash of the key."""
+        n_tasks, numbers = shuffle_tasks(self._sides[0].sparkSession), range(len(self._sides))
+        hashed = append(self._sides[at].select(self._hash().alias("key"), F.lit(at).alias("side")) for at in numbers)
+        counted = hashed.rollup("key").agg(F.array([F.count_if(F.col("side") == at) for at in numbers]).alias("rows"))
+        work = math.prod(F.greatest(F.col("rows")[at], F.lit(1.0)) for at in numbers)
+        heaviest = counted.where(work > _MIN_HOT_ROWS).orderBy(F.isnotnull("key"), work.desc())
+        found = dict(heaviest.take(n_tasks + 1))
+        share = sum(found.pop(None, [])) / n_tasks
+        return {key: rows for key, rows in found.items() if math.prod(filter(None, rows)) > share}
+
+    def is_hot(self, columns: Sequence[Column] = (), on_all_sides: bool = False) -> Column:
+        """Whether a row has one of the keys, in the key columns or in other ``columns`` of the same types."""
+        return self._hash(columns).isin([key for key, rows in self.counts.items() if all(rows) or not on_all_sides])
+
+    def _hash(self, columns: Sequence[Column] = ()) -> Column:
+        # The hash function skips nulls, so it must be told where they are.
+        columns = columns or [F.col(quoted(key)) for key in self.keys]
+        return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", keyed_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    told_apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """``join_on`` for rows in which one key may be very common, and a table with few rows per key.
 
-    If the table is too large to broadcast, one pass over the keys finds the hot ones. Their rows are
-    salted over all tasks, and their rows of the table are repeated for every salt. Where ``rows`` are
-    costly to compute, ``keyed_like`` gives cheaper rows with much the same keys for that pass.
+    If the table is too large to broadcast, the rows of hot keys are dealt over all tasks, and their
+    rows of the table are repeated for each. Where ``rows`` are costly to compute, pass ``hot`` keys
+    that were counted in their source; they may cover only some of the key columns.
+
+    Spark cannot move filters past the dealing. It can if the rows are hashed instead, by the columns
+    that they are ``told_apart_by``. Those must be exactly the same when a lost task is run again.
     """
     if how in _KEEPING_RIGHT:
         raise ValueError(f"A lookup keeps no unmatched rows of its table, so it cannot be a {how} join.")
-    hot = [] if fits_broadcast(table) else _hot_key_hashes(rows if keyed_like is None else keyed_like, keys)
-    if not hot:
+    names, hot = _right_names(keys), hot or HotKeys(keys, rows)
+    if fits_broadcast(table) or not hot.counts:
         return join_on(rows, table, keys, how)
-    names, n_salts = _right_names(keys), shuffle_tasks(rows.sparkSession)
-    spread = _row_hash(rows, by_partition=keyed_like is None)
-    types = dict(rows.dtypes)
-    is_hot_row = F.xxhash64(*map(quoted, names)).isin(hot)
-    is_hot_entry = F.xxhash64(*[F.col(quoted(name)).try_cast(types[key]) for key, name in names.items()]).isin(hot)
-    salt = F.when(is_hot_row, F.pmod(spread, n_salts)).otherwise(0)
+    n_salts, types = shuffle_tasks(rows.sparkSession), dict(rows.dtypes)
+    is_hot_entry = hot.is_hot([F.col(quoted(names[key])).try_cast(types[key]) for key in hot.keys])
+    numbered = rows.withColumn("_turn", F.hash(*map(quoted, told_apart_by))) if told_apart_by else _in_turns(rows)
+    salt = F.when(hot.is_hot(), F.pmod("_turn", n_salts)).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot_entry, n_salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
-    return join_on(*salted, {**names, "_salt": "_salt"}, how).drop("_salt")
+    salted = numbered.withColumn("_salt", salt), table.withColumn("_salt", F.explode(salts))
+    return join_on(*salted, {**names, "_salt": "_salt"}, how).drop("_salt", "_turn")
 
 
-def _row_hash(rows: DataFrame, by_partition: bool) -> Column:
-    """A hash that, unlike a random number, is the same when a lost task is run again.
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_left", "_right")
+) -> DataFrame:
+    """A full ``join_on`` in which a key may be common on both sides, as null often is.
 
-    The partition number tells exact copies apart, but Spark cannot move filters past it. It is
-    therefore left out above a costly plan.
+    The pairs of a hot key are made on a square grid of tasks. Each left row goes to one row of the
+    grid and each right row to one column, so every pair meets exactly once.
     """
-    exact = [quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "date")]
-    return F.hash(F.spark_partition_id() if by_partition else F.lit(0), *exact)
+    hot = HotKeys(keys, left, right)
+    if not hot.counts:
+        return join_on(left, right, keys, "full", suffixes)
+    size, has_partners = math.isqrt(shuffle_tasks(left.sparkSession) - 1) + 1, hot.is_hot(on_all_sides=True)
+    own, other = F.pmod("_turn", size), F.col("_other")
+    others = F.explode(F.sequence(F.lit(0), F.when(has_partners, size - 1).otherwise(0)))
+    alone = F.when(hot.is_hot(), F.pmod("_turn", size * size)).otherwise(0)
+
+    def on_grid(rows: DataFrame, marker: str, cell: Column) -> DataFrame:
+        placed = {"_cell": F.when(has_partners, cell).otherwise(alone), marker: F.lit(True)}
+        return _in_turns(rows).withColumn("_other", others).withColumns(placed).drop("_turn", "_other")
 
+    sides = on_grid(left, "_in_left", own * size + other), on_grid(right, "_in_right", other * size + own)
+    joined = join_on(*sides, [*keys, "_cell"], "full", suffixes)
+    return joined.where(~has_partners | F.expr("_in_left AND _in_right")).drop("_cell", "_in_left", "_in_right")
 
-def _hot_key_hashes(rows: DataFrame, keys: Iterable[str]) -> list[int]:
-    """The hashes of the keys that have more rows than an even share of a shuffle."""
-    counts = rows.select(F.xxhash64(*map(quoted, keys)).alias("key")).rollup("key").count()
-    largest = dict(counts.where(F.col("count") > _MIN_HOT_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    share = largest.pop(None, 0) / shuffle_tasks(rows.sparkSession)
-    return [key for key, count in largest.items() if count > share]
+
+def _in_turns(rows: DataFrame) -> DataFrame:
+    """Number each task's rows from a start of its own, as ``_turn``, which tells even exact copies apart.
+
+    They are sorted first, so that a task that is run again numbers them alike. Floating-point
+    columns come last in that order, because their last bits may vary.
+    """
+    types = {quoted(name): kind for name, kind in rows.dtypes if "map<" not in kind}
+    inexact = [name for name, kind in types.items() if "double" in kind or "float" in kind]
+    exact = [name for name in types if name not in inexact]
+    ordered = rows.sortWithinPartitions(F.xxhash64(F.lit(0), *exact), *exact, *inexact)
+    return ordered.withColumn("_turn", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

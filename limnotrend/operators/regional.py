@@ -8,23 +8,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from limnotrend.cluster import materialise, spread_work
-from limnotrend.functions.expressions import let
 from limnotrend.functions.significance import kendall_p_value, significance_stars
 from limnotrend.kernels.batches import SeriesBatch, to_lists
 from limnotrend.kernels.slopes import MIN_BLOCK_POINTS, Blocks, histogram, pooled_score, pooled_slopes
 from limnotrend.operators.joins import join_on, look_up, with_group_values
 from limnotrend.operators.kendall import OK, series_to_test
-from limnotrend.operators.series import POINTS, field
+from limnotrend.operators.series import POINTS, field, split_series
 
 # About how many slopes the stations of one shard give: 8 MB in a task.
 SHARD_PAIRS = 1_000_000
-# A very long series is thinned chunk by chunk, so the stride must suit a chunk rather than the whole series.
-_THINNED_AT_ONCE = 20_000
 
 _SHARD_SCORES = pa.struct(
     [("statistic", pa.int64()), ("variance", pa.float64()), ("low", pa.float64()), ("high", pa.float64())]
@@ -68,7 +65,39 @@ def regional_kendall(
     every pass over the shards narrows that range some thousandfold until it is exact.
     """
     keys = list(dict.fromkeys([*region, *station]))
-    stations = materialise(series_to_test(rows, keys, time, value), "stations")
+    regions = _pooled(series_to_test(rows, keys, time, value), region, keys, shard_pairs)
+    return regions.withColumn("p_value", kendall_p_value(F.col("statistic"), F.col("variance"))).select(
+        *region,
+        "n_blocks",
+        "n_skipped",
+        "statistic",
+        "p_value",
+        "slope",
+        F.expr("statistic / _pairs AS tau"),
+        significance_stars(F.col("p_value")).alias("stars"),
+    )
+
+
+def pooled_slope(
+    series: DataFrame,
+    region: Sequence[str],
+    time: str = "year",
+    block: str = "month",
+    value: str = "value",
+    shard_pairs: int = SHARD_PAIRS,
+) -> DataFrame:
+    """The exact median ``slope`` of all ``n_pairs`` within-block slopes of a region's series, and ``n_blocks``."""
+    blocks = split_series(series, block)
+    keys = [name for name in blocks.columns if name != POINTS]
+    points, size = F.arrays_zip(field(time).alias(time), field(value).alias(value)), F.size(POINTS).cast("long")
+    usable = blocks.where(size >= MIN_BLOCK_POINTS).withColumns({POINTS: points, "n": size, "status": F.lit(OK)})
+    regions = _pooled(usable, region, keys, shard_pairs)
+    return regions.select(*region, "n_blocks", F.col("_pairs").alias("n_pairs"), "slope")
+
+
+def _pooled(stations: DataFrame, region: Sequence[str], keys: Sequence[str], shard_pairs: int) -> DataFrame:
+    """One row per region, with its stations' summed counts and scores and their median ``slope``."""
+    stations = materialise(stations, "stations")
     shards = materialise(_scored_shards(stations, region, keys, shard_pairs), "shards")
     regions = shards.groupBy(*region).agg(
         *[F.sum(name).alias(name) for name in ("n_blocks", "n_skipped", "_pairs")],
@@ -79,17 +108,7 @@ def regional_kendall(
     while not (undecided := regions.where("NOT _middle.exact AND _middle.low < _middle.high")).isEmpty():
         narrowed = join_on(regions, _narrow(shards, undecided, region), region)
         regions = materialise(narrowed.withColumn("_middle", F.coalesce("_next", "_middle")).drop("_next"), "regions")
-
-    return regions.withColumn("p_value", kendall_p_value(F.col("statistic"), F.col("variance"))).select(
-        *region,
-        "n_blocks",
-        "n_skipped",
-        "statistic",
-        "p_value",
-        F.expr("(_middle.low + _middle.high) / 2 AS slope"),
-        F.expr("statistic / _pairs AS tau"),
-        significance_stars(F.col("p_value")).alias("stars"),
-    )
+    return regions.withColumn("slope", F.expr("(_middle.low + _middle.high) / 2"))
 
 
 def _scored_shards(stations: DataFrame, region: Sequence[str], keys: Sequence[str], shard_pairs: int) -> DataFrame:
@@ -132,54 +151,3 @@ def _narrow(shards: DataFrame, regions: DataFrame, region: Sequence[str]) -> Dat
     inside = F.expr("named_struct('low', _first._low, 'high', _first._high, 'exact', false)")
     between = F.expr("named_struct('low', _first._high, 'high', _second._low, 'exact', true)")
     return middle.select(*region, F.when(F.expr("_first = _second"), inside).otherwise(between).alias("_next"))
-
-
-def _thinned(fields: np.ndarray, stride: int) -> np.ndarray:
-    return np.concatenate([np.sort(chunk)[stride // 2 :: stride] for chunk in Blocks.by_label(*fields).slopes()])
-
-
-def _thin_batch(series: pa.Array, strides: pa.Array) -> pa.Array:
-    return pa.array(list(map(_thinned, SeriesBatch(series).each(), strides.to_pylist())), pa.list_(pa.float64()))
-
-
-def _block_sizes(labels: Column) -> Column:
-    """The number of points in each block of a series that is long enough to count."""
-
-    def sizes(each: Column) -> Column:
-        return F.transform(F.array_distinct(each), lambda label: F.size(each) - F.size(F.array_remove(each, label)))
-
-    return F.filter(let(labels, sizes), lambda size: size >= MIN_BLOCK_POINTS)
-
-
-def approx_pooled_slope(
-    series: DataFrame,
-    region: Sequence[str],
-    time: str = "year",
-    block: str = "month",
-    value: str = "value",
-    rank_error: float = 0.005,
-) -> DataFrame:
-    """Estimate the median of all within-block slopes of a region's series, deriving the slopes only once.
-
-    Each series passes on every k-th of its sorted slopes. With the same k throughout a region they
-    weigh alike in Spark's mergeable quantile sketch. Nothing is random: thinning moves the rank by
-    at most 0.6 of ``rank_error`` and the sketch by a tenth. ``n_blocks`` and ``n_pairs`` are exact.
-    """
-    points = F.arrays_zip(field(time), field(value), field(block)).alias(POINTS)
-    counted = series.select(*region, points, _block_sizes(field(block)).alias("_sizes")).selectExpr(
-        "*", "size(_sizes) AS _blocks", "aggregate(_sizes, 0L, (total, n) -> total + n * (n - 1L) DIV 2) AS _pairs"
-    )
-    counted = materialise(counted, "series").where("_blocks > 0")
-    typical_pairs = F.avg(F.least("_pairs", F.lit(_THINNED_AT_ONCE)))
-    totals = counted.groupBy(*region).agg(
-        F.sum("_blocks").alias("n_blocks"),
-        F.sum("_pairs").alias("n_pairs"),
-        F.greatest(F.floor(typical_pairs * 0.8 * rank_error), F.lit(1)).alias("_stride"),
-    )
-    thinned = F.arrow_udf(_thin_batch, "array<double>")(POINTS, "_stride")
-    return (
-        look_up(counted, totals, region)
-        .select(*region, "n_blocks", "n_pairs", F.explode_outer(thinned).alias("slope"))
-        .groupBy(*region, "n_blocks", "n_pairs")
-        .agg(F.percentile_approx("slope", 0.5, round(10 / rank_error)).alias("slope"))
-    )

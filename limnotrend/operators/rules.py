@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.operators.joins import join_on, look_up, with_group_values
+from limnotrend.operators.joins import HotKeys, join_on, look_up, with_group_values
 
 
 def apply_rules(
@@ -14,7 +14,8 @@ def apply_rules(
     key: str,
     rewrites: Mapping[str, str],
     lists: Sequence[str] = (),
-    keyed_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
+    told_apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply the rules whose old value equals ``key``. ``rewrites`` names the rule set for each column to overwrite.
 
@@ -22,7 +23,7 @@ def apply_rules(
     followed. Of several rules for one old value, the first that has a new value wins. Each rule set
     in ``lists`` adds a boolean column of its name that says whether the key is listed there.
 
-    All sets share one ``look_up``, which ``keyed_like`` is passed on to.
+    All sets share one ``look_up``, which the last two arguments are passed on to.
     """
     rule_set = F.col("rule_set")
     new_values = {column: f"_new_{number}" for number, column in enumerate(rewrites)}
@@ -36,7 +37,7 @@ def apply_rules(
     )
     outcomes = {column: F.coalesce(new, column) for column, new in new_values.items()}
     outcomes |= {name: F.coalesce(name, F.lit(False)) for name in lists}
-    matched = look_up(rows, by_old_value, {key: "old_value"}, keyed_like=keyed_like)
+    matched = look_up(rows, by_old_value, {key: "old_value"}, hot=hot, told_apart_by=told_apart_by)
     return matched.withColumns(outcomes).drop(*new_values.values())
 
 
@@ -44,14 +45,14 @@ def _value_in_effect(considered: Column) -> Column:
     return F.min_by("new_value", F.when(considered & F.isnotnull("new_value"), F.col("rule_no")))
 
 
-def rewrite(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
+def rewrite(rows: DataFrame, rules: DataFrame, column: str, rule_set: str, hot: HotKeys | None = None) -> DataFrame:
     """Replace old ids or names in one column."""
-    return apply_rules(rows, rules, column, {column: rule_set})
+    return apply_rules(rows, rules, column, {column: rule_set}, hot=hot)
 
 
-def mark_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:
+def mark_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str, hot: HotKeys | None = None) -> DataFrame:
     """Add a boolean column, named after the rule set, that says whether the value is on its list."""
-    return apply_rules(rows, rules, column, {}, [rule_set])
+    return apply_rules(rows, rules, column, {}, [rule_set], hot)
 
 
 def drop_listed(rows: DataFrame, rules: DataFrame, column: str, rule_set: str) -> DataFrame:

@@ -41,12 +41,14 @@ def mean_series(
     variables: Sequence[str],
     balance: str | None = None,
     weight: str | None = None,
+    zero_below: float = 0.0,
 ) -> DataFrame:
     """Average wide samples into one series per site and ``variable``, with points (*steps, value, n).
 
     With ``balance``, such as a season, the value is the mean of that column's group means, so a
     densely sampled summer weighs no more than a single winter visit. ``weight`` says how many
-    samples a row stands for. All variables travel through the shuffles side by side and part at the end.
+    samples a row stands for. A mean of a magnitude under ``zero_below`` is taken for the noise of
+    terms that cancel. All variables travel through the shuffles side by side and part at the end.
     """
     factor = quoted(weight) if weight else "1L"
     means = _aggregate(
@@ -69,7 +71,7 @@ def mean_series(
         F.filter(POINTS, lambda point: is_finite(point["_means"][position])),
         lambda point: F.struct(
             *[point[step].alias(step) for step in steps],
-            flush_to_zero(point["_means"][position]).alias("value"),
+            flush_to_zero(point["_means"][position], zero_below).alias("value"),
             point["_counts"][position].alias("n"),
         ),
     )

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import let
 from limnotrend.operators.copies import COPIES
+from limnotrend.operators.joins import look_up
+
+_FEW_VERSIONS = 16
 
 
 def merge_agreeing_rows(rows: DataFrame, sample: Sequence[str], results: str, source: str) -> DataFrame:
@@ -17,15 +21,17 @@ def merge_agreeing_rows(rows: DataFrame, sample: Sequence[str], results: str, so
     joins the first earlier one that it agrees with, or else stays apart as a conflicting version.
     ``copies`` is the most that any one source holds, as in ``count_copies``.
 
-    Copies are counted before anything is gathered, so a task sees only the distinct versions of one sample.
+    Copies are counted before anything is gathered. Rows can only merge if they agree on the measures
+    that all sheets of their sample have, so a sample with many versions, such as the one of all rows
+    with blank metadata, is split by those values and spread over the tasks.
     """
     entries = F.sort_array(F.map_entries(results)).alias("_entries")
+    counted = rows.groupBy(*sample, entries, source).count().groupBy(*sample, "_entries")
+    distinct = materialise(counted.agg(F.min(source).alias("_source"), F.max("count").alias(COPIES)), "versions")
+    deciding = F.filter("_entries", lambda entry: F.array_contains("_shared", entry["key"]))
     versions = (
-        rows.groupBy(*sample, entries, source)
-        .count()
-        .groupBy(*sample, "_entries")
-        .agg(F.min(source).alias("_source"), F.max("count").alias(COPIES))
-        .groupBy(*sample)
+        look_up(distinct, _shared_measures(distinct, sample), sample)
+        .groupBy(*sample, deciding)
         .agg(F.sort_array(F.collect_list(F.struct("_source", "_entries", COPIES))).alias("_versions"))
     )
     in_order = F.transform("_versions", lambda row: _version(F.map_from_entries(row["_entries"]), row[COPIES]))
@@ -33,6 +39,16 @@ def merge_agreeing_rows(rows: DataFrame, sample: Sequence[str], results: str, so
     return versions.select(*sample, F.inline(merged)).withColumnRenamed("results", results)
 
 
+def _shared_measures(versions: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """For each sample with many versions, the measures that are ``_shared`` by all of them."""
+    # The null measure, which every version gets, counts the versions.
+    measures = F.explode(F.array_append(F.col("_entries")["key"], F.lit(None).cast("string"))).alias("measure")
+    counts = versions.select(*sample, measures).groupBy(*sample, "measure").count().groupBy(*sample)
+    samples = counts.agg(F.max("count").alias("_versions"), F.collect_list(F.struct("measure", "count")).alias("_all"))
+    shared = F.array_compact(F.filter("_all", lambda one: one["count"] == F.col("_versions"))["measure"])
+    return samples.where(F.col("_versions") > _FEW_VERSIONS).select(*sample, shared.alias("_shared"))
+
+
 def _version(results: Column, copies: Column) -> Column:
     return F.struct(results.alias("results"), copies.alias(COPIES))
 

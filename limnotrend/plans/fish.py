@@ -1,5 +1,6 @@
 """Fish surveys: net catches in lakes and electrofishing densities in rivers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +13,10 @@ from limnotrend.operators import custom, smoothing
 from limnotrend.operators.columns import apply_across
 from limnotrend.operators.joins import append_labelled
 from limnotrend.operators.kendall import as_published, mann_kendall_series
-from limnotrend.operators.periods import ACTIVE_FROM, keep_active_series, keep_long_periods, long_period_points
+from limnotrend.operators.periods import long_period_points
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.series import count_steps, mean_series, unnest_series
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import LAKE_FISH_MEASURES, RIVER_FISH_MEASURES, SITE, SITE_SERIES
 from limnotrend.sources.tables import read_table
@@ -60,72 +62,82 @@ def all_series(catches: DataFrame, fishery: Fishery) -> DataFrame:
     return mean_series(values, SITE, ["year"], fishery.measures)
 
 
-def annual_series(catches: DataFrame, fishery: Fishery, active_from: int = ACTIVE_FROM) -> DataFrame:
+def annual_series(catches: DataFrame, fishery: Fishery, method: Method = PUBLISHED) -> DataFrame:
     """The long periods of the series that are still being fished."""
-    return keep_active_series(keep_long_periods(all_series(catches, fishery)), active_from=active_from)
+    return method.long_and_active(all_series(catches, fishery))
 
 
-def fit_trends(catches: DataFrame, fishery: Fishery) -> DataFrame:
+def fit_trends(catches: DataFrame, fishery: Fishery, method: Method = PUBLISHED) -> DataFrame:
     """One smooth curve per screened series."""
-    return smoothing.smooth_trend(annual_series(catches, fishery))
+    return smoothing.smooth_trend(annual_series(catches, fishery, method))
 
 
-def run_tests(catches: DataFrame, fishery: Fishery) -> DataFrame:
-    """One test per screened series. Screening leaves none that is untestable, so there is no status."""
-    return as_published(mann_kendall_series(annual_series(catches, fishery))).drop("status")
+def run_tests(catches: DataFrame, fishery: Fishery, method: Method = PUBLISHED) -> DataFrame:
+    """One test per screened series. There is no status, as only very lax screening leaves one that is untestable."""
+    return as_published(mann_kendall_series(annual_series(catches, fishery, method))).drop("status")
 
 
-def lake_fish_annual(spark: SparkSession, input_dir: str) -> DataFrame:
+def _stored(run: Run, fishery: Fishery, kind: str, analyse: Callable[..., DataFrame]) -> DataFrame:
+    name = fishery.name
+    return run.table(f"{name}_{kind}", lambda: analyse(run.input(name), fishery, run.method), [name])
+
+
+def lake_fish_annual(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Reshape the lake fish catches to annual series, keeping those that are long, unbroken and still active."""
-    series = annual_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH)
+    series = annual_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH, method)
     return unnest_series(series.withColumn("n_years", count_steps()))
 
 
-def lake_fish_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_fish_trends(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the lake net catches to annual values, a smooth trend and residuals per site and variable."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("lake_fish_trends", lambda: fit_trends(run.input("lake_fish"), LAKE_FISH), ["lake_fish"])
+    return _stored(Run(spark, input_dir, output_dir, method), LAKE_FISH, "trends", fit_trends)
 
 
-def lake_fish_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_fish_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Find which lake fish series have a significant trend, and how steep it is."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("lake_fish_tests", lambda: run_tests(run.input("lake_fish"), LAKE_FISH), ["lake_fish"])
+    return _stored(Run(spark, input_dir, output_dir, method), LAKE_FISH, "tests", run_tests)
 
 
-def river_fish_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def river_fish_trends(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the river fish densities to annual values, a smooth trend and residuals. Zero counts as missing."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("river_fish_trends", lambda: fit_trends(run.input("river_fish"), RIVER_FISH), ["river_fish"])
+    return _stored(Run(spark, input_dir, output_dir, method), RIVER_FISH, "trends", fit_trends)
 
 
-def river_fish_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def river_fish_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Find which river fish series have a significant trend, and how steep it is. Zero counts as missing."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("river_fish_tests", lambda: run_tests(run.input("river_fish"), RIVER_FISH), ["river_fish"])
+    return _stored(Run(spark, input_dir, output_dir, method), RIVER_FISH, "tests", run_tests)
 
 
-def stack_fish_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def stack_fish_series(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Stack the observed and trend values of all fish series into the long table that charts are drawn from."""
-    trends = {fishery.name: fit_trends(read_table(spark, input_dir, fishery.name), fishery) for fishery in FISHERIES}
+    trends = {each.name: fit_trends(read_table(spark, input_dir, each.name), each, method) for each in FISHERIES}
     lines = append_labelled("theme", trends).withColumnRenamed("value", "observed")
     return to_long(lines, ["theme", *SITE_SERIES, "year"], ["observed", "trend"], "kind", "amount", keep_nulls=True)
 
 
-def flag_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+def flag_outliers(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Flag the annual lake fish values that lie far from their smooth trend, to be checked before publication."""
-    trends = fit_trends(read_table(spark, input_dir, "lake_fish"), LAKE_FISH)
+    trends = fit_trends(read_table(spark, input_dir, "lake_fish"), LAKE_FISH, method)
     return smoothing.flag_outliers(trends, SITE_SERIES).drop("n", "resid", "fit_status")
 
 
-def series_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def series_profile(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Explain for every lake fish series whether it is analysed, why not, and which model it gets."""
     series = all_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH)
-    kept = series.select(*SITE_SERIES, count_steps().alias("n_years"), long_period_points().alias("kept"))
+    kept_points = long_period_points(max_step=method.max_step, min_length=method.min_period_years)
+    kept = series.select(*SITE_SERIES, count_steps().alias("n_years"), kept_points.alias("kept"))
     kept_years, last_year, constant = F.count("year"), F.max("year"), agree(F.min("value"), F.max("value"))
     outcome = (
         F.when(kept_years == 0, "too_short")
-        .when(last_year < ACTIVE_FROM, "inactive")
+        .when(last_year < method.active_from, "inactive")
         .when(constant, "constant")
         .otherwise("smooth")
     )
@@ -155,10 +167,11 @@ def apply_per_series(
     input_dir: str,
     calculation: custom.Calculation = largest_jump,
     columns: str = "largest_jump double",
+    method: Method = PUBLISHED,
 ) -> DataFrame:
     """Run a calculation of your own on every lake fish series; by default, find its largest jump."""
-    series = annual_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH).withColumn("n", count_steps())
-    return custom.apply_per_series(series, calculation, columns)
+    series = annual_series(read_table(spark, input_dir, "lake_fish"), LAKE_FISH, method)
+    return custom.apply_per_series(series.withColumn("n", count_steps()), calculation, columns)
 
 
 def repeated_years(catches: DataFrame, fishery: Fishery) -> DataFrame:

@@ -1,44 +1,56 @@
 """The analyses, run straight from delivered workbooks and CSV files instead of stored tables."""
 
+import dataclasses
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.columns import with_missing_columns
 from limnotrend.operators.copies import repeat_rows
-from limnotrend.operators.joins import append_labelled
-from limnotrend.plans import ingest, release, themes
+from limnotrend.operators.joins import append, append_labelled, join_on, look_up
+from limnotrend.operators.series import unnest_series
+from limnotrend.plans import exports, ingest, lake_chemistry, phytoplankton, release, themes
 from limnotrend.plans.lake_sheets import samples_of
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources import headers, monitoring_sheets
-from limnotrend.sources.files import delivered_files_path, read_delivered_files
-from limnotrend.sources.schemas import DEPTHS, TABLES, TAXA_DEPTHS
+from limnotrend.sources.files import delivered_files_path
+from limnotrend.sources.schemas import RIVER_MEASURES, SITE_SERIES, TABLES
 from limnotrend.sources.tables import conform
 
 __all__ = [
     "lake_workbooks_to_samples",
+    "lake_workbooks_to_tests",
     "river_workbooks_to_tests",
     "load_workbooks_to_tests",
     "fish_files_to_tests",
+    "mouth_deliveries_to_status",
     "publish_release_from_files",
 ]
 
-_SHEET_LAYOUTS = {
+SCREENED_OUT = "screened_out"
+
+_LAKE_LAYOUTS = {
     "lake_chemistry": monitoring_sheets.LAKE_CHEMISTRY,
     "plankton_indices": monitoring_sheets.PLANKTON_INDICES,
     "plankton_taxa": monitoring_sheets.PLANKTON_TAXA,
-    "river_chemistry": monitoring_sheets.RIVER_CHEMISTRY,
 }
 
 
-def _land_sheets(run: Run, name: str) -> DataFrame:
-    files = read_delivered_files(run.spark, run.input_dir)
-    chunks = monitoring_sheets.read_monitoring_sheets(files, [_SHEET_LAYOUTS[name]])
-    titles = headers.CHEMISTRY | headers.PLANKTON
-    measures = {column: titles[column] for column in TABLES[name] if column in titles}
-    rows = monitoring_sheets.raw_samples(chunks, measures)
-    depths = dict(zip(DEPTHS, TAXA_DEPTHS, strict=True)) if name == "plankton_taxa" else {}
-    landed = run.land(f"delivered_{name}", rows)
-    return conform(landed.withColumnsRenamed({"file_name": "source_file", **depths}), name)
+def _land_lake_sheets(run: Run, name: str) -> DataFrame:
+    return run.table(f"folded_{name}", lambda: ingest.fold_sheets(run, name, _LAKE_LAYOUTS[name]))
+
+
+def _land_river_sheets(run: Run, name: str) -> DataFrame:
+    chunks = ingest.sheets_of(run, [monitoring_sheets.RIVER_CHEMISTRY])
+    rows = monitoring_sheets.raw_samples(chunks, {column: headers.CHEMISTRY[column] for column in RIVER_MEASURES})
+    return conform(run.land(f"delivered_{name}", rows).withColumnRenamed("file_name", "source_file"), name)
+
+
+def _land_mouth_lists(run: Run, name: str) -> DataFrame:
+    return ingest.land_csv(run, "mouth_lists").select(F.lit("mouth").alias("list_name"), "station_id", "station")
 
 
 def _land_catches(run: Run, name: str) -> DataFrame:
@@ -47,36 +59,84 @@ def _land_catches(run: Run, name: str) -> DataFrame:
     return with_missing_columns(in_order, TABLES[name])
 
 
-_LANDINGS = {
-    **dict.fromkeys(_SHEET_LAYOUTS, _land_sheets),
-    **dict.fromkeys(["lake_fish", "river_fish"], _land_catches),
-    "river_loads": lambda run, name: conform(ingest.land_loads(run), name),
-}
+def _land_loads(run: Run, name: str) -> DataFrame:
+    return conform(ingest.land_loads(run), name)
 
 
 class DeliveredRun(Run):
     """A run whose sample, load and fish tables are landed from the delivered files when they are first needed.
 
-    The hand-kept tables, such as ``corrections``, are still read from the input folder.
+    The hand-kept tables, such as ``corrections``, are still read from the input folder. Delivered
+    lists of river mouths are added to the hand-kept one.
     """
 
+    has_folded_sheets = True
+    landings = {
+        **dict.fromkeys(_LAKE_LAYOUTS, _land_lake_sheets),
+        **dict.fromkeys(["lake_fish", "river_fish"], _land_catches),
+        "river_chemistry": _land_river_sheets,
+        "river_loads": _land_loads,
+        "station_lists": _land_mouth_lists,
+    }
+    # The tables whose stored rows count as well.
+    extended = ("station_lists",)
+
     def load_input(self, name: str) -> DataFrame:
         """Land a table that comes in files, or read one that does not."""
-        return _LANDINGS[name](self, name) if name in _LANDINGS else super().load_input(name)
+        landed = [self.landings[name](self, name)] if name in self.landings else []
+        return append([super().load_input(name), *landed]) if self._is_stored(name) else landed[0]
+
+    def input_paths(self, name: str) -> Sequence[str]:
+        """The delivered files count for a table that comes in them."""
+        files = [delivered_files_path(self.spark, self.input_dir)] if name in self.landings else []
+        return [*super().input_paths(name), *files] if self._is_stored(name) else files
+
+    def _is_stored(self, name: str) -> bool:
+        return name in self.extended or name not in self.landings
+
 
-    def input_path(self, name: str) -> str:
-        """The delivered files for a table that comes in them."""
-        return delivered_files_path(self.spark, self.input_dir) if name in _LANDINGS else super().input_path(name)
+class _ExtendedMouthRun(DeliveredRun):
+    extended = ("station_lists", "river_loads")
 
 
-def lake_workbooks_to_samples(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_workbooks_to_samples(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Merge the delivered lake chemistry and plankton workbooks into the cleaned sample table."""
-    return repeat_rows(samples_of(DeliveredRun(spark, input_dir, output_dir)))
+    return repeat_rows(samples_of(DeliveredRun(spark, input_dir, output_dir, method)))
 
 
-def river_workbooks_to_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _beside_all_series(tests: DataFrame, unscreened: DataFrame) -> DataFrame:
+    """Every series with its number of observations and the mean of its annual values, beside its test if any."""
+    keys = [*SITE_SERIES, "regional"]
+    summaries = F.sum("n").alias("n_observations"), flush_to_zero(F.avg("value")).alias("mean_value")
+    listed = unnest_series(unscreened).groupBy(*keys).agg(*summaries)
+    return join_on(listed, tests, keys).fillna({"n": 0, "status": SCREENED_OUT})
+
+
+def lake_workbooks_to_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
+    """Run the lake chemistry and phytoplankton trend tests straight from the delivered workbooks.
+
+    Sheets with different measures are merged first, so a resent sample counts once. A series that is
+    too short or ended too early to be tested is still listed, as ``screened_out``.
+    """
+    run = DeliveredRun(spark, input_dir, output_dir, method)
+    samples, unscreened = samples_of(run), dataclasses.replace(method, min_period_years=1, active_from=-(2**31))
+    series = [
+        (themes.LAKE_CHEMISTRY, lake_chemistry.annual_series(samples, unscreened)),
+        (themes.LAKE_PHYTOPLANKTON, phytoplankton.summer_series(samples, unscreened)),
+    ]
+    tests = {theme.name: _beside_all_series(theme.tests(run), every_series) for theme, every_series in series}
+    return run.table("delivered_lake_tests", lambda: append_labelled("theme", tests))
+
+
+def river_workbooks_to_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Run the river chemistry trend tests straight from the delivered workbooks."""
-    run = DeliveredRun(spark, input_dir, output_dir)
+    run = DeliveredRun(spark, input_dir, output_dir, method)
     return run.table("delivered_river_chemistry_tests", lambda: themes.RIVER_CHEMISTRY.tests(run))
 
 
@@ -86,14 +146,32 @@ def load_workbooks_to_tests(spark: SparkSession, input_dir: str, output_dir: str
     return run.table("delivered_river_load_tests", lambda: themes.RIVER_MOUTH_LOAD.tests(run))
 
 
-def fish_files_to_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def fish_files_to_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Run the lake and river fish trend tests straight from the delivered CSV files."""
-    run = DeliveredRun(spark, input_dir, output_dir)
+    run = DeliveredRun(spark, input_dir, output_dir, method)
     run.inputs([theme.name for theme in themes.FISH_THEMES])
     tests = {theme.name: theme.tests(run) for theme in themes.FISH_THEMES}
     return run.table("delivered_fish_tests", lambda: append_labelled("theme", tests))
 
 
-def publish_release_from_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def mouth_deliveries_to_status(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the river-mouth status of stored and delivered loads, under the ids of stored and delivered lists.
+
+    The result also shows what to mend: its ``listing`` is ``unlisted`` for a station that no list has,
+    and ``no_loads`` on added, unpublished rows for the list entries that match no station.
+    """
+    run, theme = _ExtendedMouthRun(spark, input_dir, output_dir), themes.RIVER_MOUTH_LOAD
+    status, entries = exports.publish_theme(run, exports.STATUS, theme), theme.ids(run).distinct()
+    listed = entries.select("station", F.lit("listed").alias("listing")).distinct()
+    unused = look_up(entries, status.select("station").distinct(), ["station"], "anti")
+    unused = unused.withColumns({"category": F.lit(theme.category), "listing": F.lit("no_loads")})
+    return append([look_up(status, listed, ["station"]).fillna({"listing": "unlisted"}), unused])
+
+
+def publish_release_from_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Publish the whole yearly release straight from the delivered files, and return its manifest."""
-    return release.publish_release(DeliveredRun(spark, input_dir, output_dir, made_from=release.INPUTS))
+    return release.publish_release(DeliveredRun(spark, input_dir, output_dir, method, made_from=release.INPUTS))

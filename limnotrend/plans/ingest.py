@@ -8,13 +8,14 @@ job's table, with its reason.
 import re
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.operators.columns import unpack_array
-from limnotrend.operators.copies import COPIES, repeat_rows
+from limnotrend.operators.copies import repeat_rows
 from limnotrend.operators.sheets import merge_agreeing_rows
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources import headers, metadata_types, monitoring_sheets
 from limnotrend.sources.files import read_delivered_files
@@ -47,7 +48,6 @@ CSV_DELIVERIES = {
 LOADS_FOLDER = "rivers/loads"
 TEXT_EXPORT_FOLDER = "legacy"
 TEXT_EXPORT_FIRST_MEASURE = 26
-MAX_WIDE_COLUMNS = 2000
 
 _PROVENANCE = ["folder", "file_name", "rejected_text"]
 
@@ -65,6 +65,22 @@ def land_loads(run: Run) -> DataFrame:
     return run.land("delivered_river_loads", rows).drop(*_PROVENANCE)
 
 
+def sheets_of(run: Run, layouts: Sequence[SheetLayout]) -> DataFrame:
+    """The chunks of the delivered sheets with these layouts. No other folder is read."""
+    files = read_delivered_files(run.spark, run.input_dir, [layout.folder for layout in layouts])
+    return read_monitoring_sheets(files, layouts)
+
+
+def fold_sheets(run: Run, name: str, layout: SheetLayout) -> DataFrame:
+    """Land a folder's sheets as ``delivered_<name>``, and merge the rows that agree on the measures they share.
+
+    Each row has its metadata, its cleaned ``results`` by header, and its ``copies``.
+    """
+    rows = monitoring_sheets.samples_with_own_measures(sheets_of(run, [layout]), run.method.keep_doubtful)
+    sample = [*headers.SAMPLE, "regional", "other_metadata"]
+    return merge_agreeing_rows(run.land(f"delivered_{name}", rows), sample, "results", "file_id")
+
+
 def column_names(titles: Sequence[str], usual: Mapping[str, str], taken: Collection[str]) -> dict[str, str]:
     """A distinct plain column name for each header: the usual name if it has one, else one made from its words."""
     columns = {name: title for name, title in usual.items() if title in titles}
@@ -76,14 +92,6 @@ def column_names(titles: Sequence[str], usual: Mapping[str, str], taken: Collect
     return columns
 
 
-def _wide_columns(found: DataFrame) -> list[Row]:
-    """The rows that describe the columns of a wide table, which its plan needs to know."""
-    rows = found.take(MAX_WIDE_COLUMNS + 1)
-    if len(rows) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"The sheets have over {MAX_WIDE_COLUMNS} different headers; land them in long form.")
-    return rows
-
-
 def scan_workbooks(
     spark: SparkSession,
     input_dir: str,
@@ -100,18 +108,19 @@ def import_monitoring_workbooks(
     input_dir: str,
     output_dir: str | None = None,
     layouts: Sequence[SheetLayout] = monitoring_sheets.LAYOUTS,
-    keep_doubtful: bool = False,
+    method: Method = PUBLISHED,
 ) -> DataFrame:
     """Land the chemistry and plankton workbooks, whatever measures each has, as one table of cleaned values."""
-    chunks = read_monitoring_sheets(read_delivered_files(spark, input_dir), layouts)
-    values = monitoring_sheets.measurements(chunks, keep_doubtful)
-    return Run(spark, input_dir, output_dir).land("delivered_measurements", values).drop(*_PROVENANCE)
+    run = Run(spark, input_dir, output_dir, method)
+    values = monitoring_sheets.measurements(sheets_of(run, layouts), method.keep_doubtful)
+    return run.land("delivered_measurements", values).drop(*_PROVENANCE)
 
 
 def infer_metadata_types(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Guess the type of every metadata column of every delivered sheet, and show where the files disagree."""
-    guesses = metadata_types.guess_metadata_types(read_monitoring_sheets(read_delivered_files(spark, input_dir)))
-    stored = Run(spark, input_dir, output_dir).table("metadata_types", lambda: guesses)
+    run = Run(spark, input_dir, output_dir)
+    guesses = metadata_types.guess_metadata_types(sheets_of(run, monitoring_sheets.LAYOUTS))
+    stored = run.table("metadata_types", lambda: guesses)
     return metadata_types.flag_type_clashes(stored).drop("folder")
 
 
@@ -121,13 +130,17 @@ def import_typed_metadata(
     output_dir: str | None = None,
     layout: SheetLayout = monitoring_sheets.LAKE_CHEMISTRY,
 ) -> DataFrame:
-    """Land all metadata columns of a folder's sheets, each with the narrowest type that fits it in every file."""
-    chunks = materialise(read_monitoring_sheets(read_delivered_files(spark, input_dir), [layout]), "sheets")
-    types = dict(_wide_columns(metadata_types.common_metadata_types(chunks)))
+    """Land all metadata columns of a folder's sheets, each with the narrowest type that fits it in every file.
+
+    The layout says how many metadata columns a sheet has. That many of the most widespread headers get
+    a column, and values under any others are kept as text in the map ``other_metadata``.
+    """
+    run = Run(spark, input_dir, output_dir)
+    chunks = materialise(sheets_of(run, [layout]), "sheets")
+    types = metadata_types.common_metadata_types(chunks, layout.first_measure - 1)
     usual = {name: title.lower() for name, title in headers.SAMPLE.items()}
-    titles = column_names(list(types), usual, [*ROW_ADDRESS, REASON])
-    rows = metadata_types.typed_metadata(chunks, titles, types)
-    return Run(spark, input_dir, output_dir).land("delivered_metadata", rows).drop(*_PROVENANCE)
+    titles = column_names(list(types), usual, [*ROW_ADDRESS, REASON, "other_metadata"])
+    return run.land("delivered_metadata", metadata_types.typed_metadata(chunks, titles, types)).drop(*_PROVENANCE)
 
 
 def merge_unequal_sheets(
@@ -135,23 +148,22 @@ def merge_unequal_sheets(
     input_dir: str,
     output_dir: str | None = None,
     layout: SheetLayout = monitoring_sheets.LAKE_CHEMISTRY,
+    measures: Mapping[str, str] = headers.CHEMISTRY,
+    method: Method = PUBLISHED,
 ) -> DataFrame:
-    """Fold a folder of sheets with different measures into one wide table with a column for every measure found.
+    """Fold a folder of sheets with different measures into one wide table.
 
     Rows merge if they have the same metadata and agree on the measures that both their sheets have.
     Conflicting rows stay apart, and replicates inside one file stay. As in the lake samples, the kind
-    of programme is part of the metadata. The default folder is lake chemistry.
+    of programme is part of the metadata. ``measures`` maps the table's columns to their headers, and
+    all other results are kept by header in the map ``other_measures``. The default is lake chemistry.
     """
-    run = Run(spark, input_dir, output_dir)
-    chunks = read_monitoring_sheets(read_delivered_files(spark, input_dir), [layout])
-    rows = run.land("delivered_sheets", monitoring_sheets.samples_with_own_measures(chunks))
-    found = _wide_columns(rows.select(F.explode(F.map_keys("results"))).distinct())
-    sample = [*headers.SAMPLE, "regional", "other_metadata"]
-    usual = headers.CHEMISTRY | headers.PLANKTON
-    titles = column_names([title for (title,) in found], usual, [*sample, "results", COPIES])
-    merged = merge_agreeing_rows(rows, sample, "results", "file_id")
-    values = F.transform(F.lit(list(titles.values())).cast("array<string>"), lambda title: F.col("results")[title])
-    wide = unpack_array(merged.withColumn("results", values), "results", list(titles))
+    run, titles = Run(spark, input_dir, output_dir, method), list(measures.values())
+    parts = {
+        "other_measures": F.map_filter("results", lambda title, value: ~title.isin(titles) & value.isNotNull()),
+        "results": F.transform(F.lit(titles).cast("array<string>"), lambda title: F.col("results")[title]),
+    }
+    wide = unpack_array(fold_sheets(run, "sheets", layout).withColumns(parts), "results", list(measures))
     return repeat_rows(run.table("merged_sheets", lambda: wide))
 
 

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.functions.dates import is_dated, season, season_year
-from limnotrend.functions.numeric import round_significant
+from limnotrend.functions.numeric import CANCELLED, round_significant
 from limnotrend.functions.significance import trend_direction
 from limnotrend.operators import regression
 from limnotrend.operators.columns import blank_where
 from limnotrend.operators.copies import COPIES, repeat_rows, top_per_key
 from limnotrend.operators.depths import mark_layers
 from limnotrend.operators.kendall import as_published, mann_kendall_series
-from limnotrend.operators.periods import keep_long_periods
 from limnotrend.operators.reshape import to_long, to_wide
 from limnotrend.operators.series import count_steps, mean_series, split_series, unnest_series
 from limnotrend.operators.smoothing import smooth_trend
 from limnotrend.plans.chemistry import LAKE_VARIABLES, SURFACE_VARIABLES, harmonise_methods
 from limnotrend.plans.lake_sheets import INPUTS, samples_of
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import SITE, SITE_SERIES, VISIT
 
@@ -33,25 +33,26 @@ __all__ = [
 _OBSERVATION = ["sample_id", "site_id", "station_id", *VISIT, "sample_year", "sample_month", "regional", "max_depth"]
 
 
-def layered_samples(samples: DataFrame) -> DataFrame:
+def layered_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The surface and bottom samples of each visit, each holding only the variables that its layer is used for."""
-    chosen = mark_layers(harmonise_methods(samples).selectExpr(*_OBSERVATION, *LAKE_VARIABLES, COPIES), VISIT)
+    harmonised = harmonise_methods(samples, method.silicon_factor)
+    chosen = mark_layers(harmonised.selectExpr(*_OBSERVATION, *LAKE_VARIABLES, COPIES), VISIT)
     surface_only = blank_where(chosen, ~F.col("is_surface"), SURFACE_VARIABLES)
     return blank_where(surface_only, ~F.col("is_bottom"), ["oxygen"])
 
 
-def seasonal_samples(samples: DataFrame) -> DataFrame:
+def seasonal_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The layered samples that can be dated, with their ``season`` and that season's ``year``."""
     year, month = F.col("sample_year"), F.col("sample_month")
-    dated = layered_samples(samples).where(is_dated(season_year(year, month), month))
+    dated = layered_samples(samples, method).where(is_dated(season_year(year, month), month))
     return dated.withColumns({"year": season_year(year, month), "season": season(month)})
 
 
-def annual_series(samples: DataFrame) -> DataFrame:
+def annual_series(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The long periods of every series, with one point per year and kind of programme."""
-    steps = ["year", "regional"]
-    series = mean_series(seasonal_samples(samples), SITE, steps, LAKE_VARIABLES, balance="season", weight=COPIES)
-    return keep_long_periods(series)
+    dated, steps = seasonal_samples(samples, method), ["year", "regional"]
+    series = mean_series(dated, SITE, steps, LAKE_VARIABLES, balance="season", weight=COPIES, zero_below=CANCELLED)
+    return method.long_periods(series)
 
 
 def fit_trends(series: DataFrame) -> DataFrame:
@@ -67,49 +68,61 @@ def run_tests(series: DataFrame) -> DataFrame:
 
 def series_of(run: Run) -> DataFrame:
     """The annual series of a run's lake samples."""
-    return run.step("lake_chemistry_points", lambda: annual_series(samples_of(run)))
+    return run.step("lake_chemistry_points", lambda: annual_series(samples_of(run), run.method))
 
 
-def lake_observations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_observations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """List the harmonised surface and bottom observations of every lake visit, one row per variable."""
-    samples = repeat_rows(layered_samples(samples_of(Run(spark, input_dir, output_dir))))
+    samples = repeat_rows(layered_samples(samples_of(Run(spark, input_dir, output_dir, method)), method))
     return to_long(samples, _OBSERVATION, LAKE_VARIABLES)
 
 
-def lake_chemistry_annual(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_chemistry_annual(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Compute the annual lake chemistry values of long periods, with every sampled season weighing the same."""
-    return unnest_series(series_of(Run(spark, input_dir, output_dir)).withColumn("n_years", count_steps()))
+    return unnest_series(series_of(Run(spark, input_dir, output_dir, method)).withColumn("n_years", count_steps()))
 
 
-def lake_chemistry_wide(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_chemistry_wide(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Lay the annual lake chemistry values out with one column per variable."""
-    annual = unnest_series(series_of(Run(spark, input_dir, output_dir)))
+    annual = unnest_series(series_of(Run(spark, input_dir, output_dir, method)))
     return to_wide(annual, [*SITE, "year", "regional"], LAKE_VARIABLES)
 
 
-def lake_chemistry_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_chemistry_trends(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the raw lake sheets to annual chemistry values and a smooth trend through them."""
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, method)
     return run.table("lake_chemistry_trends", lambda: fit_trends(series_of(run)), INPUTS)
 
 
-def linear_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def linear_trend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Fit a straight line to every lake chemistry series, as the simple alternative to the smooth trend."""
-    annual = unnest_series(series_of(Run(spark, input_dir, output_dir)))
+    annual = unnest_series(series_of(Run(spark, input_dir, output_dir, method)))
     return regression.linear_trend(annual.drop("n"), SITE_SERIES)
 
 
-def lake_chemistry_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_chemistry_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the raw lake sheets to a trend test and median yearly change per site, variable and programme kind."""
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, method)
     return run.table("lake_chemistry_tests", lambda: run_tests(series_of(run)), INPUTS)
 
 
 def steepest_lake_trends(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, count: int = 10
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, count: int = 10, method: Method = PUBLISHED
 ) -> DataFrame:
     """List the steepest significant rises and falls of each lake chemistry variable."""
-    tests = lake_chemistry_tests(spark, input_dir, output_dir)
+    tests = lake_chemistry_tests(spark, input_dir, output_dir, method)
     changing = tests.withColumn("direction", trend_direction(F.col("p_value"), F.col("slope"))).where("direction != 0")
     order = [F.abs("slope").desc(), *map(F.asc_nulls_last, ["p_value", *SITE, "regional"])]
     return top_per_key(changing, ["variable", "direction"], order, count).select(

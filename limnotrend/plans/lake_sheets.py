@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import concurrently, spread_scan
+from limnotrend.cluster import concurrently, materialise, spread_scan
 from limnotrend.functions.measurements import DOUBTFUL, cell_state, cell_value, cell_values, regional_flag
 from limnotrend.functions.numeric import array_total, round_decimals
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import COPIES, count_copies, repeat_rows
-from limnotrend.operators.joins import append
+from limnotrend.operators.joins import HotKeys, append, pair_up
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.rules import apply_rules, repeated_rules
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
+from limnotrend.sources import headers
 from limnotrend.sources.schemas import DEPTHS, INDICES, LAKE_MEASURES, LAKE_SHEETS, TAXA, TAXA_DEPTHS
 from limnotrend.sources.tables import read_table
 
@@ -38,66 +40,78 @@ SAMPLE_COLUMNS = [
 BIOVOLUME_DECIMALS = 3
 
 _SAMPLE_KEY = [name for name in SAMPLE_COLUMNS if name not in DEPTHS]
+_PAIRED_BY = ["sample", "depths"]
 
 
-def _packed(sheet: DataFrame, depths: Sequence[str], values: Column) -> DataFrame:
-    """A sheet as ``source_file``, the structs ``sample`` and ``depths``, and its cleaned values as an array.
+def _packed(sheet: DataFrame, depths: Sequence[str], *columns: Column | str) -> DataFrame:
+    """A sheet as the structs ``sample`` and ``depths``, and further columns such as an array of its values.
 
     A few packed columns keep the code that Spark generates for the shuffles small enough to be compiled.
     """
-    return sheet.withColumn("regional", regional_flag(F.col("source_file"))).select(
-        "source_file",
-        F.expr(f"struct({', '.join(_SAMPLE_KEY)}) AS sample"),
-        F.expr(f"struct({depths[0]} AS min_depth, {depths[1]} AS max_depth) AS depths"),
-        values,
-    )
+    sample = F.expr(f"struct({', '.join(_SAMPLE_KEY)}) AS sample")
+    both_depths = F.expr(f"struct({depths[0]} AS min_depth, {depths[1]} AS max_depth) AS depths")
+    return sheet.select(sample, both_depths, *columns)
+
+
+def _packed_by_file(sheet: DataFrame, depths: Sequence[str], values: Column) -> DataFrame:
+    return _packed(sheet.withColumn("regional", regional_flag(F.col("source_file"))), depths, values, "source_file")
 
 
-def _with_partners(rows: DataFrame) -> DataFrame:
-    """Full outer joins of chemistry with indices by sample and depths, and of both with taxa by sample.
+def _pair_in_windows(rows: DataFrame) -> DataFrame:
+    """Both joins within the partitions that the rows lie in already, which saves two shuffles of the widest table.
 
-    Both joins are done in one window over the stacked sheets, which saves two shuffles of the widest
-    table. Chemistry rows only stream past; what is gathered is one sample's distinct plankton results.
+    Partners are ordered before the rows that they join. So a row is handed only the partners that it
+    is really paired with, and the work is in proportion to the result.
     """
-    sample = Window.partitionBy("sample_hash", "sample")
-    is_chemistry, is_index, is_taxon = map(F.isnotnull, ["chemistry", "indices", "taxa"])
-    beside = {
-        "chemistry_depths": F.collect_set(F.when(is_chemistry, F.col("depths"))).over(sample),
-        "index_rows": F.collect_list(F.when(is_index, F.struct("depths", "indices", COPIES))).over(sample),
-        "taxon_rows": F.collect_list(F.when(is_taxon, F.struct("depths", "taxa", COPIES))).over(sample),
-    }
-    unmatched_index = is_index & ~F.array_contains("chemistry_depths", F.col("depths"))
-    unmatched_taxon = is_taxon & (F.size("chemistry_depths") + F.size("index_rows") == 0)
-    at_same_depths = F.filter("index_rows", lambda index: index["depths"] == F.col("depths"))
+
+    def full_join(stack: DataFrame, keys: list[str], results: str, partner: str) -> DataFrame:
+        is_partner, group = F.isnotnull(results), Window.partitionBy("sample_hash", *keys)
+        earlier = group.orderBy((~is_partner).cast("int")).rangeBetween(Window.unboundedPreceding, -1)
+        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        partners = F.collect_list(F.struct("depths", results, COPIES)).over(earlier)
+        beside = stack.withColumns({partner: partners, "is_alone": F.min(is_partner).over(whole)})
+        return beside.where(~is_partner | F.col("is_alone"))
+
+    marked = rows.withColumn("is_taxon", F.isnotnull("taxa"))
+    with_indices = full_join(marked, [*_PAIRED_BY, "is_taxon"], "indices", "index")
     return (
-        rows.withColumns(beside)
-        .where(is_chemistry | unmatched_index | unmatched_taxon)
+        full_join(with_indices, ["sample"], "taxa", "taxon")
         # Unpacked here, because Spark 4.1 can lose a struct field when it prunes columns across the generators.
-        .select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index_rows", "taxon_rows")
-        .withColumn("index", F.explode_outer(F.when(is_chemistry, at_same_depths)))
-        .withColumn("taxon", F.explode_outer(F.when(~is_taxon, F.col("taxon_rows"))))
+        .select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
+        .withColumn("index", F.explode_outer("index"))
+        .withColumn("taxon", F.explode_outer("taxon"))
     )
 
 
-def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_doubtful: bool = False) -> DataFrame:
-    """One row per combination of a sample's chemistry, index and taxon results, with its ``copies``.
+def _pair_in_joins(rows: DataFrame) -> DataFrame:
+    """The same for samples that are too large for one task, by joins that spread each over many."""
 
-    The taxon sheets give depths of their own, so they pair on everything else and only fill in
-    missing depths. A taxon that was not seen counts as 0, and the taxa's sum stands in for a missing biovolume.
-    """
-    sheets = [
-        _packed(chemistry, DEPTHS, cell_values(LAKE_MEASURES, keep_doubtful).alias("chemistry")),
-        _packed(indices, DEPTHS, cell_values(INDICES, keep_doubtful).alias("indices")),
-        _packed(taxa, TAXA_DEPTHS, cell_values(TAXA, keep_doubtful).alias("taxa")),
-    ]
-    stacked = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
-    paired = _with_partners(count_copies(stacked, "source_file", partition_by="sample_hash")).selectExpr(
+    def partners(results: str, partner: str, *keys: str) -> DataFrame:
+        return rows.where(F.isnotnull(results)).select(*keys, F.struct("depths", results, COPIES).alias(partner))
+
+    with_indices = pair_up(rows.where(F.isnotnull("chemistry")), partners("indices", "index", *_PAIRED_BY), _PAIRED_BY)
+    paired = pair_up(materialise(with_indices, "large-samples"), partners("taxa", "taxon", "sample"), ["sample"])
+    return paired.select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
+
+
+def _pair(sheets: Sequence[DataFrame], large: HotKeys) -> DataFrame:
+    """Full outer joins of packed sheets: chemistry with indices by sample and depths, and both with taxa by sample."""
+    rows = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
+    is_large, is_counted = large.is_hot([F.col("sample.sample_id")]), COPIES in rows.columns
+    small = rows.where(~is_large)
+    small = small.repartition("sample_hash") if is_counted else count_copies(small, "source_file", "sample_hash")
+    parts = [_pair_in_windows(small)]
+    if large.counts:
+        others = rows.where(is_large) if is_counted else count_copies(rows.where(is_large), "source_file")
+        parts.append(_pair_in_joins(materialise(others, "large-samples")))
+
+    paired = append(parts).selectExpr(
         *_SAMPLE_KEY,
         *[f"coalesce(depths.{depth}, taxon.depths.{depth}) AS {depth}" for depth in DEPTHS],
         "chemistry",
         "coalesce(indices, index.indices)[0] AS biovolume",
         "transform(coalesce(taxa, taxon.taxa), volume -> coalesce(volume, 0D)) AS taxa",
-        f"{COPIES} * coalesce(index.{COPIES}, 1) * coalesce(taxon.{COPIES}, 1) AS {COPIES}",
+        f"coalesce({COPIES}, 1) * coalesce(index.{COPIES}, 1) * coalesce(taxon.{COPIES}, 1) AS {COPIES}",
     )
     taxa_sum = round_decimals(array_total(F.col("taxa")), BIOVOLUME_DECIMALS)
     paired = paired.withColumn("biovolume", F.coalesce("biovolume", taxa_sum))
@@ -105,11 +119,49 @@ def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_
     return wide.selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES, *INDICES, *TAXA, COPIES)
 
 
-def repair_identities(samples: DataFrame, rules: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
-    """Apply the lake corrections. A water body is looked up by the station id as it was delivered."""
-    by_id = {"water_body_id": "water_body", "station_id": "lake_id"}
-    with_ids = apply_rules(samples, rules, "station_id", by_id, keyed_like=keyed_like)
-    return apply_rules(with_ids, rules, "station", {"station": "lake_name"}, keyed_like=keyed_like)
+def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_doubtful: bool = False) -> DataFrame:
+    """One row per combination of a sample's chemistry, index and taxon results, with its ``copies``.
+
+    The taxon sheets give depths of their own, so they pair on everything else and only fill in
+    missing depths. A taxon that was not seen counts as 0, and the taxa's sum stands in for a missing biovolume.
+    """
+    sheets = [
+        _packed_by_file(chemistry, DEPTHS, cell_values(LAKE_MEASURES, keep_doubtful).alias("chemistry")),
+        _packed_by_file(indices, DEPTHS, cell_values(INDICES, keep_doubtful).alias("indices")),
+        _packed_by_file(taxa, TAXA_DEPTHS, cell_values(TAXA, keep_doubtful).alias("taxa")),
+    ]
+    return _pair(sheets, HotKeys(["sample_id"], chemistry, indices, taxa))
+
+
+def pair_folded_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame) -> DataFrame:
+    """``pair_sheets`` for sheets with cleaned ``results`` by header. Taxa without a column still enter the sum."""
+    titles = headers.CHEMISTRY | headers.PLANKTON
+
+    def values(measures: Sequence[str]) -> Column:
+        return F.transform(F.lit([titles[name] for name in measures]), lambda title: F.col("results")[title])
+
+    unknown_taxa = F.map_values(F.map_filter("results", lambda title, _: ~title.isin([titles[name] for name in TAXA])))
+    sheets = [
+        _packed(chemistry, DEPTHS, values(LAKE_MEASURES).alias("chemistry"), COPIES),
+        _packed(indices, DEPTHS, values(INDICES).alias("indices"), COPIES),
+        _packed(taxa, DEPTHS, F.concat(values(TAXA), unknown_taxa).alias("taxa"), COPIES),
+    ]
+    return _pair(sheets, HotKeys(["sample_id"], chemistry, indices, taxa))
+
+
+def repair_identities(samples: DataFrame, rules: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Apply the lake corrections. A water body is looked up by the station id as it was delivered.
+
+    Hot stations are looked for in the ``delivered`` rows, which are cheaper to read than the samples.
+    """
+    rewrites = {
+        "station_id": {"water_body_id": "water_body", "station_id": "lake_id"},
+        "station": {"station": "lake_name"},
+    }
+    for key, rule_sets in rewrites.items():
+        hot = HotKeys([key], delivered)
+        samples = apply_rules(samples, rules, key, rule_sets, hot=hot, told_apart_by=samples.columns)
+    return samples
 
 
 def samples_of(run: Run, stored: bool = True) -> DataFrame:
@@ -119,8 +171,12 @@ def samples_of(run: Run, stored: bool = True) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        chemistry, indices, taxa, rules = run.inputs(INPUTS)
-        return repair_identities(pair_sheets(spread_scan(chemistry), indices, taxa), rules, keyed_like=chemistry)
+        *sheets, rules = run.inputs(INPUTS)
+        if run.has_folded_sheets:
+            paired = pair_folded_sheets(*sheets)
+        else:
+            paired = pair_sheets(spread_scan(sheets[0]), *sheets[1:], run.method.keep_doubtful)
+        return repair_identities(paired, rules, append(sheet.select("station_id", "station") for sheet in sheets))
 
     return (run.table if stored else run.step)("lake_samples", build, INPUTS)
 
@@ -140,17 +196,19 @@ def clean_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_overlapping_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Combine the lake chemistry deliveries, so that a resent sample counts once but replicates stay."""
     sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
-    distinct = count_copies(_packed(sheet, DEPTHS, cell_values(LAKE_MEASURES).alias("results")), "source_file")
+    distinct = count_copies(_packed_by_file(sheet, DEPTHS, cell_values(LAKE_MEASURES).alias("results")), "source_file")
     rows = repeat_rows(distinct).select("sample.*", "depths.*", "results")
     return unpack_array(rows, "results", LAKE_MEASURES).selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES)
 
 
-def lake_samples(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_samples(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Merge the lake chemistry and plankton sheets into one sample table with repaired station identities.
 
     Beside it, the table ``repeated_rules`` reports corrections that give one old value more than once.
     """
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, method)
     conflicts = repeated_rules(run.input("corrections"))
     samples, _ = concurrently(spark, [lambda: samples_of(run), lambda: run.table("repeated_rules", lambda: conflicts)])
     return repeat_rows(samples)

@@ -1,20 +1,24 @@
 """River chemistry: monthly surface means, which are tested season by season and smoothed as annual values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import spread_scan
 from limnotrend.functions.dates import is_dated
+from limnotrend.functions.measurements import cell_values
+from limnotrend.functions.numeric import CANCELLED
 from limnotrend.functions.significance import trend_direction
 from limnotrend.operators import kendall
 from limnotrend.operators.cleaning import clean_measures
+from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.depths import surface_samples
-from limnotrend.operators.joins import append
-from limnotrend.operators.periods import keep_long_periods
-from limnotrend.operators.regional import approx_pooled_slope
+from limnotrend.operators.regional import pooled_slope
 from limnotrend.operators.series import POINTS, contributors, count_steps, mean_series, to_parallel_lists, unnest_series
 from limnotrend.operators.smoothing import smooth_trend
 from limnotrend.plans.chemistry import RIVER_VARIABLES, harmonise_methods
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import IDENTITY, RIVER_MEASURES, SITE, SITE_SERIES, VISIT
 
@@ -37,26 +41,27 @@ def dated_surface_rows(rows: DataFrame) -> DataFrame:
     return surface_samples(rows, VISIT).where(is_dated(year, month)).withColumns({"year": year, "month": month})
 
 
-def observations(sheet: DataFrame, keep_doubtful: bool = False) -> DataFrame:
+def observations(sheet: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The harmonised surface samples of the raw sheet. Text is parsed last, so only for rows that are used."""
-    return harmonise_methods(clean_measures(dated_surface_rows(sheet), RIVER_MEASURES, keep_doubtful))
+    cleaned = clean_measures(dated_surface_rows(sheet), RIVER_MEASURES, method.keep_doubtful)
+    return harmonise_methods(cleaned, method.silicon_factor)
 
 
-def monthly_series(samples: DataFrame, *further_keys: str) -> DataFrame:
+def monthly_series(samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE) -> DataFrame:
     """The long periods of every series, with one point per year and month."""
-    return keep_long_periods(mean_series(samples, [*SITE, *further_keys], ["year", "month"], RIVER_VARIABLES))
+    return method.long_periods(mean_series(samples, site, ["year", "month"], RIVER_VARIABLES, zero_below=CANCELLED))
 
 
-def fit_trends(samples: DataFrame) -> DataFrame:
+def fit_trends(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """One smooth curve per series, through annual values in which every sampled month weighs the same."""
-    annual = keep_long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES, balance="month"))
+    annual = method.long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES, "month", zero_below=CANCELLED))
     trends = smooth_trend(annual.withColumn("n_years", count_steps()))
     return trends.select(*SITE_SERIES, "year", "value", "n", "n_years", "trend", "fit_status")
 
 
-def run_tests(samples: DataFrame, *further_keys: str) -> DataFrame:
+def run_tests(samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE) -> DataFrame:
     """One seasonal test per series, corrected for the dependence between months where it is long enough."""
-    seasonal = kendall.seasonal_kendall(monthly_series(samples, *further_keys))
+    seasonal = kendall.seasonal_kendall(monthly_series(samples, method, site))
     return kendall.as_published(kendall.prefer_corrected(seasonal))
 
 
@@ -68,69 +73,82 @@ def observations_of(run: Run, stored: bool = False) -> DataFrame:
     """The harmonised surface samples of a run."""
 
     def build() -> DataFrame:
-        return observations(_sheet_of(run)).selectExpr(*SITE, *IDENTITY, "year", "month", *RIVER_VARIABLES)
+        samples = observations(_sheet_of(run), run.method)
+        return samples.selectExpr("sample_id", *SITE, *IDENTITY, "year", "month", *RIVER_VARIABLES)
 
     return (run.table if stored else run.step)("river_observations", build)
 
 
+def series_of(run: Run) -> DataFrame:
+    """The monthly series of a run."""
+    return monthly_series(observations_of(run), run.method)
+
+
 def identities_of(run: Run) -> DataFrame:
     """The identities of each site under which the samples of its long periods were delivered."""
 
     def build() -> DataFrame:
         samples = observations_of(run, stored=True)
-        kept = keep_long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES))
+        kept = run.method.long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES))
         return contributors(samples, kept, SITE, IDENTITY, RIVER_VARIABLES)
 
     return run.step("river_identities", build)
 
 
-def river_monthly_means(spark: SparkSession, input_dir: str) -> DataFrame:
+def river_monthly_means(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Reduce the raw river sheet to monthly surface means within long periods."""
-    series = monthly_series(observations_of(Run(spark, input_dir)))
+    series = series_of(Run(spark, input_dir, method=method))
     return unnest_series(series.withColumn("n_years", count_steps()))
 
 
-def nest_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def nest_series(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Pack each river chemistry series into one row of parallel lists, to hand to other tools.
 
     ``operators.series.from_parallel_lists`` unpacks them again.
     """
-    series = monthly_series(observations_of(Run(spark, input_dir)))
+    series = series_of(Run(spark, input_dir, method=method))
     counted = series.withColumn("n_points", F.size(POINTS).cast("long"))
     return to_parallel_lists(counted, {"years": "year", "months": "month", "means": "value"})
 
 
-def seasonal_kendall(spark: SparkSession, input_dir: str) -> DataFrame:
+def seasonal_kendall(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Show the seasonal Kendall test of each river series in full, with and without the covariance correction."""
-    return kendall.seasonal_kendall(monthly_series(observations_of(Run(spark, input_dir))))
+    return kendall.seasonal_kendall(series_of(Run(spark, input_dir, method=method)))
 
 
-def river_chemistry_trends(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def river_chemistry_trends(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the raw river sheet to annual chemistry values and a smooth trend through them."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("river_chemistry_trends", lambda: fit_trends(observations_of(run)), INPUTS)
+    run = Run(spark, input_dir, output_dir, method)
+    return run.table("river_chemistry_trends", lambda: fit_trends(observations_of(run), method), INPUTS)
 
 
-def river_chemistry_tests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def river_chemistry_tests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Go from the raw river sheet to a seasonal trend test and median yearly change per site and variable."""
-    run = Run(spark, input_dir, output_dir)
-    return run.table("river_chemistry_tests", lambda: run_tests(observations_of(run)), INPUTS)
+    run = Run(spark, input_dir, output_dir, method)
+    return run.table("river_chemistry_tests", lambda: run_tests(observations_of(run), method), INPUTS)
 
 
-def flagged_value_sensitivity(spark: SparkSession, input_dir: str) -> DataFrame:
+def flagged_value_sensitivity(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
     """Show which published river directions would change if doubtful results were kept instead of dropped."""
-    sheet = _sheet_of(Run(spark, input_dir))
-    both = append(observations(sheet, kept).withColumn("kept", F.lit(kept)) for kept in (False, True))
+    readings = F.array(cell_values(RIVER_MEASURES), cell_values(RIVER_MEASURES, keep_doubtful=True))
+    surface = dated_surface_rows(_sheet_of(Run(spark, input_dir, method=method)))
+    twice = surface.select("*", F.posexplode(readings).alias("kept", "values"))
+    both = harmonise_methods(unpack_array(twice, "values", RIVER_MEASURES), method.silicon_factor)
 
     def outcome(kept: bool, suffix: str) -> list[Column]:
-        p_value, slope = (F.max(F.when(F.col("kept") == kept, F.col(name))) for name in ("p_value", "slope"))
+        p_value, slope = (F.max(F.when(F.col("kept") == int(kept), F.col(name))) for name in ("p_value", "slope"))
         figures = {"p_value": p_value, "slope": slope, "direction": trend_direction(p_value, slope)}
         return [figure.alias(name + suffix) for name, figure in figures.items()]
 
-    compared = run_tests(both, "kept").groupBy(*SITE_SERIES).agg(*outcome(False, ""), *outcome(True, "_kept"))
+    tests = run_tests(both, method, [*SITE, "kept"])
+    compared = tests.groupBy(*SITE_SERIES).agg(*outcome(False, ""), *outcome(True, "_kept"))
     return compared.withColumn("differs", F.expr("direction IS DISTINCT FROM direction_kept"))
 
 
-def approx_regional_sen_slope(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate one nationwide median yearly change per river chemistry variable."""
-    return approx_pooled_slope(monthly_series(observations_of(Run(spark, input_dir))), ["variable"])
+def approx_regional_sen_slope(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:
+    """Find one nationwide median yearly change per river chemistry variable, counting every slope in histograms."""
+    return pooled_slope(series_of(Run(spark, input_dir, method=method)), ["variable"])

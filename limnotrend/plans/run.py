@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from limnotrend import __version__
 from limnotrend.cluster import Result, concurrently, scratch_folder
 from limnotrend.operators.joins import append_labelled
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.sources import folders
 from limnotrend.sources.csv_output import csv_writer
 from limnotrend.sources.outputs import Output, accepted
@@ -21,17 +22,25 @@ Build = Callable[[], DataFrame]
 class Run:
     """Parquet tables go to ``<output_dir>/tables/<name>`` and CSV files to ``<output_dir>/deliveries/<name>``.
 
-    An output that says which input tables it is ``made_from`` is tagged with their state, and is not
-    made again while they stay unchanged. A run that names them for all its outputs can be stopped
-    and started again; it also stores every intermediate step.
+    An output that says which input tables it is ``made_from`` is tagged with their state and the
+    method, and is not made again while those stay unchanged. A run that names them for all its
+    outputs can be stopped and started again; it also stores every intermediate step.
 
     Threads may share a run: the first to ask for a table writes it while the others wait for it.
     """
 
+    # Whether the lake sheets come cleaned and merged, as from ``ingest.fold_sheets``, instead of as delivered.
+    has_folded_sheets = False
+
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, made_from: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        method: Method = PUBLISHED,
+        made_from: Sequence[str] = (),
     ):
-        self.spark, self.input_dir = spark, input_dir
+        self.spark, self.input_dir, self.method = spark, input_dir, method
         self.output_dir = output_dir or scratch_folder(spark, "run")
         self._made_from = made_from
         self._reusable = output_dir is not None
@@ -45,9 +54,9 @@ class Run:
         """Read an input table and check it against its declared schema."""
         return read_table(self.spark, self.input_dir, name)
 
-    def input_path(self, name: str) -> str:
-        """The file or folder that an input table comes from."""
-        return table_path(self.input_dir, name)
+    def input_paths(self, name: str) -> Sequence[str]:
+        """The files or folders that an input table comes from."""
+        return [table_path(self.input_dir, name)]
 
     def inputs(self, names: Sequence[str]) -> list[DataFrame]:
         """Several input tables, listed and checked side by side."""
@@ -96,12 +105,12 @@ class Run:
                 claim.set_exception(error)
         return self._made[kind, name].result()
 
-    def _signature(self, name: str) -> str:
-        path = self.input_path(name)
-        return self._once("signature", path, lambda: folders.signature(self.spark, path))
+    def _signature(self, name: str) -> list[str]:
+        paths = self.input_paths(name)
+        return [self._once("signature", path, partial(folders.signature, self.spark, path)) for path in paths]
 
     def _tag(self, made_from: Sequence[str] = ()) -> str:
         names = made_from or self._made_from
         if not names or not self._reusable:
             return ""
-        return hashlib.sha256(repr([__version__, *map(self._signature, names)]).encode()).hexdigest()[:12]
+        return hashlib.sha256(repr([__version__, self.method, *map(self._signature, names)]).encode()).hexdigest()[:12]

@@ -83,8 +83,8 @@ def _fish_theme(fishery: fish.Fishery, withheld_by: str | None = None) -> Theme:
         fishery.name,
         inputs=[fishery.name],
         variables=fishery.measures,
-        tests=lambda run: fish.run_tests(run.input(fishery.name), fishery),
-        trends=lambda run: fish.fit_trends(run.input(fishery.name), fishery),
+        tests=lambda run: fish.run_tests(run.input(fishery.name), fishery, run.method),
+        trends=lambda run: fish.fit_trends(run.input(fishery.name), fishery, run.method),
         ids=ids,
         keeps_unlisted=True,
         untested_variable=fishery.species_count,
@@ -116,8 +116,8 @@ RIVER_CHEMISTRY = Theme(
     "river_chemistry",
     inputs=river_chemistry.INPUTS,
     variables=RIVER_VARIABLES,
-    tests=lambda run: river_chemistry.run_tests(river_chemistry.observations_of(run)),
-    trends=lambda run: river_chemistry.fit_trends(river_chemistry.observations_of(run)),
+    tests=lambda run: river_chemistry.run_tests(river_chemistry.observations_of(run), run.method),
+    trends=lambda run: river_chemistry.fit_trends(river_chemistry.observations_of(run), run.method),
     ids=lambda run: _water_ids(river_chemistry.identities_of(run), SITE),
 )
 LAKE_FISH = _fish_theme(fish.LAKE_FISH, withheld_by="hide_lake")

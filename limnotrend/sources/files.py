@@ -1,12 +1,12 @@
 """Delivered files as rows: ``file_id``, ``folder``, ``file_name``, ``delivered_at`` and ``file_bytes``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnotrend.sources import folders
+from limnotrend.sources.schemas import TABLES, ddl
 from limnotrend.sources.tables import read_table, table_path
 
 FILE_COLUMNS = ["file_id", "folder", "file_name"]
@@ -14,14 +14,20 @@ FILE_COLUMNS = ["file_id", "folder", "file_name"]
 
 def _listed_paths(scan: DataFrame) -> DataFrame:
     """The names in the listing that Spark has already made for a scan, spelt as in its ``path`` column."""
-    listing = scan.sparkSession.createDataFrame(pa.table({"address": pa.array(scan.inputFiles(), pa.string())}))
     decoded = F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B")))
-    return listing.select(F.regexp_replace(decoded, ":///", ":/").alias("path"))
+    return folders.listed_paths(scan).select(F.regexp_replace(decoded, ":///", ":/").alias("path"))
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder. ``folder`` is relative to it, and ``file_id`` is a hash of the relative path."""
-    scan = folders.scan_files(spark, root)
+def read_file_tree(spark: SparkSession, root: str, subfolders: Collection[str] | None = None) -> DataFrame:
+    """Every file below a folder, or below some of its subfolders; no others are then listed or read.
+
+    ``folder`` is relative to the root, and ``file_id`` is a hash of the relative path.
+    """
+    wanted = [f"{root}/{name}" for name in sorted(set(subfolders or ()))]
+    paths = [root] if subfolders is None else [path for path in wanted if folders.exists(spark, path)]
+    if not paths and folders.exists(spark, root):
+        return spark.createDataFrame([], ddl(TABLES["delivery_files"]))
+    scan = folders.scan_files(spark, *paths or [root])
     # Spark lists empty files but does not scan them, and an empty delivery must still reach the quarantine.
     empty = _listed_paths(scan).join(scan, "path", "anti").withColumn("content", F.lit(b""))
     relative = F.substr("path", F.length(F.lit(folders.qualified(spark, root) + "/")) + 1)
@@ -40,10 +46,10 @@ def delivered_files_path(spark: SparkSession, input_dir: str) -> str:
     return table if folders.exists(spark, table) else input_dir
 
 
-def read_delivered_files(spark: SparkSession, input_dir: str, in_folders: Iterable[str] | None = None) -> DataFrame:
+def read_delivered_files(spark: SparkSession, input_dir: str, in_folders: Collection[str] | None = None) -> DataFrame:
     """The delivered files of an input folder, or only those in some of its delivery folders."""
     if delivered_files_path(spark, input_dir) == input_dir:
-        files = read_file_tree(spark, input_dir)
+        files = read_file_tree(spark, input_dir, in_folders)
     else:
         files = read_table(spark, input_dir, "delivery_files")
     return files if in_folders is None else files.where(F.col("folder").isin(*in_folders))

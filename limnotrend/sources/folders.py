@@ -1,5 +1,7 @@
 """Looking at folders through Spark's own file systems, so that any path Spark can read works."""
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,11 +35,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in children)
 
 
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files at or below a path, one row each. Their content is only read if it is selected."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def scan_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The non-empty files at or below some paths, one row each. Their content is only read if it is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
 def signature(spark: SparkSession, path: str) -> str:
     """A short text that changes when any file at or below the path is added, replaced or removed."""
     return str(scan_files(spark, path).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file hold this text."""
+    file_system, location = _locate(spark, path)
+    with contextlib.closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``address`` of every file that Spark has listed for a scan, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    addresses = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("address")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from limnotrend.functions.text import unless_missing
 from limnotrend.operators.joins import with_group_values
 from limnotrend.sources import cells
-from limnotrend.sources.monitoring_sheets import ROW_ADDRESS
+from limnotrend.sources.monitoring_sheets import ROW_ADDRESS, by_title, titled_columns
 from limnotrend.sources.outputs import REASON
 from limnotrend.sources.workbooks import read_columns
 
@@ -48,17 +48,24 @@ def guess_metadata_types(chunks: DataFrame) -> DataFrame:
     return columns.agg(F.count_if(_is_given(F.col("cell"))).alias("n_values"), _narrowest_type(F.col("cell")))
 
 
-def common_metadata_types(chunks: DataFrame) -> DataFrame:
-    """Per metadata header in lower case, the narrowest type that holds its values in all sheets."""
-    titled = _metadata_cells(chunks).dropna(subset=["header"])
-    return titled.groupBy(F.lower("header")).agg(_narrowest_type(F.col("cell")))
+def common_metadata_types(chunks: DataFrame, n_columns: int) -> dict[str, str]:
+    """For the metadata headers that most files have, in lower case: the narrowest type that holds all their values."""
+    titled = _metadata_cells(chunks).dropna(subset=["header"]).groupBy(F.lower("header").alias("title"))
+    found = titled.agg(_narrowest_type(F.col("cell")), F.count_distinct("file_id").alias("n_files"))
+    return dict(found.orderBy(F.desc("n_files"), "title").drop("n_files").take(n_columns))
 
 
 def typed_metadata(chunks: DataFrame, titles: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
-    """One row per sheet row. ``titles`` maps column names to headers in any case, and ``types`` headers to types."""
+    """One row per sheet row. ``titles`` maps column names to headers in lower case, and ``types`` headers to types.
+
+    Values under any other metadata header are kept as text in the map ``other_metadata``.
+    """
     readers = {**_TYPE_READERS, "string": lambda cell: unless_missing(F.trim(cells.as_text(cell)))}
-    rows = read_columns(chunks, {name: readers[types[title]] for name, title in titles.items()}, titles, list(titles))
-    return rows.select(*ROW_ADDRESS, *titles, REASON)
+    metadata = titled_columns(F.map_filter("header", lambda column_no, _: column_no < F.col("first_measure")))
+    located = chunks.withColumn("_others", F.filter(metadata, lambda titled: ~F.lower(titled["title"]).isin(*types)))
+    rows = read_columns(located, {name: readers[types[title]] for name, title in titles.items()}, titles, list(titles))
+    others = F.map_filter(by_title(F.col("_others"), readers["string"]), lambda _, text: text.isNotNull())
+    return rows.select(*ROW_ADDRESS, *titles, F.when(F.size(others) > 0, others).alias("other_metadata"), REASON)
 
 
 def flag_type_clashes(types: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from limnotrend.sources import cells, headers
 from limnotrend.sources.files import FILE_COLUMNS
 from limnotrend.sources.outputs import REASON
 from limnotrend.sources.schemas import DEPTHS
-from limnotrend.sources.workbooks import columns_under, read_columns, read_sheets
+from limnotrend.sources.workbooks import cell_in, columns_under, filled_cells, read_columns, read_sheets
 
 ROW_ADDRESS = [*FILE_COLUMNS, "sheet_no", "row_no"]
+# Lists the repeated headers under which a row has different values. The first value is the one that is used.
+CONFLICTS = "conflicting_headers"
 
 
 @dataclass(frozen=True)
@@ -100,28 +102,56 @@ def measurements(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
     )
 
 
+def titled_columns(header: Column) -> Column:
+    """The distinct texts of a header row in sorted order, each as its ``title`` and all its ``columns``."""
+
+    def entry(cell: Column) -> Column:
+        return F.struct(cell["value"]["text"].alias("title"), cell["key"].alias("column_no"))
+
+    def grouped(ordered: Column) -> Column:
+        def group(start: Column, stop: Column) -> Column:
+            columns = F.slice(ordered, start + 1, F.coalesce(stop, F.size(ordered)) - start)["column_no"]
+            return F.struct(ordered[start]["title"].alias("title"), columns.alias("columns"))
+
+        def opens(one: Column, at: Column) -> Column:
+            # Null titles sort first, and the first entry is compared with null, so they open no group.
+            return F.when(~one["title"].eqNullSafe(F.get(ordered, at - 1)["title"]), at)
+
+        starts = F.array_compact(F.transform(ordered, opens))
+        return let(starts, lambda each: F.zip_with(each, F.slice(each, 2, F.size(each)), group))
+
+    return let(F.sort_array(F.transform(F.map_entries(header), entry)), grouped)
+
+
+def by_title(titled: Column, read: cells.Reader) -> Column:
+    """A map from each of some ``titled_columns`` to the row's value under it, which may be null."""
+    found = F.transform(titled["columns"], cell_in)
+    return F.map_from_arrays(titled["title"], F.transform(found, lambda cell: read(cell)))
+
+
+def _samples(chunks: DataFrame) -> DataFrame:
+    """All rows with their metadata and conflicts. The chunks must have their ``_titled`` columns."""
+
+    def disagrees(titled: Column) -> Column:
+        return F.size(F.array_distinct(F.transform(filled_cells(titled["columns"]), cells.canonical_text))) > 1
+
+    repeated = F.filter("_titled", lambda titled: F.size(titled["columns"]) > 1)
+    rows = _rows_with_metadata(chunks.withColumn("_repeated", repeated), list(headers.SAMPLE))
+    return rows.withColumn(CONFLICTS, F.filter("_repeated", disagrees)["title"])
+
+
 def raw_samples(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """One wide row per sheet row, with typed metadata and the measures still as text.
 
     ``measures`` maps column names to headers; an absent header gives nulls.
     """
-    located = chunks.withColumn("_measures", columns_under(list(measures.values())))
-    texts = F.transform(F.transform("_measures", lambda column_no: F.col("cells")[column_no]), cells.as_text)
-    rows = _rows_with_metadata(located, list(headers.SAMPLE))
-    wide = rows.select(*ROW_ADDRESS, "delivered_at", REASON, *headers.SAMPLE, texts.alias("_texts"))
+    places = {"_measures": columns_under(list(measures.values())), "_titled": titled_columns(F.col("header"))}
+    texts = F.transform(F.transform("_measures", cell_in), cells.as_text).alias("_texts")
+    rows = _samples(chunks.withColumns(places))
+    wide = rows.select(*ROW_ADDRESS, "delivered_at", REASON, CONFLICTS, *headers.SAMPLE, texts)
     return unpack_array(wide, "_texts", list(measures))
 
 
-def _titled_columns() -> Column:
-    """The distinct header texts of a chunk in sorted order, each as its ``title`` and first ``column_no``."""
-    entries = F.expr("transform(map_entries(header), cell -> struct(cell.value.text AS title, cell.key AS column_no))")
-    # Null titles sort first, and the first entry is compared with null, so they go as repeats do.
-    return let(
-        F.sort_array(entries),
-        lambda ordered: F.filter(ordered, lambda one, at: ~one["title"].eqNullSafe(F.get(ordered, at - 1)["title"])),
-    )
-
-
 def samples_with_own_measures(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:
     """One row per sheet row, with ``results`` mapping every measure header of its sheet to a value or null.
 
@@ -129,25 +159,24 @@ def samples_with_own_measures(chunks: DataFrame, keep_doubtful: bool = False) ->
     """
     known = [title.lower() for title in headers.SAMPLE.values()]
 
-    def is_measure(column: Column) -> Column:
-        return column["column_no"] >= F.col("first_measure")
-
-    def by_title(columns: str, read: cells.Reader) -> Column:
-        raw = F.transform(F.col(columns)["column_no"], lambda column_no: F.col("cells")[column_no])
-        return F.map_from_arrays(F.col(columns)["title"], F.transform(raw, lambda cell: read(cell)))
+    def part_of_header(measures: bool) -> Column:
+        return F.map_filter("header", lambda column_no, _: (column_no >= F.col("first_measure")) == measures)
 
-    located = chunks.withColumn("_titled", _titled_columns()).withColumns(
+    metadata = titled_columns(part_of_header(measures=False))
+    located = chunks.withColumns(
         {
-            "_measures": F.filter("_titled", is_measure),
-            "_others": F.filter("_titled", lambda column: ~is_measure(column) & ~F.lower(column["title"]).isin(known)),
+            "_titled": titled_columns(F.col("header")),
+            "_measures": titled_columns(part_of_header(measures=True)),
+            "_others": F.filter(metadata, lambda titled: ~F.lower(titled["title"]).isin(known)),
         }
     )
-    others = F.map_filter(by_title("_others", cells.canonical_text), lambda _, text: text.isNotNull())
-    return _rows_with_metadata(located, list(headers.SAMPLE)).select(
+    others = F.map_filter(by_title(F.col("_others"), cells.canonical_text), lambda _, text: text.isNotNull())
+    return _samples(located).select(
         *ROW_ADDRESS,
         REASON,
+        CONFLICTS,
         "regional",
         *headers.SAMPLE,
         F.to_json(others).alias("other_metadata"),
-        by_title("_measures", partial(cells.measure, keep_doubtful=keep_doubtful)).alias("results"),
+        by_title(F.col("_measures"), partial(cells.measure, keep_doubtful=keep_doubtful)).alias("results"),
     )

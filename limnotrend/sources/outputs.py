@@ -4,7 +4,7 @@ Each write goes to a new numbered folder, which counts only once Spark has marke
 Readers take the newest complete one. A rerun therefore replaces an output without a moment in
 which it is missing or half written, and a stopped job leaves the earlier output in force. Nothing
 is renamed or deleted, so this holds on object stores too; old versions are left to the retention
-rules of the storage.
+rules of the storage. For other readers, the file ``_CURRENT`` beside the versions names the one in force.
 """
 
 import re
@@ -20,6 +20,7 @@ from limnotrend.sources import folders
 
 # Rows that carry a reason are kept apart from the accepted rows of the same table.
 REASON = "reason"
+POINTER = "_CURRENT"
 _OUTCOME = "outcome"
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]{8}-?([0-9a-f]*)")
 
@@ -62,9 +63,10 @@ class Output:
     def write(self, writer: DataFrameWriter, tag: str = "") -> Version:
         """Write a new version, numbered by the time in UTC, unless the one in force has this tag already."""
         now, current = int(datetime.now(UTC).strftime("%Y%m%d%H%M%S%f")[:-3]), self.current()
-        if tag and current and current.tag == tag:
-            return current
-        return self._save(writer, max(now, current.number + 1) if current else now, tag)
+        if not (tag and current and current.tag == tag):
+            current = self._save(writer, max(now, current.number + 1) if current else now, tag)
+        folders.write_text(self.spark, f"{self.folder}/{POINTER}", current.path.rpartition("/")[2])
+        return current
 
     def write_batch(self, writer: DataFrameWriter, number: int) -> Version:
         """Write the version with this number, unless it is complete already, as it is when a batch is replayed."""

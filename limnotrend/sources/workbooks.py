@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from limnotrend.cluster import spread_scan
-from limnotrend.kernels.xlsx import READ_ERRORS, Workbook
+from limnotrend.kernels.xlsx import Workbook
 from limnotrend.sources.cells import Reader, as_text
 from limnotrend.sources.files import FILE_COLUMNS
 from limnotrend.sources.outputs import REASON
@@ -60,7 +60,10 @@ def _whole_or_unreadable(content: bytes, sheets: Sequence[int] | None) -> Iterab
         chunks = _chunks(content, sheets)
         held = list(islice(chunks, _HELD_CHUNKS))
         return _chunks(content, sheets) if sum(1 for _ in chunks) else held
-    except READ_ERRORS:
+    except MemoryError:
+        raise
+    except Exception:
+        # Each decompressor and parser has errors of its own, and no file may stop the others.
         return [{"chunk_no": 1, REASON: UNREADABLE, "rows": []}]
 
 
@@ -101,16 +104,27 @@ def data_rows(chunks: DataFrame) -> DataFrame:
 
 
 def columns_under(titles: Sequence[str], any_case: Sequence[str] = ()) -> Column:
-    """For each title, the first column of a chunk that has it as its header, or null."""
+    """For each title, all columns of a chunk that have it as their header."""
     relaxed = [title.lower() for title in any_case]
 
-    def first_column(title: Column) -> Column:
+    def columns(title: Column) -> Column:
         def matches(_: Column, cell: Column) -> Column:
             return (cell["text"] == title) | (F.lower(title).isin(relaxed) & (F.lower(cell["text"]) == F.lower(title)))
 
-        return F.array_min(F.map_keys(F.map_filter("header", matches)))
+        return F.sort_array(F.map_keys(F.map_filter("header", matches)))
 
-    return F.transform(F.lit(list(titles)), first_column)
+    return F.transform(F.lit(list(titles)).cast("array<string>"), columns)
+
+
+def filled_cells(columns: Column) -> Column:
+    """A row's cells in some columns, without those that are empty or hold only spaces."""
+    cells = F.transform(columns, lambda column_no: F.col("cells")[column_no])
+    return F.filter(cells, lambda cell: cell.isNotNull() & ~F.trim(cell["text"]).eqNullSafe(""))
+
+
+def cell_in(columns: Column) -> Column:
+    """A row's cell under one header. Where the header is repeated, that is the first of its cells that is filled."""
+    return F.when(F.size(columns) > 1, F.get(filled_cells(columns), 0)).otherwise(F.col("cells")[F.get(columns, 0)])
 
 
 def read_columns(
@@ -118,8 +132,8 @@ def read_columns(
 ) -> DataFrame:
     """``data_rows`` with a column per reader, taken from the cell under that column's title."""
     positions = columns_under([titles[name] for name in readers], [titles[name] for name in any_case])
-    values = {name: read(F.expr(f"cells[_columns[{at}]]")) for at, (name, read) in enumerate(readers.items())}
-    return data_rows(chunks.withColumn("_columns", positions)).withColumns(values)
+    rows = data_rows(chunks.withColumn("_columns", positions)).withColumn("_chosen", F.transform("_columns", cell_in))
+    return rows.withColumns({name: read(F.col("_chosen")[at]) for at, (name, read) in enumerate(readers.items())})
 
 
 def scan_cells(

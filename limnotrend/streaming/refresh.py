@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import spread_scan
+from limnotrend.cluster import materialise, spread_scan
 from limnotrend.operators.joins import join_on, look_up
 from limnotrend.plans import river_chemistry
+from limnotrend.plans.method import PUBLISHED, Method
 from limnotrend.plans.run import Run
 from limnotrend.sources.keyed_table import BATCH_NO, DELETED, KeyedTable
 from limnotrend.sources.schemas import SITE, SITE_SERIES
@@ -15,47 +16,51 @@ __all__ = ["incremental_trend_refresh"]
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 _RESULT = ["corrected", "statistic", "p_value", "slope", "tau", "stars"]
-# A batch number is the delivery year followed by a running number, so the table tells which year it has reached.
-_BATCHES_PER_YEAR = 1_000_000
+_DELIVERY = ["source_file", "delivered_at"]
 
 
-def _tests(sheet: DataFrame) -> DataFrame:
-    return river_chemistry.run_tests(river_chemistry.observations(sheet))
+def _tests(sheet: DataFrame, method: Method) -> DataFrame:
+    return river_chemistry.run_tests(river_chemistry.observations(sheet, method), method)
 
 
-def changes_after(delivery: DataFrame, sheet: DataFrame, stored: DataFrame) -> DataFrame:
+def changes_after(delivery: DataFrame, sheet: DataFrame, stored: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The inserts, updates and deletes that a delivery, which is part of ``sheet``, causes in the stored tests.
 
     One late sample can change the depth choice and the periods of its whole site, so the site is the unit of work.
     """
     sites = delivery.select(SITE).distinct()
-    new = _tests(look_up(sheet, sites, SITE, "semi")).select(*SITE_SERIES, F.struct(*_RESULT).alias("new"))
+    new = _tests(look_up(sheet, sites, SITE, "semi"), method).select(*SITE_SERIES, F.struct(*_RESULT).alias("new"))
     old = join_on(stored, sites, SITE, "semi").select(*SITE_SERIES, F.struct(*_RESULT).alias("old"))
     changed = join_on(new, old, SITE_SERIES, "full").where("new IS DISTINCT FROM old")
     outcome = F.when(F.isnull("old"), INSERTED).otherwise(UPDATED)
     return changed.select(*SITE_SERIES, "new.*", outcome.alias("outcome"), F.isnull("new").alias(DELETED))
 
 
-def incremental_trend_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_trend_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
+) -> DataFrame:
     """Refresh the stored river chemistry tests with the latest year's deliveries, and say what that did to each.
 
-    The first call stores the tests of all earlier deliveries to start from. Later calls also take in
-    what has arrived since the year that the table had reached. The changes of a call are stored all
-    at once or not at all, and a second call finds nothing to change.
+    The first call stores the tests of all earlier deliveries to start from. A ledger records which
+    deliveries have been applied, so later calls rework only the sites of the others. The changes of a
+    call are stored all at once or not at all, and before the ledger, so a stopped call can be repeated.
+    All calls on one ``output_dir`` must use the same method.
     """
-    run = Run(spark, input_dir, output_dir)
+    run = Run(spark, input_dir, output_dir, method)
     table = KeyedTable(spark, run.table_output("current_river_chemistry_tests").folder, SITE_SERIES)
-    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86_400).cast("int")))
-    latest = run.input("river_chemistry").agg(F.max(year)).first()[0] or 0
+    applied = run.table_output("applied_river_deliveries")
+    deliveries = materialise(run.input("river_chemistry").groupBy(*_DELIVERY).count(), "deliveries")
     sheet = spread_scan(run.input("river_chemistry"))
 
     if table.last_batch_no() is None:
-        start = _tests(sheet.where(year < latest)).withColumn("outcome", F.lit(INSERTED))
-        table.upsert(start, latest * _BATCHES_PER_YEAR)
-    last = table.last_batch_no()
-    delivery = sheet.where(year >= min(last // _BATCHES_PER_YEAR, latest))
-    batch_no = max(last, latest * _BATCHES_PER_YEAR) + 1
-    table.upsert(changes_after(delivery, sheet, table.read()), batch_no)
+        year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86_400).cast("int")))
+        is_earlier = year < (deliveries.agg(F.max(year)).first()[0] or 0)
+        applied.write_table(deliveries.where(is_earlier))
+        table.upsert(_tests(sheet.where(is_earlier), method).withColumn("outcome", F.lit(INSERTED)), 0)
+    new = join_on(deliveries, applied.read_table(), deliveries.columns, "anti") if applied.current() else deliveries
+    batch_no = table.last_batch_no() + 1
+    table.upsert(changes_after(look_up(sheet, new, _DELIVERY, "semi"), sheet, table.read(), method), batch_no)
+    applied.write_table(deliveries)
 
     outcome = F.when(F.col(BATCH_NO) == batch_no, F.col("outcome")).otherwise(UNCHANGED)
     return table.read(with_batch_no=True).withColumn("outcome", outcome).drop(BATCH_NO)

@@ -4,9 +4,14 @@ import datetime
 import io
 import zipfile
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from limnotrend.sources.schemas import TABLES, ddl
 
@@ -79,3 +84,24 @@ def delivered(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
 def table_rows(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     """Rows of an input table, null in every column that is not given."""
     return spark.createDataFrame([tuple(map(row.get, TABLES[name])) for row in rows], ddl(TABLES[name]))
+
+
+def write_tables(folder: Path, given: Mapping[str, Sequence[Mapping]]) -> str:
+    """The given rows as input tables, null in all other columns. All other tables but that of files are empty."""
+    for name in TABLES.keys() - {"delivery_files"} | given.keys():
+        schema = to_arrow_schema(StructType.fromDDL(ddl(TABLES[name])))
+        pq.write_table(pa.Table.from_pylist(list(given.get(name, [])), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(root: Path, files: Mapping[str, bytes]) -> str:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def with_wrong_compression(content: bytes, method: int) -> bytes:
+    """A workbook damaged on purpose: its directory names another compression method for every member."""
+    head, *entries = content.split(b"PK\x01\x02")
+    return b"PK\x01\x02".join([head, *[entry[:6] + bytes([method]) + entry[7:] for entry in entries]])

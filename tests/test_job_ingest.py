@@ -3,6 +3,7 @@
 import datetime
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,26 +133,41 @@ def test_metadata_types(results, job):
     assert_same_rows(results.job(job), [column | {"clash": len(guesses) > 1} for column, guesses in columns])
 
 
-@pytest.mark.parametrize("job", ["merge_unequal_sheets"])
-def test_the_wide_table_equals_folding_the_files_in_order(results, job):
-    samples = defaultdict(list)
-    for file, _, first, header, rows in plain.monitoring_sheets(results.input_dir, "lakes/chemistry"):
+def delivered_rows(input_dir, folder, sheet):
+    """For each file, its rows as the kind of programme, the metadata by lower-case header and the cleaned results."""
+    for file, sheet_no, first, header, rows in plain.monitoring_sheets(input_dir, folder):
         regional = int(file["file_name"].startswith(("RMÖ_", "SRK_")))
-        for cells, copies in Counter(tuple(map(row.get, sorted(header))) for row in rows.values()).items():
-            values = {header[at]: plain.measure(cell) for at, cell in enumerate(cells, start=1) if at >= first}
-            versions = samples[cells[list(header.values()).index("Prov-id")], regional, cells[: first - 1]]
-            agreeing = (old for old in versions if all(old.get(key, new) == new for key, new in values.items()))
-            partner = next(agreeing, None)
+        if sheet_no == sheet:
+            yield [
+                (
+                    regional,
+                    tuple((header[at].lower(), row.get(at)) for at in sorted(header) if at < first),
+                    tuple((header[at], plain.measure(row.get(at))) for at in header if at >= first),
+                )
+                for row in rows.values()
+            ]
+
+
+def folded_rows(input_dir, folder, sheet):
+    """The same rows, after each has joined the first earlier one of its sample that it agrees with."""
+    samples = defaultdict(list)
+    for rows in delivered_rows(input_dir, folder, sheet):
+        for (regional, metadata, values), copies in Counter(rows).items():
+            versions = samples[regional, metadata]
+            partner = next((old for old in versions if all(old.get(key, new) == new for key, new in values)), None)
             if partner is None:
-                versions.append(values | {"copies": copies})
+                versions.append(dict(values, copies=copies))
             else:
                 partner.update(values, copies=max(copies, partner["copies"]))
+    return [(*sample, row) for sample, versions in samples.items() for row in versions for _ in range(row["copies"])]
+
+
+@pytest.mark.parametrize("job", ["merge_unequal_sheets"])
+def test_the_wide_table_equals_folding_the_files_in_order(results, job):
     expected = [
-        {"sample_id": sample_id, "regional": regional}
+        {"sample_id": dict(metadata)["prov-id"], "regional": regional}
         | {name: row.get(title) for name, title in headers.CHEMISTRY.items()}
-        for (sample_id, regional, _), versions in samples.items()
-        for row in versions
-        for _ in range(row["copies"])
+        for regional, metadata, row in folded_rows(results.input_dir, "lakes/chemistry", 2)
     ]
     assert_same_rows(results.job(job).select(list(expected[0])), expected)
 
@@ -205,15 +221,14 @@ def test_typed_metadata_loses_no_value(results, job):
 
 
 def sheet_rows(input_dir, name, folder, sheet):
-    titles = headers.CHEMISTRY | headers.PLANKTON
-    for file, sheet_no, _, header, rows in plain.monitoring_sheets(input_dir, folder):
-        for row in rows.values() if sheet_no == sheet else []:
-            cells = {header[at].lower(): value for at, value in row.items()}
-            sample = {column: read(cells.get(headers.SAMPLE[column].lower())) for column, read in METADATA.items()}
-            depths = {"min_depth_m": sample["min_depth"], "max_depth_m": sample["max_depth"]}
-            values = {column: plain.measure(cells.get(titles.get(column, "").lower())) for column in TABLES[name]}
-            texts = {column: f"{value:.12f}" for column, value in values.items() if value is not None}
-            yield sample | depths | texts | {"source_file": file["file_name"]}
+    """Lake sheets are folded, and river sheets only stacked."""
+    titles, stacked = headers.CHEMISTRY | headers.PLANKTON, chain(*delivered_rows(input_dir, folder, sheet))
+    for regional, metadata, results in folded_rows(input_dir, folder, sheet) if "lakes" in folder else stacked:
+        sample = {column: read(dict(metadata).get(headers.SAMPLE[column].lower())) for column, read in METADATA.items()}
+        depths = {"min_depth_m": sample["min_depth"], "max_depth_m": sample["max_depth"]}
+        values = {column: dict(results).get(titles.get(column)) for column in TABLES[name]}
+        texts = {column: f"{value:.12f}" for column, value in values.items() if value is not None}
+        yield sample | depths | texts | {"source_file": "SRK_all" if regional else "all"}
 
 
 @pytest.fixture(scope="module")
@@ -229,6 +244,8 @@ def sql_on_files(results):
     for name in ("lake_fish", "river_fish"):
         rows[name] = [row | {"line_no": at} for at, row in enumerate(csv_rows(results.input_dir, f"import_{name}_csv"))]
     rows["river_loads"] = load_rows(results.input_dir)
+    rows["station_lists"] = pq.read_table(f"{results.input_dir}/station_lists.parquet").to_pylist()
+    rows["station_lists"] += [row | {"list_name": "mouth"} for row in csv_rows(results.input_dir, "import_mouth_lists")]
     return partial(results.sql, **{name: as_input_table(results, name, list(own)) for name, own in rows.items()})
 
 
@@ -244,6 +261,16 @@ def test_analyses_from_workbooks(results, sql_on_files, job, statement):
     assert_same_rows(results.job(job), sql_on_files(statement))
 
 
+@pytest.mark.parametrize("job", ["lake_workbooks_to_tests"])
+def test_lake_tests_from_workbooks_account_for_every_observation(results, sql_on_files, job):
+    found, used = results.frame(job), sql_on_files("lake_observations").to_pandas()
+    dated = used[used.sample_year.notna() & used.sample_month.between(1, 12)]
+    counts = found[found.theme == "lake_chemistry"].groupby("variable").n_observations.sum()
+    assert counts.to_dict() == dated.variable.value_counts().to_dict()
+    n_tests = sum(len(sql_on_files(f"lake_{theme}_tests")) for theme in ("chemistry", "phytoplankton"))
+    assert (found.status != "screened_out").sum() == n_tests
+
+
 @pytest.mark.parametrize("job", ["fish_files_to_tests"])
 def test_fish_tests_from_files(results, sql_on_files, job):
     themes = ("lake_fish", "river_fish")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from limnotrend.kernels import slopes
 from limnotrend.operators import kendall
-from limnotrend.operators.regional import approx_pooled_slope, regional_kendall
+from limnotrend.operators.regional import pooled_slope, regional_kendall
 from limnotrend.operators.series import nest_series
 from tests.support import plain_kendall
 from tests.support.compare import assert_same_rows
@@ -120,28 +120,26 @@ def test_regional_slopes_are_exact_in_any_number_of_shards(spark, shard_pairs):
     assert_same_rows(tests, expected, ignore=("variance", "stars"))
 
 
-def assert_near_median(estimate, pair_slopes):
-    pair_slopes = np.asarray(pair_slopes)
-    assert (pair_slopes < estimate - 1e-9).mean() <= 0.505
-    assert (pair_slopes > estimate + 1e-9).mean() <= 0.505
+def assert_is_median(slope, pair_slopes):
+    assert slope == pytest.approx(np.median(pair_slopes), abs=1e-9)
 
 
-def test_the_pooled_slope_estimate_holds_for_tiny_and_for_long_series(spark):
+def test_the_pooled_slope_is_exact_for_tiny_and_for_long_series(spark):
     chance = random.Random(6)
     series = {"tiny": [{1: 1.0, 2: 5.0, 4: 2.0, 8: 3.5}], "unusable": [{1: 1.0}]}
     series["long"] = [{year: chance.random() for year in range(50)} for _ in range(12)]
-    estimates = approx_pooled_slope(monthly(spark, series), ["name"]).collect()
+    estimates = pooled_slope(monthly(spark, series), ["name"], shard_pairs=3000).collect()
     assert {row[:3] for row in estimates} == {("tiny", 1, 6), ("long", 12, 14_700)}
     for row in estimates:
-        assert_near_median(row.slope, plain_kendall.slopes(series[row.name]))
+        assert_is_median(row.slope, plain_kendall.slopes(series[row.name]))
 
 
 @pytest.mark.parametrize("job", ["approx_regional_sen_slope"])
-def test_the_nationwide_slope_estimate_is_near_the_median(results, job):
+def test_the_nationwide_slope_is_the_median(results, job):
     pairs = results.sql("river_pair_slopes").flatten().to_pandas()
     estimates = results.frame(job).set_index("variable")
     assert set(estimates.index) == set(pairs.variable)
     for variable, own in pairs.groupby("variable"):
         assert estimates.n_pairs[variable] == len(own)
         assert estimates.n_blocks[variable] == len(own.drop(columns="pair_slope").drop_duplicates())
-        assert_near_median(estimates.slope[variable], own.pair_slope)
+        assert_is_median(estimates.slope[variable], own.pair_slope)

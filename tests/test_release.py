@@ -121,6 +121,13 @@ def test_the_command_line_stores_the_result(spark, small_dir, tmp_path, capsys,
     assert_same_rows(stored, Results(spark, small_dir, {}).sql(name))
 
 
+def test_the_command_line_passes_settings_on(spark, small_dir, tmp_path, capsys):
+    main(["lake_fish_annual", small_dir, str(tmp_path), "--active-from", "2100"])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 0
+    with pytest.raises(SystemExit):
+        main(["river_register", small_dir, str(tmp_path), "--keep-doubtful"])
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

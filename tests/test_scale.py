@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from limnotrend.jobs import all_jobs
 from limnotrend.operators import depths, joins, kendall, rules, smoothing
+from limnotrend.operators.copies import repeat_rows
 from limnotrend.operators.series import mean_series
-from limnotrend.plans import fish, lake_chemistry, lake_sheets, loads, phytoplankton, registers, river_chemistry
+from limnotrend.operators.sheets import merge_agreeing_rows
+from limnotrend.plans import fish, lake_chemistry, lake_sheets, loads, phytoplankton, registers, river_chemistry, themes
+from limnotrend.plans.exports import series_rows
+from limnotrend.plans.run import Run
 from limnotrend.sources.schemas import LAKE_SHEETS, TABLES
 from limnotrend.sources.tables import read_table, table_path
 from tests.support.compare import assert_same_rows
+from tests.support.deliveries import write_tables
 from tests.support.results import Results
 
 ROWS = 300_000
@@ -34,6 +39,12 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def largest_share(rows):
+    """The share of the rows that the busiest task of the last stage makes."""
+    counts = rows.select(F.spark_partition_id()).toArrow()[0].value_counts().field("counts").to_pylist()
+    return max(counts) / sum(counts)
+
+
 @pytest.fixture(scope="module")
 def large(spark):
     """A session in which nothing is small enough to broadcast, and Spark gives no help with skew."""
@@ -161,3 +172,42 @@ def test_a_hot_key_shrinks_to_its_years_before_it_is_packed(hot):
     assert kendall.mann_kendall(hot, ["station"]).where("station = 'hot'").first()[1:3] == (ROWS // 3, "repeated_year")
     trend = smoothing.gamma_trend(hot.where("station = 'hot'"), ["station"])
     assert trend.groupBy("fit_status").agg(F.count("*"), F.sum("n")).collect() == [("ok", 50, ROWS // 3)]
+
+
+def test_the_pairs_of_a_key_that_is_common_on_both_sides_are_spread(large):
+    left = large.range(2400).selectExpr("if(id < 300, NULL, if(id < 400, string(id), 'only left')) AS key", "id")
+    right = large.range(300).selectExpr("if(id < 200, NULL, string(id + 150)) AS key", "1 AS copy")
+    paired = joins.pair_up(left, right, ["key"])
+    assert largest_share(paired) < 0.2
+    assert_same_rows(paired, joins.join_on(left, right, ["key"], "full"))
+
+
+def test_a_sample_with_thousands_of_depths_is_spread_and_paired_as_any_other(large, tmp_path):
+    def profile(sample_id, depths, **results):
+        return [{"sample_id": sample_id, "source_file": "a", "max_depth": float(depth), **results} for depth in depths]
+
+    sheets = {
+        "lake_chemistry": profile(1, range(16_000), ph="7") + profile(2, [1, 1, 2], ph="6"),
+        "plankton_indices": profile(1, range(100, 16_100), biovolume="2") + profile(2, [1, 3], biovolume="1"),
+        "plankton_taxa": profile(1, [0, 0], cyanobacteria="3") + profile(1, [0]) + profile(3, [0]),
+        "delivery_files": [],
+    }
+    folder = write_tables(tmp_path, sheets)
+    paired = lake_samples(lambda table: read_table(large, folder, table))
+    assert largest_share(paired) < 0.25
+    assert_same_rows(repeat_rows(paired), Results(large, folder, {}).sql("lake_samples"))
+
+
+def test_exact_copies_of_one_station_year_are_spread_in_the_series_export(large, tmp_path):
+    copies = [{"station": "Hot", "load_year": 2000, "mean_flow": 2.0, "tot_p_ton": 1.0}] * 20_000
+    listed, codes = [{"list_name": "mouth", "station": "Hot"}], [{"variable_name": "tot_p_ton", "variable_id": "p"}]
+    folder = write_tables(tmp_path, {"river_loads": copies, "station_lists": listed, "codebook": codes})
+    assert largest_share(series_rows(Run(large, folder), themes.RIVER_MOUTH_LOAD)) < 0.2
+
+
+def test_rows_with_blank_metadata_are_merged_by_many_tasks(large):
+    results = "map('ph', double(id DIV 2), if(id % 2 = 0, 'si', 'toc'), 1D) AS cells"
+    rows = large.range(20_000).selectExpr("string(NULL) AS sample", "id % 2 AS file", results)
+    merged = merge_agreeing_rows(rows, ["sample"], "cells", "file")
+    assert largest_share(merged) < 0.1
+    assert merged.groupBy(F.size("cells")).count().collect() == [(3, 10_000)]

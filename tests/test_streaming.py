@@ -2,6 +2,7 @@
 
 import datetime
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -109,3 +110,12 @@ def test_a_late_sample_can_insert_update_or_remove_a_series(spark, tmp_path):
     refreshed = refresh.incremental_trend_refresh(spark, str(tmp_path))
     outcomes = tuples(refreshed.select("station", "outcome"))
     assert outcomes == [("grows", "updated"), ("rests", "unchanged"), (None, "inserted")]
+
+
+def test_a_second_yearly_refresh_reworks_only_the_sites_of_its_own_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "changes_after", Mock(wraps=refresh.changes_after))
+    for station, year in (("first", 2019), ("second", 2020)):
+        rows = [{"station": station, "delivered_at": datetime.datetime(year, 6, 1)}]
+        table_rows(spark, "river_chemistry", rows).write.parquet(f"{tmp_path}/river_chemistry.parquet", mode="append")
+        refresh.incremental_trend_refresh(spark, str(tmp_path), str(tmp_path / "out"))
+        assert tuples(refresh.changes_after.call_args.args[0].select("station")) == [(station,)]

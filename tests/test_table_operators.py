@@ -34,14 +34,6 @@ def test_a_join_without_keys_is_refused(spark):
         joins.natural_join(spark.range(2), spark.range(2).toDF("other"))
 
 
-def test_columns_by_position_and_spelling(spark):
-    sheet = spark.createDataFrame([(1, None, 3, 4), (5, 6, 7, 8)], ["id", "Max depth (m.)", "x", "Max Depth (m.)"])
-    merged = columns.merge_spellings(sheet)
-    assert merged.columns == ["id", "Max depth (m.)", "x"]
-    assert tuples(merged) == [(1, 4, 3), (5, 6, 7)]
-    assert columns.pick_columns(merged, "x", range(1, 4), 2).columns == ["x", "id", "Max depth (m.)"]
-
-
 def test_an_undecidable_condition_blanks_too(spark):
     rows = spark.createDataFrame([(2.0, 1, 1), (2.1, 1, 1), (None, 1, 1)], "depth double, chlorophyll int, volume int")
     blanked = columns.blank_where(rows, F.col("depth") > 2, ["chlorophyll"])

@@ -1,29 +1,27 @@
 """Awkward and damaged workbooks. Every file here is made up for the test."""
 
+import lzma
+import zipfile
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from limnotrend.plans import ingest
 from limnotrend.plans.run import Run
 from limnotrend.sources import metadata_types, monitoring_sheets, workbooks
+from limnotrend.sources.files import read_delivered_files
 from limnotrend.sources.load_sheets import read_load_sheets
 from limnotrend.sources.monitoring_sheets import SheetLayout
 from limnotrend.sources.outputs import quarantined
+from limnotrend.streaming.workbooks import stream_workbook_ingest
 from tests.support.compare import tuples
-from tests.support.deliveries import Xml, delivered, workbook
+from tests.support.deliveries import Xml, delivered, with_wrong_compression, workbook, write_files
 
 LAYOUT = SheetLayout("sjöar/kemi", sheet_no=2, first_measure=4)
 HEADER = ["Provdatum", "MAX PROVDJUP (M)", "Stationsnamn"]
 
 
-def write_files(root, files):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    return str(root)
-
-
 def test_every_kind_of_cell(spark):
     cells = {
         '<c t="s"><v>0</v></c>': ("text", " Å<", None, None),
@@ -114,8 +112,7 @@ def test_unequal_sheets_fold_into_one_wide_table(spark, tmp_path):
     other = [[*HEADER, "Si (mg/l)", "pH"], [*written, "A", 2, "7,0"], [*written, "B", 3, 5]]
     files = {"sjöar/kemi/a.xlsx": workbook([], one), "sjöar/kemi/b.xlsx": workbook([], other)}
     wide = ingest.merge_unequal_sheets(spark, write_files(tmp_path, files), layout=LAYOUT)
-    assert wide.columns[-3:] == ["si", "ph", "järn_µg_l"]
-    assert tuples(wide.select("station", "ph", "si", "`järn_µg_l`")) == [
+    assert tuples(wide.select("station", "ph", "si", wide.other_measures["Järn (µg/l)"])) == [
         ("A", 7.0, 2.0, 30.0),
         ("B", 5.0, 3.0, None),
         ("B", 6.0, None, 40.0),
@@ -157,3 +154,48 @@ def test_load_sheets_are_typed_by_position_or_rejected_whole(spark):
         (3, *[None] * 6, "wrong_columns"),
         (4, *[None] * 6, "unreadable"),
     ]
+
+
+def test_a_wrong_compression_method_is_one_unreadable_file_in_batch_and_stream(spark, tmp_path):
+    good, methods = workbook([], [HEADER]), (zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA, 99)
+    files = delivered(spark, {f"lakes/chemistry/{each}.xlsx": with_wrong_compression(good, each) for each in methods})
+    assert tuples(workbooks.scan_cells(files).select("kind")) == [("unreadable",)] * 3
+    files.write.parquet(str(tmp_path / "delivery_files.parquet"))
+    assert tuples(stream_workbook_ingest(spark, str(tmp_path)).select("status")) == [("unreadable",)] * 3
+
+
+def test_any_error_but_lack_of_memory_makes_a_file_unreadable(monkeypatch):
+    monkeypatch.setattr(workbooks, "Workbook", Mock(side_effect=[lzma.LZMAError, MemoryError]))
+    assert [chunk["reason"] for chunk in workbooks._whole_or_unreadable(b"", None)] == ["unreadable"]
+    with pytest.raises(MemoryError):
+        workbooks._whole_or_unreadable(b"", None)
+
+
+def test_repeated_and_twice_spelt_headers_are_coalesced_and_conflicts_reported(spark, tmp_path):
+    header = ["Max provdjup (m)", "Max Provdjup (m)", "Stationsnamn", "Kfyll (µg/l)", "pH", "Kfyll (µg/l)"]
+    sheet = [header, [None, 0.5, "A", " ", 7, 4.5], [1, None, "B", 2, 7, "2,0"], [2, 2, "C", 3, 7, 9]]
+    run = Run(spark, write_files(tmp_path / "in", {"sjöar/kemi/a.xlsx": workbook([], sheet)}), str(tmp_path / "out"))
+    wide = ingest.merge_unequal_sheets(spark, run.input_dir, run.output_dir, LAYOUT)
+    assert tuples(wide.select("station", "max_depth", "chlorophyll")) == [("A", 0.5, 4.5), ("B", 1, 2), ("C", 2, 3)]
+    landed = run.table_output("delivered_sheets").read_table().select("station", "conflicting_headers")
+    assert tuples(landed) == [("A", []), ("B", []), ("C", ["Kfyll (µg/l)"])]
+    raw = monitoring_sheets.raw_samples(ingest.sheets_of(run, [LAYOUT]), {"chlorophyll": "Kfyll (µg/l)"})
+    assert tuples(raw.select("max_depth", raw.chlorophyll.cast("double"))) == [(0.5, 4.5), (1, 2), (2, 3)]
+
+
+def test_any_number_of_headers_is_landed(spark, tmp_path):
+    many = [[*HEADER, *[f"measure {number}" for number in range(2500)]], [None, 1, "A", *range(2500)]]
+    odd = [["Rare", *HEADER[1:], "pH"], ["kept", 1, "B", 7]]
+    root = write_files(tmp_path, {"sjöar/kemi/a.xlsx": workbook([], many), "sjöar/kemi/b.xlsx": workbook([], odd)})
+    wide = ingest.merge_unequal_sheets(spark, root, layout=LAYOUT)
+    assert tuples(wide.selectExpr("station", "ph", "size(other_measures)")) == [("A", None, 2500), ("B", 7, 0)]
+    typed = ingest.import_typed_metadata(spark, root, layout=LAYOUT)
+    assert tuples(typed.select("station", "other_metadata")) == [("A", None), ("B", {"Rare": "kept"})]
+
+
+def test_only_the_wanted_folders_are_listed_and_read(spark, tmp_path):
+    root = write_files(tmp_path, {"rivers/mouths/a.csv": b"a", "rivers/mouths/empty.csv": b"", "lakes/b.csv": b"b"})
+    files = read_delivered_files(spark, root, ["rivers/mouths", "absent"])
+    assert tuples(files.select("file_name", "file_bytes")) == [("a.csv", b"a"), ("empty.csv", b"")]
+    assert all("rivers/mouths" in path for path in files.inputFiles())
+    assert read_delivered_files(spark, root, ["absent"]).count() == 0
