@@ -9,5 +9,7 @@ from limnotrend.operators.columns import unpack_array
 
 
 def clean_measures(sheet: DataFrame, measures: Sequence[str], keep_doubtful: bool = False) -> DataFrame:
-    """Replace the text of the measure columns by its value, and move those columns to the end."""
+    """Replace the text of the measure columns by its value, and move those columns to the end. Numbers stay."""
+    if all(kind == "double" for name, kind in sheet.dtypes if name in measures):
+        return sheet
     return unpack_array(sheet.withColumn("_values", cell_values(measures, keep_doubtful)), "_values", measures)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.operators.joins import look_up
+from limnotrend.cluster import fits_broadcast, materialise
+from limnotrend.operators.joins import MIN_HOT_ROWS, HotKeys, look_up
 
 SURFACE_LIMIT_M = 2.0
 
@@ -25,21 +26,22 @@ def mark_layers(
     """
     own = F.col(depth)
     unknown = F.lit(False) if ignore_unknown_depths else own.isNull()
-    # A visit at a single known depth needs no entry, which in rivers is nearly every visit.
-    contested = (
-        samples.groupBy(*visit)
-        .agg(F.min(own).alias("_shallowest"), F.max(own).alias("_deepest"), F.max(unknown).alias("_unknown"))
-        .where("_unknown OR _shallowest < _deepest")
-    )
+    extremes = F.min(own).alias("_shallowest"), F.max(own).alias("_deepest"), F.max(unknown).alias("_unknown")
+    visits = samples.groupBy(*visit).agg(*extremes, F.count("*").alias("_rows"))
+    # A small visit at a single known depth needs no entry, which in rivers is nearly every visit.
+    listed = visits.where(f"_unknown OR _shallowest < _deepest OR _rows > {MIN_HOT_ROWS}")
+    if not fits_broadcast(listed):
+        # Once stored, the entries have a known size and show the hot visits without another pass over the samples.
+        listed = materialise(listed, "visits")
     layers = {
         "is_surface": (own == F.coalesce("_shallowest", own)) & (own <= surface_limit),
         "is_bottom": own == F.coalesce("_deepest", own),
     }
     return (
-        look_up(samples.where(own.isNotNull()), contested, visit)
+        look_up(samples.where(own.isNotNull()), listed, visit, hot=HotKeys(visit, listed, weight="_rows"))
         .withColumns(layers)
         .where("_unknown IS NOT TRUE AND (is_surface OR is_bottom)")
-        .drop("_shallowest", "_deepest", "_unknown")
+        .drop("_shallowest", "_deepest", "_unknown", "_rows")
     )
 
 

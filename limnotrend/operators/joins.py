@@ -13,7 +13,7 @@ from limnotrend.functions.expressions import quoted
 _FILTERING = ("semi", "anti")
 _KEEPING_RIGHT = ("right", "full")
 _KINDS = ("inner", "left", *_KEEPING_RIGHT, *_FILTERING)
-_MIN_HOT_ROWS = 1000
+MIN_HOT_ROWS = 1000
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -57,20 +57,23 @@ class HotKeys:
 
     With several ``sides``, a key's work is the product of its row counts in them, as in a join. The
     keys are counted once, when first needed, so several joins can share one count. At most one key
-    per task is listed, which is as many as can have more than an even share of the rows.
+    per task is listed, which is as many as can have more than an even share of the rows. Where the
+    sides are aggregates already, ``weight`` says how many rows each of theirs stands for.
     """
 
-    def __init__(self, keys: Sequence[str], *sides: DataFrame):
-        self.keys, self._sides = list(keys), sides
+    def __init__(self, keys: Sequence[str], *sides: DataFrame, weight: str | None = None):
+        self.keys, self._sides, self._weight = list(keys), sides, weight
 
     @functools.cached_property
     def counts(self) -> dict[int, list[int]]:
         """The rows on each side, by the hash of the key."""
         n_tasks, numbers = shuffle_tasks(self._sides[0].sparkSession), range(len(self._sides))
-        hashed = append(self._sides[at].select(self._hash().alias("key"), F.lit(at).alias("side")) for at in numbers)
-        counted = hashed.rollup("key").agg(F.array([F.count_if(F.col("side") == at) for at in numbers]).alias("rows"))
+        key, weight = self._hash().alias("key"), (F.col(self._weight) if self._weight else F.lit(1)).alias("weight")
+        hashed = append(self._sides[at].select(key, weight, F.lit(at).alias("side")) for at in numbers)
+        sizes = [F.sum(F.when(F.col("side") == at, F.col("weight")).otherwise(0)) for at in numbers]
+        counted = hashed.rollup("key").agg(F.array(sizes).alias("rows"))
         work = math.prod(F.greatest(F.col("rows")[at], F.lit(1.0)) for at in numbers)
-        heaviest = counted.where(work > _MIN_HOT_ROWS).orderBy(F.isnotnull("key"), work.desc())
+        heaviest = counted.where(work > MIN_HOT_ROWS).orderBy(F.isnotnull("key"), work.desc())
         found = dict(heaviest.take(n_tasks + 1))
         share = sum(found.pop(None, [])) / n_tasks
         return {key: rows for key, rows in found.items() if math.prod(filter(None, rows)) > share}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.functions.numeric import finite, flush_to_zero
 from limnotrend.operators.joins import look_up, with_group_values
+from limnotrend.operators.reshape import to_long
 
 # The log-linear normalisation depends on the unit of the loads, and is defined for kilograms.
 KG_PER_TONNE = 1000.0
@@ -51,19 +52,25 @@ def fit_load_to_flow(loads: DataFrame, keys: Sequence[str], load: str = "value",
     )
 
 
-def normalise_for_flow(loads: DataFrame, keys: Sequence[str], load: str = "value", flow: str = "flow") -> DataFrame:
-    """Add ``normalised``: the load in tonnes that the year would have had at the series' long-term flow.
+def normalise_for_flow(
+    years: DataFrame, keys: Sequence[str], loads: Sequence[str] = ("value",), flow: str = "flow"
+) -> DataFrame:
+    """One row per year and load, with its ``variable``, its ``value`` in tonnes and that value ``normalised``.
 
-    The log load is scaled by the fitted value at the long-term flow over that at the year's flow,
-    and ``exp(mse / 2)`` undoes the bias of the logarithm. Rows outside the fit get null.
+    That is the load that the year would have had at the series' long-term flow. The log load is
+    scaled by the fitted value at that flow over the one at the year's own, and ``exp(mse / 2)`` undoes
+    the bias of the logarithm. Rows outside the fit get null. The loads part only after the join.
     """
-    fits = fit_load_to_flow(loads, keys, load, flow)
-    fits = fits.select(*keys, F.struct("intercept", "slope", "mse", "long_term_flow").alias("_fit"))
+    fits = fit_load_to_flow(to_long(years, [*keys, flow], loads), [*keys, "variable"], flow=flow)
+    entry = F.struct("variable", F.struct("intercept", "slope", "mse", "long_term_flow"))
+    fitted = look_up(years, fits.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_fits")), keys)
+    rows = to_long(fitted, [name for name in fitted.columns if name not in loads], loads)
     fit = F.col("_fit")
     at_long_term = fit["intercept"] + fit["slope"] * F.log10(fit["long_term_flow"])
-    at_own = fit["intercept"] + fit["slope"] * F.log10(_usable_flow(load, flow))
-    kilograms = F.exp(F.try_divide(F.log(F.col(load) * KG_PER_TONNE) * at_long_term, at_own)) * F.exp(fit["mse"] / 2)
-    return look_up(loads, fits, keys).withColumn("normalised", finite(kilograms / KG_PER_TONNE)).drop("_fit")
+    at_own = fit["intercept"] + fit["slope"] * F.log10(_usable_flow("value", flow))
+    kilograms = F.exp(F.try_divide(F.log(F.col("value") * KG_PER_TONNE) * at_long_term, at_own)) * F.exp(fit["mse"] / 2)
+    with_fit = rows.withColumn("_fit", F.col("_fits")[F.col("variable")])
+    return with_fit.withColumn("normalised", finite(kilograms / KG_PER_TONNE)).drop("_fit", "_fits")
 
 
 def normalise_linearly(loads: DataFrame, keys: Sequence[str], load: str = "value", flow: str = "flow") -> DataFrame:

@@ -45,8 +45,8 @@ def _land_lake_sheets(run: Run, name: str) -> DataFrame:
 
 def _land_river_sheets(run: Run, name: str) -> DataFrame:
     chunks = ingest.sheets_of(run, [monitoring_sheets.RIVER_CHEMISTRY])
-    rows = monitoring_sheets.raw_samples(chunks, {column: headers.CHEMISTRY[column] for column in RIVER_MEASURES})
-    return conform(run.land(f"delivered_{name}", rows).withColumnRenamed("file_name", "source_file"), name)
+    measures = {column: headers.CHEMISTRY[column] for column in RIVER_MEASURES}
+    return run.land(f"delivered_{name}", monitoring_sheets.wide_samples(chunks, measures, run.method.keep_doubtful))
 
 
 def _land_mouth_lists(run: Run, name: str) -> DataFrame:

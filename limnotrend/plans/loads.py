@@ -51,7 +51,8 @@ def flow_values(years: DataFrame) -> DataFrame:
 
 def normalised_loads(years: DataFrame) -> DataFrame:
     """The loads beside their ``normalised`` values."""
-    return normalise_for_flow(load_values(years), MOUTH_SERIES)
+    loads = normalise_for_flow(years, MOUTH, LOADS)
+    return loads.select(*MOUTH_SERIES, "year", "flow", "value", "normalised")
 
 
 def fit_load_trends(loads: DataFrame) -> DataFrame:

@@ -140,16 +140,16 @@ def _samples(chunks: DataFrame) -> DataFrame:
     return rows.withColumn(CONFLICTS, F.filter("_repeated", disagrees)["title"])
 
 
-def raw_samples(chunks: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """One wide row per sheet row, with typed metadata and the measures still as text.
+def wide_samples(chunks: DataFrame, measures: Mapping[str, str], keep_doubtful: bool = False) -> DataFrame:
+    """One wide row per sheet row, with typed metadata and cleaned measures.
 
     ``measures`` maps column names to headers; an absent header gives nulls.
     """
     places = {"_measures": columns_under(list(measures.values())), "_titled": titled_columns(F.col("header"))}
-    texts = F.transform(F.transform("_measures", cell_in), cells.as_text).alias("_texts")
+    values = F.transform(F.transform("_measures", cell_in), lambda cell: cells.measure(cell, keep_doubtful))
     rows = _samples(chunks.withColumns(places))
-    wide = rows.select(*ROW_ADDRESS, "delivered_at", REASON, CONFLICTS, *headers.SAMPLE, texts)
-    return unpack_array(wide, "_texts", list(measures))
+    wide = rows.select(*ROW_ADDRESS, "delivered_at", REASON, CONFLICTS, *headers.SAMPLE, values.alias("_values"))
+    return unpack_array(wide, "_values", list(measures))
 
 
 def samples_with_own_measures(chunks: DataFrame, keep_doubtful: bool = False) -> DataFrame:

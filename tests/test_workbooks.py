@@ -179,8 +179,8 @@ def test_repeated_and_twice_spelt_headers_are_coalesced_and_conflicts_reported(s
     assert tuples(wide.select("station", "max_depth", "chlorophyll")) == [("A", 0.5, 4.5), ("B", 1, 2), ("C", 2, 3)]
     landed = run.table_output("delivered_sheets").read_table().select("station", "conflicting_headers")
     assert tuples(landed) == [("A", []), ("B", []), ("C", ["Kfyll (µg/l)"])]
-    raw = monitoring_sheets.raw_samples(ingest.sheets_of(run, [LAYOUT]), {"chlorophyll": "Kfyll (µg/l)"})
-    assert tuples(raw.select("max_depth", raw.chlorophyll.cast("double"))) == [(0.5, 4.5), (1, 2), (2, 3)]
+    stacked = monitoring_sheets.wide_samples(ingest.sheets_of(run, [LAYOUT]), {"chlorophyll": "Kfyll (µg/l)"})
+    assert tuples(stacked.select("max_depth", "chlorophyll")) == [(0.5, 4.5), (1, 2), (2, 3)]
 
 
 def test_any_number_of_headers_is_landed(spark, tmp_path):
