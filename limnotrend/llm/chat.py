@@ -19,8 +19,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import let, quoted
 from limnotrend.llm.corpus import id_of, text_of
+from limnotrend.operators.joins import join_on
 
 # What is escaped: nothing, the first character of each marker or escape, or each character that could start one.
 AS_IS, CONFLICTS, ALL = range(3)
@@ -119,17 +121,18 @@ def format_conversations(
     rows: DataFrame,
     template: Template = INSTRUCT,
     trained_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns_per_part: int | None = 1024,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``formatted``, its ``segments`` and the ``escape_level``.
+    """One row per conversation and ``part``: ``conv_id``, ``formatted``, its ``segments`` and the ``escape_level``.
 
     The segments are the formatted text cut at the edges of the loss mask, which covers the texts of
-    ``trained_role``. A conversation must fit into one row. Where some are too long for that,
-    ``turns_per_part`` splits them by turn number into parts for different tasks, each valid by itself.
+    ``trained_role``. An ordinary conversation is just part 0. A longer one is cut every
+    ``turns_per_part`` turn numbers into parts that different tasks format; each is valid by itself, and
+    so are all of them end to end. Unnumbered turns are then the null part. With None, nothing is cut.
 
     Turns are ordered by number with null last, then by role and text, and repeated rows are repeated
     turns. A null role or text is empty. Rows without an id are one conversation. No rows give no rows.
@@ -151,30 +154,53 @@ def format_conversations(
 
     failure = F.raise_error(F.format_string("The template cannot represent conversation %s.", "conv_id"))
     verified = F.coalesce(*map(attempt, (AS_IS, CONFLICTS, ALL)), failure)
-    return conversations.select("conv_id", "part", F.inline_outer(F.array(verified)))
+    return conversations.withColumn("verified", verified).select("conv_id", "part", "verified.*")
 
 
 def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """An audit of formatted conversations that uses nothing but their text and loss mask.
+    """An audit of each formatted conversation that uses nothing but its text and loss mask.
 
     ``turns_sha256`` covers the role, a line break, the text and a line break of every parsed turn.
     ``loss_chars`` and ``loss_sha256`` cover all text under the mask, unescaped, with nothing between.
+    Parts are parsed where they lie. But digests cannot be merged, so for this last step the parts of
+    a long conversation meet in one row, which limits an audited conversation to Spark's 2 GB.
     """
     masked = F.filter("segments", lambda segment: segment["loss"])
-    trained = F.array_join(F.transform(masked, lambda segment: template.unescape(segment["text"])), "")
-    parsed = formatted.select("*", template.parse(F.col("formatted")).alias("turns"), trained.alias("trained"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
+    recovered = formatted.withColumn("turns", template.parse(F.col("formatted"))).select(
         "conv_id",
+        "part",
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(F.transform(masked, lambda segment: template.unescape(segment["text"])), "").alias("trained"),
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "escape_level",
+    )
+    return _join_parts(recovered).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "escape_level",
     )
 
 
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """One row per conversation. Only those that were cut into parts are shuffled again."""
+    cut = materialise(parts.where("part IS DISTINCT FROM 0").select("conv_id").distinct(), "long-conversations")
+    if cut.isEmpty():
+        return parts
+    placed = F.struct(F.isnull("part").alias("is_last"), "part", "lines", "trained")
+    in_order = F.sort_array(F.collect_list(placed))
+    totals = [F.array_join(in_order[name], "").alias(name) for name in ("lines", "trained")]
+    totals += [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    long = join_on(parts, cut, ["conv_id"], "semi").groupBy("conv_id")
+    whole = join_on(parts, cut, ["conv_id"], "anti").drop("part")
+    return whole.unionByName(long.agg(*totals, F.max("escape_level").alias("escape_level")))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

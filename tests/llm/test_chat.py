@@ -72,10 +72,12 @@ def test_an_ambiguous_template_is_refused():
 
 def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
     roles = itertools.cycle(["user", "assistant"])
-    turns = documents(spark, [(1, turn, next(roles), f"turn {turn}") for turn in range(5000)], SCHEMA)
-    parts = sorted(format_conversations(turns, turns_per_part=1000).collect())
-    assert len(parts) == 5
-    assert "".join(part.formatted for part in parts) == format_conversations(turns).first().formatted
+    rows = [(1, turn, next(roles), f"turn {turn}") for turn in range(5000)]
+    turns = documents(spark, rows, SCHEMA)
+    formatted, whole = format_conversations(turns), format_conversations(turns, turns_per_part=None)
+    parts = sorted(formatted.collect())
+    assert len(parts) == 5 and "".join(part.formatted for part in parts) == whole.first().formatted
+    assert {row.conv_id: row[1:5] for row in read_back(formatted).collect()} == plain_audit(rows)
 
 
 def test_no_rows_give_no_rows(spark):
