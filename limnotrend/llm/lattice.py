@@ -2,17 +2,21 @@
 
 import dataclasses
 import functools
+import itertools
 import math
 import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from limnotrend.llm.ragged import flat_bytes, offsets_of, positions, spans
+from limnotrend.llm.ragged import flat_bytes, positions, spans
 
 _BYTES_AT_ONCE = 128 << 10
+# With a space before each word, that many bytes of words still fit into one block.
+_BLOCK_BYTES = 2 * _BYTES_AT_ONCE
 # Pieces that can occur in a lower-cased word with the one space before it.
 _WITHIN_A_WORD = re.compile(rb" | ?[^A-Z\x20\x09-\x0D]+")
 
@@ -72,11 +76,9 @@ class PieceModel:
         ending[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
         return successors, ending
 
-    def matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, stop and number of every piece in some words, each of which has a space before it."""
+    def matches(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, stop and number of every piece that begins at one of the ``starts``. The data ends in a space."""
         successors, ending = self._trie
-        data = np.append(data, np.uint8(ord(" ")))
-        starts = np.arange(len(data) - 1, dtype=np.int32)
         nodes, found = np.ones_like(starts), []
         while len(starts):
             nodes = successors[nodes, data[starts + len(found)]]
@@ -96,41 +98,62 @@ class PieceModel:
         return sum(_Lattice(self, words[part]).expected_counts(counts[part]) for part in parts)
 
 
+class _Edges(NamedTuple):
+    words: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+    weights: np.ndarray
+
+
 class _Lattice:
-    """The lattices of many words side by side. Nodes lie between bytes, and an edge is a piece."""
+    """The lattices of many words side by side. Nodes lie between bytes, and an edge is a piece.
+
+    Edges are held for one block of bytes at a time, so even a text without any white space needs little memory.
+    """
 
     def __init__(self, model: PieceModel, words: pa.Array):
         letters, offsets = flat_bytes(words)
-        lengths = np.diff(offsets) + 1
-        starts, stops, self._pieces = model.matches(np.insert(letters, offsets[:-1], ord(" ")))
-        self._words = np.repeat(np.arange(len(words)), lengths)[starts]
-        self._sources, self._targets = starts + self._words, stops + self._words
-        self._weights, self._n_pieces = model.log_probabilities[self._pieces], len(model.pieces)
-        from_start = positions(np.zeros_like(lengths), lengths + 1)
+        lengths = np.diff(offsets).astype(np.int32) + 1
+        self._model, self._data = model, np.insert(letters, offsets, ord(" "))
+        self._words = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        self._blocks, self._held = range(0, len(self._words), _BLOCK_BYTES), {}
+        from_start = positions(np.zeros_like(lengths), lengths + 1).astype(np.int32)
         self._to_end = np.repeat(lengths, lengths + 1) - from_start
-        self._forward = _sweep(self._sources, self._targets, self._weights, from_start)
+        self._forward = np.where(from_start == 0, 0.0, -np.inf)
+        for edges in map(self._edges, self._blocks):
+            _sweep(self._forward, edges.sources, edges.targets, edges.weights, from_start)
         self.log_marginals = self._forward[self._to_end == 0]
 
     def expected_counts(self, counts: np.ndarray) -> np.ndarray:
         """An edge's share is the probability of the paths through it, over that of all paths."""
-        backward = _sweep(self._targets, self._sources, self._weights, self._to_end)
-        through = self._forward[self._sources] + self._weights + backward[self._targets]
-        shares = np.exp(through - self.log_marginals[self._words])
-        return np.bincount(self._pieces, shares * counts[self._words], self._n_pieces)
-
-
-def _sweep(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """For each node, the log of the summed weight of all paths to it from a node of depth 0.
+        backward, expected = np.where(self._to_end == 0, 0.0, -np.inf), np.zeros(len(self._model.pieces))
+        for edges in map(self._edges, reversed(self._blocks)):
+            _sweep(backward, edges.targets, edges.sources, edges.weights, self._to_end)
+            through = self._forward[edges.sources] + edges.weights + backward[edges.targets]
+            shares = np.exp(through - self.log_marginals[edges.words])
+            expected += np.bincount(edges.pieces, shares * counts[edges.words], len(expected))
+        return expected
+
+    def _edges(self, block: int) -> _Edges:
+        if block not in self._held:
+            places = np.arange(block, min(block + _BLOCK_BYTES, len(self._words)), dtype=np.int32)
+            starts, stops, pieces = self._model.matches(self._data, places)
+            words, weights = self._words[starts], self._model.log_probabilities[pieces]
+            self._held = {block: _Edges(words, starts + words, stops + words, pieces, weights)}
+        return self._held[block]
+
+
+def _sweep(totals: np.ndarray, origins: np.ndarray, ends: np.ndarray, weights: np.ndarray, depths: np.ndarray) -> None:
+    """Add the paths over some edges to ``totals``, the log weight of all paths to each node from one of depth 0.
 
     One step does all nodes of one depth, in all words. The edges into a node are next to each other.
     """
-    order = np.argsort(depths[targets] * len(depths) + targets)
-    sources, targets, weights = sources[order], targets[order], weights[order]
-    first_edges = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
-    nodes, totals = targets[first_edges[:-1]], np.zeros(len(depths))
-    bounds = offsets_of(np.bincount(depths)[1:]).tolist()
-    for low, high in zip(bounds, bounds[1:]):
-        edges = slice(first_edges[low], first_edges[high])
-        paths = totals[sources[edges]] + weights[edges]
-        totals[nodes[low:high]] = np.logaddexp.reduceat(paths, first_edges[low:high] - edges.start)
-    return totals
+    order = np.argsort(depths[ends] * np.int64(len(depths)) + ends)
+    origins, ends, weights = origins[order], ends[order], weights[order]
+    first_edges = np.flatnonzero(np.diff(ends, prepend=-1, append=-1))
+    nodes = ends[first_edges[:-1]]
+    for low, high in itertools.pairwise(np.flatnonzero(np.diff(depths[nodes], prepend=-1, append=-1)).tolist()):
+        edges, reached = slice(first_edges[low], first_edges[high]), nodes[low:high]
+        paths = np.logaddexp.reduceat(totals[origins[edges]] + weights[edges], first_edges[low:high] - edges.start)
+        totals[reached] = np.logaddexp(totals[reached], paths)
