@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from limnotrend.llm.ragged import byte_set, flat_bytes, offsets_of, positions, split_words
+from limnotrend.llm.ragged import byte_set, flat_bytes, positions, split_words
 
 RUN_BYTES = (3, 4, 5, 6, 7, 8)
 # All of ASCII but letters and digits.
