@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from limnotrend.cluster import fits_broadcast, shuffle_tasks
 from limnotrend.functions.expressions import quoted
@@ -85,7 +86,13 @@ class HotKeys:
     def _hash(self, columns: Sequence[Column] = ()) -> Column:
         # The hash function skips nulls, so it must be told where they are.
         columns = columns or [F.col(quoted(key)) for key in self.keys]
-        return F.xxhash64(*columns, *map(F.isnull, columns))
+        types = [self._sides[0].schema[key].dataType for key in self.keys]
+        return F.xxhash64(*columns, *map(_null_pattern, columns, types))
+
+
+def _null_pattern(value: Column, kind: DataType) -> Column:
+    fields = kind.fields if isinstance(kind, StructType) else []
+    return F.struct(F.isnull(value), *[_null_pattern(value[field.name], field.dataType) for field in fields])
 
 
 def look_up(

@@ -16,7 +16,6 @@ from limnotrend.operators.periods import MIN_PERIOD_YEARS
 from limnotrend.operators.reshape import to_long
 from limnotrend.plans.run import Run
 from limnotrend.sources.keyed_table import KeyedTable
-from limnotrend.sources.outputs import Output
 from limnotrend.sources.schemas import LAKE_MEASURES, RIVER_MEASURES, SITE
 from limnotrend.sources.tables import stream_table
 from limnotrend.streaming.batches import FILES_PER_BATCH, catch_up
@@ -57,15 +56,12 @@ def monthly_means(results: DataFrame) -> DataFrame:
     return distinct.groupBy(*_MONTHLY_KEYS).agg(flush_to_zero(F.avg("value")).alias("value"), F.count("*").alias("n"))
 
 
-def _with_history(new: DataFrame, log: Output, batch_no: int) -> DataFrame:
-    """The new results, and the earlier ones of the months that they touch."""
-    earlier = [version.path for version in log.versions() if version.number < batch_no]
-    if not earlier:
-        return new
-    # Batches cover few years each, so Parquet statistics skip most of the history by this range.
-    first, last = new.agg(F.min("year"), F.max("year")).first()
-    history = new.sparkSession.read.schema(new.schema).parquet(*earlier).where(F.col("year").between(first, last))
-    return new.unionByName(look_up(history, new.select(_SITE_MONTH).distinct(), _SITE_MONTH, "semi"))
+def _in_touched_months(results: DataFrame, batch: DataFrame) -> DataFrame:
+    """All stored results of the months that a batch touches."""
+    # Batches cover few years each, so Parquet statistics skip much of the history by this range.
+    first, last = batch.agg(F.min("year"), F.max("year")).first()
+    in_range = results.where(F.col("year").between(first, last))
+    return look_up(in_range, batch.select(_SITE_MONTH).distinct(), _SITE_MONTH, "semi")
 
 
 def stream_monthly_means(
@@ -77,14 +73,12 @@ def stream_monthly_means(
     ``river_results`` rather than in streaming state, which could never be expired.
     """
     run = Run(spark, input_dir, output_dir)
-    log = run.table_output("river_results")
+    seen = KeyedTable(spark, run.table_output("river_results").folder, [*_SITE_MONTH, "sample_id", *RIVER_MEASURES])
     means = KeyedTable(spark, run.table_output("current_river_means").folder, _MONTHLY_KEYS)
 
     def store(sheet: DataFrame, batch_no: int) -> None:
-        results = clean_measures(spread_scan(sheet), RIVER_MEASURES)
-        version = log.write_batch(results.write.format("parquet"), batch_no)
-        stored = spark.read.schema(results.schema).parquet(version.path)
-        means.upsert(monthly_means(_with_history(stored, log, batch_no)), batch_no)
+        seen.upsert(clean_measures(spread_scan(sheet), RIVER_MEASURES).distinct(), batch_no)
+        means.upsert(monthly_means(_in_touched_months(seen.read(), sheet)), batch_no)
 
     arrivals = (
         stream_table(spark, input_dir, "river_chemistry", files_per_batch)

@@ -182,6 +182,12 @@ def test_the_pairs_of_a_key_that_is_common_on_both_sides_are_spread(large):
     assert_same_rows(paired, joins.join_on(left, right, ["key"], "full"))
 
 
+def test_hot_keys_that_differ_only_in_the_place_of_a_null_stay_apart(large):
+    left = large.range(50).selectExpr("struct(1 AS low, int(NULL) AS high) AS key", "id")
+    right = large.range(50).selectExpr("struct(int(NULL) AS low, 1 AS high) AS key", "id AS other")
+    assert joins.pair_up(left, right, ["key"]).count() == 100
+
+
 def test_a_sample_with_thousands_of_depths_is_spread_and_paired_as_any_other(large, tmp_path):
     def profile(sample_id, depths, **results):
         return [{"sample_id": sample_id, "source_file": "a", "max_depth": float(depth), **results} for depth in depths]

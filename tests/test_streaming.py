@@ -62,6 +62,7 @@ def run_with_a_stop(spark, job, name, input_dir, folder, after_storing):
     [
         (samples.stream_sample_upsert, "lake_chemistry", "current_lake_samples", True),
         (samples.stream_monthly_means, "river_chemistry", "current_river_means", False),
+        (samples.stream_monthly_means, "river_chemistry", "current_river_means", True),
         (samples.stream_series_eligibility, "lake_chemistry", "series_eligibility", True),
     ],
 )
