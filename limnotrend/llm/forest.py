@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over the vectors of one shard (Dasgupta and Freund 2008)."""
+"""A forest of random-projection trees over a bounded set of vectors (Dasgupta and Freund 2008)."""
 
 import dataclasses
 import heapq
@@ -48,20 +48,8 @@ class Forest:
         return self.members[tree, place * n_vectors >> depth : (place + 1) * n_vectors >> depth]
 
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of all leaves, most promising first.
-
-        The trees share one priority queue. A branch costs the summed squares of the query's distances
-        to the cuts that it must cross to get there, so effort goes to whichever tree suits the query best.
-        """
-        n_trees, n_leaves = self.cuts.shape
-        queue = [(0.0, tree, 1) for tree in range(n_trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < n_leaves:
-                margin = float(self.normals[tree, node] @ query - self.cuts[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self._below(tree, node)
+        """The members of all leaves, most promising first."""
+        return itertools.starmap(self._below, search_order(self.normals, self.cuts, query))
 
     def candidates(self, query: np.ndarray, n_leaves: int, at_least: int) -> np.ndarray:
         """Which vectors lie in the first ``n_leaves`` leaves, or in as many more as it takes to find ``at_least``."""
@@ -90,6 +78,31 @@ class Forest:
         return max(len(self.members), math.ceil(np.quantile(needed, recall)))
 
 
+def search_order(normals: np.ndarray, cuts: np.ndarray, query: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The tree and node of every leaf, most promising first.
+
+    The trees share one priority queue. A branch costs the summed squares of the query's distances
+    to the cuts that it must cross to get there, so effort goes to whichever tree suits the query best.
+    """
+    n_trees, n_leaves = cuts.shape
+    queue = [(0.0, tree, 1) for tree in range(n_trees)]
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        while node < n_leaves:
+            margin = float(normals[tree, node] @ query - cuts[tree, node])
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        yield tree, node
+
+
+def home_leaves(normals: np.ndarray, cuts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The leaf of the first tree that each of any vectors falls into."""
+    nodes = np.ones(len(vectors), np.int64)
+    for _ in range(cuts.shape[1].bit_length() - 1):
+        nodes = 2 * nodes + (np.vecdot(normals[0, nodes], vectors) > cuts[0, nodes])
+    return nodes
+
+
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Euclidean distances in double precision."""
     differences = vectors - query.astype(float)

@@ -1,14 +1,20 @@
 """Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
 
-Vectors are hashed into shards of bounded size, and each shard grows its own forest. It also
-measures, against brute force, how many leaves a search must visit to reach the wanted recall on
-its data. Blocks of queries then meet every shard. The vectors in the visited leaves are ranked by
-their exact distances, and Spark merges the shards' best.
+One tree, grown on a bounded sample, cuts the space into cells. Each cell is a shard, or several if
+it is crowded, and each shard grows a forest of its own. Blocks of queries go to their most promising
+cells and search the forests there. The vectors in the visited leaves are ranked by their exact
+distances, and Spark merges the shards' best.
+
+How many cells and leaves to visit is measured against brute force while the index is built. So
+clustered vectors are searched in few places, and unstructured ones in as many as the recall takes.
 """
 
 import dataclasses
 import functools
 import io
+import itertools
+import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +24,77 @@ from pyspark.sql import functions as F
 from limnotrend.cluster import materialise, spread_work
 from limnotrend.functions.expressions import quoted
 from limnotrend.llm.corpus import id_of
-from limnotrend.llm.forest import Forest, distances
+from limnotrend.llm.forest import Forest, distances, home_leaves, search_order
 from limnotrend.operators.joins import look_up
 
-_INDEX = "dimension int, shard long, n_shards long, n_leaves long, forest binary"
+_SHARDS = "dimension int, cell long, shard long, n_shards long, n_leaves long, forest binary"
 _FOUND = "query_id long, vec_id long, score double"
-_TILE = ["dimension", "shard", "block"]
+_CELL = ["dimension", "cell"]
+_TILE = [*_CELL, "shard", "block"]
+
+
+class Router(NamedTuple):
+    """The tree whose leaves are the cells of one ``dimension``. Vectors of any other length are all in cell 0."""
+
+    dimension: int
+    normals: np.ndarray
+    cuts: np.ndarray
+    n_visits: int
+
+    def home(self, vectors: pa.Array) -> pa.Array:
+        """The cell of each vector."""
+        is_routed, cells = vectors.value_lengths().to_numpy() == self.dimension, np.zeros(len(vectors), np.int64)
+        routed = vectors.filter(is_routed).flatten().to_numpy().reshape(is_routed.sum(), self.dimension)
+        cells[is_routed] = home_leaves(self.normals, self.cuts, routed)
+        return pa.array(cells)
+
+    def visits(self, queries: pa.Array) -> pa.Array:
+        """The cells to search for each query."""
+
+        def cells(query: np.ndarray) -> list[int]:
+            return [cell for _, cell in itertools.islice(search_order(self.normals, self.cuts, query), self.n_visits)]
+
+        each = queries.to_numpy(zero_copy_only=False)
+        return pa.array([cells(query) if len(query) == self.dimension else [0] for query in each], pa.list_(pa.int64()))
+
+
+class VectorIndex(NamedTuple):
+    """A router of bounded size, and a stored table with one forest per shard."""
+
+    router: Router
+    shards: DataFrame
 
 
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.98,
+    recall: float = 0.97,
     n_trees: int = 16,
     leaf_size: int = 32,
     shard_values: int = 1 << 20,
+    sample_values: int = 1 << 21,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-) -> DataFrame:
-    """One row per shard of about ``shard_values`` numbers, tuned to find ``recall`` of the ``k`` nearest.
+) -> VectorIndex:
+    """Index every usable row, in shards of about ``shard_values`` numbers, to find ``recall`` of the ``k`` nearest.
 
-    Every usable row is indexed. Rows without an id, and vectors that are null, empty, zero or hold a
-    null or non-finite number, take no part. The result can be stored as Parquet and searched later.
+    Only the router is grown on a sample, of at most ``sample_values`` numbers. Rows without an id,
+    and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
     """
     if k < 1 or n_trees < 1 or leaf_size < 2 or not 0 < recall <= 1:
         raise ValueError("An index needs a k of 1 or more, a tree, leaves of 2 or more and a recall in (0, 1].")
-    sharded = _deal(_usable(vectors, id_col, vector_col), "shard", F.lit(shard_values) / F.col("dimension"))
-    grow = functools.partial(_grow_shard, k, recall, n_trees, leaf_size, seed)
-    shards = spread_work(sharded, ["dimension", "shard"]).groupBy("dimension", "shard")
-    return materialise(shards.applyInArrow(lambda rows: grow(rows), _INDEX), "forests")
+    usable = materialise(_usable(vectors, id_col, vector_col), "vectors")
+    router = _grow_router(usable, k, recall ** (1 / 3), shard_values, sample_values, seed)
+    routed = usable.withColumn("cell", F.arrow_udf(lambda rows: router.home(rows), "long")("vector"))
+    sharded = _deal(routed, "shard", F.lit(shard_values) / F.col("dimension"))
+    grow = functools.partial(_grow_shard, k, recall ** (2 / 3), n_trees, leaf_size, seed)
+    shards = spread_work(sharded, [*_CELL, "shard"]).groupBy(*_CELL, "shard")
+    return VectorIndex(router, materialise(shards.applyInArrow(lambda rows: grow(rows), _SHARDS), "forests"))
 
 
 def search(
-    index: DataFrame,
+    index: VectorIndex,
     queries: DataFrame,
     k: int = 10,
     block_queries: int = 4096,
@@ -64,8 +107,11 @@ def search(
     nor vectors of another length. Unusable queries give no rows. Rows that share an id count as one,
     at their smallest distance, on either side.
     """
-    blocks = _deal(_usable(queries, id_col, vector_col), "block", F.lit(block_queries))
-    asking, asked = _repeat(blocks, index, "shard"), _repeat(index, blocks, "block")
+    router = index.router
+    visits = F.arrow_udf(lambda rows: router.visits(rows), "array<long>")("vector")
+    routed = materialise(_usable(queries, id_col, vector_col).withColumn("cell", visits), "queries")
+    blocks = _deal(routed.withColumn("cell", F.explode("cell")), "block", F.lit(block_queries))
+    asking, asked = _repeat(blocks, index.shards, "shard"), _repeat(index.shards, blocks, "block")
     tiles = spread_work(asked, _TILE).groupBy(*_TILE).cogroup(spread_work(asking, _TILE).groupBy(*_TILE))
     found = tiles.applyInArrow(lambda shard, block: _search_shard(k, shard, block), _FOUND)
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -80,18 +126,32 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where(is_usable).distinct().withColumn("dimension", F.size("vector"))
 
 
+def _grow_router(vectors: DataFrame, k: int, recall: float, shard_values: int, sample_values: int, seed: int) -> Router:
+    """For the most common length of vector: about one cell per shard, each with over ``k`` vectors of the sample."""
+    dimension, n_rows = vectors.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first() or (0, 0)
+    n_cells = math.ceil(n_rows * dimension / shard_values)
+    if n_cells <= 1:
+        return Router(dimension, np.zeros((1, 1, dimension)), np.zeros((1, 1)), 1)
+    size, draw = max(sample_values // dimension, 1), F.xxhash64(F.lit(seed), "id", "vector")
+    thinned = vectors.where((F.col("dimension") == dimension) & (F.pmod(draw, n_rows) < size + 100))
+    sample = np.unique(_ids_and_vectors(thinned.orderBy(draw).limit(size).toArrow())[1], axis=0)
+    chance = np.random.default_rng(seed)
+    tree = Forest.grow(sample, 1, max(math.ceil(len(sample) / n_cells), 2 * k + 2), chance)
+    return Router(dimension, tree.normals, tree.cuts, tree.leaves_for_recall(k, recall, chance))
+
+
 def _deal(vectors: DataFrame, part: str, rows_per_part: Column) -> DataFrame:
-    """Hash the vectors of each dimension into even parts. The id is hashed too, so copies of a vector spread out."""
-    counts = vectors.groupBy("dimension").agg(F.ceil(F.count("*") / rows_per_part).alias(f"n_{part}s"))
-    counted = look_up(vectors, materialise(counts, f"{part}-counts"), ["dimension"], "inner")
+    """Hash the vectors of each cell into even parts. The id is hashed too, so copies of a vector spread out."""
+    counts = vectors.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_part).alias(f"n_{part}s"))
+    counted = look_up(vectors, materialise(counts, f"{part}-counts"), _CELL, "inner")
     return counted.withColumn(part, F.pmod(F.xxhash64("id", "vector"), f"n_{part}s"))
 
 
 def _repeat(rows: DataFrame, other_side: DataFrame, part: str) -> DataFrame:
-    """Each row once for every part that the other side has of its dimension."""
-    counts = materialise(other_side.select("dimension", f"n_{part}s").distinct(), f"{part}-counts")
+    """Each row once for every part that the other side has in its cell."""
+    counts = materialise(other_side.select(*_CELL, f"n_{part}s").distinct(), f"{part}-counts")
     parts = F.sequence(F.lit(0), F.col(f"n_{part}s") - 1)
-    return look_up(rows, counts, ["dimension"], "inner").withColumn(part, F.explode(parts))
+    return look_up(rows, counts, _CELL, "inner").withColumn(part, F.explode(parts))
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +162,10 @@ def _grow_shard(k: int, recall: float, n_trees: int, leaf_size: int, seed: int,
     """Copies of a vector are indexed once, so they are found together and crowd no leaf."""
     ids, vectors = _ids_and_vectors(rows)
     distinct, numbers = np.unique(vectors, axis=0, return_inverse=True)
-    chance = np.random.default_rng([seed, rows["shard"][0].as_py()])
+    chance = np.random.default_rng([seed, rows["cell"][0].as_py(), rows["shard"][0].as_py()])
     forest, stored = Forest.grow(distinct, n_trees, leaf_size, chance), io.BytesIO()
     np.savez(stored, ids=ids, numbers=numbers, **dataclasses.asdict(forest))
-    shard = rows.select(["dimension", "shard", "n_shards"])[:1]
+    shard = rows.select([*_CELL, "shard", "n_shards"])[:1]
     shard = shard.append_column("n_leaves", [[forest.leaves_for_recall(k, recall, chance)]])
     return shard.append_column("forest", [[stored.getvalue()]])
 

@@ -27,11 +27,21 @@ def test_recall_holds_over_several_shards_and_blocks_of_unstructured_vectors(spa
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(4000, 32)).astype("f").tolist()))
     rows = documents(spark, vectors.items(), SCHEMA)
     index = build_index(rows, shard_values=32 * 1500)
-    assert index.count() == 3
+    assert index.shards.count() == 4
     result = search(index, rows.where("vec_id % 20 = 0"), block_queries=64)
     assert_close_to_brute_force(result, vectors, range(0, 4000, 20))
 
 
+def test_queries_among_clustered_vectors_visit_few_cells(spark):
+    chance = np.random.default_rng(1)
+    clustered = np.repeat(10 * chance.normal(size=(40, 16)), 100, axis=0) + chance.normal(size=(4000, 16))
+    vectors = dict(enumerate(clustered.astype("f").tolist()))
+    rows = documents(spark, vectors.items(), SCHEMA)
+    index = build_index(rows, shard_values=16 * 125, sample_values=16 * 2000)
+    assert index.shards.select("cell").distinct().count() == 32 and index.router.n_visits <= 8
+    assert_close_to_brute_force(search(index, rows.where("vec_id % 20 = 0")), vectors, range(0, 4000, 20))
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_forest():
     chance = np.random.default_rng(0)
     vectors = np.repeat(5 * chance.normal(size=(100, 32)), 40, axis=0) + chance.normal(size=(4000, 32))
