@@ -29,6 +29,7 @@ class Design:
     texts_per_step: int = 48
     learning_rate: float = 0.02
     dropout: float = 0.2
+    context_shrinkage: float = 0.3
     seed: int = 0
 
 
@@ -125,5 +126,9 @@ def train_classifier(texts: pa.Array, labels: np.ndarray, prior: float, design:
         by_logit = (sigmoid(result.logits) - labels[drawn]) * importance
         gradients, by_inputs = result.gradients(by_logit.astype(np.float32))
         gradients["embedding"] = windows.embedding_gradient(weights["embedding"], highest, by_inputs) * kept
-        optimiser.step(gradients, design.learning_rate * (1 - step / design.n_steps))
+        rate = design.learning_rate * (1 - step / design.n_steps)
+        optimiser.step(gradients, rate)
+        # Context words are drawn back to zero, so that only those whose gradients agree from step to step count.
+        pull = design.context_shrinkage * rate * (strength == 0)[:, None]
+        weights["embedding"] -= weights["embedding"].clip(-pull, pull)
     return WindowClassifier(design, vocabulary, weights)

@@ -78,9 +78,17 @@ def find_features(words: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray,
 
 
 def choose_vocabulary(
-    words: Words, labels: np.ndarray, max_size: int, min_evidence: float = 12, min_odds_ratio: float = 7
+    words: Words,
+    labels: np.ndarray,
+    max_size: int,
+    min_evidence: float = 12,
+    min_odds_ratio: float = 7,
+    min_context_count: int = 200,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that are clearly more common in texts labelled 1, and their log odds ratios.
+    """The sorted features that get a vector, and their log odds ratios for label 1.
+
+    Those are the features that are clearly more common under label 1, and as their context, with a
+    ratio of 1, the words that occur at least ``min_context_count`` times.
 
     A few hundred labelled texts cannot pin down a vector for every word; the network would learn
     them by heart. ``min_evidence`` is the log likelihood ratio against a feature being equally
@@ -106,8 +114,10 @@ def choose_vocabulary(
     features, positive, evidence, odds_ratio = map(np.concatenate, zip(*candidates, strict=True))
     best = np.argsort(-evidence, kind="stable")
     best = best[~_is_fragment(features, positive)[best]][:max_size]
-    vocabulary, first = np.unique(features[best], return_index=True)
-    return vocabulary, np.log(odds_ratio[best][first])
+    common = np.argsort(-sum(per_word), kind="stable")[: max_size - len(best)]
+    context = next(word_features(words.distinct.take(common[sum(per_word)[common] >= min_context_count])))[1]
+    vocabulary, first = np.unique(np.append(features[best], context), return_index=True)
+    return vocabulary, np.log(np.append(odds_ratio[best], np.ones(len(context))))[first]
 
 
 def _is_fragment(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
