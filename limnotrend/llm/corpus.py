@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import quoted
-from limnotrend.operators.joins import join_on
+from limnotrend.operators.joins import append, join_on
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ids may be missing or repeated, so a row is known by its id together with a digest of its text.
 ROW_KEY = ["doc_id", "digest"]
+_BITMAP_WORDS = 1 << 22
 
 
 def id_of(name: str) -> Column:
@@ -53,15 +54,21 @@ def in_fold(doc_id: Column, fold: int, n_folds: int) -> Column:
 def keep_marked(docs: DataFrame, marks: DataFrame, doc_id: Column, digest: Column) -> DataFrame:
     """One row of ``docs``, with all its columns, for each row key that ``marks`` has as ``kept``.
 
-    ``marks`` has a row for each row of ``docs``. Only the keys to remove are joined, so the texts
-    are not shuffled while those are few enough to broadcast.
+    ``marks`` has a row for each row of ``docs``. A bitmap of bounded size shows which ids cannot be
+    affected, and those rows pass straight through. Only the others are joined with the marks, so
+    most texts are not shuffled until the removed rows run into hundreds of millions.
     """
     counted = marks.groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
     exceptions = materialise(counted.where("NOT kept OR n_rows > 1"), "removed-rows")
+    word, bit = F.pmod(F.xxhash64("doc_id"), _BITMAP_WORDS), F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    bitmap = F.broadcast(exceptions.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     keyed = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), digest.alias("digest"))
-    kept = join_on(keyed, exceptions, ROW_KEY, "anti")
+    probed = keyed.withColumn("word", word).join(bitmap, "word", "left")
+    is_clear = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+
+    kept = [probed.where(is_clear), join_on(probed.where(~is_clear), exceptions, ROW_KEY, "anti")]
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
-        copies = join_on(keyed, repeated, ROW_KEY, "semi")
-        kept = kept.unionByName(copies.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
-    return kept.select("row.*")
+        copies = join_on(probed.where(~is_clear), repeated, ROW_KEY, "semi")
+        kept.append(copies.groupBy(*ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return append(part.select("row") for part in kept).select("row.*")
