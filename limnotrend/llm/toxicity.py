@@ -1,5 +1,7 @@
 """Toxicity scores from a recurrent network that is trained on a bounded sample and applied to whole texts."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -33,22 +35,38 @@ def fit_toxicity(
     Without examples of both labels, every text gets the smoothed share of toxic ones, which is below
     the default threshold if there are none.
     """
-    texts = utf8_documents(docs, id_col, text_col)
     marks = labels.select(id_of(id_col).alias("doc_id"), F.col(quoted(label_col)).cast("int").alias("label"))
+    texts = utf8_documents(docs, id_col, text_col)
+    sample, prior = _draw_sample(texts, marks, max_texts_per_label, max_bytes_per_label, design.seed)
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows, stored = rows.sort_by("doc_id"), io.BytesIO()
+        model = train_classifier(rows["text"].combine_chunks(), rows["label"].to_numpy(), prior, design)
+        np.savez(stored, vocabulary=model.vocabulary, **model.weights)
+        return pa.table({"arrays": [stored.getvalue()]})
+
+    # The sample goes to a task, and only the model comes back. An empty sample makes no task.
+    trained = sample.groupBy().applyInArrow(train, "arrays binary").toArrow() or train(sample.limit(0).toArrow())
+    arrays = dict(np.load(io.BytesIO(trained["arrays"][0].as_py())))
+    return WindowClassifier(design, arrays.pop("vocabulary"), arrays)
+
+
+def _draw_sample(
+    texts: DataFrame, marks: DataFrame, max_texts: int, max_bytes: int, seed: int
+) -> tuple[DataFrame, float]:
+    """The labelled texts to train on, and the smoothed share of toxic ones among all that are labelled."""
     marks = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     marks = materialise(marks.join(texts.select("doc_id").distinct(), "doc_id"), "toxicity-labels")
     n_toxic, n_labelled = marks.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
 
-    order = [F.xxhash64(F.lit(design.seed), "doc_id"), F.col("doc_id")]
-    chosen = append(marks.where(f"label = {label}").orderBy(*order).limit(max_texts_per_label) for label in (0, 1))
+    order = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
+    chosen = append(marks.where(f"label = {label}").orderBy(*order).limit(max_texts) for label in (0, 1))
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     sample = materialise(sample, "toxicity-sample")
     sizes = sample.select("doc_id", "label", F.length("text").alias("size"))
     before = F.sum("size").over(Window.partitionBy("label").orderBy(*order)) - F.col("size")
-    fitting = sizes.withColumn("before", before).where(F.col("before") < max_bytes_per_label)
-    rows = sample.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
-    prior = (n_toxic + 0.1) / (n_labelled + 1)
-    return train_classifier(rows["text"].combine_chunks(), rows["label"].to_numpy(), prior, design)
+    fitting = sizes.withColumn("before", before).where(F.col("before") < max_bytes)
+    return sample.join(F.broadcast(fitting), "doc_id", "semi"), (n_toxic + 0.1) / (n_labelled + 1)
 
 
 def score_toxicity(
