@@ -37,7 +37,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_size: int
     """
     if not 0 <= max_distance <= 7:
         raise ValueError(f"The distance must be from 0 to 7 bits, not {max_distance}.")
-    tiles = _tile(visit_anchors(fingerprints, max_distance), tile_size)
+    # Spark would pack the fingerprints by their size, not knowing that each becomes dozens of visits.
+    tiles = _tile(visit_anchors(spread_work(fingerprints, ["fingerprint"]), max_distance), tile_size)
     together = spread_work(tiles, ["anchor", "tile"]).sortWithinPartitions("anchor", "tile")
     return together.mapInArrow(functools.partial(_link_tiles, max_distance), "low long, high long")
 
