@@ -13,6 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Ids may be missing or repeated, so a row is known by its id together with a digest of its text.
 ROW_KEY = ["doc_id", "digest"]
 _BITMAP_WORDS = 1 << 22
+_BATCH_SETTING, _BATCH_TEXTS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2000
 
 
 def id_of(name: str) -> Column:
@@ -51,6 +52,21 @@ def in_fold(doc_id: Column, fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % n_folds == fold, F.lit(False))
 
 
+def store_text_pass(rows: DataFrame, label: str) -> DataFrame:
+    """``materialise`` for rows that Python makes of whole texts.
+
+    Spark's default batch of 10,000 rows suits narrow tables. With documents it is held several times
+    over outside the heap, in the JVM and in Python, so it is made smaller while the pass runs.
+    """
+    settings = rows.sparkSession.conf
+    usual = int(settings.get(_BATCH_SETTING))
+    settings.set(_BATCH_SETTING, usual if 0 < usual < _BATCH_TEXTS else _BATCH_TEXTS)
+    try:
+        return materialise(rows, label)
+    finally:
+        settings.set(_BATCH_SETTING, usual)
+
+
 def keep_marked(docs: DataFrame, marks: DataFrame, doc_id: Column, digest: Column) -> DataFrame:
     """One row of ``docs``, with all its columns, for each row key that ``marks`` has as ``kept``.
 
