@@ -16,6 +16,8 @@ _GRID_SIZES = (33, 9, 9)
 _TINY = 1e-30
 _MAX_PASSES = 300
 _TOLERANCE = 1e-3
+# For the penalty on the integral of the squared second derivative, with time in its own unit.
+_LEAST_CURVATURE_WEIGHT = 1e-4
 
 
 def _dot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -72,8 +74,10 @@ class _Spectrum(NamedTuple):
         """The reverse of ``coordinates``."""
         return coordinates @ self.axes.mT / np.sqrt(self.weights)
 
-    def best(self, evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The fit with the lowest criterion, on ever finer grids of curvature weights.
+    def best(
+        self, evaluate: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], least: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The fit with the lowest criterion, on ever finer grids of curvature weights, none of them below ``least``.
 
         ``evaluate`` gets, per weight, the share of each axis that is smoothed away. It returns the
         criterion without the curvature's log determinant, and the fits.
@@ -81,13 +85,14 @@ class _Spectrum(NamedTuple):
         # From practically no smoothing to practically no curvature.
         low = np.log(self.freedom.min(axis=-1, keepdims=True, where=self.freedom > _TINY, initial=np.inf)) - 7
         high = np.log(self.freedom[..., -1:]) + 12
+        low, floor = (low, -np.inf) if least is None else (np.log(least), np.log(least))
         for size in _GRID_SIZES:
             step = (high - low) / (size - 1)
             removed = 1 / (1 + self.freedom * np.exp(-low - step * np.arange(size)[:, None]))
             criterion, fits = evaluate(removed)
             criterion -= np.log(removed).sum(axis=-1, keepdims=True)
             winner = np.where(np.isnan(criterion), np.inf, criterion).argmin(axis=1, keepdims=True)
-            low, high = low + (winner - 1) * step, low + (winner + 1) * step
+            low, high = np.maximum(low + (winner - 1) * step, floor), low + (winner + 1) * step
         return np.take_along_axis(fits, winner, axis=1)
 
     def shrink(
@@ -179,6 +184,9 @@ def covariate_trend(
 
     ``scatter`` holds the sums of products xx, xy and yy of covariate and value around the means of their times.
     A covariate that is constant, or a straight line in time, gets no effect.
+
+    With exact copies of a row the likelihood grows without end as the curve comes to interpolate, so
+    the curvature weight has a lower bound.
     """
     spectrum = _Spectrum.of(times, counts, size)
     line, x, y = spectrum.line, spectrum.coordinates(covariate[:, None]), spectrum.coordinates(means[:, None])
@@ -196,5 +204,6 @@ def covariate_trend(
         criterion = (spectrum.count - 2 - has_effect) * np.log(misfit) + np.log(line_information * x_information)
         return criterion, np.concatenate([effect, removed * rest], axis=-1)
 
-    fit = spectrum.best(evaluate)
+    # The basis measures time in lengths of the series, and leaves out the twelfth in the thin-plate kernel.
+    fit = spectrum.best(evaluate, _LEAST_CURVATURE_WEIGHT * 12 / np.ptp(times, axis=1)[:, None, None] ** 3)
     return means - spectrum.deviations(fit[..., 1:])[:, 0], fit[:, 0, :1]

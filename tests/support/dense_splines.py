@@ -58,6 +58,14 @@ def covariate_trend(times: np.ndarray, y: np.ndarray, covariate: np.ndarray) ->
     return design @ _gaussian(np.column_stack([covariate - covariate.mean(), design]), y, curvature, 3, 1)[1:]
 
 
+def least_smooth_covariate_trend(times: np.ndarray, y: np.ndarray, covariate: np.ndarray) -> np.ndarray:
+    """The fit at a curvature weight of 0.0001 for time in years."""
+    design, curvature = _model(times, len(np.unique(times)) - 1)
+    whole = np.column_stack([covariate - covariate.mean(), design])
+    penalty = _penalty(curvature, 3, math.log(1e-4 / np.unique(times).std() ** 3))[0]
+    return design @ np.linalg.solve(whole.T @ whole + penalty, whole.T @ y)[1:]
+
+
 def gamma_trend(times: np.ndarray, y: np.ndarray, size: int | None = None, observed: bool = False) -> np.ndarray:
     """The Laplace approximation uses the expected information unless the ``observed`` one is asked for."""
     design, curvature = _model(times, size or len(np.unique(times)) - 2)

@@ -132,6 +132,13 @@ def test_a_covariate_without_information_of_its_own_has_no_effect(spark):
     assert np.allclose(fits["plane"].trend, 2 * flows.mean() + 0.1 * YEARS)
 
 
+def test_exact_copies_stop_the_covariate_trend_at_its_least_smoothing(spark):
+    years, values, flows = (np.tile(column[:12], 3) for column in (YEARS, WAVE + noise(3), 20 + noise(4)))
+    fit = by_name(smoothing.covariate_trend(rows_of(spark, {"copied": (years, values, flows)}), ["name"], "flow"))
+    expected = dense_splines.least_smooth_covariate_trend(years, values, flows)[:12]
+    assert fit["copied"].trend.values == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_robust_trend_recovers_the_truth_behind_spikes(spark):
     truth, series = 100 * np.exp(0.3 * WAVE), {}
     for seed in range(30):
