@@ -21,6 +21,7 @@ _SEPARATORS = byte_set(byte for byte in range(128) if not chr(byte).isalnum())
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _FRAGMENT_SHARE = 0.75
+_COUNTING_PARTS = 8
 
 
 class Words(NamedTuple):
@@ -43,22 +44,31 @@ def word_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     letters, offsets = flat_bytes(words)
     lengths = np.diff(offsets)
-    places = positions(np.zeros_like(lengths), lengths).view(np.uint64)
-    yield np.arange(len(words)), np.add.reduceat(_scramble(places << np.uint64(8) | letters), offsets[:-1])
+    yield np.arange(len(words)), _hash_words(letters, offsets)
 
     spaced = np.insert(letters, np.append(offsets[:-1], offsets[1:]), ord(" "))
     owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 2)
     runs = spaced.astype(np.uint64)
     for length in range(2, max(RUN_BYTES) + 1):
-        runs = runs[:-1] << np.uint64(8) | spaced[length - 1 :]
+        runs = runs[:-1]
+        runs <<= np.uint64(8)
+        runs |= spaced[length - 1 :]
         if length in RUN_BYTES:
             inside = owners[: len(runs)] == owners[length - 1 :]
             yield owners[: len(runs)][inside], runs[inside]
 
 
+def _hash_words(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    lengths = np.diff(offsets)
+    placed = positions(np.zeros_like(lengths), lengths).view(np.uint64) << np.uint64(8) | letters
+    return np.add.reduceat(_scramble(placed), offsets[:-1])
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIER
-    return (values ^ values >> np.uint64(29)) * _MULTIPLIER
+    values ^= values >> np.uint64(29)
+    values *= _MULTIPLIER
+    return values
 
 
 def find_features(words: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +104,11 @@ def choose_vocabulary(
     them by heart. ``min_evidence`` is the log likelihood ratio against a feature being equally
     common under both labels. A word counts once per pair of neighbours, so copied passages add nothing.
     """
-    running = words.running.astype(np.uint64)
-    is_positive = np.repeat(labels.astype(bool), words.lengths)
-    contexts = _scramble(_scramble(_scramble(running) + np.roll(running, 1)) + np.roll(running, -1)) + is_positive
-    fresh = np.unique(contexts, return_index=True)[1]
-    running, is_positive = words.running[fresh], is_positive[fresh]
-    per_word = [np.bincount(running[side], minlength=len(words.distinct)) for side in (is_positive, ~is_positive)]
-    share = (is_positive.sum() + 1) / (len(is_positive) + 2)
+    per_word = _count_contexts(words, labels)
+    share = (per_word[0].sum() + 1) / (sum(per_word).sum() + 2)
 
     candidates = []
-    for owners, features in word_features(words.distinct):
-        features, numbers = np.unique(features, return_inverse=True)
-        positive, negative = (np.bincount(numbers, counts[owners]) for counts in per_word)
+    for features, positive, negative in _count_features(words.distinct, per_word):
         total = positive + negative
         evidence = sum(n * np.log(n.clip(1) / (total * p)) for n, p in ((positive, share), (negative, 1 - share)))
         odds_ratio = (positive / share + 1) / (negative / (1 - share) + 1)
@@ -120,6 +123,25 @@ def choose_vocabulary(
     return vocabulary, np.log(np.append(odds_ratio[best], np.ones(len(context))))[first]
 
 
+def _count_contexts(words: Words, labels: np.ndarray) -> list[np.ndarray]:
+    """Under label 1 and under label 0: between how many different pairs of neighbours each word occurs."""
+    running = words.running.astype(np.uint32)
+    is_positive = np.repeat(labels.astype(bool), words.lengths)
+    contexts = _scramble(_scramble(_scramble(running) + np.roll(running, 1)) + np.roll(running, -1))
+    fresh = (running[side][np.unique(contexts[side], return_index=True)[1]] for side in (is_positive, ~is_positive))
+    return [np.bincount(numbers, minlength=len(words.distinct)) for numbers in fresh]
+
+
+def _count_features(words: pa.Array, per_word: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """All distinct features with the sums of their words' counts, part by part, as sorting needs much memory."""
+    for owners, features in word_features(words):
+        parts = (features % np.uint64(_COUNTING_PARTS)).astype(np.uint8)
+        for part in range(_COUNTING_PARTS):
+            members = np.flatnonzero(parts == part)
+            distinct, numbers = np.unique(features[members], return_inverse=True)
+            yield distinct, *(np.bincount(numbers, counts[owners[members]]) for counts in per_word)
+
+
 def _is_fragment(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Which runs occur mostly inside one longer run. They tell nothing more, but would fire on unrelated words."""
     inside = Counter()
