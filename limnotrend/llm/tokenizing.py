@@ -1,6 +1,5 @@
 """Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded only once per worker."""
 
-import itertools
 import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -16,7 +15,8 @@ from limnotrend.llm.ragged import binary_rows, byte_set, chunks, flat_bytes, off
 # What a worker remembers takes about 40 bytes a word, plus the bytes of unusually long words.
 _MEMO_WORDS = 1_000_000
 _MEMO_BYTES = 24 << 20
-_LIBRARY_CALL_BYTES = 32 << 10
+# The library is fastest on a few dozen words at a time.
+_LIBRARY_CALL_BYTES = 1 << 10
 
 _LETTERS = byte_set([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 _WORD_ENDS = byte_set(b".,\n")
@@ -83,13 +83,13 @@ class WordMemo:
 
     def _remember(self, new: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
+        words = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
         for span in spans(np.diff(flat_bytes(new)[1]), _LIBRARY_CALL_BYTES):
-            parts = [word.decode(errors="replace") for word in new[span].to_numpy(zero_copy_only=False)]
-            encoded = [part.ids for part in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int32))
+            encoded = self._tokenizer.encode(words[span], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=span.stop - span.start))
         self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
 
     def _make_room(self) -> None:
         """Forget the words that were met last. Common words turn up early, so they stay."""
