@@ -8,9 +8,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from limnotrend.llm.ragged import positions
+
 _MEANS_PASSES = 2
 _MEANS_SAMPLE = 256
 _N_PROBES = 64
+_CACHED_VALUES = 1 << 15
 
 
 @dataclasses.dataclass(frozen=True)
@@ -47,17 +50,25 @@ class Forest:
         place, n_vectors = node - (1 << depth), len(self.vectors)
         return self.members[tree, place * n_vectors >> depth : (place + 1) * n_vectors >> depth]
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of all leaves, most promising first."""
-        return itertools.starmap(self._below, search_order(self.normals, self.cuts, query))
+    def _leaf_starts(self, nodes: np.ndarray) -> np.ndarray:
+        """Where the members of some leaves start in their trees."""
+        n_leaves = self.cuts.shape[1]
+        return (nodes - n_leaves) * len(self.vectors) // n_leaves
+
+    def _homes(self) -> np.ndarray:
+        """The leaf of every vector in every tree."""
+        nodes, homes = np.arange(self.cuts.shape[1], 2 * self.cuts.shape[1] + 1), np.empty_like(self.members)
+        np.put_along_axis(homes, self.members, np.repeat(nodes[:-1], np.diff(self._leaf_starts(nodes))), axis=1)
+        return homes.T
 
     def candidates(self, query: np.ndarray, n_leaves: int, at_least: int) -> np.ndarray:
         """Which vectors lie in the first ``n_leaves`` leaves, or in as many more as it takes to find ``at_least``."""
-        found = np.zeros(len(self.vectors), bool)
-        for n_visited, members in enumerate(self.leaves(query), 1):
-            found[members] = True
-            if n_visited >= n_leaves and np.count_nonzero(found) >= at_least:
-                break
+        found, leaves = np.zeros(len(self.vectors), bool), search_order(self.normals, self.cuts, query)
+        trees, nodes = map(np.array, zip(*itertools.islice(leaves, n_leaves), strict=True))
+        starts, stops = self._leaf_starts(nodes), self._leaf_starts(nodes + 1)
+        found[self.members.take(positions(trees * len(found) + starts, stops - starts))] = True
+        while np.count_nonzero(found) < at_least and (leaf := next(leaves, None)):
+            found[self._below(*leaf)] = True
         return found
 
     def leaves_for_recall(self, k: int, recall: float, chance: np.random.Generator) -> int:
@@ -65,19 +76,25 @@ class Forest:
 
         Some of the indexed vectors serve as probes, and their true neighbours are found by brute force.
         """
-        needed = [len(self.members)]
+        needed, homes = [len(self.members)], self._homes()
         for probe in chance.permutation(len(self.vectors))[:_N_PROBES]:
-            query = self.vectors[probe].astype(float)
-            missing = np.zeros(len(self.vectors), bool)
-            missing[np.argsort(distances(self.vectors, query))[1 : k + 1]] = True
-            for n_visited, members in enumerate(self.leaves(query), 1):
-                needed += [n_visited] * np.count_nonzero(missing[members])
-                missing[members] = False
-                if not missing.any():
-                    break
+            query = self.vectors[probe]
+            nearest = np.argsort(distances(self.vectors, query))[1 : k + 1]
+            needed += _visits_until_found(search_order(self.normals, self.cuts, query), homes[nearest].tolist())
         return max(len(self.members), math.ceil(np.quantile(needed, recall)))
 
 
+def _visits_until_found(leaves: Iterator[tuple[int, int]], homes: list[list[int]]) -> Iterator[int]:
+    """For vectors given by their leaf in each tree, after how many of the ``leaves`` each turns up."""
+    occupied = {leaf for nodes in homes for leaf in enumerate(nodes)}
+    for n_visited, (tree, node) in enumerate(leaves, 1):
+        if (tree, node) in occupied:
+            yield from (n_visited for nodes in homes if nodes[tree] == node)
+            homes = [nodes for nodes in homes if nodes[tree] != node]
+        if not homes:
+            return
+
+
 def search_order(normals: np.ndarray, cuts: np.ndarray, query: np.ndarray) -> Iterator[tuple[int, int]]:
     """The tree and node of every leaf, most promising first.
 
@@ -85,11 +102,13 @@ def search_order(normals: np.ndarray, cuts: np.ndarray, query: np.ndarray) -> It
     to the cuts that it must cross to get there, so effort goes to whichever tree suits the query best.
     """
     n_trees, n_leaves = cuts.shape
+    # One product for all cuts takes less time than a few dozen single ones.
+    margins = memoryview(normals @ query - cuts)
     queue = [(0.0, tree, 1) for tree in range(n_trees)]
     while queue:
         cost, tree, node = heapq.heappop(queue)
         while node < n_leaves:
-            margin = float(normals[tree, node] @ query - cuts[tree, node])
+            margin = margins[tree, node]
             node = 2 * node + (margin > 0)
             heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
         yield tree, node
@@ -104,9 +123,13 @@ def home_leaves(normals: np.ndarray, cuts: np.ndarray, vectors: np.ndarray) -> n
 
 
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Euclidean distances in double precision."""
-    differences = vectors - query.astype(float)
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+    """Euclidean distances in double precision, in blocks that stay in the processor's cache."""
+    squares, exact, step = np.empty(len(vectors)), query.astype(float), math.ceil(_CACHED_VALUES / len(query))
+    for first in range(0, len(vectors), step):
+        differences = vectors[first : first + step].astype(float)
+        differences -= exact
+        squares[first : first + step] = np.vecdot(differences, differences)
+    return np.sqrt(squares)
 
 
 def _random_direction(vectors: np.ndarray, chance: np.random.Generator) -> np.ndarray:

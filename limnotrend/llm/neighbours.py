@@ -178,14 +178,18 @@ def _search_shard(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
         forest = Forest(**arrays)
         for query_id, query in zip(*_ids_and_vectors(block), strict=True):
             rows = np.flatnonzero(forest.candidates(query, n_leaves, k + 1)[numbers] & (ids != query_id))
-            scores = distances(forest.vectors[numbers[rows]], query)
+            scores = distances(forest.vectors.take(numbers[rows], axis=0), query)
             found += [(query_id, *pair) for pair in _best(ids[rows], scores, k)]
     columns = np.array(found, [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
     return pa.table({name: columns[name] for name in columns.dtype.names})
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> list[tuple[int, float]]:
-    """The ``k`` distinct ids with the smallest scores."""
+    """The ``k`` distinct ids with the smallest scores. Only repeated ids make it necessary to sort them all."""
+    if len(scores) > k:
+        is_near = scores <= np.partition(scores, k - 1)[k - 1]
+        if len(np.unique(ids[is_near])) >= k:
+            ids, scores = ids[is_near], scores[is_near]
     best = {}
     for row in np.lexsort([ids, scores]):
         best.setdefault(ids[row], scores[row])
