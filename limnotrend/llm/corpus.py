@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import quoted
+from limnotrend.llm.ragged import CHUNK_BYTES
 from limnotrend.operators.joins import append, join_on
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Ids may be missing or repeated, so a row is known by its id together with a digest of its text.
 ROW_KEY = ["doc_id", "digest"]
 _BITMAP_WORDS = 1 << 22
-_BATCH_SETTING, _BATCH_TEXTS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes the limit, and should still fit into one chunk.
+_BATCH_BYTES = CHUNK_BYTES * 15 // 16
 
 
 def id_of(name: str) -> Column:
@@ -52,19 +55,17 @@ def in_fold(doc_id: Column, fold: int, n_folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % n_folds == fold, F.lit(False))
 
 
-def store_text_pass(rows: DataFrame, label: str) -> DataFrame:
-    """``materialise`` for rows that Python makes of whole texts.
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after telling their session to hand Python about one chunk of bytes at a time.
 
     Spark's default batch of 10,000 rows suits narrow tables. With documents it is held several times
-    over outside the heap, in the JVM and in Python, so it is made smaller while the pass runs.
+    over outside the heap, in the JVM and in Python. Spark reads the limit only when a result is
+    computed, so it stays set. It changes no result, and a session that has its own limit keeps that.
     """
     settings = rows.sparkSession.conf
-    usual = int(settings.get(_BATCH_SETTING))
-    settings.set(_BATCH_SETTING, usual if 0 < usual < _BATCH_TEXTS else _BATCH_TEXTS)
-    try:
-        return materialise(rows, label)
-    finally:
-        settings.set(_BATCH_SETTING, usual)
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, _BATCH_BYTES)
+    return rows
 
 
 def keep_marked(docs: DataFrame, marks: DataFrame, doc_id: Column, digest: Column) -> DataFrame:

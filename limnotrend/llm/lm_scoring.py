@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
-from limnotrend.llm.corpus import id_of, store_text_pass, text_of
+from limnotrend.llm.corpus import id_of, in_small_batches, text_of
 from limnotrend.llm.lattice import PieceModel
 from limnotrend.llm.ragged import chunks, split_words
 
@@ -73,12 +73,12 @@ def score_texts(
     A null or wordless text is only an end. Rows with null or repeated ids are each counted and scored.
     With nothing to learn from, the vocabulary's scores stand and no token is known. No rows give no rows.
     """
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         id_of(id_col).alias("doc_id"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         text_of(text_col).cast("binary").alias("text"),
     )
-    counts = store_text_pass(count_corpus_words(texts), "word-counts")
+    counts = materialise(count_corpus_words(texts), "word-counts")
     n_ends = texts.where("NOT held_out").count()
     n_words, n_distinct = counts.where("n_train > 0").agg(F.sum("n_train"), F.count("*")).first()
     model = adapt_model(vocabulary, counts, n_ends, n_passes, prior_count)
@@ -140,7 +140,7 @@ def _sum_over_words(texts: DataFrame, words: DataFrame, n_common_words: int) ->
     """Each text's sums of the measures. Row numbers are stored, so that they stay the same when a task is retried."""
     common = texts.sparkSession.sparkContext.broadcast(_common_words(words, n_common_words))
     partial = texts.mapInArrow(functools.partial(_sum_common_words, common), _PARTIAL_SUMS)
-    partial = store_text_pass(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    partial = materialise(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = partial.select("row", F.inline("rare")).join(words, "word")
     rest = rare.groupBy("row").agg(*[F.sum(F.col("n") * F.col(name)).alias(f"rare_{name}") for name in _MEASURES])
     totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in _MEASURES}

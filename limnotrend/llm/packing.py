@@ -14,7 +14,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from limnotrend.llm.corpus import store_text_pass, utf8_documents
+from limnotrend.cluster import materialise
+from limnotrend.llm.corpus import in_small_batches, utf8_documents
 from limnotrend.llm.ragged import binary_rows, offsets_of, spans
 from limnotrend.llm.tokenizing import Encoder
 
@@ -50,7 +51,8 @@ def pack_sequences(
     if length < 1:
         raise ValueError(f"A sequence must hold at least one token, not {length}.")
     tokenize = functools.partial(_tokenize_runs, encoder, length)
-    runs = store_text_pass(utf8_documents(docs, id_col, text_col).mapInArrow(tokenize, _RUNS), "token-runs")
+    texts = in_small_batches(utf8_documents(docs, id_col, text_col))
+    runs = materialise(texts.mapInArrow(tokenize, _RUNS), "token-runs")
     layout = (_partition_offsets(runs), encoder.id_type, length)
     whole = runs.drop("head", "tail").mapInArrow(functools.partial(_cut_insides, *layout), _SEQUENCES)
     fragments = runs.drop("ids").mapInArrow(functools.partial(_cut_ends, *layout), _SEQUENCES)

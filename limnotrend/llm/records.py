@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnotrend.llm.corpus import utf8_documents
+from limnotrend.llm.corpus import in_small_batches, utf8_documents
 from limnotrend.llm.ragged import CHUNK_BYTES, binary_rows, offsets_of, spans
 from limnotrend.llm.tokenizing import Encoder
 from limnotrend.sources import folders
@@ -84,7 +84,7 @@ def write_records(
     """
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)
-    texts = utf8_documents(docs, id_col, text_col).withColumn("tie", F.xxhash64("text"))
+    texts = in_small_batches(utf8_documents(docs, id_col, text_col)).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
     ordered.mapInArrow(functools.partial(_write_shard, folder, encoder), _INDEX).write.parquet(f"{folder}/index")
 

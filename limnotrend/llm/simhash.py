@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.llm.anchors import link_fingerprints
-from limnotrend.llm.corpus import ROW_KEY, digest_of, id_of, keep_marked, store_text_pass, text_of, utf8_documents
+from limnotrend.llm.corpus import ROW_KEY, digest_of, id_of, in_small_batches, keep_marked, text_of, utf8_documents
 from limnotrend.operators.components import connected_groups
 from limnotrend.operators.joins import look_up, with_group_values
 
@@ -54,7 +54,7 @@ def mark_near_duplicates(
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}.")
     texts = utf8_documents(docs, id_col, text_col).withColumn("digest", digest_of(F.col("text")))
     add_fingerprints = functools.partial(_add_fingerprints, shingle_words)
-    rows = store_text_pass(texts.mapInArrow(add_fingerprints, _FINGERPRINTS), "simhash")
+    rows = materialise(in_small_batches(texts).mapInArrow(add_fingerprints, _FINGERPRINTS), "simhash")
 
     links = link_fingerprints(rows.select("fingerprint").distinct(), max_distance)
     groups = materialise(connected_groups(links).select("member", "group_id"), "simhash-groups")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import quoted
-from limnotrend.llm.corpus import id_of, text_of, utf8_documents
+from limnotrend.llm.corpus import id_of, in_small_batches, text_of, utf8_documents
 from limnotrend.llm.ragged import chunks
 from limnotrend.llm.window_classifier import Design, WindowClassifier, train_classifier
 from limnotrend.operators.joins import append
@@ -36,7 +36,7 @@ def fit_toxicity(
     the default threshold if there are none.
     """
     marks = labels.select(id_of(id_col).alias("doc_id"), F.col(quoted(label_col)).cast("int").alias("label"))
-    texts = utf8_documents(docs, id_col, text_col)
+    texts = in_small_batches(utf8_documents(docs, id_col, text_col))
     sample, prior = _draw_sample(texts, marks, max_texts_per_label, max_bytes_per_label, design.seed)
 
     def train(rows: pa.Table) -> pa.Table:
@@ -81,7 +81,7 @@ def score_toxicity(
     Every window of a text is scored, however long the text is, and nothing is shuffled. A null or
     wordless text gets the score of one neutral word. Repeated rows score alike, and no rows give no rows.
     """
-    scored = docs.select(id_of(id_col).alias("doc_id"), _score(model, text_col).alias("score"))
+    scored = in_small_batches(docs).select(id_of(id_col).alias("doc_id"), _score(model, text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -89,7 +89,7 @@ def drop_toxic(
     docs: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``score_toxicity`` puts below the threshold, with all their columns unchanged."""
-    return docs.where(_score(model, text_col) < threshold)
+    return in_small_batches(docs).where(_score(model, text_col) < threshold)
 
 
 def _score(model: WindowClassifier, text_col: str) -> Column:
