@@ -1,5 +1,7 @@
 """Rows of unequal length inside a task, held as one flat array and the offsets of the rows."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -60,7 +62,14 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
     for batch in batches:
         for span in spans(np.diff(flat_bytes(batch[column])[1]), limit):
             yield batch[span]
-            pa.default_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, which allocators would keep for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import quoted
 from limnotrend.llm.corpus import id_of, in_small_batches, text_of, utf8_documents
-from limnotrend.llm.ragged import chunks
+from limnotrend.llm.ragged import chunks, release_memory
 from limnotrend.llm.window_classifier import Design, WindowClassifier, train_classifier
 from limnotrend.operators.joins import append
 
@@ -43,6 +43,7 @@ def fit_toxicity(
         rows, stored = rows.sort_by("doc_id"), io.BytesIO()
         model = train_classifier(rows["text"].combine_chunks(), rows["label"].to_numpy(), prior, design)
         np.savez(stored, vocabulary=model.vocabulary, **model.weights)
+        release_memory()
         return pa.table({"arrays": [stored.getvalue()]})
 
     # The sample goes to a task, and only the model comes back. An empty sample makes no task.
