@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -41,10 +41,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into the shared folder. This cuts their lineage and survives lost executors."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.options(**(parquet_options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
