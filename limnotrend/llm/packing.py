@@ -21,6 +21,12 @@ from limnotrend.llm.tokenizing import Encoder
 
 ID_BYTES = 4
 _SEQUENCES_PER_RUN = 64
+# Parquet would gather a hundred runs before it first measures a page, and then compress them at once outside the heap.
+_LARGE_VALUES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 _RUNS = (
     "partition int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -52,7 +58,7 @@ def pack_sequences(
         raise ValueError(f"A sequence must hold at least one token, not {length}.")
     tokenize = functools.partial(_tokenize_runs, encoder, length)
     texts = in_small_batches(utf8_documents(docs, id_col, text_col))
-    runs = materialise(texts.mapInArrow(tokenize, _RUNS), "token-runs")
+    runs = materialise(texts.mapInArrow(tokenize, _RUNS), "token-runs", _LARGE_VALUES)
     layout = (_partition_offsets(runs), encoder.id_type, length)
     whole = runs.drop("head", "tail").mapInArrow(functools.partial(_cut_insides, *layout), _SEQUENCES)
     fragments = runs.drop("ids").mapInArrow(functools.partial(_cut_ends, *layout), _SEQUENCES)
