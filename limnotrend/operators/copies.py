@@ -19,13 +19,18 @@ def count_copies(rows: DataFrame, source: str, partition_by: str | None = None)
 
     A row that is sent again in another file thus counts once, while replicates inside one file all
     count. Copies stay a number, so any amount of them shrinks to one row before the first shuffle.
-    ``partition_by`` names a column for the second shuffle, so that later steps can share it.
+
+    With ``partition_by``, a column without hot values, the rows are instead shuffled just once, by that
+    column, and sorted by all columns in their order. Later steps can share both the shuffle and the sort.
     """
     content = columns_except(rows, source)
-    counts = rows.groupBy(*content, source).count()
-    if partition_by:
-        counts = counts.repartition(partition_by)
-    return counts.groupBy(*content).agg(F.max("count").alias(COPIES))
+    if not partition_by:
+        return rows.groupBy(*content, source).count().groupBy(*content).agg(F.max("count").alias(COPIES))
+    equal = Window.partitionBy(*content).orderBy(source)
+    places = {"_row": F.row_number().over(equal), "_source_start": F.rank().over(equal)}
+    most = F.max(F.expr("_row - _source_start + 1L")).over(Window.partitionBy(*content))
+    counted = spread_work(rows, [partition_by]).withColumns(places).withColumn(COPIES, most)
+    return counted.where("_row = 1").select(*content, COPIES)
 
 
 def repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limnotrend.cluster import concurrently, materialise, spread_scan
+from limnotrend.cluster import concurrently, materialise, shuffle_tasks, spread_scan, spread_work
 from limnotrend.functions.measurements import DOUBTFUL, cell_state, cell_value, cell_values, regional_flag
 from limnotrend.functions.numeric import array_total, round_decimals
-from limnotrend.operators.columns import unpack_array
+from limnotrend.operators.columns import apply_across, columns_except, unpack_array
 from limnotrend.operators.copies import COPIES, count_copies, repeat_rows
 from limnotrend.operators.joins import HotKeys, append, pair_up
 from limnotrend.operators.reshape import to_long
@@ -41,6 +41,10 @@ BIOVOLUME_DECIMALS = 3
 
 _SAMPLE_KEY = [name for name in SAMPLE_COLUMNS if name not in DEPTHS]
 _PAIRED_BY = ["sample", "depths"]
+_NAMES = ["station_id", "station"]
+_REPAIRED = [*_NAMES, "water_body_id"]
+# The count of copies and both joins each group and order by a start of this list, so one sort serves them all.
+_ORDER = ["part", "sample_id", "sample", "after_taxa", "depths", "after_indices"]
 
 
 def _packed(sheet: DataFrame, depths: Sequence[str], *columns: Column | str) -> DataFrame:
@@ -57,27 +61,37 @@ def _packed_by_file(sheet: DataFrame, depths: Sequence[str], values: Column) ->
     return _packed(sheet.withColumn("regional", regional_flag(F.col("source_file"))), depths, values, "source_file")
 
 
-def _pair_in_windows(rows: DataFrame) -> DataFrame:
-    """Both joins within the partitions that the rows lie in already, which saves two shuffles of the widest table.
+def _part(names: Sequence[Column | str], salt: Column) -> Column:
+    """What rows are shuffled by. Those of a station stay together, and so compress well, unless it is salted."""
+    return F.xxhash64(*names, salt)
+
+
+def _pair_in_windows(rows: DataFrame, hot_stations: HotKeys) -> DataFrame:
+    """The count of copies and both joins, in one shuffle and one sort of the widest table.
 
     Partners are ordered before the rows that they join. So a row is handed only the partners that it
     is really paired with, and the work is in proportion to the result.
     """
 
-    def full_join(stack: DataFrame, keys: list[str], results: str, partner: str) -> DataFrame:
-        is_partner, group = F.isnotnull(results), Window.partitionBy("sample_hash", *keys)
-        earlier = group.orderBy((~is_partner).cast("int")).rangeBetween(Window.unboundedPreceding, -1)
+    def full_join(stack: DataFrame, results: str, partner: str) -> DataFrame:
+        is_partner, order = F.isnotnull(results), f"after_{results}"
+        group = Window.partitionBy(*_ORDER[: _ORDER.index(order)])
+        earlier = group.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
         whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         partners = F.collect_list(F.struct("depths", results, COPIES)).over(earlier)
         beside = stack.withColumns({partner: partners, "is_alone": F.min(is_partner).over(whole)})
         return beside.where(~is_partner | F.col("is_alone"))
 
-    marked = rows.withColumn("is_taxon", F.isnotnull("taxa"))
-    with_indices = full_join(marked, [*_PAIRED_BY, "is_taxon"], "indices", "index")
+    names = [F.col("sample")[name] for name in _NAMES]
+    salt = F.when(hot_stations.is_hot(names), F.pmod(F.hash("sample"), shuffle_tasks(rows.sparkSession))).otherwise(0)
+    places = {f"after_{results}": F.isnull(results).cast("int") for results in ("taxa", "indices")}
+    placed = rows.withColumns({"part": _part(names, salt), "sample_id": F.col("sample.sample_id"), **places})
+    ordered = placed.select(*_ORDER, *columns_except(rows, *_ORDER))
+    counted = spread_work(ordered, ["part"]) if COPIES in rows.columns else count_copies(ordered, "source_file", "part")
     return (
-        full_join(with_indices, ["sample"], "taxa", "taxon")
+        full_join(full_join(counted, "indices", "index"), "taxa", "taxon")
         # Unpacked here, because Spark 4.1 can lose a struct field when it prunes columns across the generators.
-        .select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
+        .select("part", "sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
         .withColumn("index", F.explode_outer("index"))
         .withColumn("taxon", F.explode_outer("taxon"))
     )
@@ -94,18 +108,25 @@ def _pair_in_joins(rows: DataFrame) -> DataFrame:
     return paired.select("sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
 
 
-def _pair(sheets: Sequence[DataFrame], large: HotKeys) -> DataFrame:
+def _pair(sheets: Sequence[DataFrame], delivered: Sequence[DataFrame], rules: DataFrame | None) -> DataFrame:
     """Full outer joins of packed sheets: chemistry with indices by sample and depths, and both with taxa by sample."""
-    rows = append(sheets).withColumn("sample_hash", F.xxhash64("sample"))
-    is_large, is_counted = large.is_hot([F.col("sample.sample_id")]), COPIES in rows.columns
-    small = rows.where(~is_large)
-    small = small.repartition("sample_hash") if is_counted else count_copies(small, "source_file", "sample_hash")
-    parts = [_pair_in_windows(small)]
+    rows, large = append(sheets), HotKeys(["sample_id"], *delivered)
+    stations = materialise(append(sheet.select(_NAMES) for sheet in delivered).groupBy(_NAMES).count(), "stations")
+    is_large, hot_stations = large.is_hot([F.col("sample.sample_id")]), HotKeys(_NAMES, stations, weight="count")
+    samples = _unpacked(_pair_in_windows(rows.where(~is_large), hot_stations), "part")
+    parts = [(samples if rules is None else _repair_in_parts(samples, rules, stations, hot_stations)).drop("part")]
     if large.counts:
-        others = rows.where(is_large) if is_counted else count_copies(rows.where(is_large), "source_file")
-        parts.append(_pair_in_joins(materialise(others, "large-samples")))
+        others = rows.where(is_large) if COPIES in rows.columns else count_copies(rows.where(is_large), "source_file")
+        others = materialise(others, "large-samples")
+        samples = _unpacked(_pair_in_joins(others))
+        parts.append(samples if rules is None else repair_identities(samples, rules, others.select("sample.*")))
+    return append(parts)
 
-    paired = append(parts).selectExpr(
+
+def _unpacked(pairs: DataFrame, *kept: str) -> DataFrame:
+    """Paired rows with one column per result."""
+    paired = pairs.selectExpr(
+        *kept,
         *_SAMPLE_KEY,
         *[f"coalesce(depths.{depth}, taxon.depths.{depth}) AS {depth}" for depth in DEPTHS],
         "chemistry",
@@ -116,24 +137,35 @@ def _pair(sheets: Sequence[DataFrame], large: HotKeys) -> DataFrame:
     taxa_sum = round_decimals(array_total(F.col("taxa")), BIOVOLUME_DECIMALS)
     paired = paired.withColumn("biovolume", F.coalesce("biovolume", taxa_sum))
     wide = unpack_array(unpack_array(paired, "chemistry", LAKE_MEASURES), "taxa", TAXA)
-    return wide.selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES, *INDICES, *TAXA, COPIES)
+    # Copies may differ in the sign of a zero. Adding 0 drops it, so it does not matter which of them was kept.
+    wide = apply_across(wide, [name for name, kind in wide.dtypes if kind == "double"], lambda number: number + 0.0)
+    return wide.selectExpr(*SAMPLE_COLUMNS, *LAKE_MEASURES, *INDICES, *TAXA, COPIES, *kept)
 
 
-def pair_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, keep_doubtful: bool = False) -> DataFrame:
+def pair_sheets(
+    chemistry: DataFrame,
+    indices: DataFrame,
+    taxa: DataFrame,
+    keep_doubtful: bool = False,
+    rules: DataFrame | None = None,
+) -> DataFrame:
     """One row per combination of a sample's chemistry, index and taxon results, with its ``copies``.
 
     The taxon sheets give depths of their own, so they pair on everything else and only fill in
     missing depths. A taxon that was not seen counts as 0, and the taxa's sum stands in for a missing biovolume.
+    With correction ``rules``, identities are then repaired as by ``repair_identities``.
     """
     sheets = [
         _packed_by_file(chemistry, DEPTHS, cell_values(LAKE_MEASURES, keep_doubtful).alias("chemistry")),
         _packed_by_file(indices, DEPTHS, cell_values(INDICES, keep_doubtful).alias("indices")),
         _packed_by_file(taxa, TAXA_DEPTHS, cell_values(TAXA, keep_doubtful).alias("taxa")),
     ]
-    return _pair(sheets, HotKeys(["sample_id"], chemistry, indices, taxa))
+    return _pair(sheets, [chemistry, indices, taxa], rules)
 
 
-def pair_folded_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame) -> DataFrame:
+def pair_folded_sheets(
+    chemistry: DataFrame, indices: DataFrame, taxa: DataFrame, rules: DataFrame | None = None
+) -> DataFrame:
     """``pair_sheets`` for sheets with cleaned ``results`` by header. Taxa without a column still enter the sum."""
     titles = headers.CHEMISTRY | headers.PLANKTON
 
@@ -146,7 +178,7 @@ def pair_folded_sheets(chemistry: DataFrame, indices: DataFrame, taxa: DataFrame
         _packed(indices, DEPTHS, values(INDICES).alias("indices"), COPIES),
         _packed(taxa, DEPTHS, F.concat(values(TAXA), unknown_taxa).alias("taxa"), COPIES),
     ]
-    return _pair(sheets, HotKeys(["sample_id"], chemistry, indices, taxa))
+    return _pair(sheets, [chemistry, indices, taxa], rules)
 
 
 def repair_identities(samples: DataFrame, rules: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -164,6 +196,21 @@ def repair_identities(samples: DataFrame, rules: DataFrame, delivered: DataFrame
     return samples
 
 
+def _repair_in_parts(samples: DataFrame, rules: DataFrame, stations: DataFrame, hot_stations: HotKeys) -> DataFrame:
+    """Repair each delivered station once, and send the outcome to every ``part`` that its samples lie in."""
+    delivered, last_salt = F.struct(*_NAMES), shuffle_tasks(samples.sparkSession) - 1
+    salts = F.sequence(F.lit(0), F.when(hot_stations.is_hot(), last_salt).otherwise(0))
+    parts = F.transform(salts, lambda salt: _part(_NAMES, salt))
+    listed = stations.withColumns({"delivered": delivered, "parts": parts, "water_body_id": F.lit(None).cast("string")})
+    # Stations can share a part, so the exact names pick the outcome.
+    outcomes = F.map_from_entries(F.collect_set(F.struct("delivered", F.struct(*_REPAIRED)))).alias("outcomes")
+    repaired = repair_identities(listed, rules, stations).withColumn("part", F.explode("parts"))
+    by_part = spread_work(repaired, ["part"]).groupBy("part").agg(outcomes)
+    beside = samples.join(by_part.hint("shuffle_hash"), "part", "left")
+    beside = beside.withColumn("outcome", F.col("outcomes")[delivered])
+    return beside.withColumns({name: F.coalesce(f"outcome.{name}", name) for name in _REPAIRED}).select(samples.columns)
+
+
 def samples_of(run: Run, stored: bool = True) -> DataFrame:
     """The lake samples that the chemistry, plankton and export jobs share. Repeats are counted in ``copies``.
 
@@ -173,10 +220,8 @@ def samples_of(run: Run, stored: bool = True) -> DataFrame:
     def build() -> DataFrame:
         *sheets, rules = run.inputs(INPUTS)
         if run.has_folded_sheets:
-            paired = pair_folded_sheets(*sheets)
-        else:
-            paired = pair_sheets(spread_scan(sheets[0]), *sheets[1:], run.method.keep_doubtful)
-        return repair_identities(paired, rules, append(sheet.select("station_id", "station") for sheet in sheets))
+            return pair_folded_sheets(*sheets, rules)
+        return pair_sheets(spread_scan(sheets[0]), *sheets[1:], run.method.keep_doubtful, rules)
 
     return (run.table if stored else run.step)("lake_samples", build, INPUTS)
 
