@@ -1,8 +1,8 @@
 """Choosing the surface and bottom samples of a visit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import fits_broadcast, materialise
@@ -11,40 +11,50 @@ from limnotrend.operators.joins import MIN_HOT_ROWS, HotKeys, look_up
 SURFACE_LIMIT_M = 2.0
 
 
+def _listed_visits(samples: DataFrame, visit: Sequence[str], extremes: Mapping[str, Column]) -> DataFrame:
+    named = [extreme.alias(name) for name, extreme in extremes.items()]
+    visits = samples.groupBy(*visit).agg(*named, F.count("*").alias("_rows"))
+    # A small visit at a single known depth needs no entry, which in rivers is nearly every visit.
+    listed = visits.where(f"_unknown OR _shallowest < _deepest OR _rows > {MIN_HOT_ROWS}")
+    if not fits_broadcast(listed):
+        # Once stored, the entries have a known size and show the hot visits without another pass over the samples.
+        listed = materialise(listed, "visits")
+    return listed
+
+
 def mark_layers(
     samples: DataFrame,
     visit: Sequence[str],
     depth: str = "max_depth",
     surface_limit: float = SURFACE_LIMIT_M,
     ignore_unknown_depths: bool = False,
+    gathered: bool = False,
 ) -> DataFrame:
     """Keep the shallowest and deepest samples of each visit, marked ``is_surface`` and ``is_bottom``.
 
     Ties all stay. The shallowest sample only counts within ``surface_limit``. One sample of unknown
     depth discards its whole visit, as it might be the shallowest or the deepest, unless such samples
-    are to be ignored.
+    are to be ignored. Samples that ``per_key`` has ``gathered`` are marked where they lie.
     """
     own = F.col(depth)
     unknown = F.lit(False) if ignore_unknown_depths else own.isNull()
-    extremes = F.min(own).alias("_shallowest"), F.max(own).alias("_deepest"), F.max(unknown).alias("_unknown")
-    visits = samples.groupBy(*visit).agg(*extremes, F.count("*").alias("_rows"))
-    # A small visit at a single known depth needs no entry, which in rivers is nearly every visit.
-    listed = visits.where(f"_unknown OR _shallowest < _deepest OR _rows > {MIN_HOT_ROWS}")
-    if not fits_broadcast(listed):
-        # Once stored, the entries have a known size and show the hot visits without another pass over the samples.
-        listed = materialise(listed, "visits")
+    extremes = {"_shallowest": F.min(own), "_deepest": F.max(own), "_unknown": F.max(unknown)}
+    if gathered:
+        whole = Window.partitionBy(*visit)
+        beside = samples.withColumns({name: extreme.over(whole) for name, extreme in extremes.items()})
+    else:
+        listed = _listed_visits(samples, visit, extremes)
+        beside = look_up(samples.where(own.isNotNull()), listed, visit, hot=HotKeys(visit, listed, weight="_rows"))
     layers = {
         "is_surface": (own == F.coalesce("_shallowest", own)) & (own <= surface_limit),
         "is_bottom": own == F.coalesce("_deepest", own),
     }
-    return (
-        look_up(samples.where(own.isNotNull()), listed, visit, hot=HotKeys(visit, listed, weight="_rows"))
-        .withColumns(layers)
-        .where("_unknown IS NOT TRUE AND (is_surface OR is_bottom)")
-        .drop("_shallowest", "_deepest", "_unknown", "_rows")
-    )
+    chosen = beside.withColumns(layers).where("_unknown IS NOT TRUE AND (is_surface OR is_bottom)")
+    return chosen.drop(*extremes, "_rows")
 
 
-def surface_samples(samples: DataFrame, visit: Sequence[str], depth: str = "max_depth") -> DataFrame:
+def surface_samples(
+    samples: DataFrame, visit: Sequence[str], depth: str = "max_depth", gathered: bool = False
+) -> DataFrame:
     """The samples that ``mark_layers`` places at the surface."""
-    return mark_layers(samples, visit, depth).where("is_surface").drop("is_surface", "is_bottom")
+    return mark_layers(samples, visit, depth, gathered=gathered).where("is_surface").drop("is_surface", "is_bottom")

@@ -2,13 +2,13 @@
 
 import functools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from limnotrend.cluster import fits_broadcast, shuffle_tasks
+from limnotrend.cluster import fits_broadcast, shuffle_tasks, spread_work
 from limnotrend.functions.expressions import quoted
 
 _FILTERING = ("semi", "anti")
@@ -95,6 +95,21 @@ def _null_pattern(value: Column, kind: DataType) -> Column:
     return F.struct(F.isnull(value), *[_null_pattern(value[field.name], field.dataType) for field in fields])
 
 
+def per_key(
+    rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
+    """Do ``work`` that never combines rows with different values of a text ``key``, in one shuffle for most of them.
+
+    It is given some of the rows, and whether they are gathered, so that each key lies whole in one task
+    and groups or windows within it need no further shuffle. The rows of hot keys come as they lie.
+    """
+    hot = hot or HotKeys([key], rows)
+    parts = [work(spread_work(rows.where(~hot.is_hot()), [quoted(key)]), True)]
+    if hot.counts:
+        parts.append(work(rows.where(hot.is_hot()), False))
+    return append(parts)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -23,10 +23,16 @@ def field(name: str) -> Column:
     return F.col(POINTS)[name]
 
 
-def nest_series(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Pack rows that are already reduced to one per time step. Points are ordered by their fields."""
+def nest_series(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], *aggregates: Column, gathered: bool = False
+) -> DataFrame:
+    """Pack rows that are already reduced to one per time step. Points are ordered by their fields.
+
+    Rows that are ``gathered``, that is, spread over all tasks by some of the keys, are packed where they lie.
+    """
     points = F.sort_array(F.collect_list(F.struct(*fields)))
-    return (spread_work(rows, keys) if keys else rows).groupBy(*keys).agg(points.alias(POINTS), *aggregates)
+    spread = spread_work(rows, keys) if keys and not gathered else rows
+    return spread.groupBy(*keys).agg(points.alias(POINTS), *aggregates)
 
 
 def unnest_series(series: DataFrame) -> DataFrame:
@@ -42,6 +48,7 @@ def mean_series(
     balance: str | None = None,
     weight: str | None = None,
     zero_below: float = 0.0,
+    gathered: bool = False,
 ) -> DataFrame:
     """Average wide samples into one series per site and ``variable``, with points (*steps, value, n).
 
@@ -49,6 +56,7 @@ def mean_series(
     densely sampled summer weighs no more than a single winter visit. ``weight`` says how many
     samples a row stands for. A mean of a magnitude under ``zero_below`` is taken for the noise of
     terms that cancel. All variables travel through the shuffles side by side and part at the end.
+    Samples that ``per_key`` has ``gathered`` are not shuffled at all.
     """
     factor = quoted(weight) if weight else "1L"
     means = _aggregate(
@@ -60,7 +68,7 @@ def mean_series(
     if balance:
         # A site is down to a few rows per time step, so this and the packing below can share one shuffle.
         means = _aggregate(
-            spread_work(means, site),
+            means if gathered else spread_work(means, site),
             [*site, *steps],
             [f"avg(_means[{number}])" for number in range(len(variables))],
             [f"sum(_counts[{number}])" for number in range(len(variables))],
@@ -75,7 +83,7 @@ def mean_series(
             point["_counts"][position].alias("n"),
         ),
     )
-    sites = nest_series(means, site, [*steps, "_means", "_counts"])
+    sites = nest_series(means, site, [*steps, "_means", "_counts"], gathered=gathered)
     series = sites.select(*site, F.posexplode(F.lit(list(variables))).alias("_position", "variable"), POINTS)
     return with_points(series, own_points).drop("_position")
 

@@ -10,6 +10,7 @@ from limnotrend.operators import regression
 from limnotrend.operators.columns import blank_where
 from limnotrend.operators.copies import COPIES, repeat_rows, top_per_key
 from limnotrend.operators.depths import mark_layers
+from limnotrend.operators.joins import per_key
 from limnotrend.operators.kendall import as_published, mann_kendall_series
 from limnotrend.operators.reshape import to_long, to_wide
 from limnotrend.operators.series import count_steps, mean_series, split_series, unnest_series
@@ -33,26 +34,42 @@ __all__ = [
 _OBSERVATION = ["sample_id", "site_id", "station_id", *VISIT, "sample_year", "sample_month", "regional", "max_depth"]
 
 
-def layered_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
-    """The surface and bottom samples of each visit, each holding only the variables that its layer is used for."""
-    harmonised = harmonise_methods(samples, method.silicon_factor)
-    chosen = mark_layers(harmonised.selectExpr(*_OBSERVATION, *LAKE_VARIABLES, COPIES), VISIT)
+def _harmonised(samples: DataFrame, method: Method) -> DataFrame:
+    return harmonise_methods(samples, method.silicon_factor).selectExpr(*_OBSERVATION, *LAKE_VARIABLES, COPIES)
+
+
+def _layers(harmonised: DataFrame, gathered: bool) -> DataFrame:
+    chosen = mark_layers(harmonised, VISIT, gathered=gathered)
     surface_only = blank_where(chosen, ~F.col("is_surface"), SURFACE_VARIABLES)
     return blank_where(surface_only, ~F.col("is_bottom"), ["oxygen"])
 
 
-def seasonal_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
-    """The layered samples that can be dated, with their ``season`` and that season's ``year``."""
+def _in_seasons(layered: DataFrame) -> DataFrame:
     year, month = F.col("sample_year"), F.col("sample_month")
-    dated = layered_samples(samples, method).where(is_dated(season_year(year, month), month))
+    dated = layered.where(is_dated(season_year(year, month), month))
     return dated.withColumns({"year": season_year(year, month), "season": season(month)})
 
 
+def layered_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
+    """The surface and bottom samples of each visit, each holding only the variables that its layer is used for."""
+    return per_key(_harmonised(samples, method), "station", _layers)
+
+
+def seasonal_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
+    """The layered samples that can be dated, with their ``season`` and that season's ``year``."""
+    return _in_seasons(layered_samples(samples, method))
+
+
 def annual_series(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
     """The long periods of every series, with one point per year and kind of programme."""
-    dated, steps = seasonal_samples(samples, method), ["year", "regional"]
-    series = mean_series(dated, SITE, steps, LAKE_VARIABLES, balance="season", weight=COPIES, zero_below=CANCELLED)
-    return method.long_periods(series)
+
+    def means(part: DataFrame, gathered: bool) -> DataFrame:
+        dated, steps = _in_seasons(_layers(part, gathered)), ["year", "regional"]
+        return mean_series(
+            dated, SITE, steps, LAKE_VARIABLES, balance="season", weight=COPIES, zero_below=CANCELLED, gathered=gathered
+        )
+
+    return method.long_periods(per_key(_harmonised(samples, method), "station", means))
 
 
 def fit_trends(series: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import datetime
 import re
+import shutil
 
 import pytest
 
+from limnotrend.jobs import all_jobs
 from limnotrend.operators import copies
 from limnotrend.plans import lake_sheets
 from limnotrend.plans.run import Run
+from limnotrend.sources.outputs import Output
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import write_tables
 from tests.support.results import Results
@@ -79,3 +82,29 @@ def test_lake_sheets_are_merged_and_repaired_in_one_shuffle(large, skewed_dir, c
     rows = copies.repeat_rows(samples).toArrow()
     assert_same_rows(rows, Results(large, skewed_dir, {}).sql("lake_samples"))
     assert set(map(str, rows["alk_acid"].to_pylist())) == {"0.0"}
+
+
+@pytest.fixture(scope="module")
+def stored_dir(large, even_dir, tmp_path_factory):
+    """An output folder that holds the lake samples already."""
+    folder = str(tmp_path_factory.mktemp("stored"))
+    lake_sheets.lake_samples(large, even_dir, folder)
+    return folder
+
+
+@pytest.fixture
+def after_samples(large, even_dir, stored_dir, tmp_path, monkeypatch):
+    """Counts the shuffles behind a job's result and the tables that it writes, given the lake samples."""
+    folder, write, counts = str(shutil.copytree(stored_dir, tmp_path / "out")), Output.write_table, []
+
+    def count_and_write(output, rows, *arguments):
+        if output.folder.startswith(folder):
+            counts.append(shuffles(rows))
+        return write(output, rows, *arguments)
+
+    monkeypatch.setattr(Output, "write_table", count_and_write)
+    return lambda name: shuffles(all_jobs()[name](large, even_dir, folder)) + sum(counts)
+
+
+def test_lake_trends_take_one_shuffle_from_the_samples(after_samples):
+    assert after_samples("lake_chemistry_trends") == 1
