@@ -1,6 +1,6 @@
 """River chemistry: monthly surface means, which are tested season by season and smoothed as annual values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from limnotrend.operators import kendall
 from limnotrend.operators.cleaning import clean_measures
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.depths import surface_samples
+from limnotrend.operators.joins import HotKeys, per_key
 from limnotrend.operators.regional import pooled_slope
 from limnotrend.operators.series import POINTS, contributors, count_steps, mean_series, to_parallel_lists, unnest_series
 from limnotrend.operators.smoothing import smooth_trend
@@ -38,30 +39,36 @@ INPUTS = ["river_chemistry"]
 def dated_surface_rows(rows: DataFrame) -> DataFrame:
     """The surface rows of each visit that can be placed in a ``year`` and ``month``."""
     year, month = F.col("sample_year"), F.col("sample_month")
-    return surface_samples(rows, VISIT).where(is_dated(year, month)).withColumns({"year": year, "month": month})
+    surface = per_key(rows, "station", lambda part, gathered: surface_samples(part, VISIT, gathered=gathered))
+    return surface.where(is_dated(year, month)).withColumns({"year": year, "month": month})
 
 
 def observations(sheet: DataFrame, method: Method = PUBLISHED) -> DataFrame:
-    """The harmonised surface samples of the raw sheet. Text is parsed last, so only for rows that are used."""
-    cleaned = clean_measures(dated_surface_rows(sheet), RIVER_MEASURES, method.keep_doubtful)
-    return harmonise_methods(cleaned, method.silicon_factor)
+    """The harmonised surface samples of the raw sheet. Text is parsed first, as numbers are smaller to shuffle."""
+    cleaned = clean_measures(sheet, RIVER_MEASURES, method.keep_doubtful)
+    return dated_surface_rows(harmonise_methods(cleaned, method.silicon_factor))
 
 
-def monthly_series(samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE) -> DataFrame:
+def monthly_series(
+    samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE, gathered: bool = False
+) -> DataFrame:
     """The long periods of every series, with one point per year and month."""
-    return method.long_periods(mean_series(samples, site, ["year", "month"], RIVER_VARIABLES, zero_below=CANCELLED))
+    monthly = mean_series(samples, site, ["year", "month"], RIVER_VARIABLES, zero_below=CANCELLED, gathered=gathered)
+    return method.long_periods(monthly)
 
 
-def fit_trends(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
+def fit_trends(samples: DataFrame, method: Method = PUBLISHED, gathered: bool = False) -> DataFrame:
     """One smooth curve per series, through annual values in which every sampled month weighs the same."""
-    annual = method.long_periods(mean_series(samples, SITE, ["year"], RIVER_VARIABLES, "month", zero_below=CANCELLED))
-    trends = smooth_trend(annual.withColumn("n_years", count_steps()))
+    annual = mean_series(samples, SITE, ["year"], RIVER_VARIABLES, "month", zero_below=CANCELLED, gathered=gathered)
+    trends = smooth_trend(method.long_periods(annual).withColumn("n_years", count_steps()))
     return trends.select(*SITE_SERIES, "year", "value", "n", "n_years", "trend", "fit_status")
 
 
-def run_tests(samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE) -> DataFrame:
+def run_tests(
+    samples: DataFrame, method: Method = PUBLISHED, site: Sequence[str] = SITE, gathered: bool = False
+) -> DataFrame:
     """One seasonal test per series, corrected for the dependence between months where it is long enough."""
-    seasonal = kendall.seasonal_kendall(monthly_series(samples, method, site))
+    seasonal = kendall.seasonal_kendall(monthly_series(samples, method, site, gathered))
     return kendall.as_published(kendall.prefer_corrected(seasonal))
 
 
@@ -79,6 +86,12 @@ def observations_of(run: Run, stored: bool = False) -> DataFrame:
     return (run.table if stored else run.step)("river_observations", build)
 
 
+def analyse(run: Run, analysis: Callable[..., DataFrame]) -> DataFrame:
+    """``fit_trends`` or ``run_tests`` on the observations of a run, which are shuffled at most once for it."""
+    samples, hot = observations_of(run), HotKeys(["station"], run.input("river_chemistry"))
+    return per_key(samples, "station", lambda part, gathered: analysis(part, run.method, gathered=gathered), hot)
+
+
 def series_of(run: Run) -> DataFrame:
     """The monthly series of a run."""
     return monthly_series(observations_of(run), run.method)
@@ -121,7 +134,7 @@ def river_chemistry_trends(
 ) -> DataFrame:
     """Go from the raw river sheet to annual chemistry values and a smooth trend through them."""
     run = Run(spark, input_dir, output_dir, method)
-    return run.table("river_chemistry_trends", lambda: fit_trends(observations_of(run), method), INPUTS)
+    return run.table("river_chemistry_trends", lambda: analyse(run, fit_trends), INPUTS)
 
 
 def river_chemistry_tests(
@@ -129,7 +142,7 @@ def river_chemistry_tests(
 ) -> DataFrame:
     """Go from the raw river sheet to a seasonal trend test and median yearly change per site and variable."""
     run = Run(spark, input_dir, output_dir, method)
-    return run.table("river_chemistry_tests", lambda: run_tests(observations_of(run), method), INPUTS)
+    return run.table("river_chemistry_tests", lambda: analyse(run, run_tests), INPUTS)
 
 
 def flagged_value_sensitivity(spark: SparkSession, input_dir: str, method: Method = PUBLISHED) -> DataFrame:

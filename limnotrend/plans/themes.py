@@ -116,8 +116,8 @@ RIVER_CHEMISTRY = Theme(
     "river_chemistry",
     inputs=river_chemistry.INPUTS,
     variables=RIVER_VARIABLES,
-    tests=lambda run: river_chemistry.run_tests(river_chemistry.observations_of(run), run.method),
-    trends=lambda run: river_chemistry.fit_trends(river_chemistry.observations_of(run), run.method),
+    tests=lambda run: river_chemistry.analyse(run, river_chemistry.run_tests),
+    trends=lambda run: river_chemistry.analyse(run, river_chemistry.fit_trends),
     ids=lambda run: _water_ids(river_chemistry.identities_of(run), SITE),
 )
 LAKE_FISH = _fish_theme(fish.LAKE_FISH, withheld_by="hide_lake")

@@ -8,7 +8,7 @@ import pytest
 
 from limnotrend.jobs import all_jobs
 from limnotrend.operators import copies
-from limnotrend.plans import lake_sheets
+from limnotrend.plans import lake_sheets, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from tests.support.compare import assert_same_rows
@@ -108,3 +108,9 @@ def after_samples(large, even_dir, stored_dir, tmp_path, monkeypatch):
 
 def test_lake_trends_take_one_shuffle_from_the_samples(after_samples):
     assert after_samples("lake_chemistry_trends") == 1
+
+
+def test_river_tests_take_one_shuffle_from_the_sheet(large, even_dir, skewed_dir):
+    assert shuffles(themes.RIVER_CHEMISTRY.tests(Run(large, even_dir))) == 1
+    expected = Results(large, skewed_dir, {}).sql("river_chemistry_tests")
+    assert_same_rows(themes.RIVER_CHEMISTRY.tests(Run(large, skewed_dir)), expected)
