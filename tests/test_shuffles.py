@@ -5,6 +5,7 @@ import re
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from limnotrend.jobs import all_jobs
 from limnotrend.operators import copies
@@ -114,3 +115,12 @@ def test_river_tests_take_one_shuffle_from_the_sheet(large, even_dir, skewed_dir
     assert shuffles(themes.RIVER_CHEMISTRY.tests(Run(large, even_dir))) == 1
     expected = Results(large, skewed_dir, {}).sql("river_chemistry_tests")
     assert_same_rows(themes.RIVER_CHEMISTRY.tests(Run(large, skewed_dir)), expected)
+
+
+def test_merged_rows_travel_by_station_and_a_hot_one_is_spread(large):
+    station = "CASE id % 4 WHEN 0 THEN string(id % 100) WHEN 1 THEN NULL ELSE 'hot' END AS water_id"
+    rows = large.range(8000).selectExpr(station, "id / 10 AS value")
+    merged = copies.union_distinct([rows, rows.withColumn("value", F.col("value") + 1e-12)], "water_id")
+    assert re.search(r"hashpartitioning\(water_id#\d+, \d+\)", plan_of(merged))
+    assert largest_share(merged) < 0.25
+    assert_same_rows(merged, rows)
