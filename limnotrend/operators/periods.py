@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from limnotrend.cluster import spread_work
 from limnotrend.functions.dates import MAX_STEP, split_periods
-from limnotrend.functions.expressions import let
+from limnotrend.functions.expressions import let, quoted
+from limnotrend.operators.columns import columns_except
 from limnotrend.operators.joins import look_up
+from limnotrend.operators.reshape import to_long
 from limnotrend.operators.series import POINTS, field, nest_series, with_points
 
 MIN_PERIOD_YEARS = 10
 ACTIVE_FROM = 2015
 
+_PLACE = ["period", "n_years", "kept_period"]
+
 
 def long_period_points(time: str = "year", max_step: int = MAX_STEP, min_length: int = MIN_PERIOD_YEARS) -> Column:
     """The points of a series that lie in a period of at least ``min_length`` distinct time steps."""
@@ -37,10 +42,13 @@ def keep_active_series(series: DataFrame, time: str = "year", active_from: int =
     return series.where(F.array_max(field(time)) >= active_from)
 
 
-def _periods(rows: DataFrame, keys: Sequence[str], time: str, max_step: int, min_length: int) -> DataFrame:
+def _periods(
+    rows: DataFrame, keys: Sequence[str], time: str, max_step: int, min_length: int, gathered: bool = False
+) -> DataFrame:
     """One row per period, with its ``_steps`` and the row count of every step of the whole history."""
     steps = rows.where(F.col(time).isNotNull()).groupBy(*keys, time).count()
-    histories = nest_series(steps, keys, [time, "count"]).withColumn("_all", split_periods(field(time), max_step))
+    histories = nest_series(steps, keys, [time, "count"], gathered=gathered)
+    histories = histories.withColumn("_all", split_periods(field(time), max_step))
     periods = histories.select("*", F.posexplode("_all").alias("_before", "_steps"))
     period, length = F.col("_before") + 1, F.size("_steps")
     long_so_far = F.size(F.filter(F.slice("_all", 1, period), lambda other: F.size(other) >= min_length))
@@ -69,9 +77,29 @@ def describe_periods(
 
 
 def assign_periods(
-    rows: DataFrame, keys: Sequence[str], time: str, max_step: int = MAX_STEP, min_length: int = MIN_PERIOD_YEARS
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_step: int = MAX_STEP,
+    min_length: int = MIN_PERIOD_YEARS,
+    variables: Sequence[str] = (),
 ) -> DataFrame:
-    """Put ``period``, ``n_years`` and ``kept_period`` of ``describe_periods`` on every row that has a time."""
-    periods = _periods(rows, keys, time, max_step, min_length)
-    by_step = periods.select(*keys, F.explode("_steps").alias(time), "period", "n_years", "kept_period")
-    return look_up(rows, by_step, [*keys, time])
+    """Put ``period``, ``n_years`` and ``kept_period`` of ``describe_periods`` on every row that has a time.
+
+    With ``variables``, the rows are wide and each of those columns is a series of its own. They give
+    one row per ``variable`` that has a ``value``, but part only after the join.
+    """
+    if not variables:
+        periods = _periods(rows, keys, time, max_step, min_length)
+        return look_up(rows, periods.select(*keys, F.explode("_steps").alias(time), *_PLACE), [*keys, time])
+
+    is_sampled = [F.max(F.when(F.isnotnull(quoted(name)), True)).alias(name) for name in variables]
+    steps = rows.groupBy(*keys, time).agg(*is_sampled)
+    sampled = to_long(spread_work(steps, keys) if keys else steps, [*keys, time], variables)
+    periods = _periods(sampled, [*keys, "variable"], time, max_step, min_length, gathered=True)
+    position = F.array_position(F.lit(list(variables)), F.col("variable")).cast("short")
+    places = F.map_from_entries(F.sort_array(F.collect_list(F.struct(position, F.struct(*_PLACE))))).alias("_places")
+    by_step = periods.withColumn(time, F.explode("_steps")).groupBy(*keys, time).agg(places)
+    placed = look_up(rows, by_step, [*keys, time])
+    cells = to_long(placed, [name for name in placed.columns if name not in variables], variables)
+    return cells.withColumn("_place", F.col("_places")[position]).select(*columns_except(cells, "_places"), "_place.*")

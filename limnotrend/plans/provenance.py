@@ -1,12 +1,13 @@
 """Which delivered samples stand behind the published series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from limnotrend.cluster import concurrently, materialise
 from limnotrend.operators.copies import COPIES, repeat_rows
 from limnotrend.operators.joins import append_labelled
 from limnotrend.operators.periods import assign_periods
-from limnotrend.operators.reshape import to_long
 from limnotrend.plans import lake_chemistry, river_chemistry
 from limnotrend.plans.chemistry import LAKE_VARIABLES, RIVER_VARIABLES
 from limnotrend.plans.lake_sheets import samples_of
@@ -19,13 +20,18 @@ __all__ = ["observation_periods"]
 _SAMPLE = ["sample_id", *SITE, "year"]
 
 
+def _in_periods(run: Run, samples: DataFrame, variables: Sequence[str]) -> DataFrame:
+    wide = samples.select(*_SAMPLE, *variables)
+    return assign_periods(wide, SITE, "year", run.method.max_step, run.method.min_period_years, variables)
+
+
 def _lake_observations(run: Run) -> DataFrame:
     used = lake_chemistry.seasonal_samples(samples_of(run), run.method).select(*_SAMPLE, *LAKE_VARIABLES, COPIES)
-    return to_long(repeat_rows(materialise(used, "lake-observations")), _SAMPLE, LAKE_VARIABLES)
+    return _in_periods(run, repeat_rows(materialise(used, "lake-observations")), LAKE_VARIABLES)
 
 
 def _river_observations(run: Run) -> DataFrame:
-    return to_long(river_chemistry.observations_of(run, stored=True), _SAMPLE, RIVER_VARIABLES)
+    return _in_periods(run, river_chemistry.observations_of(run, stored=True), RIVER_VARIABLES)
 
 
 def observation_periods(
@@ -43,8 +49,7 @@ def observation_periods(
     """
     run = Run(spark, input_dir, output_dir, method)
     lakes, rivers = concurrently(spark, [lambda: _lake_observations(run), lambda: _river_observations(run)])
-    rows = append_labelled("theme", {"lake_chemistry": lakes, "river_chemistry": rivers})
-    placed = assign_periods(rows, ["theme", *SITE_SERIES], "year", method.max_step, method.min_period_years)
+    placed = append_labelled("theme", {"lake_chemistry": lakes, "river_chemistry": rivers})
     kept = placed.dropna(subset=["kept_period"]) if drop_short else placed
     return kept.selectExpr(
         "theme", "sample_id", *SITE_SERIES, "year", "value", "period", "n_years AS n_year_period", "kept_period"

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnotrend.jobs import all_jobs
-from limnotrend.operators import copies
+from limnotrend.operators import copies, periods
+from limnotrend.operators.reshape import to_long
 from limnotrend.plans import lake_sheets, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
@@ -124,3 +125,13 @@ def test_merged_rows_travel_by_station_and_a_hot_one_is_spread(large):
     assert re.search(r"hashpartitioning\(water_id#\d+, \d+\)", plan_of(merged))
     assert largest_share(merged) < 0.25
     assert_same_rows(merged, rows)
+
+
+def test_periods_are_joined_to_samples_before_their_variables_part(large):
+    rows = [(site, year, 1.0, 2.0 if year % 4 == 0 else None) for site in ("a", None) for year in range(2000, 2009)]
+    rows += [rows[0], ("a", None, 3.0, None), ("a", 2020, float("inf"), None), ("b", 2000, None, None)]
+    wide = large.createDataFrame(rows, "site string, year int, x double, y double")
+    placed = periods.assign_periods(wide, ["site"], "year", min_length=2, variables=["x", "y"])
+    assert not re.search("Exchange .*variable", plan_of(placed))
+    long = to_long(wide, ["site", "year"], ["x", "y"])
+    assert_same_rows(placed, periods.assign_periods(long, ["site", "variable"], "year", min_length=2))
