@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnotrend.jobs import all_jobs
 from limnotrend.operators import copies, periods
 from limnotrend.operators.reshape import to_long
-from limnotrend.plans import lake_sheets, themes
+from limnotrend.plans import exports, lake_sheets, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from tests.support.compare import assert_same_rows
@@ -135,3 +135,11 @@ def test_periods_are_joined_to_samples_before_their_variables_part(large):
     assert not re.search("Exchange .*variable", plan_of(placed))
     long = to_long(wide, ["site", "year"], ["x", "y"])
     assert_same_rows(placed, periods.assign_periods(long, ["site", "variable"], "year", min_length=2))
+
+
+def test_a_stored_table_is_delivered_without_a_shuffle(spark, even_dir, monkeypatch):
+    run, delivered = Run(spark, even_dir), []
+    run.table("river_chemistry_series", lambda: spark.range(3))
+    monkeypatch.setattr(run, "publish", lambda name, rows, *_, **__: delivered.append(plan_of(rows)))
+    exports.publish_theme(run, exports.SERIES, themes.RIVER_CHEMISTRY)
+    assert len(delivered) == 1 and "Exchange" not in delivered[0]
