@@ -143,3 +143,7 @@ def test_a_stored_table_is_delivered_without_a_shuffle(spark, even_dir, monkeypa
     monkeypatch.setattr(run, "publish", lambda name, rows, *_, **__: delivered.append(plan_of(rows)))
     exports.publish_theme(run, exports.SERIES, themes.RIVER_CHEMISTRY)
     assert len(delivered) == 1 and "Exchange" not in delivered[0]
+
+
+def test_the_lake_inventory_chooses_layers_without_joins(after_samples):
+    assert after_samples("lake_station_inventory") <= 14
