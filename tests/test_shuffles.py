@@ -147,3 +147,7 @@ def test_a_stored_table_is_delivered_without_a_shuffle(spark, even_dir, monkeypa
 
 def test_the_lake_inventory_chooses_layers_without_joins(after_samples):
     assert after_samples("lake_station_inventory") <= 14
+
+
+def test_the_river_status_behind_a_merged_delivery_takes_few_shuffles(large, even_dir):
+    assert shuffles(exports.status_rows(Run(large, even_dir), themes.RIVER_CHEMISTRY)) <= 10
