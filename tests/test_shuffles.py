@@ -151,3 +151,8 @@ def test_the_lake_inventory_chooses_layers_without_joins(after_samples):
 
 def test_the_river_status_behind_a_merged_delivery_takes_few_shuffles(large, even_dir):
     assert shuffles(exports.status_rows(Run(large, even_dir), themes.RIVER_CHEMISTRY)) <= 10
+
+
+def test_counting_the_tested_variables_adds_one_shuffle(large, even_dir, stored_dir):
+    for theme in (themes.LAKE_CHEMISTRY, themes.RIVER_CHEMISTRY):
+        assert shuffles(theme.tests_of(Run(large, even_dir, stored_dir)).groupBy("variable").count()) == 2
