@@ -11,7 +11,7 @@ from limnotrend.operators.cleaning import clean_measures
 from limnotrend.operators.columns import unpack_array
 from limnotrend.operators.copies import first_per_key
 from limnotrend.operators.depths import SURFACE_LIMIT_M
-from limnotrend.operators.joins import look_up
+from limnotrend.operators.joins import HotKeys, look_up, per_key
 from limnotrend.operators.periods import MIN_PERIOD_YEARS
 from limnotrend.operators.reshape import to_long
 from limnotrend.plans.run import Run
@@ -78,7 +78,9 @@ def stream_monthly_means(
 
     def store(sheet: DataFrame, batch_no: int) -> None:
         seen.upsert(clean_measures(spread_scan(sheet), RIVER_MEASURES).distinct(), batch_no)
-        means.upsert(monthly_means(_in_touched_months(seen.read(), sheet)), batch_no)
+        results = seen.read()
+        touched, hot = _in_touched_months(results, sheet), HotKeys(["station"], results)
+        means.upsert(per_key(touched, "station", lambda part, _: monthly_means(part), hot), batch_no)
 
     arrivals = (
         stream_table(spark, input_dir, "river_chemistry", files_per_batch)

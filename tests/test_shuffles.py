@@ -12,6 +12,7 @@ from limnotrend.operators import copies, periods
 from limnotrend.operators.reshape import to_long
 from limnotrend.plans import exports, lake_sheets, themes
 from limnotrend.plans.run import Run
+from limnotrend.sources.keyed_table import KeyedTable
 from limnotrend.sources.outputs import Output
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import write_tables
@@ -156,3 +157,18 @@ def test_the_river_status_behind_a_merged_delivery_takes_few_shuffles(large, eve
 def test_counting_the_tested_variables_adds_one_shuffle(large, even_dir, stored_dir):
     for theme in (themes.LAKE_CHEMISTRY, themes.RIVER_CHEMISTRY):
         assert shuffles(theme.tests_of(Run(large, even_dir, stored_dir)).groupBy("variable").count()) == 2
+
+
+def test_monthly_means_shuffle_whole_samples_and_never_their_cells(large, even_dir, skewed_dir, tmp_path, monkeypatch):
+    upsert, plans = KeyedTable.upsert, []
+
+    def record(table, changes, batch_no):
+        if table.folder.startswith(str(tmp_path)):
+            plans.append(plan_of(changes))
+        upsert(table, changes, batch_no)
+
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    stream = all_jobs()["stream_monthly_means"]
+    stream(large, even_dir, str(tmp_path))
+    assert plans and not re.search("Exchange .*measure", "".join(plans))
+    assert_same_rows(stream(large, skewed_dir), Results(large, skewed_dir, {}).sql("current_river_means"))
