@@ -172,3 +172,7 @@ def test_monthly_means_shuffle_whole_samples_and_never_their_cells(large, even_d
     stream(large, even_dir, str(tmp_path))
     assert plans and not re.search("Exchange .*measure", "".join(plans))
     assert_same_rows(stream(large, skewed_dir), Results(large, skewed_dir, {}).sql("current_river_means"))
+
+
+def test_straight_lines_take_one_shuffle_from_the_samples(after_samples):
+    assert after_samples("linear_trend") == 1
