@@ -176,3 +176,12 @@ def test_monthly_means_shuffle_whole_samples_and_never_their_cells(large, even_d
 
 def test_straight_lines_take_one_shuffle_from_the_samples(after_samples):
     assert after_samples("linear_trend") == 1
+
+
+def test_annual_values_take_one_shuffle_from_the_samples(after_samples):
+    assert after_samples("lake_chemistry_annual") == 1
+
+
+def test_annual_values_are_right_beside_a_hot_station(large, skewed_dir):
+    annual = all_jobs()["lake_chemistry_annual"](large, skewed_dir)
+    assert_same_rows(annual, Results(large, skewed_dir, {}).sql("lake_chemistry_annual"))
