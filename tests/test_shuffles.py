@@ -185,3 +185,9 @@ def test_annual_values_take_one_shuffle_from_the_samples(after_samples):
 def test_annual_values_are_right_beside_a_hot_station(large, skewed_dir):
     annual = all_jobs()["lake_chemistry_annual"](large, skewed_dir)
     assert_same_rows(annual, Results(large, skewed_dir, {}).sql("lake_chemistry_annual"))
+
+
+def test_observations_are_chosen_without_a_join(large, even_dir, stored_dir):
+    observations = all_jobs()["lake_observations"](large, even_dir, stored_dir)
+    assert "Join" not in plan_of(observations)
+    assert_same_rows(observations, Results(large, even_dir, {}).sql("lake_observations"))
