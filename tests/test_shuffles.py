@@ -191,3 +191,7 @@ def test_observations_are_chosen_without_a_join(large, even_dir, stored_dir):
     observations = all_jobs()["lake_observations"](large, even_dir, stored_dir)
     assert "Join" not in plan_of(observations)
     assert_same_rows(observations, Results(large, even_dir, {}).sql("lake_observations"))
+
+
+def test_the_wide_table_takes_one_shuffle_from_the_samples(after_samples):
+    assert after_samples("lake_chemistry_wide") == 1
