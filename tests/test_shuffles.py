@@ -195,3 +195,7 @@ def test_observations_are_chosen_without_a_join(large, even_dir, stored_dir):
 
 def test_the_wide_table_takes_one_shuffle_from_the_samples(after_samples):
     assert after_samples("lake_chemistry_wide") == 1
+
+
+def test_lake_tests_take_one_shuffle_from_the_samples(after_samples):
+    assert after_samples("lake_chemistry_tests") == 1
