@@ -199,3 +199,7 @@ def test_the_wide_table_takes_one_shuffle_from_the_samples(after_samples):
 
 def test_lake_tests_take_one_shuffle_from_the_samples(after_samples):
     assert after_samples("lake_chemistry_tests") == 1
+
+
+def test_ranking_the_steepest_trends_adds_one_shuffle(after_samples):
+    assert after_samples("steepest_lake_trends") == 2
