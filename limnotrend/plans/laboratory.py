@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limnotrend.cluster import materialise, spread_scan
+from limnotrend.functions.expressions import quoted
 from limnotrend.functions.measurements import STATES, cell_state, cell_values, detection_limit, regional_flag
 from limnotrend.functions.numeric import flush_to_zero
 from limnotrend.operators.cleaning import clean_measures
-from limnotrend.operators.joins import append_labelled, look_up
+from limnotrend.operators.joins import append_labelled, look_up, per_key
 from limnotrend.operators.medians import summarise_with_median
 from limnotrend.operators.reshape import to_long
 from limnotrend.sources.schemas import LAKE_MEASURES, SITE
@@ -42,9 +43,16 @@ def censoring_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def censor_at_highest_limit(sheet: DataFrame, site: Sequence[str], measures: Sequence[str], time: str) -> DataFrame:
-    """Per site, measure and time, the mean of a raw sheet's values as reported and with one common limit."""
-    cell, value, limit = F.col("cell"), F.col("value"), F.col("highest_limit")
+def _beside_limits(
+    sheet: DataFrame, site: Sequence[str], measures: Sequence[str], time: str, gathered: bool
+) -> DataFrame:
+    """The ``values`` of each row beside the highest ``limits`` of its site, both in the order of the measures."""
+    cell, limit, values = F.col("cell"), F.col("highest_limit"), cell_values(measures).alias("values")
+    if gathered:
+        cells = F.array(*map(quoted, measures))
+        own = F.transform(cells, lambda text: F.when(text.contains("<"), detection_limit(text)))
+        highest = [F.max(F.col("own")[number]).over(Window.partitionBy(*site)) for number in range(len(measures))]
+        return sheet.select(*site, time, values, own.alias("own")).withColumn("limits", F.array(highest))
     limits = (
         to_long(sheet, site, measures, "measure", "cell")
         .where(cell.contains("<"))
@@ -55,10 +63,21 @@ def censor_at_highest_limit(sheet: DataFrame, site: Sequence[str], measures: Seq
         .withColumn("limits", F.transform(F.lit(list(measures)), lambda measure: F.col("limits")[measure]))
     )
     # The limits are joined to whole rows, which are several times fewer than their cells.
+    beside = look_up(sheet.select(*site, time, values), limits, site)
+    return beside.withColumn("limits", F.coalesce("limits", F.array()))
+
+
+def censor_at_highest_limit(
+    sheet: DataFrame, site: Sequence[str], measures: Sequence[str], time: str, gathered: bool = False
+) -> DataFrame:
+    """Per site, measure and time, the mean of a raw sheet's values as reported and with one common limit.
+
+    A sheet that ``per_key`` has ``gathered`` is not shuffled again.
+    """
+    value, limit = F.col("value"), F.col("highest_limit")
     cells = F.inline(F.arrays_zip(F.lit(list(measures)), "values", "limits")).alias("measure", "value", "highest_limit")
     return (
-        look_up(sheet.select(*site, time, cell_values(measures).alias("values")), limits, site)
-        .withColumn("limits", F.coalesce("limits", F.array()))
+        _beside_limits(sheet, site, measures, time, gathered)
         .select(*site, time, cells)
         .where(value.isNotNull())
         .groupBy(*site, "measure", time, limit)
@@ -75,7 +94,9 @@ def highest_limit_substitution(spark: SparkSession, input_dir: str) -> DataFrame
     """Censor each lake series at its highest detection limit, so that falling limits do not look like a trend."""
     sheet = spread_scan(read_table(spark, input_dir, "lake_chemistry"))
     dated = sheet.dropna(subset=["sample_year"]).withColumnRenamed("sample_year", "year")
-    return censor_at_highest_limit(dated, SITE, LAKE_MEASURES, "year")
+    return per_key(
+        dated, "station", lambda part, gathered: censor_at_highest_limit(part, SITE, LAKE_MEASURES, "year", gathered)
+    )
 
 
 def nitrogen_pairs(sheet: DataFrame) -> DataFrame:

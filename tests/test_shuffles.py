@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from limnotrend.jobs import all_jobs
 from limnotrend.operators import copies, periods
 from limnotrend.operators.reshape import to_long
-from limnotrend.plans import exports, lake_sheets, themes
+from limnotrend.plans import exports, laboratory, lake_sheets, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.keyed_table import KeyedTable
 from limnotrend.sources.outputs import Output
@@ -203,3 +203,10 @@ def test_lake_tests_take_one_shuffle_from_the_samples(after_samples):
 
 def test_ranking_the_steepest_trends_adds_one_shuffle(after_samples):
     assert after_samples("steepest_lake_trends") == 2
+
+
+def test_limits_are_substituted_in_tasks_that_spark_cannot_merge(large, even_dir, skewed_dir):
+    censored = laboratory.highest_limit_substitution(large, even_dir)
+    assert shuffles(censored) == 1 and re.search("hashpartitioning.*REPARTITION_BY_NUM", plan_of(censored))
+    expected = Results(large, skewed_dir, {}).sql("highest_limit_substitution")
+    assert_same_rows(laboratory.highest_limit_substitution(large, skewed_dir), expected)
