@@ -210,3 +210,7 @@ def test_limits_are_substituted_in_tasks_that_spark_cannot_merge(large, even_dir
     assert shuffles(censored) == 1 and re.search("hashpartitioning.*REPARTITION_BY_NUM", plan_of(censored))
     expected = Results(large, skewed_dir, {}).sql("highest_limit_substitution")
     assert_same_rows(laboratory.highest_limit_substitution(large, skewed_dir), expected)
+
+
+def test_river_trends_take_one_shuffle_from_the_sheet(large, even_dir):
+    assert shuffles(themes.RIVER_CHEMISTRY.trends(Run(large, even_dir))) == 1
