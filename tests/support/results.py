@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -50,6 +51,8 @@ class Results:
                 ]
                 path = table_path(self.input_dir, name)
                 connection.sql(f"CREATE VIEW {name} AS SELECT {', '.join(values)} FROM '{path}'")
+            if Path(documents := table_path(self.input_dir, "documents")).is_file():
+                connection.sql(f"CREATE VIEW documents AS FROM '{documents}'")
             return connection.sql(text).to_arrow_table()
 
     def sql(self, name: str, **replacements: pa.Table) -> pa.Table:
