@@ -122,12 +122,20 @@ def contributors(
     variables: Sequence[str],
     time: str = "year",
 ) -> DataFrame:
-    """The distinct sites and ``labels``, such as ids, of the wide samples behind the points of screened series."""
-    keys = [*site, "variable"]
-    offered = mean_series(samples, [*site, *labels], [time], variables).withColumn("_offered", field(time))
-    kept = series.select(*keys, F.array_distinct(field(time)).alias("_kept"))
-    used = join_on(offered.drop(POINTS), kept, keys, "inner").where(F.arrays_overlap("_offered", "_kept"))
-    return used.select(*site, *labels).distinct()
+    """The distinct sites and ``labels``, such as ids, of the wide samples behind the points of screened series.
+
+    Only the times at which each variable has a finite mean are shuffled, and never its values.
+    """
+    has_mean = F.array([F.bool_and(is_finite(F.col(quoted(name)))) for name in variables])
+    steps = samples.groupBy(*site, *labels, time).agg(has_mean.alias("_has_mean"))
+    times = [F.collect_list(F.when(F.col("_has_mean")[number], F.col(time))) for number in range(len(variables))]
+    offered = steps.groupBy(*site, *labels).agg(F.array(times).alias("_offered"))
+    position = F.array_position(F.lit(list(variables)), F.col("variable")).cast("int") - 1
+    entry = F.struct(position.alias("position"), F.array_distinct(field(time)).alias("times"))
+    kept = series.groupBy(*site).agg(F.collect_list(entry).alias("_kept"))
+    is_used = F.exists("_kept", lambda own: F.arrays_overlap(F.get("_offered", own["position"]), own["times"]))
+    beside = join_on(offered, kept, site, "inner") if site else offered.crossJoin(kept)
+    return beside.where(is_used).select(*site, *labels)
 
 
 def to_parallel_lists(series: DataFrame, lists: Mapping[str, str]) -> DataFrame:

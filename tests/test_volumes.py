@@ -4,7 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from limnotrend.operators.series import contributors, mean_series
 from limnotrend.sources.outputs import Output
+from tests import test_shuffles
+from tests.test_scale import plan_of
+from tests.test_shuffles import shuffles
+
+large, skewed_dir = test_shuffles.large, test_shuffles.skewed_dir
 
 
 def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
@@ -12,3 +18,14 @@ def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
     assert output.write_table(spark.range(0, 100, 1, 1)).count() == 100
     (part,) = Path(output.current_path()).glob("*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_contributors_are_found_without_moving_values(large):
+    rows = [("a", "used", 2000, 1.0, None), ("a", "other variable", 2000, None, 1.0), ("a", "early", 1990, 1.0, 1.0)]
+    rows += [("a", "infinite", 2000, 1.0, None), ("a", "infinite", 2000, float("inf"), None)]
+    rows += [(None, None, 2000, None, 2.0), ("b", "unlisted", 2000, 1.0, 1.0), ("a", "undated", None, 1.0, 1.0)]
+    samples = large.createDataFrame(rows * 2, "site string, id string, year int, x double, y double")
+    series = mean_series(samples.where("id = 'used' OR id IS NULL"), ["site"], ["year"], ["x", "y"]).localCheckpoint()
+    found = contributors(samples, series, ["site"], ["id"], ["x", "y"])
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", "used"), (None, None)]
+    assert "sum(" not in plan_of(found) and shuffles(found) <= 5
