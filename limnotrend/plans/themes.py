@@ -62,7 +62,7 @@ def _water_ids(identities: DataFrame, keys: list[str]) -> DataFrame:
 
 def _lake_identities(run: Run) -> DataFrame:
     columns = [*SITE, *IDENTITY, "regional"]
-    return run.step("lake_identities", lambda: lake_sheets.samples_of(run).select(columns).distinct())
+    return run.table("lake_identities", lambda: lake_sheets.samples_of(run).select(columns).distinct())
 
 
 def _lake_ids(run: Run) -> DataFrame:

@@ -3,8 +3,11 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from limnotrend.operators.series import contributors, mean_series
+from limnotrend.plans import lake_sheets, themes
+from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from tests import test_shuffles
 from tests.test_scale import plan_of
@@ -29,3 +32,19 @@ def test_contributors_are_found_without_moving_values(large):
     found = contributors(samples, series, ["site"], ["id"], ["x", "y"])
     assert sorted(map(tuple, found.collect()), key=str) == [("a", "used"), (None, None)]
     assert "sum(" not in plan_of(found) and shuffles(found) <= 5
+
+
+@pytest.fixture(scope="module")
+def skewed(large, skewed_dir, tmp_path_factory):
+    """The arguments of a job on tables with a hot station, whose lake samples are stored already."""
+    arguments = large, skewed_dir, str(tmp_path_factory.mktemp("stored"))
+    lake_sheets.samples_of(Run(*arguments))
+    return arguments
+
+
+def test_the_lake_themes_share_one_list_of_identities(skewed):
+    run = Run(*skewed)
+    for theme in (themes.LAKE_CHEMISTRY, themes.LAKE_PHYTOPLANKTON):
+        ids = theme.ids(run)
+        assert {Path(name).parents[1].name for name in ids.inputFiles()} == {"lake_identities"}
+        assert dict(ids.select("station", "water_id").collect()) == {"Warm": "B", None: "A", "B": None}
