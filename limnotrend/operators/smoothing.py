@@ -110,6 +110,7 @@ def _fit_rows(
     statistics: dict[str, Column],
     min_years: int = MIN_YEARS,
     must_be_positive: Column | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Fit raw rows through their count, mean and further ``statistics`` per time step, and return those steps."""
     steps = (
@@ -124,41 +125,51 @@ def _fit_rows(
         )
     )
     extremes = F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest")
-    series = nest_series(steps, keys, [time, "n", value, *statistics], *extremes)
+    series = nest_series(steps, keys, [time, "n", value, *statistics], *extremes, gathered=gathered)
     obstacle = obstacle_to_fit(F.col("_lowest"), F.col("_highest"), time, min_years)
     if must_be_positive is not None:
         obstacle = F.when(must_be_positive <= 0, NOT_POSITIVE).otherwise(obstacle)
     return _fit(series, model, [time, value, "n", *statistics], obstacle).drop("_lowest", "_highest")
 
 
-def _fit_gamma(rows: DataFrame, keys: Sequence[str], time: str, value: str, model: Model, min_years: int) -> DataFrame:
+def _fit_gamma(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, model: Model, min_years: int, gathered: bool
+) -> DataFrame:
     log_gap = {"_log_gap": F.log(F.avg(value)) - F.avg(F.log(value))}
-    return _fit_rows(rows, keys, time, value, model, log_gap, min_years, F.col("_lowest")).drop("effect", *log_gap)
+    fitted = _fit_rows(rows, keys, time, value, model, log_gap, min_years, F.col("_lowest"), gathered)
+    return fitted.drop("effect", *log_gap)
 
 
 def gamma_trend(
-    rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value", basis_size: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str = "year",
+    value: str = "value",
+    basis_size: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """A positive thin-plate trend under Gamma errors, for quantities whose scatter grows with their level.
 
     Takes any number of rows per time step and gives one, with ``n``, the mean value, ``trend`` and
     ``fit_status``. The fit is exactly that of all the rows. Without ``basis_size`` the basis follows
-    the length of each series.
+    the length of each series. Rows that ``per_key`` has ``gathered`` are fitted where they lie.
     """
 
     def model(times: np.ndarray, *statistics: np.ndarray) -> tuple[np.ndarray, float]:
         return splines.gamma_trend(times, *statistics, basis_size or times.shape[1] - BASIS_DEFICIT), 0.0
 
-    return _fit_gamma(rows, keys, time, value, model, basis_size or MIN_YEARS)
+    return _fit_gamma(rows, keys, time, value, model, basis_size or MIN_YEARS, gathered)
 
 
-def adaptive_trend(rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value") -> DataFrame:
+def adaptive_trend(
+    rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value", gathered: bool = False
+) -> DataFrame:
     """Like ``gamma_trend``, but the curve may be calm in one stretch of a series and lively in another."""
 
     def model(*inputs: np.ndarray) -> tuple[np.ndarray, float]:
         return reweighting.adaptive_trend(*inputs), 0.0
 
-    return _fit_gamma(rows, keys, time, value, model, MIN_ADAPTIVE_YEARS)
+    return _fit_gamma(rows, keys, time, value, model, MIN_ADAPTIVE_YEARS, gathered)
 
 
 def covariate_trend(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from limnotrend.functions.numeric import finite, is_finite
 from limnotrend.operators import kendall, smoothing
 from limnotrend.operators.columns import apply_across
-from limnotrend.operators.joins import append, look_up
+from limnotrend.operators.joins import append, look_up, per_key
 from limnotrend.operators.regression import fit_load_to_flow, normalise_for_flow
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.rules import apply_rules
@@ -57,13 +57,14 @@ def normalised_loads(years: DataFrame) -> DataFrame:
 
 def fit_load_trends(loads: DataFrame) -> DataFrame:
     """Put the Gamma trend of a series' normalised loads on the rows that have one, and its status on all rows."""
-    curves = (
-        smoothing.gamma_trend(loads, MOUTH_SERIES, value="normalised")
-        .groupBy(*MOUTH_SERIES, "fit_status")
-        .agg(F.expr("map_from_entries(collect_list(struct(year, trend))) AS trend_by_year"))
-        # A normalised load can only reach 0 by underflow, which is a numerical failure and not a fact about the river.
-        .replace(smoothing.NOT_POSITIVE, smoothing.FAILED, "fit_status")
-    )
+
+    def fit(part: DataFrame, gathered: bool) -> DataFrame:
+        steps = smoothing.gamma_trend(part, MOUTH_SERIES, value="normalised", gathered=gathered)
+        trend_by_year = F.expr("map_from_entries(collect_list(struct(year, trend))) AS trend_by_year")
+        return steps.groupBy(*MOUTH_SERIES, "fit_status").agg(trend_by_year)
+
+    # A normalised load can only reach 0 by underflow, which is a numerical failure and not a fact about the river.
+    curves = per_key(loads, "station", fit).replace(smoothing.NOT_POSITIVE, smoothing.FAILED, "fit_status")
     return look_up(loads, curves, MOUTH_SERIES).select(
         *MOUTH_SERIES,
         "year",
@@ -77,7 +78,8 @@ def fit_load_trends(loads: DataFrame) -> DataFrame:
 def fit_flow_trends(years: DataFrame) -> DataFrame:
     """The flows with their adaptive trend."""
     flows = flow_values(years)
-    return look_up(flows, smoothing.adaptive_trend(flows, MOUTH).drop("n", "value"), [*MOUTH, "year"])
+    steps = per_key(flows, "station", lambda part, gathered: smoothing.adaptive_trend(part, MOUTH, gathered=gathered))
+    return look_up(flows, steps.drop("n", "value"), [*MOUTH, "year"])
 
 
 def run_tests(years: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from limnotrend.operators import smoothing
 from limnotrend.operators.series import contributors, mean_series
-from limnotrend.plans import lake_sheets, themes
+from limnotrend.plans import lake_sheets, loads, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
+from limnotrend.sources.schemas import LOADS
 from tests import test_shuffles
+from tests.support.compare import assert_same_rows
 from tests.test_scale import plan_of
 from tests.test_shuffles import shuffles
 
@@ -48,3 +51,30 @@ def test_the_lake_themes_share_one_list_of_identities(skewed):
         ids = theme.ids(run)
         assert {Path(name).parents[1].name for name in ids.inputFiles()} == {"lake_identities"}
         assert dict(ids.select("station", "water_id").collect()) == {"Warm": "B", None: "A", "B": None}
+
+
+def mouth_years(spark, n_rows):
+    """Twelve years of two stations, one of them unnamed. All further rows belong to a third."""
+    return spark.range(n_rows).selectExpr(
+        "string(id DIV 9000) AS sea_area",
+        "string(id DIV 8000) AS basin",
+        "CASE WHEN id < 12 THEN 'one' WHEN id >= 24 THEN 'hot' END AS station",
+        "int(2000 + id % 12) AS year",
+        "double(10 + id % 5) AS flow",
+        *[f"double(20 + id % 7 + id % 12 * {number}) AS {name}" for number, name in enumerate(LOADS)],
+    )
+
+
+def test_river_mouths_are_fitted_after_one_shuffle(large):
+    years = mouth_years(large, 24)
+    normalised = loads.load_values(years).selectExpr("*", "value AS normalised")
+    for trends in (loads.fit_load_trends(normalised), loads.fit_flow_trends(years)):
+        before_the_fit = plan_of(trends).partition("ArrowEvalPython")[2]
+        assert before_the_fit.count("Exchange ") == 1
+
+
+def test_a_hot_river_mouth_gets_the_same_fit(large):
+    normalised = loads.load_values(mouth_years(large, 1500)).selectExpr("*", "value AS normalised")
+    columns = [*loads.MOUTH_SERIES, "year", "trend", "fit_status"]
+    expected = smoothing.gamma_trend(normalised, loads.MOUTH_SERIES).select(columns)
+    assert_same_rows(loads.fit_load_trends(normalised).select(columns).distinct(), expected)
