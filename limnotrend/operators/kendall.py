@@ -86,22 +86,24 @@ def _mann_kendall(series: DataFrame, time: str, value: str) -> DataFrame:
     )
 
 
-def series_to_test(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def series_to_test(rows: DataFrame, keys: Sequence[str], time: str, value: str, gathered: bool = False) -> DataFrame:
     """Pack raw rows into series with ``n`` and ``status``. A repeated time is counted, not collected."""
     usable = F.when(F.col(time).isNotNull(), finite(F.col(value)))
     steps = rows.groupBy(*keys, time).agg(F.min(usable).alias(value), F.count(usable).alias("_rows"))
-    series = nest_series(steps, keys, [time, value], F.sum("_rows").alias("n"))
+    series = nest_series(steps, keys, [time, value], F.sum("_rows").alias("n"), gathered=gathered)
     return _with_status(series.withColumn(POINTS, F.filter(POINTS, lambda point: point[value].isNotNull())), time)
 
 
-def mann_kendall(rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value") -> DataFrame:
+def mann_kendall(
+    rows: DataFrame, keys: Sequence[str], time: str = "year", value: str = "value", gathered: bool = False
+) -> DataFrame:
     """Test every series of a long table. Rows without a time or a finite value are left out.
 
     Gives the keys, ``n``, ``status``, ``statistic``, ``variance``, ``p_value``, ``slope``, ``tau``
     and ``stars``, unrounded. A series with a repeated time or too few points keeps its row, with
-    that as its status and null results.
+    that as its status and null results. Rows that ``per_key`` has ``gathered`` are tested where they lie.
     """
-    return _mann_kendall(series_to_test(rows, keys, time, value), time, value)
+    return _mann_kendall(series_to_test(rows, keys, time, value, gathered), time, value)
 
 
 def mann_kendall_series(series: DataFrame, time: str = "year", value: str = "value") -> DataFrame:

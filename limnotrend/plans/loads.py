@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from limnotrend.functions.numeric import finite, is_finite
 from limnotrend.operators import kendall, smoothing
 from limnotrend.operators.columns import apply_across
-from limnotrend.operators.joins import append, look_up, per_key
+from limnotrend.operators.joins import HotKeys, append, look_up, per_key
 from limnotrend.operators.regression import fit_load_to_flow, normalise_for_flow
 from limnotrend.operators.reshape import to_long
 from limnotrend.operators.rules import apply_rules
@@ -84,8 +84,12 @@ def fit_flow_trends(years: DataFrame) -> DataFrame:
 
 def run_tests(years: DataFrame) -> DataFrame:
     """One test per station of each normalised load and of the raw flow."""
+
+    def test(part: DataFrame, gathered: bool) -> DataFrame:
+        return kendall.mann_kendall(part, MOUTH_SERIES, value="normalised", gathered=gathered)
+
     points = append([normalised_loads(years), flow_values(years).withColumnRenamed("value", "normalised")])
-    return kendall.as_published(kendall.mann_kendall(points, MOUTH_SERIES, value="normalised"))
+    return kendall.as_published(per_key(points, "station", test, HotKeys(["station"], years)))
 
 
 def years_of(run: Run) -> DataFrame:

@@ -1,5 +1,6 @@
 """How much the jobs store, move and hold in one task. All rows here are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,3 +79,10 @@ def test_a_hot_river_mouth_gets_the_same_fit(large):
     columns = [*loads.MOUTH_SERIES, "year", "trend", "fit_status"]
     expected = smoothing.gamma_trend(normalised, loads.MOUTH_SERIES).select(columns)
     assert_same_rows(loads.fit_load_trends(normalised).select(columns).distinct(), expected)
+
+
+def test_river_mouths_are_tested_without_a_shuffle_by_year(large):
+    assert not re.search("Exchange .*year#", plan_of(loads.run_tests(mouth_years(large, 24))))
+    counted = loads.run_tests(mouth_years(large, 1500)).groupBy("station", "n", "status").count()
+    outcomes = [("one", 12, "ok"), (None, 12, "ok"), ("hot", 1476, "repeated_year")]
+    assert set(map(tuple, counted.collect())) == {(*outcome, len(LOADS) + 1) for outcome in outcomes}
