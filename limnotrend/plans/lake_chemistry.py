@@ -1,5 +1,7 @@
 """Lake chemistry: eleven variables at the surface and oxygen at the bottom, as seasonally balanced annual values."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,16 +62,25 @@ def seasonal_samples(samples: DataFrame, method: Method = PUBLISHED) -> DataFram
     return _in_seasons(layered_samples(samples, method))
 
 
-def annual_series(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
-    """The long periods of every series, with one point per year and kind of programme."""
+def analyse(samples: DataFrame, analysis: Callable[[DataFrame], DataFrame], method: Method = PUBLISHED) -> DataFrame:
+    """Hand the annual series to an ``analysis`` that never combines sites, in the tasks that computed them.
 
-    def means(part: DataFrame, gathered: bool) -> DataFrame:
+    Once hot stations are appended to the others, Spark no longer knows where a site lies and would shuffle again.
+    """
+
+    def work(part: DataFrame, gathered: bool) -> DataFrame:
         dated, steps = _in_seasons(_layers(part, gathered)), ["year", "regional"]
-        return mean_series(
+        series = mean_series(
             dated, SITE, steps, LAKE_VARIABLES, balance="season", weight=COPIES, zero_below=CANCELLED, gathered=gathered
         )
+        return analysis(method.long_periods(series))
 
-    return method.long_periods(per_key(_harmonised(samples, method), "station", means))
+    return per_key(_harmonised(samples, method), "station", work)
+
+
+def annual_series(samples: DataFrame, method: Method = PUBLISHED) -> DataFrame:
+    """The long periods of every series, with one point per year and kind of programme."""
+    return analyse(samples, lambda series: series, method)
 
 
 def fit_trends(series: DataFrame) -> DataFrame:
@@ -123,8 +134,11 @@ def linear_trend(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
 ) -> DataFrame:
     """Fit a straight line to every lake chemistry series, as the simple alternative to the smooth trend."""
-    annual = unnest_series(series_of(Run(spark, input_dir, output_dir, method)))
-    return regression.linear_trend(annual.drop("n"), SITE_SERIES)
+
+    def fit(series: DataFrame) -> DataFrame:
+        return regression.linear_trend(unnest_series(series).drop("n"), SITE_SERIES)
+
+    return analyse(samples_of(Run(spark, input_dir, output_dir, method)), fit, method)
 
 
 def lake_chemistry_tests(

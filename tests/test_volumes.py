@@ -8,12 +8,13 @@ import pytest
 
 from limnotrend.operators import smoothing
 from limnotrend.operators.series import contributors, mean_series
-from limnotrend.plans import lake_sheets, loads, themes
+from limnotrend.plans import lake_chemistry, lake_sheets, loads, themes
 from limnotrend.plans.run import Run
 from limnotrend.sources.outputs import Output
 from limnotrend.sources.schemas import LOADS
 from tests import test_shuffles
 from tests.support.compare import assert_same_rows
+from tests.support.results import Results
 from tests.test_scale import plan_of
 from tests.test_shuffles import shuffles
 
@@ -86,3 +87,13 @@ def test_river_mouths_are_tested_without_a_shuffle_by_year(large):
     counted = loads.run_tests(mouth_years(large, 1500)).groupBy("station", "n", "status").count()
     outcomes = [("one", 12, "ok"), (None, 12, "ok"), ("hot", 1476, "repeated_year")]
     assert set(map(tuple, counted.collect())) == {(*outcome, len(LOADS) + 1) for outcome in outcomes}
+
+
+def stated(arguments, name):
+    return Results(*arguments[:2], {}).sql(name)
+
+
+def test_a_hot_station_moves_no_other_straight_lines(skewed):
+    lines = lake_chemistry.linear_trend(*skewed)
+    assert "Exchange" not in plan_of(lines).partition("Union")[0]
+    assert_same_rows(lines, stated(skewed, "linear_trend"))
