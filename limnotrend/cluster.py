@@ -73,9 +73,9 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def spread_work(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+def spread_work(rows: DataFrame, keys: Iterable[str], n_tasks: int | None = None) -> DataFrame:
     """Partition rows that are small but costly to process, which Spark would otherwise pack by size."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+    return rows.repartition(n_tasks or shuffle_tasks(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -15,6 +15,8 @@ _FILTERING = ("semi", "anti")
 _KEEPING_RIGHT = ("right", "full")
 _KINDS = ("inner", "left", *_KEEPING_RIGHT, *_FILTERING)
 MIN_HOT_ROWS = 1000
+# A task sorts this many rows of the widest sheet in a few hundred megabytes, and so need not spill them.
+ROWS_PER_TASK = 500_000
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -65,9 +67,18 @@ class HotKeys:
     def __init__(self, keys: Sequence[str], *sides: DataFrame, weight: str | None = None):
         self.keys, self._sides, self._weight = list(keys), sides, weight
 
-    @functools.cached_property
+    @property
     def counts(self) -> dict[int, list[int]]:
         """The rows on each side, by the hash of the key."""
+        return self._census[0]
+
+    @property
+    def sort_tasks(self) -> int:
+        """How many tasks it takes to sort all counted rows in memory, and at least as many as any shuffle has."""
+        return max(shuffle_tasks(self._sides[0].sparkSession), math.ceil(self._census[1] / ROWS_PER_TASK))
+
+    @functools.cached_property
+    def _census(self) -> tuple[dict[int, list[int]], int]:
         n_tasks, numbers = shuffle_tasks(self._sides[0].sparkSession), range(len(self._sides))
         key, weight = self._hash().alias("key"), (F.col(self._weight) if self._weight else F.lit(1)).alias("weight")
         hashed = append(self._sides[at].select(key, weight, F.lit(at).alias("side")) for at in numbers)
@@ -76,8 +87,8 @@ class HotKeys:
         work = math.prod(F.greatest(F.col("rows")[at], F.lit(1.0)) for at in numbers)
         heaviest = counted.where(work > MIN_HOT_ROWS).orderBy(F.isnotnull("key"), work.desc())
         found = dict(heaviest.take(n_tasks + 1))
-        share = sum(found.pop(None, [])) / n_tasks
-        return {key: rows for key, rows in found.items() if math.prod(filter(None, rows)) > share}
+        total = sum(found.pop(None, []))
+        return {key: rows for key, rows in found.items() if math.prod(filter(None, rows)) > total / n_tasks}, total
 
     def is_hot(self, columns: Sequence[Column] = (), on_all_sides: bool = False) -> Column:
         """Whether a row has one of the keys, in the key columns or in other ``columns`` of the same types."""
@@ -102,9 +113,10 @@ def per_key(
 
     It is given some of the rows, and whether they are gathered, so that each key lies whole in one task
     and groups or windows within it need no further shuffle. The rows of hot keys come as they lie.
+    The number of tasks grows with the rows.
     """
     hot = hot or HotKeys([key], rows)
-    parts = [work(spread_work(rows.where(~hot.is_hot()), [quoted(key)]), True)]
+    parts = [work(spread_work(rows.where(~hot.is_hot()), [quoted(key)], hot.sort_tasks), True)]
     if hot.counts:
         parts.append(work(rows.where(hot.is_hot()), False))
     return append(parts)

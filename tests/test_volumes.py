@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from limnotrend.operators import smoothing
+from limnotrend.operators import joins, smoothing
 from limnotrend.operators.series import contributors, mean_series
 from limnotrend.plans import lake_chemistry, lake_sheets, loads, themes
 from limnotrend.plans.run import Run
@@ -97,3 +97,15 @@ def test_a_hot_station_moves_no_other_straight_lines(skewed):
     lines = lake_chemistry.linear_trend(*skewed)
     assert "Exchange" not in plan_of(lines).partition("Union")[0]
     assert_same_rows(lines, stated(skewed, "linear_trend"))
+
+
+def task_counts(rows, key):
+    return set(map(int, re.findall(rf"Exchange hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rows))))
+
+
+def test_annual_values_get_more_tasks_for_more_samples(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 30)
+    annual = lake_chemistry.lake_chemistry_annual(*skewed)
+    (n_tasks,) = task_counts(annual, "station")
+    assert n_tasks * 30 >= lake_sheets.samples_of(Run(*skewed)).count()
+    assert_same_rows(annual, stated(skewed, "lake_chemistry_annual"))
