@@ -33,17 +33,24 @@ def count_copies(rows: DataFrame, source: str, partition_by: str | None = None)
     return counted.where("_row = 1").select(*content, COPIES)
 
 
-def repeat_rows(rows: DataFrame, run_length: int = 100_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, run_length: int = 100_000, taken_from: DataFrame | None = None) -> DataFrame:
     """Write each row out as many times as its ``copies`` say.
 
-    A row with more than ``run_length`` copies is first cut into runs that go to different tasks.
+    A row with more than ``run_length`` copies is first cut into runs that go to different tasks. Looking
+    for such rows computes the rows twice, unless the stored table that they are ``taken_from`` has none.
     """
+    if taken_from is not None and taken_from.where(F.col(COPIES) > run_length).isEmpty():
+        return _repeated(rows)
     few = rows.where(F.col(COPIES) <= run_length)
     starts = F.explode(F.expr(f"sequence(0L, {COPIES} - 1, {run_length}L)"))
     runs = rows.where(F.col(COPIES) > run_length).withColumn("_start", starts)
     runs = spread_work(runs.selectExpr("*", "xxhash64(to_json(struct(*))) AS _run"), ["_run"])
     many = runs.withColumn(COPIES, F.expr(f"least({COPIES} - _start, {run_length}L)")).drop("_start", "_run")
-    return few.union(many).withColumn("_copy", F.explode(F.expr(f"sequence(1L, {COPIES})"))).drop(COPIES, "_copy")
+    return _repeated(few.union(many))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_copy", F.explode(F.expr(f"sequence(1L, {COPIES})"))).drop(COPIES, "_copy")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -103,8 +103,8 @@ def lake_observations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
 ) -> DataFrame:
     """List the harmonised surface and bottom observations of every lake visit, one row per variable."""
-    samples = repeat_rows(layered_samples(samples_of(Run(spark, input_dir, output_dir, method)), method))
-    return to_long(samples, _OBSERVATION, LAKE_VARIABLES)
+    samples = samples_of(Run(spark, input_dir, output_dir, method))
+    return to_long(repeat_rows(layered_samples(samples, method), taken_from=samples), _OBSERVATION, LAKE_VARIABLES)
 
 
 def lake_chemistry_annual(

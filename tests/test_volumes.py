@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from limnotrend.operators import joins, smoothing
+from limnotrend.operators import copies, joins, smoothing
 from limnotrend.operators.series import contributors, mean_series
 from limnotrend.plans import lake_chemistry, lake_sheets, loads, themes
 from limnotrend.plans.run import Run
@@ -109,3 +109,16 @@ def test_annual_values_get_more_tasks_for_more_samples(skewed, monkeypatch):
     (n_tasks,) = task_counts(annual, "station")
     assert n_tasks * 30 >= lake_sheets.samples_of(Run(*skewed)).count()
     assert_same_rows(annual, stated(skewed, "lake_chemistry_annual"))
+
+
+def test_observations_sort_their_samples_once(skewed):
+    observations = lake_chemistry.lake_observations(*skewed)
+    assert plan_of(observations).count("- Window ") == 1
+    assert_same_rows(observations, stated(skewed, "lake_observations"))
+
+
+def test_long_runs_of_copies_are_still_cut_when_their_table_has_any(large):
+    rows = large.createDataFrame([("a", 2), ("b", 25)], "name string, copies long")
+    repeated = copies.repeat_rows(rows, run_length=10, taken_from=rows)
+    assert shuffles(repeated) == 1
+    assert dict(repeated.groupBy("name").count().collect()) == {"a": 2, "b": 25}
