@@ -118,8 +118,11 @@ def lake_chemistry_wide(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, method: Method = PUBLISHED
 ) -> DataFrame:
     """Lay the annual lake chemistry values out with one column per variable."""
-    annual = unnest_series(series_of(Run(spark, input_dir, output_dir, method)))
-    return to_wide(annual, [*SITE, "year", "regional"], LAKE_VARIABLES)
+
+    def widen(series: DataFrame) -> DataFrame:
+        return to_wide(unnest_series(series), [*SITE, "year", "regional"], LAKE_VARIABLES)
+
+    return analyse(samples_of(Run(spark, input_dir, output_dir, method)), widen, method)
 
 
 def lake_chemistry_trends(

@@ -122,3 +122,9 @@ def test_long_runs_of_copies_are_still_cut_when_their_table_has_any(large):
     repeated = copies.repeat_rows(rows, run_length=10, taken_from=rows)
     assert shuffles(repeated) == 1
     assert dict(repeated.groupBy("name").count().collect()) == {"a": 2, "b": 25}
+
+
+def test_the_wide_table_adds_no_shuffle_beside_a_hot_station(skewed):
+    wide = lake_chemistry.lake_chemistry_wide(*skewed)
+    assert shuffles(wide) == shuffles(lake_chemistry.lake_chemistry_annual(*skewed))
+    assert_same_rows(wide, stated(skewed, "lake_chemistry_wide"))
