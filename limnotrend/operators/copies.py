@@ -14,14 +14,14 @@ from limnotrend.operators.joins import append, per_key
 COPIES = "copies"
 
 
-def count_copies(rows: DataFrame, source: str, partition_by: str | None = None) -> DataFrame:
+def count_copies(rows: DataFrame, source: str, partition_by: str | None = None, n_tasks: int | None = None) -> DataFrame:
     """One row per distinct row, with ``copies`` taken from the source that holds it most often.
 
     A row that is sent again in another file thus counts once, while replicates inside one file all
     count. Copies stay a number, so any amount of them shrinks to one row before the first shuffle.
 
     With ``partition_by``, a column without hot values, the rows are instead shuffled just once, by that
-    column, and sorted by all columns in their order. Later steps can share both the shuffle and the sort.
+    column into ``n_tasks`` tasks, and sorted by all columns in their order. Later steps can share both.
     """
     content = columns_except(rows, source)
     if not partition_by:
@@ -29,7 +29,7 @@ def count_copies(rows: DataFrame, source: str, partition_by: str | None = None)
     equal = Window.partitionBy(*content).orderBy(source)
     places = {"_row": F.row_number().over(equal), "_source_start": F.rank().over(equal)}
     most = F.max(F.expr("_row - _source_start + 1L")).over(Window.partitionBy(*content))
-    counted = spread_work(rows, [partition_by]).withColumns(places).withColumn(COPIES, most)
+    counted = spread_work(rows, [partition_by], n_tasks).withColumns(places).withColumn(COPIES, most)
     return counted.where("_row = 1").select(*content, COPIES)
 
 

@@ -87,7 +87,10 @@ def _pair_in_windows(rows: DataFrame, hot_stations: HotKeys) -> DataFrame:
     places = {f"after_{results}": F.isnull(results).cast("int") for results in ("taxa", "indices")}
     placed = rows.withColumns({"part": _part(names, salt), "sample_id": F.col("sample.sample_id"), **places})
     ordered = placed.select(*_ORDER, *columns_except(rows, *_ORDER))
-    counted = spread_work(ordered, ["part"]) if COPIES in rows.columns else count_copies(ordered, "source_file", "part")
+    if COPIES in rows.columns:
+        counted = spread_work(ordered, ["part"], hot_stations.sort_tasks)
+    else:
+        counted = count_copies(ordered, "source_file", "part", hot_stations.sort_tasks)
     return (
         full_join(full_join(counted, "indices", "index"), "taxa", "taxon")
         # Unpacked here, because Spark 4.1 can lose a struct field when it prunes columns across the generators.
@@ -205,7 +208,7 @@ def _repair_in_parts(samples: DataFrame, rules: DataFrame, stations: DataFrame,
     # Stations can share a part, so the exact names pick the outcome.
     outcomes = F.map_from_entries(F.collect_set(F.struct("delivered", F.struct(*_REPAIRED)))).alias("outcomes")
     repaired = repair_identities(listed, rules, stations).withColumn("part", F.explode("parts"))
-    by_part = spread_work(repaired, ["part"]).groupBy("part").agg(outcomes)
+    by_part = spread_work(repaired, ["part"], hot_stations.sort_tasks).groupBy("part").agg(outcomes)
     beside = samples.join(by_part.hint("shuffle_hash"), "part", "left")
     beside = beside.withColumn("outcome", F.col("outcomes")[delivered])
     return beside.withColumns({name: F.coalesce(f"outcome.{name}", name) for name in _REPAIRED}).select(samples.columns)

@@ -128,3 +128,13 @@ def test_the_wide_table_adds_no_shuffle_beside_a_hot_station(skewed):
     wide = lake_chemistry.lake_chemistry_wide(*skewed)
     assert shuffles(wide) == shuffles(lake_chemistry.lake_chemistry_annual(*skewed))
     assert_same_rows(wide, stated(skewed, "lake_chemistry_wide"))
+
+
+def test_lake_sheets_get_more_tasks_for_more_rows(large, skewed_dir, monkeypatch):
+    run = Run(large, skewed_dir)
+    usual = shuffles(lake_sheets.samples_of(run, stored=False))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    samples = lake_sheets.samples_of(run, stored=False)
+    (n_tasks,) = task_counts(samples, "part")
+    assert n_tasks * 100 >= run.input("lake_chemistry").count() and shuffles(samples) == usual
+    assert_same_rows(copies.repeat_rows(samples), stated((large, skewed_dir), "lake_samples"))
