@@ -1,6 +1,7 @@
 """Repeated rows: which of them count, and how often."""
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,17 @@ def count_copies(rows: DataFrame, source: str, partition_by: str | None = None,
     content = columns_except(rows, source)
     if not partition_by:
         return rows.groupBy(*content, source).count().groupBy(*content).agg(F.max("count").alias(COPIES))
-    equal = Window.partitionBy(*content).orderBy(source)
-    places = {"_row": F.row_number().over(equal), "_source_start": F.rank().over(equal)}
-    most = F.max(F.expr("_row - _source_start + 1L")).over(Window.partitionBy(*content))
-    counted = spread_work(rows, [partition_by], n_tasks).withColumns(places).withColumn(COPIES, most)
-    return counted.where("_row = 1").select(*content, COPIES)
+    # Spark rebuilds an array of numbers for every row if it is a window's key, but not if it is part of its order.
+    arrays = [quoted(name) for name, kind in rows.dtypes if kind.startswith("array<")]
+    others = columns_except(rows, source, partition_by)
+    keys = [quoted(partition_by), *takewhile(lambda name: name not in arrays, others)]
+    near, rest = Window.partitionBy(*keys), others[len(keys) - 1 :] or keys
+    by_source, equal = near.orderBy(*rest, source), near.orderBy(*rest).rangeBetween(0, 0)
+    places = {"_row": F.row_number(), "_first": F.rank(), "_last": F.count("*")}
+    spread = spread_work(rows, [partition_by], n_tasks)
+    runs = spread.withColumns({name: place.over(by_source) for name, place in places.items()}).where("_row = _first")
+    totals = {COPIES: F.max(F.expr("_last - _row + 1")).over(equal), "_kept": F.min("_row").over(equal)}
+    return runs.withColumns(totals).where("_row = _kept").select(*content, COPIES)
 
 
 def repeat_rows(rows: DataFrame, run_length: int = 100_000, taken_from: DataFrame | None = None) -> DataFrame:

@@ -43,8 +43,9 @@ _SAMPLE_KEY = [name for name in SAMPLE_COLUMNS if name not in DEPTHS]
 _PAIRED_BY = ["sample", "depths"]
 _NAMES = ["station_id", "station"]
 _REPAIRED = [*_NAMES, "water_body_id"]
+_POSITION = ["north", "east"]
 # The count of copies and both joins each group and order by a start of this list, so one sort serves them all.
-_ORDER = ["part", "sample_id", "sample", "after_taxa", "depths", "after_indices"]
+_ORDER = ["part", "sample_id", "sample", *_POSITION, "after_taxa", "depths", "after_indices"]
 
 
 def _packed(sheet: DataFrame, depths: Sequence[str], *columns: Column | str) -> DataFrame:
@@ -85,7 +86,10 @@ def _pair_in_windows(rows: DataFrame, hot_stations: HotKeys) -> DataFrame:
     names = [F.col("sample")[name] for name in _NAMES]
     salt = F.when(hot_stations.is_hot(names), F.pmod(F.hash("sample"), shuffle_tasks(rows.sparkSession))).otherwise(0)
     places = {f"after_{results}": F.isnull(results).cast("int") for results in ("taxa", "indices")}
-    placed = rows.withColumns({"part": _part(names, salt), "sample_id": F.col("sample.sample_id"), **places})
+    keys = {name: F.col("sample")[name] for name in ["sample_id", *_POSITION]}
+    # Every window would rebuild the whole struct for each row if it held a floating-point number.
+    sample = F.struct([f"sample.{name}" for name in _SAMPLE_KEY if name not in keys])
+    placed = rows.withColumns({"part": _part(names, salt), "sample": sample, **keys, **places})
     ordered = placed.select(*_ORDER, *columns_except(rows, *_ORDER))
     if COPIES in rows.columns:
         counted = spread_work(ordered, ["part"], hot_stations.sort_tasks)
@@ -94,7 +98,7 @@ def _pair_in_windows(rows: DataFrame, hot_stations: HotKeys) -> DataFrame:
     return (
         full_join(full_join(counted, "indices", "index"), "taxa", "taxon")
         # Unpacked here, because Spark 4.1 can lose a struct field when it prunes columns across the generators.
-        .select("part", "sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
+        .select("part", *keys, "sample.*", "depths", "chemistry", "indices", "taxa", COPIES, "index", "taxon")
         .withColumn("index", F.explode_outer("index"))
         .withColumn("taxon", F.explode_outer("taxon"))
     )
