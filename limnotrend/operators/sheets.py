@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from limnotrend.cluster import materialise
 from limnotrend.functions.expressions import let
 from limnotrend.operators.copies import COPIES
-from limnotrend.operators.joins import look_up
+from limnotrend.operators.joins import HotKeys, look_up
 
 _FEW_VERSIONS = 16
 
@@ -30,7 +30,7 @@ def merge_agreeing_rows(rows: DataFrame, sample: Sequence[str], results: str, so
     distinct = materialise(counted.agg(F.min(source).alias("_source"), F.max("count").alias(COPIES)), "versions")
     deciding = F.filter("_entries", lambda entry: F.array_contains("_shared", entry["key"]))
     versions = (
-        look_up(distinct, _shared_measures(distinct, sample), sample)
+        _with_shared_measures(distinct, sample)
         .groupBy(*sample, deciding)
         .agg(F.sort_array(F.collect_list(F.struct("_source", "_entries", COPIES))).alias("_versions"))
     )
@@ -39,6 +39,16 @@ def merge_agreeing_rows(rows: DataFrame, sample: Sequence[str], results: str, so
     return versions.select(*sample, F.inline(merged)).withColumnRenamed("results", results)
 
 
+def _with_shared_measures(versions: DataFrame, sample: Sequence[str]) -> DataFrame:
+    """Attach ``_shared_measures``. Versions are first counted by a hash, so that only crowded samples are taken apart."""
+    hashed = versions.withColumn("_hash", F.xxhash64(*sample))
+    crowded = materialise(hashed.groupBy("_hash").count().where(F.col("count") > _FEW_VERSIONS), "crowded-samples")
+    if crowded.isEmpty():
+        return versions.withColumn("_shared", F.lit(None).cast("array<string>"))
+    candidates = look_up(hashed, crowded, ["_hash"], "semi", HotKeys(["_hash"], crowded, weight="count"))
+    return look_up(versions, _shared_measures(candidates, sample), sample)
+
+
 def _shared_measures(versions: DataFrame, sample: Sequence[str]) -> DataFrame:
     """For each sample with many versions, the measures that are ``_shared`` by all of them."""
     # The null measure, which every version gets, counts the versions.

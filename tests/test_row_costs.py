@@ -1,15 +1,20 @@
 """The work that is done for every row of a sheet or register. All rows here are made up."""
 
 import re
+from pathlib import Path
 
+from limnotrend.operators import copies
 from limnotrend.operators.copies import count_copies, repeat_rows
-from limnotrend.plans import lake_sheets
+from limnotrend.operators.sheets import merge_agreeing_rows
+from limnotrend.plans import lake_sheets, registers
 from limnotrend.plans.run import Run
 from tests import test_shuffles
 from tests.support.compare import assert_same_rows
+from tests.support.deliveries import write_tables
 from tests.support.results import Results
-from tests.test_scale import plan_of
-from tests.test_shuffles import history, write_histories
+from tests.test_release import delivered_rows
+from tests.test_scale import largest_share, plan_of
+from tests.test_shuffles import history, shuffles, write_histories
 
 large = test_shuffles.large
 
@@ -37,3 +42,40 @@ def test_lake_sheets_are_paired_in_one_sort_without_rebuilding_their_samples(lar
     (order,) = re.findall(r"Sort \[part#.*", plan_of(samples))
     assert "transform(" not in order and "remark" not in order
     assert_same_rows(repeat_rows(samples), Results(large, folder, {}).sql("lake_samples"))
+
+
+def test_river_stations_without_an_id_are_repeated_only_as_they_are_written(large, tmp_path, monkeypatch):
+    listed = [("river", name, None, lon) for name, lon in [(None, 1.0), ("b", 10.0), ("b", 9.0), ("a", 0.0001)]]
+    listed += [("river", "c", "C", None), *[("mouth", f"m{number}", None, None) for number in range(1200)]]
+    listed += [("mouth", None, None, None), ("region", None, None, None), ("region", None, None, None)]
+    columns = ("list_name", "station", "station_id", "lon")
+    lists = [dict(zip(columns, row, strict=True), line_no=number) for number, row in enumerate(listed)]
+    folder = write_tables(tmp_path, {"station_lists": lists, "river_fish": [], "corrections": [], "delivery_files": []})
+    run = Run(large, folder)
+    assert registers.build_river_register(*run.inputs(["station_lists", "river_fish", "corrections"])).count() == 9
+
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 2000)
+    assert_same_rows(registers.publish_river_register(run), Results(large, folder, {}).sql("river_register"))
+    assert len(list(Path(run.delivery_output("river_register").current_path()).glob("*.csv"))) == 5
+    # Within a name, the 2,400 rows of named mouths come before the 2 of the unnamed one, and then longitude decides.
+    expected = [("a", "0.0001")] * 2402 + [("b", "9")] * 2400 + [("b", "10")] * 2400
+    expected += [("b", "9")] * 2 + [("b", "10")] * 2 + [("c", "")] + [("", "1")] * 2402
+    assert [(row[0], row[6]) for row in delivered_rows(run, "river_register")[1]] == expected
+
+
+def test_the_sorted_copies_of_one_row_span_several_tasks(large, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 100)
+    rows = large.createDataFrame([("c", 1), ("b", 995), ("a", 2)], "name string, copies long")
+    repeated = copies.repeat_in_order(rows, ["name"], run_length=10)
+    assert "".join(row.name for row in repeated.collect()) == "aa" + "b" * 995 + "c"
+    assert largest_share(repeated) < 0.2
+    assert copies.repeat_in_order(rows.limit(0), ["name"]).collect() == []
+
+
+def test_samples_with_few_versions_are_merged_without_listing_their_measures(large):
+    rows = [(1, {"x": 1.0}, 1), (1, {"x": 1.0, "y": 2.0}, 2), (None, {"x": 1.0}, 1), (None, {"x": 3.0}, 2)]
+    sheets = large.createDataFrame(rows, "sample int, cells map<string, double>, file int")
+    merged = merge_agreeing_rows(sheets, ["sample"], "cells", "file")
+    assert shuffles(merged) == 1
+    found = {(row.sample, row.cells["x"], row.cells.get("y"), row.copies) for row in merged.collect()}
+    assert found == {(1, 1.0, 2.0, 1), (None, 1.0, None, 1), (None, 3.0, None, 1)}
